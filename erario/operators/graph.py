@@ -1,0 +1,123 @@
+"""Graph algorithms on edge lists. Every iteration ends in a stored table, so lineage stays short."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from erario.operators.joins import HOT_SHARE, lookup
+from erario.runtime import materialize, materialize_counted
+
+# How far a node follows its leaders in one contraction. Random priorities keep such chains short.
+HOPS = 3
+# A node with fewer edges than this is no burden for one task.
+HOT_DEGREE = 100_000
+ITERATIONS_PER_TABLE = 10
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every ``node`` on an edge from ``a`` to ``b``, with a ``component`` that all connected nodes share.
+
+    Each iteration gives the nodes new pseudo-random priorities and merges every node into its best
+    neighbour. The graph shrinks by a constant factor whatever its shape, so even long chains take a
+    logarithmic number of iterations (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020).
+    """
+    edges, remaining = materialize_counted(edges.select("a", "b"), "edges")
+    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
+    both_ways = F.array(*(F.struct(F.col(x).alias("follower"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
+
+    iteration = 0
+    while remaining:
+        iteration += 1
+        ranked = [F.struct(F.xxhash64(end, F.lit(iteration)), F.col(end).alias("id")) for end in ("follower", "neighbour")]
+        best = edges.select(F.inline(both_ways)).groupBy("follower").agg(F.min(F.least(*ranked))["id"].alias("leader"))
+        leaders = step = materialize(best, "leaders")
+        for _ in range(HOPS - 1):
+            leaders = _follow(leaders, "leader", step)
+        leaders = materialize(leaders, "leaders")
+
+        nodes = _follow(nodes, "component", leaders)
+        contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+        contracted = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges, remaining = materialize_counted(contracted, "edges")
+    return nodes
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """``rows`` with the node in ``column`` replaced by its leader, where it has one."""
+    moves = leaders.select(F.col("follower").alias(column), F.col("leader").alias("_leader"))
+    return lookup(rows, moves, [column]).withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+
+
+def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: int, damping: float = 0.85) -> DataFrame:
+    """The weighted PageRank ``score`` of the nodes in column ``ranked`` after exactly ``iterations`` steps.
+
+    ``edges`` has one row per undirected edge between a ``ranked`` and an ``other`` node, with a positive
+    ``weight``. One side's scores depend only on the other side's previous ones, so each step computes
+    a single side. The edges are shuffled once per direction and stored table; only scores move per step.
+    """
+    edges, edge_count = materialize_counted(edges.select(ranked, other, F.col("weight").cast("double")), "edges")
+    node_count, hot = _census(edges, (ranked, other), max(HOT_DEGREE, edge_count * HOT_SHARE))
+    salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # Scores are kept multiplied by the number of nodes, so they start at 1.
+    source, target = (other, ranked) if iterations % 2 else (ranked, other)
+    scores = edges.groupBy(source).agg(F.lit(1.0).alias("score"), F.sum("weight").alias("strength"))
+    for iteration in range(1, iterations + 1):
+        outgoing, key = edges, [source]
+        offers = scores.select(source, (F.col("score") / F.col("strength")).alias("per_weight"))
+        if hot[source]:
+            parts = F.when(F.col(source).isin(hot[source]), salts).otherwise(1)
+            outgoing = edges.withColumn("salt", F.pmod(F.hash(target), parts))
+            offers = offers.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+            key.append("salt")
+        received = F.sum(F.col("weight") * F.col("per_weight"))
+        scores = (
+            outgoing.join(offers.hint("shuffle_hash"), key)
+            .groupBy(target)
+            .agg((1 - damping + damping * received).alias("score"), F.sum("weight").alias("strength"))
+        )
+        if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:
+            scores = materialize(scores, "scores")
+        source, target = target, source
+    return scores.select(ranked, (F.col("score") / max(node_count, 1)).alias("score"))
+
+
+def _census(edges: DataFrame, sides: Sequence[str], hot_degree: float) -> tuple[int, dict[str, list]]:
+    """The number of nodes, and per side the few whose degree exceeds ``hot_degree``."""
+    nodes, hot = 0, {}
+    for side in sides:
+        is_hot = F.col("count") > hot_degree
+        count, hot[side] = edges.groupBy(side).count().agg(F.count("*"), F.collect_list(F.when(is_hot, F.col(side)))).first()
+        nodes += count
+    return nodes, hot
+
+
+def bipartite_communities(edges: DataFrame, left: str, right: str, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """The ``community`` of every ``left`` and every ``right`` node, by alternating label propagation.
+
+    Left nodes start alone. A right node joins the community that most of its neighbours are in, and a
+    left node the one with the most votes from its neighbours. A vote weighs as much as the voter's
+    ``loyalty``, the share of its neighbours in its community, so hubs that serve everyone have almost
+    no say. Nodes with one neighbour would only echo it and have none. ``edges`` should be stored.
+    """
+
+    def best(support: Column) -> Column:
+        # All nodes break ties alike, which is what lets communities form out of single nodes.
+        return F.max_by("community", F.struct(support, F.xxhash64("community"))).alias("community")
+
+    def settle_right(labelled: DataFrame) -> DataFrame:
+        tallies = labelled.groupBy(right, "community").count()
+        degree = F.sum("count")
+        # As a decimal, loyalty adds up to the same sum in any order, so results are repeatable.
+        loyalty = F.when(degree > 1, F.max("count") / degree).otherwise(0).cast("decimal(7,6)")
+        return materialize(tallies.groupBy(right).agg(best(F.col("count")), loyalty.alias("loyalty")), "communities")
+
+    lefts = edges.select(left, F.col(left).alias("community")).distinct()
+    rights = settle_right(edges.withColumn("community", F.col(left)))
+    for _ in range(iterations):
+        votes = lookup(edges, rights, [right], "inner").groupBy(left, "community").agg(F.sum("loyalty").alias("votes"))
+        lefts = materialize(votes.groupBy(left).agg(best(F.col("votes"))), "communities")
+        rights = settle_right(lookup(edges, lefts, [left], "inner"))
+    return lefts, rights.drop("loyalty")

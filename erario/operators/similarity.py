@@ -1,0 +1,139 @@
+"""Exact similarity self-joins that never compare all pairs."""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from erario.operators.joins import lookup
+from erario.operators.ordered import running_totals
+from erario.runtime import materialize
+
+# Texts are hashed in chunks of this many code points, so a deletion rehashes one chunk and not the text.
+CHUNK = 64
+# Sets up to this size are sorted in one task; larger ones in this many parts per item frequency.
+SMALL_SET = 100_000
+LARGE_SET_PARTS = 256
+
+
+def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
+    """The pairs of rows, as structs ``a`` and ``b``, whose distinct non-empty texts are one edit apart.
+
+    An edit inserts, deletes or replaces one code point. Two texts are a replacement apart if deleting
+    the same position makes them equal, and an insertion apart if a deletion turns one into the other.
+    So every text is keyed by its own hash and by those of its deletions, and only true pairs meet.
+    """
+    texts = materialize(texts.withColumn("_id", F.monotonically_increasing_id()), "texts")
+    keys = _deletion_keys(texts, column).withColumn("sharers", F.count("*").over(Window.partitionBy("key")))
+    shared = materialize(keys.where(F.col("sharers") > 1), "shared-keys")
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select("key", F.col("_id").alias(f"id_{name}"), F.col("position").alias(f"deleted_{name}"))
+
+    deletions, originals = shared.where(F.col("position") > 0), shared.where(F.col("position") == 0)
+    replacements = side("a", deletions).join(side("b", deletions), "key").where("deleted_a = deleted_b AND id_a < id_b")
+    pairs = replacements.union(side("a", deletions).join(side("b", originals), "key"))
+
+    row = F.struct(*(name for name in texts.columns if name != "_id"))
+    for name in "ab":
+        pairs = pairs.join(texts.select(F.col("_id").alias(f"id_{name}"), row.alias(name)), f"id_{name}")
+    a, b = F.col("a"), F.col("b")
+    confirmed = _without(a[column], F.col("deleted_a")) == _without(b[column], F.col("deleted_b"))
+    in_order = a[column] < b[column]
+    return (
+        pairs.where(confirmed)
+        .select(F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b"))
+        .distinct()
+    )
+
+
+def _without(text: Column, position: Column) -> Column:
+    """``text`` without its code point at ``position``; position 0 deletes nothing."""
+    return F.when(position > 0, F.overlay(text, F.lit(""), position, 1)).otherwise(text)
+
+
+def _deletion_keys(texts: DataFrame, column: str) -> DataFrame:
+    """The hash ``key`` of each text with each ``position`` deleted. A hash is the XOR of those of the chunks."""
+
+    def chunk_hash(chunk: Column, number: Column) -> Column:
+        return F.when(chunk == "", 0).otherwise(F.xxhash64(number, chunk))
+
+    def combined(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, each: so_far.bitwiseXOR(each))
+
+    # A window is a chunk and the code point that moves into it after a deletion.
+    starts = F.sequence(F.lit(1), F.length(column), F.lit(CHUNK))
+    windows = texts.select("_id", F.transform(starts, lambda start: F.substring(column, start, CHUNK + 1)).alias("windows"))
+    hashed = windows.withColumns(
+        {
+            "in_place": F.transform("windows", lambda window, number: chunk_hash(F.substring(window, 1, CHUNK), number)),
+            "moved_up": F.transform("windows", lambda window, number: chunk_hash(F.substring(window, 2, CHUNK), number)),
+        }
+    )
+    number, window, offset = F.col("number"), F.col("window"), F.col("offset")
+    other_chunks = F.concat(F.slice("in_place", 1, number), F.slice("moved_up", number + 2, F.size("moved_up")))
+    offsets = F.sequence(F.least(number, F.lit(1)), F.least(F.length(window), F.lit(CHUNK)))
+    edited_chunk = F.when(offset > 0, _without(window, offset)).otherwise(F.substring(window, 1, CHUNK))
+    return (
+        hashed.select("_id", "in_place", "moved_up", F.posexplode_outer("windows").alias("number", "window"))
+        .select("_id", number, window, combined(other_chunks).alias("others"))
+        .withColumn("offset", F.explode(offsets))
+        .select(
+            "_id",
+            (number * CHUNK + offset).alias("position"),
+            F.col("others").bitwiseXOR(chunk_hash(edited_chunk, number)).alias("key"),
+        )
+    )
+
+
+def similar_sets(memberships: DataFrame, owner: str, item: str, threshold: Fraction, min_size: int = 1) -> DataFrame:
+    """All pairs of owners ``a < b`` whose item sets have a Jaccard ``similarity`` of at least ``threshold``.
+
+    With every set sorted from its rarest item to its most common, two similar sets must share an item
+    near the start of both (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+    detection", 2008). Candidates meet on those items only, so one that everybody has costs nothing.
+    The ``shared`` items of each candidate pair are then counted exactly.
+    """
+    pairs = materialize(memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct(), "sets")
+    sizes = pairs.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+    frequencies = pairs.groupBy("item").agg(F.count("*").alias("frequency"))
+    items = lookup(lookup(pairs, frequencies, ["item"], "inner"), sizes, ["owner"], "inner")
+
+    size = F.col("size")
+    rarity = F.col("frequency") * LARGE_SET_PARTS + F.pmod(F.hash("item"), F.lit(LARGE_SET_PARTS))
+    bucket = F.when(size > SMALL_SET, rarity).otherwise(0)
+    items = running_totals(materialize(items, "items"), {"items": F.lit(1)}, [rarity, "item"], ["owner"], bucket)
+    # `ahead` is the number of items from this one to the end of its set.
+    items = items.where(F.col("frequency") > 1).select("item", "owner", size, (size - F.col("items_before")).alias("ahead"))
+    items = materialize(items, "sorted-sets")
+
+    def enough(shared: Column, size_a: Column, size_b: Column) -> Column:
+        return shared * threshold.denominator >= (size_a + size_b - shared) * threshold.numerator
+
+    def side(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select("item", F.col("owner").alias(name), size.alias(f"size_{name}"), ahead.alias(f"ahead_{name}"))
+
+    # `a` is the smaller set, so its partner is no smaller than itself; that of `b` may be a mere subset.
+    ahead, size_a, size_b = F.col("ahead"), F.col("size_a"), F.col("size_b")
+    candidates = (
+        side("a", items.where(enough(ahead, size, size)))
+        .join(side("b", items.where(enough(ahead, ahead, size))), "item")
+        .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
+        .where(enough(F.least("ahead_a", "ahead_b"), size_a, size_b))
+        .select("a", "b", size_a, size_b)
+        .distinct()
+    )
+    shared = F.col("count")
+    return (
+        candidates.join(side("a", items).select("a", "item"), "a")
+        .join(side("b", items), ["b", "item"], "left_semi")
+        .groupBy("a", "b", size_a, size_b)
+        .count()
+        .where(enough(shared, size_a, size_b))
+        .select(
+            F.least("a", "b").alias("a"),
+            F.greatest("a", "b").alias("b"),
+            shared.alias("shared"),
+            (shared / (size_a + size_b - shared)).alias("similarity"),
+        )
+    )
