@@ -1,4 +1,9 @@
-"""Strict reading and light editing of JSON text."""
+"""Strict reading and light editing of JSON text.
+
+When ``from_json`` hands a value over as text, it strips the quotes off strings and passes fractional
+numbers through a double. For the rare input where that matters, strings and numbers are first *boxed*
+in small objects, which come through intact, and unboxed afterwards.
+"""
 
 from collections.abc import Callable
 
@@ -7,9 +12,9 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# `from_json` passes fractional numbers through a double, which prints like this from ten million up.
-# Digits may have been lost by then, so such values are read again as variants, which keep decimals.
+# How a double prints from ten million up, where it may have lost cents.
 _LARGE_DOUBLE = r"-?\d\.\d+E\d"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -23,15 +28,12 @@ def parse(text: Column, kind: str) -> Column:
     On its own, ``from_json`` ignores whatever follows the first value and salvages parts of broken
     ones. Parsing the text inside an envelope shows whether the parser got cleanly to the end of it.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values array<{kind}>, closed boolean, error string",
-        _STRICT,
-    )
-    return let(
-        envelope,
-        lambda read: F.when(read["closed"] & read["error"].isNull() & (F.size(read["values"]) == 1), read["values"][0]),
-    )
+    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+
+    def only_value(read: Column) -> Column:
+        return F.when(read["closed"] & read["error"].isNull() & (F.size(read["values"]) == 1), read["values"][0])
+
+    return let(F.from_json(envelope, f"values array<{kind}>, closed boolean, error string", _STRICT), only_value)
 
 
 def is_object(text: Column) -> Column:
@@ -39,14 +41,10 @@ def is_object(text: Column) -> Column:
     return parse(text, "struct<>").isNotNull()
 
 
-def may_have_lost_digits(value: Column) -> Column:
-    """Whether text found by :func:`parse` looks like a large number that went through a double."""
-    return value.contains("E") & value.rlike("^" + _LARGE_DOUBLE)
-
-
-def exact_number(value: Column, record: Column, field: str) -> Column:
-    """``value``, found in a field of ``record``, with all the digits written there. Parses the record again."""
-    return F.coalesce(F.try_variant_get(F.try_parse_json(record), f"$.{field}", "string"), value)
+def with_all_digits(value: Column, record: Column, field: str) -> Column:
+    """``value``, the text that :func:`parse` found in a field of ``record``, with a large number as written."""
+    written = F.get_json_object(_box_numbers(record), f"$.{field}.boxed_number")
+    return F.when(value.contains("E") & value.rlike("^" + _LARGE_DOUBLE), F.coalesce(written, value)).otherwise(value)
 
 
 def elements(text: Column, field: str | None = None) -> Column:
@@ -54,45 +52,48 @@ def elements(text: Column, field: str | None = None) -> Column:
 
     Null if the text is malformed or holds no array there.
     """
-    quick = parse(text, f"struct<{field}: array<string>>")[field] if field else parse(text, "array<string>")
-    variants = F.try_variant_get(F.try_parse_json(text), f"$.{field}" if field else "$", "array<variant>")
-
-    def intact(item: Column) -> Column:
-        return item.isNotNull() & item.startswith("{") & ~item.rlike(":" + _LARGE_DOUBLE)
-
-    def repair(item: Column, variant: Column) -> Column:
-        exact = F.to_json(variant)
-        return F.when(intact(item) & exact.startswith("{"), item).otherwise(F.coalesce(exact, item, F.lit("null")))
-
-    # The quick reading keeps ordinary objects as they are, but strips the quotes off string elements.
-    return let(
-        quick,
-        lambda items: F.when(F.forall(items, intact) & ~text.contains('"{'), items).otherwise(
-            F.zip_with(items, variants, repair)
-        ),
-    )
 
+    def split(source: Column) -> Column:
+        return parse(source, f"struct<{field}: array<string>>")[field] if field else parse(source, "array<string>")
 
-def with_integer(record: Column, field: str, value: Column) -> Column:
-    """A JSON object from :func:`elements` with a top-level field set. Other JSON values stay as they are."""
-    variants = F.try_variant_get(F.try_parse_json(record), "$", "map<string, variant>")
-    others = F.filter(F.map_entries(F.from_json(record, "map<string, string>")), lambda entry: entry["key"] != field)
+    def is_ordinary(item: Column) -> Column:
+        return item.startswith("{") & ~(item.contains("E") & item.rlike(r"\.\d++E"))
 
-    def spell(entry: Column, variant: Column) -> Column:
-        is_string = F.schema_of_variant(variant) == "STRING"
-        spelled = F.when(is_string, _quoted(entry["value"])).otherwise(F.coalesce(entry["value"], F.lit("null")))
-        return F.concat(_quoted(entry["key"]), F.lit(":"), spelled)
+    def checked(items: Column) -> Column:
+        ordinary = items.isNull() | (F.forall(items, is_ordinary) & ~text.contains('"{'))
+        return F.when(ordinary, items).otherwise(F.transform(split(_box(text)), _unbox))
 
-    def without_field(known: Column) -> Column:
-        return F.when(known.isNotNull(), F.array_join(F.transform(others, lambda e: spell(e, known[e["key"]])), ","))
+    return let(split(text), checked)
 
+
+def with_integer(element: Column, field: str, value: Column) -> Column:
+    """One of :func:`elements` with a top-level field set. If it is no object, it becomes the ``value`` of one."""
+
+    def spelled(entry: Column) -> Column:
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), _unbox(entry["value"]))
+
+    entries = F.map_entries(F.from_json(_box(element), "map<string, string>"))
+    other_fields = F.transform(F.filter(entries, lambda entry: entry["key"] != field), spelled)
     # Most records lack the field and are extended without being parsed.
-    between_braces = F.substring(record, 2, F.length(record) - 2)
-    kept = F.coalesce(F.when(record.contains(f'"{field}"'), let(variants, without_field)), between_braces)
+    kept = (
+        F.when(~element.startswith("{"), F.concat(F.lit('"value":'), element))
+        .when(element.contains(f'"{field}"'), F.array_join(other_fields, ","))
+        .otherwise(F.substring(element, 2, F.length(element) - 2))
+    )
     added = F.concat(F.lit(f'"{field}":'), F.coalesce(value.cast("string"), F.lit("null")))
-    fields = F.concat_ws(",", F.array_remove(F.array(kept, added), ""))
-    return F.when(record.startswith("{"), F.concat(F.lit("{"), fields, F.lit("}"))).otherwise(record)
+    return F.concat(F.lit("{"), F.array_join(F.array_remove(F.array(kept, added), ""), ","), F.lit("}"))
+
+
+def _box(text: Column) -> Column:
+    up_to_next_string_value = rf'\G((?:[^"]++|{_STRING}\s*+:)*+)({_STRING})'
+    return _box_numbers(F.regexp_replace(text, up_to_next_string_value, '$1{"boxed_string":$2}'))
+
+
+def _box_numbers(text: Column) -> Column:
+    up_to_next_number = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d.eE+-]++)'
+    return F.regexp_replace(text, up_to_next_number, '$1{"boxed_number":"$2"}')
 
 
-def _quoted(text: Column) -> Column:
-    return F.to_json(text.cast("variant"))
+def _unbox(text: Column) -> Column:
+    box = rf'\{{"boxed_(?:string":({_STRING})|number":"([^"]*+)")\}}'
+    return F.coalesce(F.regexp_replace(text, box, "$1$2"), F.lit("null"))

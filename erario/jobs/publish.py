@@ -12,13 +12,11 @@ from erario.errors import MissingData
 from erario.runtime import in_parallel
 from erario.schema import EXPENSES, MEMBERS, Month
 from erario.sources.bronze import by_entity
-from erario.sources.lake import Lake
+from erario.sources.lake import LAYERS, Lake
 from erario.sources.tables import month_levels
 
 log = logging.getLogger(__name__)
 
-LAYERS = {"bronze": ("bronze",), "silver": ("silver",), "all": ("bronze", "silver")}
-
 
 def publish(source: Lake, destination: Lake, layer: str = "all", months: Collection[Month] | None = None) -> None:
     """Copy ``bronze``, ``silver`` or ``all`` under the same relative paths, without a shuffle.
@@ -28,13 +26,13 @@ def publish(source: Lake, destination: Lake, layer: str = "all", months: Collect
     a warning.
     """
     spark = source.spark
-    if layer not in LAYERS:
-        raise ValueError(f"layer must be one of {', '.join(LAYERS)}")
+    if layer not in (*LAYERS, "all"):
+        raise ValueError(f"layer must be {', '.join(LAYERS)} or all")
     if storage.absolute(spark, source.root) == storage.absolute(spark, destination.root):
         raise ValueError("a lake cannot be published onto itself")
 
     copies = []
-    for name in LAYERS[layer]:
+    for name in LAYERS if layer == "all" else [layer]:
         if not storage.exists(spark, f"{source.root}/{name}"):
             raise MissingData(f"{source.root} has no {name} layer")
         found = (_bronze_copies if name == "bronze" else _silver_copies)(source, destination, months)

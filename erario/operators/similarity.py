@@ -72,18 +72,17 @@ def _deletion_keys(texts: DataFrame, column: str) -> DataFrame:
     )
     number, window, offset = F.col("number"), F.col("window"), F.col("offset")
     other_chunks = F.concat(F.slice("in_place", 1, number), F.slice("moved_up", number + 2, F.size("moved_up")))
-    offsets = F.sequence(F.least(number, F.lit(1)), F.least(F.length(window), F.lit(CHUNK)))
-    edited_chunk = F.when(offset > 0, _without(window, offset)).otherwise(F.substring(window, 1, CHUNK))
-    return (
+    deletions = (
         hashed.select("_id", "in_place", "moved_up", F.posexplode_outer("windows").alias("number", "window"))
         .select("_id", number, window, combined(other_chunks).alias("others"))
-        .withColumn("offset", F.explode(offsets))
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), F.least(F.length(window), F.lit(CHUNK)))))
         .select(
             "_id",
             (number * CHUNK + offset).alias("position"),
-            F.col("others").bitwiseXOR(chunk_hash(edited_chunk, number)).alias("key"),
+            F.col("others").bitwiseXOR(chunk_hash(_without(window, offset), number)).alias("key"),
         )
     )
+    return deletions.union(hashed.select("_id", F.lit(0), combined(F.col("in_place"))))
 
 
 def similar_sets(memberships: DataFrame, owner: str, item: str, threshold: Fraction, min_size: int = 1) -> DataFrame:

@@ -11,7 +11,7 @@ from erario.functions import json_text
 from erario.functions.coerce import coerce
 from erario.operators.dedup import keep_first, keep_last
 from erario.runtime import spread
-from erario.schema import DAY, TEXT, Entity, Field, ddl
+from erario.schema import TEXT, Entity, Field, ddl
 
 
 def typed(records: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
@@ -46,22 +46,21 @@ def clean(records: DataFrame, entity: Entity, loaded_at: datetime, order: Sequen
 
 
 def raw_fields(fields: Sequence[Field]) -> Column:
-    """A struct with the text of each field of ``registro``, under its JSON name."""
-    return json_text.parse(F.col("registro"), f"struct<{ddl({field.source: TEXT for field in fields})}>")
+    """A struct with the text of each field of ``registro``, under its column name."""
+    record = F.col("registro")
 
+    def renamed(parsed: Column) -> Column:
+        texts = (json_text.with_all_digits(parsed[field.source], record, field.source) for field in fields)
+        return F.struct(*(text.alias(field.column) for text, field in zip(texts, fields)))
 
-def typed_field(raw: Column, field: Field) -> Column:
-    """One typed value from :func:`raw_fields`."""
-    text = raw[field.source]
-    if field.kind == DAY:
-        return coerce(text, DAY)
-    exact = json_text.let(json_text.exact_number(text, F.col("registro"), field.source), lambda t: coerce(t, field.kind))
-    return F.when(json_text.may_have_lost_digits(text), exact).otherwise(coerce(text, field.kind))
+    return json_text.let(json_text.parse(record, f"struct<{ddl({field.source: TEXT for field in fields})}>"), renamed)
 
 
 @cache
 def _typed_record(fields: tuple[Field, ...]) -> Column:
     """Cached because building the expression takes hundreds of calls into the JVM."""
-    return json_text.let(
-        raw_fields(fields), lambda raw: F.struct(*(typed_field(raw, field).alias(field.column) for field in fields))
-    )
+
+    def coerced(raw: Column) -> Column:
+        return F.struct(*(coerce(raw[field.column], field.kind).alias(field.column) for field in fields))
+
+    return json_text.let(raw_fields(fields), coerced)

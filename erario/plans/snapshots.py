@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import json_text
+from erario.functions.coerce import coerce
 from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL, or_zero, spending
 from erario.operators.joins import lookup
-from erario.plans.cleaning import raw_fields, typed, typed_field
+from erario.plans.cleaning import raw_fields, typed
 from erario.runtime import materialize, small_frame, spread
 from erario.schema import DAY, EXPENSES, MONTH, MONTH_COLUMNS, NET, SNAPSHOT_COLUMNS, TEXT, TOTAL, Entity, Snapshot
 
@@ -55,7 +56,7 @@ def coercion_outcomes(records: DataFrame, entity: Entity) -> DataFrame:
     snapshot = [*entity.period, "dt_carga"]
 
     def outcomes(raw: Column) -> Column:
-        converted = [F.when(raw[each.source].isNotNull(), typed_field(raw, each).isNotNull()) for each in fields]
+        converted = [F.when(raw[name].isNotNull(), coerce(raw[name], kind).isNotNull()) for _, name, kind in fields]
         return F.struct(*(outcome.alias(field.column) for outcome, field in zip(converted, fields)))
 
     def tally(column: str) -> Column:

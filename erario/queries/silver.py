@@ -88,7 +88,7 @@ def reprocess_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_layers(spark: SparkSession, data_dir: str, year: int = LOADED_AT.year) -> DataFrame:
     """Publish a whole lake, then one that holds only a year's expenses, and list what the destination has."""
     exported = BronzeTables(spark, data_dir)
-    whole, recent, destination = empty_lake(spark), empty_lake(spark), empty_lake(spark)
+    whole, recent, destination = empty_lake(spark).create(), empty_lake(spark).create(), empty_lake(spark)
     snapshots = exported.snapshots_with_records()
     in_parallel(spark, lambda: whole.bronze.write_from(exported, snapshots), lambda: restore_silver(whole, data_dir))
     in_parallel(
@@ -97,5 +97,5 @@ def publish_layers(spark: SparkSession, data_dir: str, year: int = LOADED_AT.yea
         lambda: recent.bronze.write_from(exported, [snapshot for snapshot in snapshots if snapshot.year == year]),
         lambda: recent.expenses.replace(whole.expenses.read(Month(year, 1).through(Month(year, 12)))),
     )
-    publish.publish(recent, destination, "all" if recent.bronze.listing() else "silver")
+    publish.publish(recent, destination)
     return publish.inventory(destination)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from erario import storage
 from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL
 from erario.operators.checks import REPORT_COLUMNS
 from erario.schema import DAY, EXPENSES, INTEGER, MEMBER, MEMBER_LABELS, MEMBERS, MONTH_COLUMNS, TEXT, TOTAL
@@ -9,6 +10,8 @@ from erario.sources.bronze import BronzeFolder
 from erario.sources.paging import ATTEMPT_COLUMNS, SCAN_COLUMNS
 from erario.sources.tables import MonthlyTable, Table
 
+LAYERS = ("bronze", "silver")
+
 FAILED_SCANS = {**SCAN_COLUMNS, "dt_carga": DAY, "member_position": INTEGER, MEMBER: INTEGER, "failed_page": INTEGER}
 QUARANTINE = {"posicao": INTEGER, **MONTH_COLUMNS, "registro": TEXT, "reasons": TEXT}
 MALFORMED_FILES = {**MONTH_COLUMNS, "caminho": TEXT}
@@ -41,3 +44,9 @@ class Lake:
         self.quarantine = MonthlyTable(spark, f"{root}/audit/quarantine", QUARANTINE)
         self.member_checks = Table(spark, f"{root}/audit/member_checks", REPORT_COLUMNS)
         self.expense_checks = MonthlyTable(spark, f"{root}/audit/expense_checks", MONTH_COLUMNS | REPORT_COLUMNS)
+
+    def create(self) -> "Lake":
+        """Make the folders of both layers, so that a lake without data can be told from a mistyped root."""
+        for layer in LAYERS:
+            storage.make_folder(self.spark, f"{self.root}/{layer}")
+        return self
