@@ -7,6 +7,8 @@ from erario.schema import AMOUNT, DAY, INTEGER, TEXT
 
 # Exponents stop at four digits: rescaling 1e-999999999 would keep a task busy for hours.
 _NUMERAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *\z"
+# Spark takes a zero with a large exponent for an overflow.
+_ZERO = r"^ *[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++ *\z"
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d(?:\z|[T ])"
 
 
@@ -15,12 +17,16 @@ def to_integer(text: Column) -> Column:
     plain = text.try_cast(INTEGER)
     nearest = text.try_cast("decimal(20,0)").try_cast(INTEGER)
     nothing_lost = _significant_digits(text) == _significant_digits(nearest.cast(TEXT))
-    return F.when(plain.cast(TEXT) == text, plain).when(text.rlike(_NUMERAL) & nothing_lost, nearest)
+    return (
+        F.when(plain.cast(TEXT) == text, plain)
+        .when(text.rlike(_NUMERAL) & nothing_lost, nearest)
+        .when(text.rlike(_ZERO), 0)
+    )
 
 
 def to_amount(text: Column) -> Column:
     """A numeral to the nearest cent, halves away from zero."""
-    return F.when(text.rlike(_NUMERAL), text.try_cast(AMOUNT))
+    return F.coalesce(F.when(text.rlike(_NUMERAL), text.try_cast(AMOUNT)), F.when(text.rlike(_ZERO), 0))
 
 
 def to_day(text: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Supplier tax ids and names."""
+"""Supplier tax ids: CNPJ for companies and CPF for persons."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +35,6 @@ def tax_id_is_valid(digits: Column) -> Column:
     )
 
 
-def normalised_name(name: Column | str) -> Column:
-    """A name in lower case with single spaces between words. Accents and Unicode form stay."""
-    return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
-
-
 def _check_digits_hold(digits: Column, length: int, highest_weight: int) -> Column:
     def digit(place: Column) -> Column:
         return F.ascii(F.substring(digits, place, 1)) - ord("0")

@@ -4,15 +4,15 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.errors import ExtractionAborted
 from erario.functions import json_text
 from erario.operators.joins import lookup
-from erario.operators.ordered import running_totals
+from erario.operators.ordered import numbered
 from erario.plans.cleaning import typed
-from erario.runtime import in_parallel, materialize, small_frame
+from erario.runtime import in_parallel, materialize, materialize_counted, small_frame
 from erario.schema import EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, SNAPSHOT_COLUMNS, Month, Snapshot
 from erario.sources import paging
 from erario.sources.api import Api, expenses_endpoint, member_of
@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 # An expense's `posicao` has its member's place in the list above these bits and its own place below.
 # A scan that is completed later therefore falls into the right place without renumbering the others.
 RECORD_BITS = 32
-NUMBERING_BUCKETS = 1024
 
 
 def fetched_order() -> list[Column]:
@@ -37,28 +36,41 @@ def fetched_order() -> list[Column]:
 
 def extract_members(api: Api, lake: Lake, day: date) -> Snapshot:
     """Land the member list as the snapshot of ``day``. If a page fails, raise and write nothing."""
-    attempts = api.member_list(lake.spark)
-    pages = materialize(paging.read_pages(attempts, api.paging), "member-pages")
-    if failure := pages.where("failed").first():
-        raise ExtractionAborted(f"page {failure.pagina} of the member list failed {api.paging.attempts} times")
+    return _land_members(lake, fetch_members(api, lake.spark), day)
 
-    snapshot = Snapshot(MEMBERS.name, None, None, day)
-    records = paging.records(pages, attempts).withColumns({"posicao": F.col("record_position"), "dt_carga": F.lit(day)})
-    lake.bronze.write(MEMBERS.name, [snapshot], records)
+
+def extract_expenses(api: Api, lake: Lake, month: Month, day: date, member_limit: int = 0) -> Snapshot:
+    """Land the member list, and the month's expenses of its first ``member_limit`` entries; 0 means all.
+
+    If the list fails or one of those entries has no readable id, raise and write nothing.
+    """
+    members = fetch_members(api, lake.spark)
+    scans = list_scans(members, month, member_limit)
+    _, (snapshot,) = in_parallel(
+        lake.spark, lambda: _land_members(lake, members, day), lambda: land_scans(api, lake, scans, [month], day)
+    )
     return snapshot
 
 
-def list_scans(lake: Lake, members: Snapshot, month: Month, member_limit: int = 0) -> DataFrame:
-    """One expense scan for each of the first ``member_limit`` entries of a member snapshot; 0 means all.
+def fetch_members(api: Api, spark: SparkSession) -> DataFrame:
+    """Every entry of the member list, as its ``posicao`` from 1 and its raw ``registro``."""
+    attempts = api.member_list(spark)
+    pages = materialize(paging.read_pages(attempts, api.paging), "member-pages")
+    if failure := pages.where("failed").first():
+        raise ExtractionAborted(f"page {failure.pagina} of the member list failed")
+    return paging.records(pages, attempts).select(F.col("record_position").alias("posicao"), "registro")
+
+
+def list_scans(members: DataFrame, month: Month, member_limit: int = 0) -> DataFrame:
+    """One expense scan for each of the first ``member_limit`` entries of the member list; 0 means all.
 
     A member who is listed twice has two entries. An entry without a readable id aborts the extraction.
     """
     if member_limit < 0:
         raise ValueError("the member limit cannot be negative")
-    records = lake.bronze.read(MEMBERS.name, [members])
     if member_limit:
-        records = records.where(F.col("posicao") <= member_limit)
-    entries = typed(records, MEMBERS, [MEMBER, "nome_deputado"])
+        members = members.where(F.col("posicao") <= member_limit)
+    entries = materialize(typed(members, MEMBERS, [MEMBER, "nome_deputado"]).drop("registro"), "entries")
     if unreadable := entries.where(F.col(MEMBER).isNull()).first():
         raise ExtractionAborted(f"entry {unreadable.posicao} of the member list has no readable id")
     return entries.select(
@@ -71,17 +83,9 @@ def list_scans(lake: Lake, members: Snapshot, month: Month, member_limit: int =
 
 
 def scans_in(attempts: DataFrame) -> DataFrame:
-    """The scans of a request log, numbered per month, for landing a recording that has no member list."""
-    bucket = F.pmod(F.hash("endpoint"), F.lit(NUMBERING_BUCKETS))
-    scans = running_totals(attempts.select(*SCAN).distinct(), {"scans": F.lit(1)}, ["endpoint"], MONTH, bucket)
-    position = (F.col("scans_before") + 1).alias("member_position")
-    return materialize(scans.select(*SCAN, position, member_of("endpoint").alias(MEMBER)), "scans")
-
-
-def extract_expenses(api: Api, lake: Lake, month: Month, day: date, member_limit: int = 0) -> Snapshot:
-    """Land the member list, then the month's expenses of its first ``member_limit`` entries; 0 means all."""
-    scans = list_scans(lake, extract_members(api, lake, day), month, member_limit)
-    return land_scans(api, lake, scans, [month], day)[0]
+    """The scans of a request log, numbered, for landing a recording that has no member list."""
+    scans = numbered(attempts.select(*SCAN).distinct(), SCAN, "member_position")
+    return materialize(scans.withColumn(MEMBER, member_of("endpoint")), "scans")
 
 
 def land_scans(api: Api, lake: Lake, scans: DataFrame, months: Sequence[Month], day: date) -> list[Snapshot]:
@@ -143,6 +147,35 @@ def scan_results(lake: Lake, scans: DataFrame, snapshot: Snapshot) -> DataFrame:
     return results.fillna({"failed": False, "records": 0})
 
 
+def coverage(members: DataFrame, scans: DataFrame) -> DataFrame:
+    """Per month of summarised ``scans``: the listed members by how their scan went, and scans of unlisted ones.
+
+    Failed scans do not stop a run, so this is what tells whether a month's totals are complete.
+    """
+    listed = typed(members, MEMBERS, [MEMBER]).where(F.col(MEMBER).isNotNull())
+    listed = listed.select(expenses_endpoint(MEMBER).alias("endpoint"), F.lit(True).alias("listed")).distinct()
+    listed, member_count = materialize_counted(listed, "listed-members")
+    is_listed, failed = F.col("listed").isNotNull(), F.col("failed")
+    return (
+        scans.join(listed, "endpoint", "left")
+        .groupBy(*MONTH)
+        .agg(
+            F.lit(member_count).cast(INTEGER).alias("listed_members"),
+            F.count_if(is_listed & (F.col("records") > 0)).alias("with_expenses"),
+            F.count_if(is_listed & ~failed & (F.col("records") == 0)).alias("without_expenses"),
+            F.count_if(is_listed & failed).alias("failed"),
+            (member_count - F.count_if(is_listed)).alias("not_scanned"),
+            F.count_if(~is_listed).alias("unlisted_scans"),
+        )
+    )
+
+
+def _land_members(lake: Lake, members: DataFrame, day: date) -> Snapshot:
+    snapshot = Snapshot(MEMBERS.name, None, None, day)
+    lake.bronze.write(MEMBERS.name, [snapshot], members.withColumn("dt_carga", F.lit(day)))
+    return snapshot
+
+
 def _bronze_records(scans: DataFrame, pages: DataFrame, attempts: DataFrame) -> DataFrame:
     """The records of the complete scans. The API leaves the member out of them, so it is written in."""
     records = paging.records(lookup(paging.complete_pages(pages), scans, SCAN, "inner"), attempts)

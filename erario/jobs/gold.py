@@ -11,11 +11,9 @@ from erario.functions.months import in_months
 from erario.plans import star
 from erario.plans.views import VIEWS
 from erario.runtime import in_parallel, spread
-from erario.schema import EXPENSES, MEMBERS, MONTH, Month
+from erario.schema import EXPENSES, FACT_TABLE, GOLD_TABLES, MEMBER_TABLE, MEMBERS, MONTH, Month
 from erario.sources.warehouse import Warehouse
 
-FACT_TABLE = "fato_despesas"
-MEMBER_TABLE = "dim_deputado"
 # Each dimension, with the staging table that it is built from.
 DIMENSIONS = {
     MEMBER_TABLE: (star.member_dimension, MEMBERS),
@@ -45,7 +43,7 @@ def build_tables(warehouse: Warehouse, members: DataFrame, expenses: DataFrame)
 
 def write_fact(warehouse: Warehouse, expenses: DataFrame) -> None:
     """Store the fact table by reference month. Staging is loaded month by month, so it needs no regrouping."""
-    warehouse.replace(FACT_TABLE, spread(star.fact(expenses), *MONTH), partition_by=MONTH)
+    warehouse.replace(FACT_TABLE, spread(star.fact(expenses), *MONTH))
 
 
 def read_fact(warehouse: Warehouse, months: Iterable[Month] | None = None) -> DataFrame:
@@ -69,7 +67,7 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         columns = F.lit(len(table.columns)).alias("column_count")
         return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), columns)
 
-    return reduce(DataFrame.union, map(size, [*DIMENSIONS, FACT_TABLE]))
+    return reduce(DataFrame.union, map(size, GOLD_TABLES))
 
 
 def view_totals(warehouse: Warehouse) -> DataFrame:

@@ -1,12 +1,15 @@
 """Take one month from the API to the Gold tables and views."""
 
+import json
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import takewhile
 from typing import NamedTuple
 
-from erario.errors import JobError
+from erario import storage
+from erario.errors import JobError, MissingData
 from erario.jobs import extract, gold, publish, staging, transform, validate
 from erario.runtime import in_parallel
 from erario.schema import EXPENSES, Month
@@ -32,8 +35,8 @@ class MonthlyRefresh:
     """The five stages for one month.
 
     Stages share nothing but storage, and repeating one replaces its output. So a scheduler can run
-    each as a task of its own, and a stopped run resumes at the first stage that did not finish.
-    ``lake`` is the working copy; only months that pass the checks reach ``published``.
+    each as a task of its own, and a stopped run can be resumed by another process. ``lake`` is the
+    working copy; a month reaches ``published`` and the warehouse only after the quality stage.
     """
 
     api: Api | None
@@ -44,77 +47,84 @@ class MonthlyRefresh:
     loaded_at: datetime
     member_limit: int = 0
 
-    def extract(self) -> None:
-        """Land the member list and the month's expenses in Bronze."""
+    def run(self, skip: Collection[str] = ()) -> None:
+        """Run the stages in order, except those in ``skip``. The first failure ends the run with its error."""
+        if unknown := set(skip) - set(STAGES):
+            raise ValueError(f"unknown stage: {', '.join(sorted(unknown))}")
+        for stage in STAGES:
+            if stage not in skip:
+                self._run(stage)
+
+    def resume(self) -> None:
+        """Go on from the first stage that the stored progress does not show as done."""
+        done = takewhile(lambda result: result.status == "done", self.progress())
+        self.run(skip=[result.stage for result in done])
+
+    def run_stage(self, stage: str) -> None:
+        """Run one stage, as a scheduler's task does. It is refused while an earlier stage stands as failed."""
+        for earlier in self.progress()[: STAGES.index(stage)]:
+            if earlier.status == "failed":
+                raise JobError(f"{self.month}: cannot run {stage} because {earlier.stage} failed")
+        self._run(stage)
+
+    def progress(self) -> list[StageResult]:
+        """The stored outcome of each stage. One that was not run is ``skipped``."""
+        recorded = json.loads(storage.read_text(self.lake.spark, self._progress_file) or "[]")
+        results = [StageResult(*result) for result in recorded]
+        return results + [StageResult(stage, "skipped") for stage in STAGES[len(results) :]]
+
+    @property
+    def _progress_file(self) -> str:
+        return f"{self.lake.progress_folder}/{self.month}.json"
+
+    def _run(self, stage: str) -> None:
+        """Run a stage and record its outcome. Later stages count as not run from then on."""
+        place = STAGES.index(stage)
+        earlier = self.progress()[:place]
+        # Recorded first, so that it stands however the stage ends, even if the process is killed.
+        self._record([*earlier, StageResult(stage, "failed")])
+        rows = (self._extract, self._transform, self._quality, self._load, self._gold)[place]()
+        self._record([*earlier, StageResult(stage, "done", rows)])
+        log.info("%s: %s done with %d expense rows", self.month, stage, rows)
+
+    def _record(self, results: list[StageResult]) -> None:
+        storage.write_text(self.lake.spark, self._progress_file, json.dumps(results))
+
+    def _extract(self) -> int:
         if self.api is None:
-            raise ValueError("the extract stage needs an API")
+            raise JobError("the extract stage needs an API")
         day = self.loaded_at.astimezone(timezone.utc).date()
-        extract.extract_expenses(self.api, self.lake, self.month, day, self.member_limit)
+        snapshot = extract.extract_expenses(self.api, self.lake, self.month, day, self.member_limit)
+        return self.lake.bronze.read(EXPENSES.name, [snapshot]).count()
 
-    def transform(self) -> None:
-        """Build the Silver members and the Silver month."""
+    def _transform(self) -> int:
         in_parallel(
             self.lake.spark,
             lambda: transform.build_members(self.lake.bronze, self.lake, self.loaded_at),
             lambda: transform.build_expenses(self.lake.bronze, self.lake, self.loaded_at, [self.month]),
         )
+        return self._silver_rows()
 
-    def quality(self) -> None:
-        """Raise if the stored members or the stored month fail an error-level check."""
-        in_parallel(
+    def _quality(self) -> int:
+        *_, rows = in_parallel(
             self.lake.spark,
             lambda: validate.validate_members(self.lake),
             lambda: validate.validate_expenses(self.lake, [self.month]),
+            self._silver_rows,
         )
+        return rows
 
-    def load(self) -> None:
-        """Publish the members and this month, and replace both staging tables from the published copy."""
+    def _load(self) -> int:
+        """Other months are not published, because the working lake may hold some that failed the checks."""
+        if self.month not in self.lake.expenses.months():
+            raise MissingData(f"{self.month} has not been transformed")
         publish.publish(self.lake, self.published, months=[self.month])
-        staging.load_staging(self.published, self.warehouse, months=[self.month])
+        _, expenses = staging.load_staging(self.published, self.warehouse, months=[self.month])
+        return expenses.row_count
 
-    def gold(self) -> None:
-        """Rebuild the star schema and its views from staging."""
+    def _gold(self) -> int:
         gold.build_gold(self.warehouse)
+        return gold.read_fact(self.warehouse, [self.month]).count()
 
-    def run(self, skip: Iterable[str] = ()) -> None:
-        """Run the stages in order, except those in ``skip``. The first failure ends the run with its error."""
-        skip = _checked(skip)
-        for stage in STAGES:
-            if stage not in skip:
-                log.info("%s: %s", self.month, stage)
-                getattr(self, stage)()
-
-    def attempt(self, stages: Iterable[str] = STAGES, after: Iterable[StageResult] = ()) -> list[StageResult]:
-        """Run ``stages`` and report on each instead of raising, as a backfill over many months needs.
-
-        The results continue those in ``after``. Once a stage has failed, the later ones are skipped.
-        """
-        results = list(after)
-        for stage in _checked(stages):
-            if results and results[-1].status != "done":
-                results.append(StageResult(stage, "skipped"))
-                continue
-            try:
-                getattr(self, stage)()
-            except JobError as error:
-                log.error("%s: %s failed: %s", self.month, stage, error)
-                results.append(StageResult(stage, "failed"))
-            else:
-                results.append(StageResult(stage, "done", self._expense_rows(stage)))
-        return results
-
-    def _expense_rows(self, stage: str) -> int:
-        if stage == "extract":
-            return self.lake.bronze.read(EXPENSES.name, self.lake.bronze.latest_expenses([self.month])).count()
-        if stage == "load":
-            return self.warehouse.table(EXPENSES.name).count()
-        if stage == "gold":
-            return gold.read_fact(self.warehouse, [self.month]).count()
+    def _silver_rows(self) -> int:
         return self.lake.expenses.read([self.month]).count()
-
-
-def _checked(stages: Iterable[str]) -> list[str]:
-    stages = list(stages)
-    if unknown := [stage for stage in stages if stage not in STAGES]:
-        raise ValueError(f"unknown stage: {', '.join(unknown)}")
-    return stages

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.suppliers import has_supplier
 from erario.operators.joins import lookup
-from erario.operators.ordered import running_totals
+from erario.operators.ordered import numbered
 from erario.plans.star import with_members
 from erario.runtime import in_parallel, materialize
 from erario.schema import CATEGORY, MEMBER, MONTH, NET, SUPPLIER
@@ -21,6 +21,7 @@ PRIOR_EXPENSES = 5
 # Even in a category with one fixed price, a deviation is measured against at least this much spread.
 MIN_SPREAD = 0.1
 
+RARITY = "rare_for_supplier"
 _IDENTITY = (*MONTH, MEMBER, "nome_deputado", "cod_documento", SUPPLIER, CATEGORY, NET)
 
 
@@ -44,24 +45,20 @@ def rank_expenses(expenses: DataFrame, members: DataFrame) -> DataFrame:
     def others_of(owner: str, wider: str) -> Column:
         return _filled_up(F.col(f"{owner}_sum") - size, F.col(f"{owner}_amounts") - 1, F.col(wider))
 
-    signals = {
+    deviations = {
         "high_for_category": deviation(F.col("category_mean")),
         "high_for_member": F.when(F.col(MEMBER).isNotNull(), deviation(others_of("member", "state_mean"))),
         "high_for_supplier": deviation(others_of("supplier", "category_mean")),
-        "rare_for_supplier": F.sqrt(F.log(1 / F.col("category_share"))),
     }
-    excess = {name: F.greatest(name, F.lit(0.0)) for name in signals}
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()))
-    scored = rows.withColumns(signals).select(
-        *_IDENTITY,
-        *signals,
-        F.sqrt(sum(value * value for value in excess.values()) / len(excess)).alias("score"),
-        F.when(strongest["excess"] > 0, strongest["name"]).alias("reason"),
-    )
+    excess = {name: F.greatest(name, F.lit(0.0)) for name in (*deviations, RARITY)}
+    # The three deviations are views of one amount, so together they weigh as much as the rarity.
+    score = F.sqrt(sum(excess[name] ** 2 for name in deviations) / len(deviations) + excess[RARITY] ** 2)
+    strongest = F.nullif(F.greatest(*excess.values()), F.lit(0.0))
+    reason = F.coalesce(*(F.when(value == strongest, name) for name, value in excess.items()))
+    scored = rows.withColumns(deviations).select(*_IDENTITY, *excess, score.alias("score"), reason.alias("reason"))
     # Storing a number with each row lets even identical rows be ranked in different tasks.
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "anomaly-scores")
-    ranked = running_totals(scored, {"rows": F.lit(1)}, order=[F.desc("score"), F.xxhash64(*_IDENTITY), "row"])
-    return ranked.withColumn("anomaly_rank", F.col("rows_before") + 1).drop("row", "rows_before", "rows_total")
+    return numbered(scored, [F.desc("score"), *_IDENTITY, "row"], "anomaly_rank").drop("row")
 
 
 def _filled_up(size_sum: Column, amounts: Column, wider_mean: Column) -> Column:
@@ -90,12 +87,10 @@ def _member_norms(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _supplier_norms(rows: DataFrame) -> DataFrame:
-    """Per supplier and category: the supplier's own sums, and the category's share of its expenses."""
+    """Per supplier and category: the supplier's own sums, and how rare the category is among its expenses."""
     # A supplier has one row per category in this window.
-    share = F.count("*") / F.sum(F.count("*")).over(Window.partitionBy(SUPPLIER))
-    norms = (
-        rows.where(has_supplier())
-        .groupBy(SUPPLIER, CATEGORY)
-        .agg(F.count("size").alias("supplier_amounts"), F.sum("size").alias("supplier_sum"), share.alias("category_share"))
-    )
-    return materialize(norms, "supplier-norms")
+    times_rarer = F.max(F.count("*")).over(Window.partitionBy(SUPPLIER)) / F.count("*")
+    # At this many standard deviations, a normal density is as many times below its peak.
+    rarity = F.sqrt(2 * F.log(times_rarer)).alias(RARITY)
+    sums = (F.count("size").alias("supplier_amounts"), F.sum("size").alias("supplier_sum"))
+    return materialize(rows.where(has_supplier()).groupBy(SUPPLIER, CATEGORY).agg(*sums, rarity), "supplier-norms")

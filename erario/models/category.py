@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.functions.suppliers import digits_of
+from erario.functions.text import plain_words
+from erario.operators.dedup import keep_first
 from erario.operators.joins import lookup
 from erario.runtime import materialize
 from erario.schema import CATEGORY, SUPPLIER, TEXT
@@ -26,25 +28,22 @@ SMOOTHING = 1.0
 LIKELIHOOD_FLOOR = 0.001
 AMOUNT_BANDS_PER_E = 2
 
-_ACCENTED, _PLAIN = "áàâãéêíóôõúüç", "aaaaeeiooouuc"
-_INPUTS = (SUPPLIER, "nome_fornecedor", "tipo_documento", "amount_band")
-
 
 def train(expenses: DataFrame, path: str) -> None:
     """Learn from the expenses that have a category, and save the model at ``path``."""
-    examples = _with_band(expenses.where(F.col(CATEGORY) != "")).groupBy(*_INPUTS, F.col(CATEGORY).alias("label")).count()
-    counts = examples.select("label", "count", F.inline(_clues())).groupBy("kind", "clue", "label").agg(F.sum("count").alias("rows"))
-    counts = materialize(counts, "clue-counts")
+    inputs = expenses.where(F.col(CATEGORY) != "").select(F.col(CATEGORY).alias("label"), F.inline(_inputs()))
+    clues = _with_clues(inputs.groupBy("kind", "text", "label").count())
+    counts = materialize(clues.groupBy("kind", "clue", "label").agg(F.sum("count").alias("rows")), "clue-counts")
     labels = counts.where(F.col("kind") == "prior").select("label", F.col("rows").alias("label_rows"))
 
     # A clue has one row per category in this window.
-    clue = Window.partitionBy("kind", "clue")
+    clue = Window.partitionBy("clue", "kind")
     rows = F.col("rows").cast("double")
     seen = F.sum(rows).over(clue)
     # Purity is near 1 for a telling word such as "hotel" and small for "ltda".
     purity = F.sum(rows * rows).over(clue) / (seen * seen)
-    weight = F.try_element_at(F.create_map(*(F.lit(part) for item in PROPOSAL_WEIGHTS.items() for part in item)), "kind")
-    model = lookup(counts, labels, ["label"]).withColumns(
+    weight = F.coalesce(*(F.when(F.col("kind") == kind, weight) for kind, weight in PROPOSAL_WEIGHTS.items()))
+    model = lookup(counts, materialize(labels, "labels"), ["label"]).withColumns(
         {
             "proposal": weight * purity * rows / (seen + SMOOTHING),
             "tilt": F.when(weight.isNull(), F.log1p(rows / F.col("label_rows") / LIKELIHOOD_FLOOR)),
@@ -60,15 +59,16 @@ def load(spark: SparkSession, path: str) -> DataFrame:
 
 def predict(model: DataFrame, expenses: DataFrame) -> DataFrame:
     """``expenses`` with ``predicted_tipo``. Expenses with the same inputs are scored once."""
-    cases = _with_band(expenses).withColumn("case", F.xxhash64(F.to_json(F.struct(*_INPUTS))))
-    clues = materialize(cases.select("case", *_INPUTS).distinct().select("case", F.inline(_clues())), "clues")
+    case = F.xxhash64(_inputs()).alias("case")
+    cases = keep_first(expenses.select(case, _inputs().alias("inputs")), ["case"], ["case"])
+    inputs = cases.select("case", F.inline("inputs"))
     scores = (
-        lookup(clues, model, ["kind", "clue"], "inner")
+        lookup(materialize(_with_clues(inputs).drop("text"), "clues"), model, ["kind", "clue"], "inner")
         .groupBy("case", "label")
         .agg((F.log(F.sum("proposal")) + F.coalesce(F.sum("tilt"), F.lit(0.0))).alias("score"))
     )
-    best = scores.groupBy("case").agg(F.min_by("label", F.struct(-F.col("score"), "label")).alias(PREDICTION))
-    return lookup(cases, materialize(best, "predictions"), ["case"]).drop("case", "amount_band")
+    best = keep_first(scores, ["case"], [F.desc("score"), "label"]).select("case", F.col("label").alias(PREDICTION))
+    return lookup(expenses.select("*", case), materialize(best, "predictions"), ["case"]).drop("case")
 
 
 def accuracy(predictions: DataFrame) -> float | None:
@@ -77,20 +77,24 @@ def accuracy(predictions: DataFrame) -> float | None:
     return predictions.where(F.col(CATEGORY) != "").agg(F.avg(right)).first()[0]
 
 
-def _with_band(expenses: DataFrame) -> DataFrame:
-    return expenses.withColumn("amount_band", F.floor(F.log1p(F.abs("valor_documento")) * AMOUNT_BANDS_PER_E))
-
-
-def _clues() -> Column:
-    def clue(kind: str, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), text.cast(TEXT).alias("clue"))
-
-    plain_name = F.translate(F.regexp_replace(F.lower("nome_fornecedor"), r"\p{M}", ""), _ACCENTED, _PLAIN)
-    words = F.array_distinct(F.split(F.coalesce(plain_name, F.lit("")), r"[^\p{L}\p{N}]+"))
-    fixed = F.array(
-        clue("prior", F.lit("any")),
-        clue("tax_id", digits_of(SUPPLIER)),
-        clue("document", F.col("tipo_documento")),
-        clue("amount", F.col("amount_band")),
+def _inputs() -> Column:
+    """All that the model sees of an expense, as pairs of ``kind`` and ``text``."""
+    inputs = {
+        "prior": F.lit("any"),
+        "tax_id": F.col(SUPPLIER),
+        "word": F.col("nome_fornecedor"),
+        "document": F.col("tipo_documento"),
+        "amount": F.floor(F.log1p(F.abs("valor_documento")) * AMOUNT_BANDS_PER_E).cast(TEXT),
+    }
+    return F.array(*(F.struct(F.lit(kind).alias("kind"), text.alias("text")) for kind, text in inputs.items()))
+
+
+def _with_clues(inputs: DataFrame) -> DataFrame:
+    """One row per ``clue``: a name gives its words without case or accents, a tax id its digits."""
+    kind = F.col("kind")
+    clues = (
+        F.when(kind == "word", F.array_distinct(plain_words("text")))
+        .when(kind == "tax_id", F.array(digits_of("text")))
+        .otherwise(F.array("text"))
     )
-    return F.filter(F.concat(fixed, F.transform(words, lambda word: clue("word", word))), lambda each: each["clue"] != "")
+    return inputs.withColumn("clue", F.explode(clues)).where(F.col("clue") != "")

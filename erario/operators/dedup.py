@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from erario.operators.joins import lookup
+from erario.runtime import materialize
+
 
 def first_rows(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, place: str) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in column ``place``. Null keys are equal.
@@ -25,3 +28,14 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str
 def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in ``order``, taken whole."""
     return keep_first(rows, key, [F.desc(column) for column in order])
+
+
+def possibly_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and hardly any others. Null keys are equal.
+
+    Repeats are usually rare, and finding them from hashes shuffles eight bytes per row instead of the
+    row. The caller's exact grouping then removes the odd hash collision.
+    """
+    key_hash = F.xxhash64(*key).alias("_key_hash")
+    repeated = materialize(rows.groupBy(key_hash).count().where(F.col("count") > 1).drop("count"), "repeated-keys")
+    return lookup(rows.select("*", key_hash), repeated, ["_key_hash"], "left_semi").drop("_key_hash")

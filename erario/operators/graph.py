@@ -1,17 +1,19 @@
-"""Graph algorithms on edge lists. Every iteration ends in a stored table, so lineage stays short."""
+"""Graph algorithms on edge lists. Iterations pass through stored tables, so lineage stays short."""
 
-from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import HOT_SHARE, lookup
-from erario.runtime import materialize, materialize_counted
+from erario.runtime import broadcast_limit, in_parallel, materialize, materialize_counted, shuffle_partitions
 
 # How far a node follows its leaders in one contraction. Random priorities keep such chains short.
 HOPS = 3
 # A node with fewer edges than this is no burden for one task.
 HOT_DEGREE = 100_000
+BYTES_PER_SCORE = 64
 ITERATIONS_PER_TABLE = 10
 
 
@@ -24,24 +26,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     analysis", 2020).
     """
     edges, remaining = materialize_counted(edges.select("a", "b"), "edges")
-    nodes = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))
-    both_ways = F.array(*(F.struct(F.col(x).alias("follower"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
-
-    iteration = 0
+    contractions = []
     while remaining:
-        iteration += 1
-        ranked = [F.struct(F.xxhash64(end, F.lit(iteration)), F.col(end).alias("id")) for end in ("follower", "neighbour")]
-        best = edges.select(F.inline(both_ways)).groupBy("follower").agg(F.min(F.least(*ranked))["id"].alias("leader"))
-        leaders = step = materialize(best, "leaders")
-        for _ in range(HOPS - 1):
-            leaders = _follow(leaders, "leader", step)
-        leaders = materialize(leaders, "leaders")
+        leaders = _leaders(edges, seed=len(contractions))
+        contractions.append(leaders)
+        merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+        merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        edges, remaining = materialize_counted(merged, "edges")
 
-        nodes = _follow(nodes, "component", leaders)
-        contracted = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        contracted = contracted.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges, remaining = materialize_counted(contracted, "edges")
-    return nodes
+    # Undoing the contractions from the last to the first handles each one's nodes only once.
+    roots = contractions.pop() if contractions else edges.toDF("follower", "leader")
+    for leaders in reversed(contractions):
+        roots = materialize(_follow(leaders, "leader", roots), "roots")
+    return roots.select(F.col("follower").alias("node"), F.col("leader").alias("component"))
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Every node as a ``follower``, with the ``leader`` that a few steps to ever better neighbours reach."""
+    both_ways = F.array(*(F.struct(F.col(x).alias("follower"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
+    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("follower", "neighbour")]
+    best = edges.select(F.inline(both_ways)).groupBy("follower").agg(F.min(F.least(*ranked))["node"].alias("leader"))
+    leaders = step = materialize(best, "best-neighbours")
+    for _ in range(HOPS - 1):
+        leaders = _follow(leaders, "leader", step)
+    return materialize(leaders, "leaders")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -55,43 +63,51 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: in
 
     ``edges`` has one row per undirected edge between a ``ranked`` and an ``other`` node, with a positive
     ``weight``. One side's scores depend only on the other side's previous ones, so each step computes
-    a single side. The edges are shuffled once per direction and stored table; only scores move per step.
+    a single side.
     """
     edges, edge_count = materialize_counted(edges.select(ranked, other, F.col("weight").cast("double")), "edges")
-    node_count, hot = _census(edges, (ranked, other), max(HOT_DEGREE, edge_count * HOT_SHARE))
-    salts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_degree = max(HOT_DEGREE, edge_count * HOT_SHARE)
+    sides = in_parallel(edges.sparkSession, *(partial(_Side.of, edges, column, hot_degree) for column in (ranked, other)))
+    source, target = reversed(sides) if iterations % 2 else sides
 
     # Scores are kept multiplied by the number of nodes, so they start at 1.
-    source, target = (other, ranked) if iterations % 2 else (ranked, other)
-    scores = edges.groupBy(source).agg(F.lit(1.0).alias("score"), F.sum("weight").alias("strength"))
+    scores = edges.groupBy(source.column).agg(F.lit(1.0).alias("score"), F.sum("weight").alias("strength"))
     for iteration in range(1, iterations + 1):
-        outgoing, key = edges, [source]
-        offers = scores.select(source, (F.col("score") / F.col("strength")).alias("per_weight"))
-        if hot[source]:
-            parts = F.when(F.col(source).isin(hot[source]), salts).otherwise(1)
-            outgoing = edges.withColumn("salt", F.pmod(F.hash(target), parts))
-            offers = offers.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-            key.append("salt")
-        received = F.sum(F.col("weight") * F.col("per_weight"))
-        scores = (
-            outgoing.join(offers.hint("shuffle_hash"), key)
-            .groupBy(target)
-            .agg((1 - damping + damping * received).alias("score"), F.sum("weight").alias("strength"))
-        )
+        offers = scores.select(source.column, (F.col("score") / F.col("strength")).alias("per_weight"))
+        score = 1 - damping + damping * F.sum(F.col("weight") * F.col("per_weight"))
+        arrivals = _along_edges(offers, edges, source, target).groupBy(target.column)
+        scores = arrivals.agg(score.alias("score"), F.sum("weight").alias("strength"))
         if iteration % ITERATIONS_PER_TABLE == 0 and iteration < iterations:
             scores = materialize(scores, "scores")
         source, target = target, source
-    return scores.select(ranked, (F.col("score") / max(node_count, 1)).alias("score"))
-
-
-def _census(edges: DataFrame, sides: Sequence[str], hot_degree: float) -> tuple[int, dict[str, list]]:
-    """The number of nodes, and per side the few whose degree exceeds ``hot_degree``."""
-    nodes, hot = 0, {}
-    for side in sides:
-        is_hot = F.col("count") > hot_degree
-        count, hot[side] = edges.groupBy(side).count().agg(F.count("*"), F.collect_list(F.when(is_hot, F.col(side)))).first()
-        nodes += count
-    return nodes, hot
+    return scores.select(ranked, (F.col("score") / max(source.nodes + target.nodes, 1)).alias("score"))
+
+
+class _Side(NamedTuple):
+    """One side of a bipartite graph: its column, its number of nodes, and its few hot nodes."""
+
+    column: str
+    nodes: int
+    hot: list
+
+    @classmethod
+    def of(cls, edges: DataFrame, column: str, hot_degree: float) -> "_Side":
+        hot = F.collect_list(F.when(F.col("count") > hot_degree, F.col(column)))
+        return cls(column, *edges.groupBy(column).count().agg(F.count("*"), hot).first())
+
+
+def _along_edges(offers: DataFrame, edges: DataFrame, source: _Side, target: _Side) -> DataFrame:
+    """Join one row per source node to the edges. Spark reuses each shuffle of the edges in later steps."""
+    spark = edges.sparkSession
+    if source.nodes * BYTES_PER_SCORE <= broadcast_limit(spark):
+        # Edges that are grouped by target can be summed where they are.
+        return (edges if target.hot else edges.repartition(target.column)).join(F.broadcast(offers), source.column)
+    if not source.hot:
+        return edges.join(offers.hint("shuffle_hash"), source.column)
+    parts = F.when(F.col(source.column).isin(source.hot), shuffle_partitions(spark)).otherwise(1)
+    copies = offers.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted = edges.withColumn("salt", F.pmod(F.hash(target.column), parts))
+    return salted.join(copies.hint("shuffle_hash"), [source.column, "salt"])
 
 
 def bipartite_communities(edges: DataFrame, left: str, right: str, iterations: int) -> tuple[DataFrame, DataFrame]:

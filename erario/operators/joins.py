@@ -5,16 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.runtime import estimated_bytes
+from erario.runtime import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions
 
 # Keys with at least this share of the rows are split. There cannot be more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(table) <= limit
+# Input of this size would not overload a task even if all of it had the same key.
+HARMLESS_BYTES = 16 << 20
 
 
 def lookup(
@@ -31,9 +27,9 @@ def lookup(
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and ``where`` a further condition
     on a match. The key columns of the result are those of ``rows``.
 
-    A table within the broadcast limit is broadcast. If both sides are beyond it, one extra pass over
-    the key columns of ``rows`` finds the hot keys. Their rows are dealt out over all shuffle partitions
-    and their table rows copied to each; other keys are joined as usual.
+    A table within the broadcast limit is broadcast. Beyond it, one extra pass over the key columns of
+    ``rows`` finds the hot keys. Their rows are dealt out over all shuffle partitions and their table
+    rows copied to each; other keys are joined as usual.
     """
     table = table.withColumnsRenamed({column: f"_table_{column}" for column in key})
     pairs = [(F.col(column), F.col(f"_table_{column}")) for column in key]
@@ -41,16 +37,16 @@ def lookup(
     if where is not None:
         condition.append(where)
 
-    if fits_broadcast(table):
+    if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         table = F.broadcast(table)
-    elif not fits_broadcast(rows):
+    elif input_bytes(rows) > HARMLESS_BYTES:
         rows, table = _salt_hot_keys(rows, table, key)
         condition.append(F.col("_salt") == F.col("_table_salt"))
     return rows.join(table, condition, how).drop("_salt", "_table_salt", *(f"_table_{column}" for column in key))
 
 
 def _salt_hot_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     row_hash = F.xxhash64(*key)
     table_hash = F.xxhash64(*(F.col(f"_table_{column}").try_cast(rows.schema[column].dataType) for column in key))
     hot = rows.select(row_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]

@@ -15,6 +15,10 @@ from erario.runtime import materialize
 
 # Buckets per factor of e: values in one bucket differ by 0.4% at most.
 MAGNITUDE_STEPS = 256
+# Sorted rows are cut into buckets of 2**BUCKET_BITS.
+BUCKET_BITS = 16
+# `monotonically_increasing_id` keeps the partition above this many bits.
+PARTITION_ID_SHIFT = 33
 
 
 def magnitude(value: Column) -> Column:
@@ -23,6 +27,22 @@ def magnitude(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * MAGNITUDE_STEPS)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """``rows`` with their place in ``order``, from 1 and without gaps, in column ``name``."""
+    position = F.col("_position")
+    rows = _sorted_and_stored(rows, order).withColumn("_range", F.shiftright(position, PARTITION_ID_SHIFT))
+    # One row per partition, so their number bounds the window and the broadcast.
+    ranges = rows.groupBy("_range").agg(F.count("*").alias("_rows"), F.max(position).alias("_last"))
+    shifts = ranges.select("_range", (F.sum("_rows").over(Window.orderBy("_range")) - F.col("_last")).alias("_shift"))
+    rows = rows.join(F.broadcast(shifts), "_range").withColumn(name, position + F.col("_shift"))
+    return rows.drop("_range", "_position", "_shift")
+
+
+def _sorted_and_stored(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``rows`` with a ``_position`` that rises along ``order``. Sampled ranges vary by run, so it is stored."""
+    return materialize(rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id()), "sorted")
+
+
 def running_totals(
     rows: DataFrame,
     amounts: Mapping[str, Column],
@@ -32,14 +52,12 @@ def running_totals(
 ) -> DataFrame:
     """For each named amount add ``<name>_before``, its sum over the group's earlier rows, and ``<name>_total``.
 
-    ``bucket`` must never fall along ``order``. Without one, the rows are cut into sampled ranges, and
-    stored so that both readings see the same cut.
+    ``bucket`` must never fall along ``order``. Without one, the rows are sorted first and cut into
+    buckets of equal size.
     """
     if bucket is None:
-        ranges = rows.repartitionByRange(*group, *order)
-        rows = materialize(ranges.withColumn("_bucket", F.spark_partition_id()), "ranges")
-    else:
-        rows = rows.withColumn("_bucket", bucket)
+        rows, bucket = _sorted_and_stored(rows, [*group, *order]), F.shiftright("_position", BUCKET_BITS)
+    rows = rows.withColumn("_bucket", bucket).drop("_position")
     rows = rows.withColumns({f"_{name}": amount for name, amount in amounts.items()})
 
     whole_group = Window.partitionBy(*group)

@@ -17,13 +17,13 @@ LARGE_SET_PARTS = 256
 
 
 def one_edit_pairs(texts: DataFrame, column: str) -> DataFrame:
-    """The pairs of rows, as structs ``a`` and ``b``, whose distinct non-empty texts are one edit apart.
+    """The pairs of rows, as structs ``a`` and ``b``, whose distinct texts are one edit apart and not empty.
 
     An edit inserts, deletes or replaces one code point. Two texts are a replacement apart if deleting
     the same position makes them equal, and an insertion apart if a deletion turns one into the other.
     So every text is keyed by its own hash and by those of its deletions, and only true pairs meet.
     """
-    texts = materialize(texts.withColumn("_id", F.monotonically_increasing_id()), "texts")
+    texts = materialize(texts.withColumn("_id", F.monotonically_increasing_id()), "texts").where(F.col(column) != "")
     keys = _deletion_keys(texts, column).withColumn("sharers", F.count("*").over(Window.partitionBy("key")))
     shared = materialize(keys.where(F.col("sharers") > 1), "shared-keys")
 

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT, or_zero
+from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT, or_zero, spending
 from erario.functions.suppliers import has_supplier
+from erario.operators.dedup import possibly_repeated
 from erario.operators.joins import lookup
 from erario.operators.ordered import ceiling_join, order_statistics
 from erario.runtime import materialize
@@ -34,7 +35,7 @@ def duplicate_receipts(expenses: DataFrame) -> DataFrame:
     receipt = (SUPPLIER, "num_documento", ISSUED, GROSS)
     identifiable = has_supplier() & (F.col("num_documento") != "") & F.col(ISSUED).isNotNull() & (F.col(GROSS) > 0)
     return (
-        expenses.where(identifiable)
+        possibly_repeated(expenses.where(identifiable), receipt)
         .select(*receipt, MEMBER, "cod_documento", "cod_lote")
         .distinct()
         .groupBy(*receipt)
@@ -44,6 +45,17 @@ def duplicate_receipts(expenses: DataFrame) -> DataFrame:
     )
 
 
+def instalment_gaps(expenses: DataFrame) -> DataFrame:
+    """The documents paid in instalments for which some number below the highest one is not stored."""
+    parts = expenses.where((F.col("parcela") > 0) & F.col("cod_documento").isNotNull())
+    highest = F.max("parcela")
+    return (
+        parts.groupBy(MEMBER, "cod_documento")
+        .agg(highest.alias("last_instalment"), (highest - F.count_distinct("parcela")).alias("missing"), *spending())
+        .where(F.col("missing") > 0)
+    )
+
+
 def match_refunds(expenses: DataFrame, lookback_days: int = 90) -> DataFrame:
     """Each distinct refund, with the charge that it most likely reverses, if there is one.
 

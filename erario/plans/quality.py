@@ -7,10 +7,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL, spending
 from erario.functions.months import month_of, month_serial, utc_day
+from erario.functions.text import plain_words
 from erario.operators import checks
-from erario.operators.joins import lookup
-from erario.runtime import materialize, small_frame
+from erario.operators.dedup import keep_first, possibly_repeated
+from erario.runtime import small_frame
 from erario.schema import (
     AMOUNTS,
     CATEGORY,
@@ -113,20 +115,50 @@ def month_coverage(expenses: DataFrame, snapshots: Sequence[Snapshot]) -> DataFr
 
 
 def repeated_keys(expenses: DataFrame) -> DataFrame:
-    """The expense keys stored more than once in a month; ``versions`` above 1 means that the rows disagree.
-
-    Repeats are found from the key columns alone, so only the few affected rows are shuffled whole.
-    """
+    """The expense keys stored more than once in a month; ``versions`` above 1 means that the rows disagree."""
     key = [*MONTH, *EXPENSES.key]
-    repeated = materialize(expenses.groupBy(*key).count().where(F.col("count") > 1).drop("count"), "repeated-keys")
-    versions = (
-        lookup(expenses, repeated, key, "left_semi", nulls_match=True)
+    return (
+        possibly_repeated(expenses, key)
         .groupBy(*key, *EXPENSES.attributes)
         .agg(F.count("*").alias("rows"), F.max("data_carga").alias("loaded"))
+        .groupBy(*key)
+        .agg(
+            (F.sum("rows") - 1).alias("surplus_rows"),
+            F.count("*").alias("versions"),
+            F.max("loaded").alias("last_loaded"),
+        )
+        .where(F.col("surplus_rows") > 0)
     )
-    return versions.groupBy(*key).agg(
-        (F.sum("rows") - 1).alias("surplus_rows"), F.count("*").alias("versions"), F.max("loaded").alias("last_loaded")
-    )
+
+
+def document_dates(expenses: DataFrame, grace_months: int = 3) -> DataFrame:
+    """Per reference month: expenses by when their document was issued, which no blocking check looks at.
+
+    ``after_load`` is impossible and ``after_month`` suspect. Earlier documents are ``recent`` within
+    the grace period and ``old`` before it.
+    """
+    issued = F.col("data_documento")
+    age = month_serial() - (12 * F.year(issued) + F.month(issued) - 1)
+    classes = {
+        "undated": issued.isNull(),
+        "after_load": issued > utc_day(F.col("data_carga")),
+        "after_month": age < 0,
+        "in_month": age == 0,
+        "recent": age <= grace_months,
+        "old": age > grace_months,
+    }
+    first_that_applies = F.coalesce(*(F.when(applies, name) for name, applies in classes.items()))
+    counts = [F.count_if(F.col("class") == name).alias(name) for name in classes]
+    return expenses.withColumn("class", first_that_applies).groupBy(*MONTH).agg(*counts)
+
+
+def category_spellings(expenses: DataFrame) -> DataFrame:
+    """Each category as written, with the most used spelling of the same words and the spending filed under it."""
+    written = expenses.where(F.col(CATEGORY).isNotNull()).groupBy(CATEGORY).agg(*spending())
+    written = written.withColumn("words", F.array_join(plain_words(CATEGORY), " "))
+    usual = keep_first(written, ["words"], [F.desc(EXPENSE_COUNT), CATEGORY])
+    usual = usual.select("words", F.col(CATEGORY).alias("usual_spelling"))
+    return written.join(usual, "words").select(CATEGORY, "usual_spelling", NET_TOTAL, EXPENSE_COUNT)
 
 
 def _common_checks(rows: DataFrame | None, entity: Entity) -> list[checks.Check]:

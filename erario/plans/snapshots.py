@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from erario.functions import json_text
 from erario.functions.coerce import coerce
 from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL, or_zero, spending
+from erario.operators.dedup import possibly_repeated
 from erario.operators.joins import lookup
 from erario.plans.cleaning import raw_fields, typed
 from erario.runtime import materialize, small_frame, spread
@@ -76,19 +77,17 @@ def dropped_duplicates(records: DataFrame, entity: Entity) -> DataFrame:
     """Every record that loses to another of its snapshot and key, and whether it ``differs`` from the winner."""
     key = [*entity.key, *entity.period, "dt_carga"]
     rows = typed(records, entity).select(*key, "posicao", F.struct(*entity.attributes).alias("values"))
-    rows = materialize(rows, "typed-records")
-
-    # Contested keys are rare and are found without reading the other columns.
-    winning = F.min("posicao") if entity.keep == "first" else F.max("posicao")
-    contested = rows.groupBy(*key).agg(winning.alias("kept_posicao"), F.count("*").alias("copies")).where("copies > 1")
-    winners = lookup(rows, contested, key, "inner", nulls_match=True, where=F.col("posicao") == F.col("kept_posicao"))
-    winners = materialize(winners.select(*key, "kept_posicao", F.col("values").alias("kept_values")), "winners")
-    return lookup(rows, winners, key, "inner", nulls_match=True, where=F.col("posicao") != F.col("kept_posicao")).select(
+    rivals = materialize(possibly_repeated(materialize(rows, "typed-records"), key), "rivals")
+
+    pick = F.min_by if entity.keep == "first" else F.max_by
+    winners = rivals.groupBy(*key).agg(pick(F.struct("posicao", "values"), "posicao").alias("winner"))
+    losers = lookup(rivals, winners, key, "inner", nulls_match=True, where=F.col("posicao") != F.col("winner.posicao"))
+    return losers.select(
         F.lit(entity.name).alias("entidade"),
         "posicao",
         "dt_carga",
-        "kept_posicao",
-        (F.col("values") != F.col("kept_values")).alias("differs"),
+        F.col("winner.posicao").alias("kept_posicao"),
+        (F.col("values") != F.col("winner.values")).alias("differs"),
     )
 
 

@@ -4,21 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import lookup
-from erario.schema import AMOUNTS, CATEGORY, MEMBER, MEMBER_LABELS, MONTH, SUPPLIER
-
-# The published column order of the member dimension and of the fact table.
-MEMBER_DIMENSION = (MEMBER, *MEMBER_LABELS, "id_legislatura", "uri_deputado", "uri_partido", "url_foto", "email", "data_carga")
-FACT = (
-    *(MEMBER, "ano", "mes", *MONTH, CATEGORY),
-    *("cod_documento", "tipo_documento", "cod_tipo_documento", "data_documento", "num_documento"),
-    *(*AMOUNTS, "num_ressarcimento", "cod_lote", "parcela"),
-    *("nome_fornecedor", SUPPLIER, "url_documento", "data_carga"),
-)
+from erario.schema import CATEGORY, FACT_TABLE, GOLD_TABLES, MEMBER, MEMBER_LABELS, MEMBER_TABLE, SUPPLIER
 
 
 def member_dimension(members: DataFrame) -> DataFrame:
     """The distinct member rows, with or without expenses."""
-    return members.select(*MEMBER_DIMENSION).distinct()
+    return members.select(*GOLD_TABLES[MEMBER_TABLE]).distinct()
 
 
 def party_dimension(members: DataFrame) -> DataFrame:
@@ -38,7 +29,7 @@ def category_dimension(expenses: DataFrame) -> DataFrame:
 
 def fact(expenses: DataFrame) -> DataFrame:
     """Every expense row, unfiltered, in the published column order."""
-    return expenses.select(*FACT)
+    return expenses.select(*GOLD_TABLES[FACT_TABLE])
 
 
 def member_labels(members: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL, combined_spending, spending, total
 from erario.functions.months import month_of, month_serial
-from erario.functions.suppliers import digits_of, has_supplier, normalised_name, tax_id_is_valid, tax_id_kind
+from erario.functions.suppliers import digits_of, has_supplier, tax_id_is_valid, tax_id_kind
+from erario.functions.text import normalised
 from erario.operators.dedup import first_rows
 from erario.operators.graph import connected_components
 from erario.operators.joins import lookup
@@ -46,11 +47,8 @@ def master(expenses: DataFrame) -> DataFrame:
 
 def similar_names(expenses: DataFrame) -> DataFrame:
     """The pairs of normalised supplier names that differ by one character, with the rows under each."""
-    names = (
-        expenses.groupBy(normalised_name(NAME).alias("name"))
-        .count()
-        .where(F.col("name") != "")
-    )
+    as_written = expenses.groupBy(NAME).count()
+    names = as_written.groupBy(normalised(NAME).alias("name")).agg(F.sum("count").alias("count"))
     return one_edit_pairs(names, "name").select(
         F.col("a.name").alias("name_a"),
         F.col("b.name").alias("name_b"),
@@ -61,7 +59,7 @@ def similar_names(expenses: DataFrame) -> DataFrame:
 
 def entities(expenses: DataFrame) -> DataFrame:
     """Each tax id with its business: all the tax ids that chains of shared names connect it to."""
-    name = F.nullif(normalised_name(NAME), F.lit(""))
+    name = F.nullif(normalised(NAME), F.lit(""))
     spellings = materialize(_spellings(expenses).select("tax_id", name.alias("name"), NET_TOTAL), "spellings")
 
     # Linking each tax id to the smallest one of its name connects them all without listing their pairs.

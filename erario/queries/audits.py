@@ -16,6 +16,11 @@ def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims.duplicate_receipts(expenses(spark, data_dir))
 
 
+def instalment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose instalments have gaps, a sign that rows were lost on the way."""
+    return claims.instalment_gaps(expenses(spark, data_dir))
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain negative amounts by finding the charge that each one reverses."""
     return claims.match_refunds(expenses(spark, data_dir))

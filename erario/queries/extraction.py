@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erario.jobs import extract
-from erario.jobs.refresh import STAGES, MonthlyRefresh
+from erario.jobs.refresh import MonthlyRefresh
 from erario.plans import cleaning, views
-from erario.queries.sandbox import DEFAULT_MONTH, LOAD_DAY, LOADED_AT, empty_lake, empty_warehouse, failure_logged
+from erario.queries.sandbox import DEFAULT_MONTH, LOAD_DAY, LOADED_AT, RECORDED_MONTHS, empty_lake, empty_warehouse, failure_logged
 from erario.runtime import scratch_folder, small_frame
 from erario.schema import EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, MONTH_COLUMNS, NET, TEXT, Field, Month
 from erario.sources import array_files, exports, paging
@@ -20,9 +20,7 @@ from erario.sources.tables import months_in
 
 def source_paginated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every recorded scan: whether it failed, and its requests, pages and records."""
-    api = RecordedApi(data_dir)
-    scans = paging.summarise(paging.read_pages(api.expense_log(spark), api.paging), api.paging)
-    return scans.drop("failed_page").withColumnsRenamed(MONTH_PARAMETERS)
+    return _recorded_scans(spark, RecordedApi(data_dir)).drop("failed_page").withColumnsRenamed(MONTH_PARAMETERS)
 
 
 def extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,12 +48,21 @@ def extract_first_members(spark: SparkSession, data_dir: str, month: Month = DEF
     api, lake = RecordedApi(data_dir), empty_lake(spark)
     columns = {"member_position": INTEGER, MEMBER: INTEGER, "nome_deputado": TEXT, "failed": "boolean", "records": INTEGER}
     with failure_logged():
-        scans = extract.list_scans(lake, extract.extract_members(api, lake, LOAD_DAY), month, member_limit)
+        scans = extract.list_scans(extract.fetch_members(api, spark), month, member_limit)
         (snapshot,) = extract.land_scans(api, lake, scans, [month], LOAD_DAY)
         return extract.scan_results(lake, scans, snapshot).select(*columns)
     return small_frame(spark, columns)
 
 
+def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per month how many listed members were fetched in full, so that a total is known to be complete."""
+    api = RecordedApi(data_dir)
+    members = small_frame(spark, {"registro": TEXT})
+    with failure_logged():
+        members = extract.fetch_members(api, spark)
+    return extract.coverage(members, _recorded_scans(spark, api))
+
+
 def retry_failed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every recorded scan, then resume only those that failed, and show which were recovered."""
     api, lake = RecordedApi(data_dir), empty_lake(spark)
@@ -94,21 +101,23 @@ def refresh_period(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MO
     return views.evaluate("vw_ranking_deputados", *nothing)
 
 
-def resume_staged_run(
-    spark: SparkSession,
-    data_dir: str,
-    months: Sequence[Month] = (Month(2026, 2), DEFAULT_MONTH, Month(2026, 4)),
-) -> DataFrame:
+def resume_staged_run(spark: SparkSession, data_dir: str, months: Sequence[Month] = RECORDED_MONTHS) -> DataFrame:
     """Refresh months stage by stage, stopping after ``transform`` and resuming from storage without the API."""
-    template = _refresh(spark, data_dir, DEFAULT_MONTH)
-    stop = STAGES.index("transform") + 1
+    first_job = _refresh(spark, data_dir, months[0])
     rows = []
     for month in months:
-        before_stop = replace(template, month=month).attempt(STAGES[:stop])
-        results = replace(template, month=month, api=None).attempt(STAGES[stop:], after=before_stop)
-        rows += [(*month, *result) for result in results]
+        job = replace(first_job, month=month)
+        with failure_logged():
+            job.run_stage("extract")
+            job.run_stage("transform")
+            replace(job, api=None).resume()
+        rows += [(*month, *result) for result in job.progress()]
     return small_frame(spark, {**MONTH_COLUMNS, "stage": TEXT, "status": TEXT, "expense_rows": INTEGER}, rows)
 
 
+def _recorded_scans(spark: SparkSession, api: RecordedApi) -> DataFrame:
+    return paging.summarise(paging.read_pages(api.expense_log(spark), api.paging), api.paging)
+
+
 def _refresh(spark: SparkSession, data_dir: str, month: Month) -> MonthlyRefresh:
     return MonthlyRefresh(RecordedApi(data_dir), empty_lake(spark), empty_lake(spark), empty_warehouse(spark), month, LOADED_AT)

@@ -46,6 +46,16 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.union(expenses)
 
 
+def document_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per month the documents that are undated, dated too late or dated long before."""
+    return quality.document_dates(exports.expenses(spark, data_dir))
+
+
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map respelled categories, which split the category reports, to their usual spelling."""
+    return quality.category_spellings(exports.expenses(spark, data_dir))
+
+
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per load day which JSON fields the source added, dropped or left null."""
     bronze = BronzeTables(spark, data_dir)

@@ -17,9 +17,10 @@ from erario.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The moment at which the API answers were recorded, and the month that a run takes by default.
+# When the API answers were recorded, the months they cover, and the one that a run takes by default.
 LOADED_AT = datetime(2026, 5, 1, 12, tzinfo=timezone.utc)
 LOAD_DAY = LOADED_AT.date()
+RECORDED_MONTHS = (Month(2026, 2), Month(2026, 3), Month(2026, 4))
 DEFAULT_MONTH = Month(2026, 3)
 
 

@@ -67,12 +67,28 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table that ``rows`` is computed from. Unlike an estimate, joins do not inflate it."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(leaves.apply(place).stats().sizeInBytes()) for place in range(leaves.size()))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share out a scan that is too small to be split over the cores. A larger one is not shuffled."""
     if rows.isStreaming:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = estimated_bytes(rows)
+    size = input_bytes(rows)
     tasks = min(cores, size // BUSY_TASK_BYTES)
     return rows.repartition(tasks, *keys) if tasks > 1 + size // SMALLEST_SPLIT_BYTES else rows
 

@@ -170,3 +170,29 @@ EXPENSES = Entity(
     keep="last",
     period=MONTH,
 )
+
+
+def _taken_from(entity: Entity, names: str) -> Columns:
+    return {name: entity.silver_columns[name] for name in names.split()}
+
+
+MEMBER_TABLE = "dim_deputado"
+FACT_TABLE = "fato_despesas"
+
+# The tables of the star schema, with their columns in the published order.
+GOLD_TABLES = {
+    MEMBER_TABLE: _taken_from(
+        MEMBERS,
+        """id_deputado nome_deputado sigla_partido sigla_uf id_legislatura uri_deputado uri_partido url_foto email
+        data_carga""",
+    ),
+    "dim_partido": _taken_from(MEMBERS, "sigla_partido"),
+    "dim_fornecedor": _taken_from(EXPENSES, "cnpj_cpf_fornecedor nome_fornecedor"),
+    "dim_tipo_despesa": _taken_from(EXPENSES, "tipo_despesa"),
+    FACT_TABLE: _taken_from(
+        EXPENSES,
+        """id_deputado ano mes ano_referencia mes_referencia tipo_despesa cod_documento tipo_documento
+        cod_tipo_documento data_documento num_documento valor_documento valor_liquido valor_glosa num_ressarcimento
+        cod_lote parcela nome_fornecedor cnpj_cpf_fornecedor url_documento data_carga""",
+    ),
+}

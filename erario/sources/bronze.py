@@ -119,7 +119,7 @@ class BronzeFolder(Bronze):
 
     def listing(self) -> list[Snapshot]:
         found = []
-        for pattern in ("*/dt_carga=*", f"{EXPENSES.name}/ano=*/mes=*/dt_carga=*"):
+        for pattern in ("*/dt_carga=*", "*/ano=*/mes=*/dt_carga=*"):
             for folder in storage.folders(self.spark, self.root, pattern):
                 entity, *period, day = (level.rpartition("=")[2] for level in folder.split("/"))
                 year, month = [None if part == storage.NULL_FOLDER else int(part) for part in period] or (None, None)
@@ -164,7 +164,7 @@ class BronzeFolder(Bronze):
 
 
 def _is_monthly(entity: str) -> bool:
-    return entity == EXPENSES.name
+    return entity != MEMBERS.name
 
 
 def _columns_of(entity: str) -> Columns:

@@ -38,6 +38,7 @@ class Lake:
         self.member_summary = MonthlyTable(spark, f"{root}/gold/member_summary", MEMBER_SUMMARY)
         self.summary_versions = Table(spark, f"{root}/gold/member_summary_versions", SUMMARY_VERSIONS)
 
+        self.progress_folder = f"{root}/audit/progress"
         self.failed_scans = MonthlyTable(spark, f"{root}/audit/failed_scans", FAILED_SCANS)
         self.held_pages = MonthlyTable(spark, f"{root}/audit/held_pages", SCAN_COLUMNS | ATTEMPT_COLUMNS)
         self.malformed_files = MonthlyTable(spark, f"{root}/audit/malformed_files", MALFORMED_FILES)

@@ -9,6 +9,7 @@ them count, and even a single huge scan is spread over tasks.
 """
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from erario.functions import json_text
 from erario.operators.dedup import first_rows
 from erario.operators.joins import lookup
 from erario.operators.ordered import running_totals
+from erario.runtime import spread
 from erario.schema import INTEGER, MONTH_COLUMNS, TEXT
 
 # What identifies a scan. Scans of the member list have no month.
@@ -48,7 +50,7 @@ def read_pages(attempts: DataFrame, paging: Paging) -> DataFrame:
     """
     scan = _scan_of(attempts)
     page = F.col("pagina")
-    judged = attempts.select(*scan, page, "id_resposta", _record_count().alias("records"))
+    judged = spread(attempts).select(*scan, page, "id_resposta", _record_count().alias("records"))
     good_attempt = F.when(F.col("records").isNotNull(), F.col("attempt"))
     pages = (
         first_rows(judged, [*scan, "pagina"], ["id_resposta"], paging.attempts, "attempt")
@@ -118,14 +120,14 @@ def interrupted_pages(pages: DataFrame) -> DataFrame:
 def with_answers(pages: DataFrame, attempts: DataFrame) -> DataFrame:
     """Those of ``pages`` that delivered records, each with the status and body that served it."""
     delivering = pages.where(F.col("reached") & (F.col("records") > 0))
-    return attempts.join(delivering, [*_scan_of(attempts), "pagina", "id_resposta"])
+    # JSON compresses so well that Spark could mistake the bodies for a side that is worth broadcasting.
+    return attempts.join(delivering.hint("shuffle_hash"), [*_scan_of(attempts), "pagina", "id_resposta"])
 
 
 def records(pages: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row per record of ``pages``: the page's columns, ``record_position`` in the scan and the raw ``registro``."""
-    exploded = with_answers(pages, attempts).select(
-        *pages.columns, F.posexplode(json_text.elements(F.col("corpo"), RECORDS_FIELD)).alias("index", "registro")
-    )
+    each_record = F.posexplode(_record_texts()).alias("index", "registro")
+    exploded = with_answers(pages, attempts).select(*pages.columns, each_record)
     return exploded.withColumn("record_position", F.col("records_before") + F.col("index") + 1).drop("index")
 
 
@@ -137,6 +139,12 @@ def _is_allowed(page: Column, paging: Paging) -> Column:
     return F.lit(True) if paging.max_pages is None else page <= paging.max_pages
 
 
+@cache
+def _record_texts() -> Column:
+    return json_text.elements(F.col("corpo"), RECORDS_FIELD)
+
+
+@cache
 def _record_count() -> Column:
     """The number of records in a good attempt; null for a bad one."""
     body = F.col("corpo")

@@ -53,7 +53,7 @@ class Table:
         self.columns = columns
         parent, slash, name = self.path.rpartition("/")
         self._journal = f"{parent}{slash}_journal/{name}"
-        self._journal_is_pending = f"{self._journal}.pending"
+        self._journal_state = f"{self._journal}.state"
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -84,15 +84,15 @@ class Table:
 
     def recover(self) -> None:
         """Complete an update that was cut short, if there is one. Every write starts with this."""
-        if storage.flag_is_set(self.spark, self._journal_is_pending):
+        if storage.read_text(self.spark, self._journal_state) == "pending":
             self._write(self.spark.read.schema(ddl(self.columns)).parquet(self._journal))
-            storage.set_flag(self.spark, self._journal_is_pending, False)
+            storage.write_text(self.spark, self._journal_state, "applied")
 
     def _update(self, read: Callable[[], DataFrame], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
         self.recover()
         changed = change(read())
         changed.write.parquet(self._journal, mode="overwrite")
-        storage.set_flag(self.spark, self._journal_is_pending, True)
+        storage.write_text(self.spark, self._journal_state, "pending")
         self.recover()
         return self.spark.read.schema(changed.schema).parquet(self._journal)
 

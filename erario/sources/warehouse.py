@@ -1,11 +1,13 @@
 """Staging and Gold tables in Spark's catalog."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from erario import storage
 from erario.errors import MissingData
+from erario.schema import EXPENSES, FACT_TABLE, GOLD_TABLES, MEMBERS, MONTH, ddl
+
+TABLES = {MEMBERS.name: MEMBERS.silver_columns, EXPENSES.name: EXPENSES.silver_columns, **GOLD_TABLES}
+PARTITIONS = {FACT_TABLE: list(MONTH)}
 
 
 class Warehouse:
@@ -29,7 +31,7 @@ class Warehouse:
         """Whether the table or view can be queried."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        if not storage.exists(self.spark, self._path(table)):
+        if table not in TABLES or not storage.exists(self.spark, self._path(table)):
             return False
         self._register(table)
         return True
@@ -44,9 +46,12 @@ class Warehouse:
         self.require(table)
         return self.spark.table(self.name(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Create or replace a table. Partition columns must be of type ``bigint``."""
-        rows.write.saveAsTable(self.name(table), "parquet", "overwrite", list(partition_by) or None, path=self._path(table))
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Create or replace one of :data:`TABLES`."""
+        writer = rows.select(*TABLES[table]).write.option("path", self._path(table))
+        # A session that overwrites partition by partition would leave the months of the old table behind.
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.saveAsTable(self.name(table), "parquet", "overwrite", PARTITIONS.get(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""
@@ -60,19 +65,11 @@ class Warehouse:
         return f"{self.location}/{table}"
 
     def _register(self, table: str) -> None:
-        # Spark takes small partition values for `int`, a type that no stored column has.
-        found = self.spark.read.parquet(self._path(table))
-        found = found.withColumns({name: found[name].cast("bigint") for name, kind in found.dtypes if kind == "int"})
-        levels = []
-        while folders := storage.folders(self.spark, self._path(table), "/".join(["*=*"] * (len(levels) + 1))):
-            levels.append(folders[0].rpartition("/")[2].partition("=")[0])
-        partitioning = f"PARTITIONED BY ({', '.join(map(_quoted, levels))})" if levels else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({found.schema.toDDL()}) USING parquet "
-            f"{partitioning} LOCATION {{path}}",
-            path=self._path(table),
-        )
-        if levels:
+        definition = f"{self.name(table)} ({ddl(TABLES[table])}) USING parquet"
+        if table in PARTITIONS:
+            definition += f" PARTITIONED BY ({', '.join(PARTITIONS[table])})"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION {{path}}", path=self._path(table))
+        if table in PARTITIONS:
             self.spark.catalog.recoverPartitions(self.name(table))
 
 

@@ -1,6 +1,7 @@
 """Folder-level operations on any file system that Spark can reach."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,21 +54,20 @@ def folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
-def flag_is_set(spark: SparkSession, path: str) -> bool:
-    """Whether :func:`set_flag` last stored true at ``path``."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
     file_system, location = locate(spark, path)
-    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+    if not file_system.exists(location):
+        return ""
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def set_flag(spark: SparkSession, path: str, value: bool) -> None:
-    """Store true as a file of one byte and false as an empty file, so that it cannot be half written."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        if value:
-            stream.write(ord("1"))
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def replace_folders(
@@ -79,12 +79,16 @@ def replace_folders(
     in place. It would also leave a folder alone when the new version has no rows; any such folder
     named in ``expected`` is replaced by an empty one.
     """
-    parts = [F.concat(F.lit(f"{level}="), F.coalesce(F.col(level).cast("string"), F.lit(NULL_FOLDER))) for level in levels]
+    expected = set(expected)
+    nothing = rows.drop(*levels).limit(0)
     written = Observation()
-    (
-        rows.observe(written, F.collect_set(F.concat_ws("/", *parts)).alias("folders"))
-        .write.option("partitionOverwriteMode", "dynamic")
-        .save(root, file_format, "overwrite", list(levels))
-    )
-    for folder in sorted(set(expected) - set(written.get["folders"])):
-        rows.drop(*levels).limit(0).write.save(f"{root}/{folder}", file_format, "overwrite")
+    if expected:
+        values = F.array(*(F.coalesce(F.col(level).cast("string"), F.lit(NULL_FOLDER)) for level in levels))
+        rows = rows.observe(written, F.collect_set(values).alias("folders"))
+    rows.write.option("partitionOverwriteMode", "dynamic").save(root, file_format, "overwrite", list(levels))
+    if not expected:
+        return
+
+    filled = {"/".join(f"{level}={value}" for level, value in zip(levels, values)) for values in written.get["folders"]}
+    for folder in sorted(expected - filled):
+        nothing.write.save(f"{root}/{folder}", file_format, "overwrite")

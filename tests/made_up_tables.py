@@ -124,6 +124,7 @@ def _expenses(chance: random.Random) -> list[dict]:
             "nome_fornecedor": name,
             "cnpj_cpf_fornecedor": tax_id,
             "cod_lote": chance.choice([None, 0]),
+            "parcela": chance.choice([None, None, None, 0, 1, 3]),
             "ano_referencia": year,
             "mes_referencia": month,
             "data_carga": datetime(2026, 3, 31, 23, chance.randrange(60), tzinfo=timezone.utc),
@@ -182,7 +183,7 @@ def _listing() -> list[dict]:
     listed = [("deputados", None, None, day) for day in LOAD_DAYS[1:]]
     listed += [("despesas", *month, day) for month in [(2026, 1), (2026, 3), (2026, 5)] for day in LOAD_DAYS]
     listed += [("despesas", *month, LOAD_DAYS[2]) for month in [(2025, 4), (2027, 6), (2026, None), (None, 3)]]
-    listed += [("../votos", None, None, LOAD_DAYS[-1])]
+    listed += [("../votos", *month, LOAD_DAYS[-1]) for month in [(None, None), (2026, 3)]]
     names = ("entidade", "ano_referencia", "mes_referencia", "dt_carga")
     return [{"caminho": str(number), **dict(zip(names, snapshot))} for number, snapshot in enumerate(listed)]
 

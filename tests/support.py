@@ -4,13 +4,43 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.queries import expected
+from erario.runtime import small_frame
+from erario.schema import EXPENSES, MONTH, Entity, Month, Snapshot
 from erario.sources.exports import TABLES
+from erario.sources.lake import Lake
+
+
+def expense_rows(spark: SparkSession, documents: Mapping[Month, Iterable[int]]) -> DataFrame:
+    """Made-up Silver expenses of member 1, from their document codes per month."""
+    loaded = {"id_deputado": 1, "data_carga": datetime(2026, 1, 1, tzinfo=timezone.utc)}
+    rows = [
+        {**loaded, "cod_documento": code, **dict(zip(("ano", "mes", *MONTH), month * 2))}
+        for month, codes in documents.items()
+        for code in codes
+    ]
+    return small_frame(spark, EXPENSES.silver_columns, [list(map(row.get, EXPENSES.silver_columns)) for row in rows])
+
+
+def land(lake: Lake, entity: Entity, month: Month | None, day: date, texts: Iterable[str]) -> Snapshot:
+    """Store raw records as a Bronze snapshot."""
+    snapshot = Snapshot(entity.name, *(month or (None, None)), day)
+    rows = [(position, *(month or ()), day, text) for position, text in enumerate(texts)]
+    lake.bronze.write(entity.name, [snapshot], small_frame(lake.spark, entity.bronze_columns, rows))
+    return snapshot
+
+
+def files_under(*path: str) -> dict[Path, int]:
+    """Each Parquet file with its modification time."""
+    files = {file: file.stat().st_mtime_ns for file in Path(*path).rglob("*.parquet")}
+    assert files
+    return files
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
