@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from erario.errors import JobError
 from erario.jobs import extract, gold, publish, reprocess, staging, summary, transform, validate
 from erario.jobs.refresh import STAGES, MonthlyRefresh
+from erario.models import category, disallowance
 from erario.plans.views import VIEWS
 from erario.queries import catalog
 from erario.schema import EXPENSES, MEMBERS, Month
@@ -25,6 +26,7 @@ EXPENSE_WRITERS = {
     "quarantine": transform.build_expenses_with_quarantine,
     "merge": transform.merge_expenses,
 }
+MODELS = {"category": category.train_and_test, "disallowance": disallowance.train_and_test}
 
 
 def _api(source: str) -> Api:
@@ -52,10 +54,13 @@ OPTIONS = {
     "--layer": dict(choices=(*LAYERS, "all"), default="all"),
     "--mode": dict(choices=staging.WRITE_MODES, default="truncate"),
     "--target": dict(choices=gold.TARGETS, default="all"),
-    "--archive": dict(required=True, help="root of the JSON array files"),
+    "--archive": dict(required=True, help="folder that holds the deputados and despesas array files"),
+    "--model-path": dict(required=True, help="folder that the model is saved in"),
+    "--held-out-from": dict(type=int, required=True, metavar="YYYY", help="first year that is not trained on"),
     "--tables": dict(required=True, help="folder of exported tables"),
     "--output": dict(help="new Parquet folder for the whole result; default: print the first rows"),
     "stage": dict(choices=STAGES),
+    "model": dict(choices=MODELS),
     "view": dict(choices=VIEWS),
     "query": dict(choices=catalog(), metavar="QUERY"),
 }
@@ -124,11 +129,15 @@ class Commands:
         if self.args.table != MEMBERS.name:
             EXPENSE_WRITERS[self.args.strategy](self.lake.bronze, self.lake, self.loaded_at, self.args.months)
 
-    @command("--archive", "--lake", "--loaded-at")
+    @command("--archive", "--lake", "--table", "--loaded-at")
     def import_archive(self) -> None:
-        """Build Silver months from JSON array files."""
-        if refused := transform.import_array_files(self.args.archive, self.lake, self.loaded_at):
-            raise JobError(f"refused for malformed files: {', '.join(map(str, refused))}")
+        """Build Silver from snapshots kept as JSON array files."""
+        if self.args.table != EXPENSES.name:
+            transform.import_archived_members(self.args.archive, self.lake, self.loaded_at)
+        if self.args.table != MEMBERS.name:
+            refused = transform.import_archived_expenses(self.args.archive, self.lake, self.loaded_at)
+            if refused:
+                raise JobError(f"refused for malformed files: {', '.join(map(str, refused))}")
 
     @command("--lake", "--months")
     def validate(self) -> None:
@@ -162,6 +171,12 @@ class Commands:
         """Bring the monthly summary per member up to date with Bronze."""
         log.info("refreshed %d month(s)", len(summary.refresh_summary(self.lake.bronze, self.lake)))
 
+    @command("model", "--lake", "--model-path", "--held-out-from", "--output")
+    def train(self) -> None:
+        """Train and save a model on the Silver expenses, and score the held-out years with it."""
+        train_and_test, args = MODELS[self.args.model], self.args
+        self._deliver(train_and_test(self.lake.expenses.read(), args.model_path, args.held_out_from))
+
     @command("view", *_WAREHOUSE, "--output")
     def view(self) -> None:
         """Read one of the Gold views."""

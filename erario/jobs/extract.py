@@ -13,7 +13,7 @@ from erario.operators.joins import lookup
 from erario.operators.ordered import numbered
 from erario.plans.cleaning import typed
 from erario.runtime import in_parallel, materialize, materialize_counted, small_frame
-from erario.schema import EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, SNAPSHOT_COLUMNS, Month, Snapshot
+from erario.schema import EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, SNAPSHOT_COLUMNS, TEXT, Month, Snapshot
 from erario.sources import paging
 from erario.sources.api import Api, expenses_endpoint, member_of
 from erario.sources.lake import Lake
@@ -25,6 +25,14 @@ log = logging.getLogger(__name__)
 # A scan that is completed later therefore falls into the right place without renumbering the others.
 RECORD_BITS = 32
 
+SCAN_RESULTS = {
+    "member_position": INTEGER,
+    MEMBER: INTEGER,
+    "nome_deputado": TEXT,
+    "failed": "boolean",
+    "records": INTEGER,
+}
+
 
 def fetched_order() -> list[Column]:
     """``member_position`` and ``record_position``, both from 1, of an extracted expense."""
@@ -144,7 +152,7 @@ def scan_results(lake: Lake, scans: DataFrame, snapshot: Snapshot) -> DataFrame:
     landed = lake.bronze.read(EXPENSES.name, [snapshot]).groupBy(member_position).agg(F.count("*").alias("records"))
     failed = lake.failed_scans.read([snapshot.period]).select("member_position", F.lit(True).alias("failed"))
     results = scans.join(failed, "member_position", "left").join(landed, "member_position", "left")
-    return results.fillna({"failed": False, "records": 0})
+    return results.fillna({"failed": False, "records": 0}).select(*SCAN_RESULTS)
 
 
 def coverage(members: DataFrame, scans: DataFrame) -> DataFrame:

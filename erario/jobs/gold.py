@@ -37,8 +37,8 @@ def build_gold(warehouse: Warehouse, target: str = "all") -> None:
 def build_tables(warehouse: Warehouse, members: DataFrame, expenses: DataFrame) -> None:
     """Create or replace the four dimensions and the fact table."""
     staging = {MEMBERS: members, EXPENSES: expenses}
-    dimensions = [partial(warehouse.replace, name, build(staging[source])) for name, (build, source) in DIMENSIONS.items()]
-    in_parallel(warehouse.spark, partial(write_fact, warehouse, expenses), *dimensions)
+    writes = [partial(warehouse.replace, name, build(staging[source])) for name, (build, source) in DIMENSIONS.items()]
+    in_parallel(warehouse.spark, partial(write_fact, warehouse, expenses), *writes)
 
 
 def write_fact(warehouse: Warehouse, expenses: DataFrame) -> None:
@@ -74,6 +74,7 @@ def view_totals(warehouse: Warehouse) -> DataFrame:
     """Each view's rows, net total and expense count. The last two agree unless a view loses or repeats expenses."""
 
     def totals(view: str) -> DataFrame:
-        return warehouse.table(view).agg(F.lit(view).alias("view_name"), F.count("*").alias("row_count"), *combined_spending())
+        name, rows = F.lit(view).alias("view_name"), F.count("*").alias("row_count")
+        return warehouse.table(view).agg(name, rows, *combined_spending())
 
     return reduce(DataFrame.union, map(totals, VIEWS))

@@ -25,7 +25,7 @@ def build_summary(expenses: DataFrame, lake: Lake) -> None:
 def refresh_summary(bronze: Bronze, lake: Lake) -> list[Month]:
     """Summarise again only the months with a snapshot newer than their summary, and return them."""
     versions = _versions(lake)
-    stale = [each for each in bronze.latest_expenses() if each.period not in versions or each.day > versions[each.period]]
+    stale = [each for each in bronze.latest_expenses() if each.day > versions.get(each.period, date.min)]
     if stale:
         amounts = kept_amounts(bronze.read(EXPENSES.name, stale))
         _summarise(amounts, lake, {each.period: each.day for each in stale}, versions)

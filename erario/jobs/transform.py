@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario import storage
 from erario.errors import MissingData
 from erario.functions.months import in_months
 from erario.operators.merge import upsert
@@ -30,7 +31,9 @@ def build_members(bronze: Bronze, lake: Lake, loaded_at: datetime) -> None:
     lake.members.replace(cleaning.clean(bronze.read(MEMBERS.name, snapshots), MEMBERS, loaded_at))
 
 
-def build_expenses(bronze: Bronze, lake: Lake, loaded_at: datetime, months: Iterable[Month] | None = None) -> list[Month]:
+def build_expenses(
+    bronze: Bronze, lake: Lake, loaded_at: datetime, months: Iterable[Month] | None = None
+) -> list[Month]:
     """Replace Silver months with their latest snapshots and return them; by default all that have one.
 
     A month whose latest snapshot is empty ends up empty. A requested month without any is an error.
@@ -78,7 +81,19 @@ def merge_expenses(bronze: Bronze, lake: Lake, loaded_at: datetime, months: Iter
     return untouched.withColumn("action", F.lit("kept")).unionByName(merged)
 
 
-def import_array_files(root: str, lake: Lake, loaded_at: datetime) -> list[Month]:
+def import_archived_members(root: str, lake: Lake, loaded_at: datetime) -> None:
+    """Build the Silver members from the latest ``deputados/dt_carga=`` folder of JSON array files in ``root``.
+
+    A malformed file fails the job before the table is touched.
+    """
+    folders = storage.folders(lake.spark, root, f"{MEMBERS.name}/dt_carga=*")
+    if not folders:
+        raise MissingData(f"{root} has no member snapshot")
+    records = materialize(array_files.read_records(lake.spark, root, folders[-1:], strict=True), "archived-records")
+    lake.members.replace(cleaning.clean(records, MEMBERS, loaded_at, array_files.RECORD_ORDER))
+
+
+def import_archived_expenses(root: str, lake: Lake, loaded_at: datetime) -> list[Month]:
     """Build Silver months from the latest snapshots in an archive of JSON array files.
 
     A month with a malformed file is refused whole and keeps what Silver has; its bad files are listed
@@ -98,7 +113,7 @@ def import_array_files(root: str, lake: Lake, loaded_at: datetime) -> list[Month
         log.warning("refused %s: its malformed files are listed in %s", month, lake.malformed_files.path)
 
     accepted = months - set(refused)
-    rows = cleaning.clean(records.where(in_months(accepted)), EXPENSES, loaded_at, order=["caminho", "record_position"])
+    rows = cleaning.clean(records.where(in_months(accepted)), EXPENSES, loaded_at, array_files.RECORD_ORDER)
     lake.expenses.replace(clustered_by_month(rows, accepted), accepted)
     return refused
 

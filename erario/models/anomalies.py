@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from erario.functions.suppliers import has_supplier
 from erario.operators.joins import lookup
 from erario.operators.ordered import numbered
-from erario.plans.star import with_members
+from erario.plans.star import labelled_totals
 from erario.runtime import in_parallel, materialize
 from erario.schema import CATEGORY, MEMBER, MONTH, NET, SUPPLIER
 
@@ -72,7 +72,7 @@ def _member_norms(rows: DataFrame, members: DataFrame) -> DataFrame:
         F.sum("size").alias("member_sum"),
         F.sum(F.col("size") * F.col("size")).alias("squares"),
     )
-    own = materialize(with_members(own, members), "member-sums")
+    own = materialize(labelled_totals(own, members), "member-sums")
 
     amounts, size_sum = F.sum("member_amounts"), F.sum("member_sum")
     mean = size_sum / amounts
@@ -80,7 +80,8 @@ def _member_norms(rows: DataFrame, members: DataFrame) -> DataFrame:
     categories = own.groupBy(CATEGORY).agg(mean.alias("category_mean"), spread.alias("spread"))
     states = own.groupBy("sigla_uf", CATEGORY).agg(amounts.alias("state_amounts"), size_sum.alias("state_sum"))
 
-    norms = lookup(lookup(own, categories, [CATEGORY], nulls_match=True), states, ["sigla_uf", CATEGORY], nulls_match=True)
+    norms = lookup(own, categories, [CATEGORY], nulls_match=True)
+    norms = lookup(norms, states, ["sigla_uf", CATEGORY], nulls_match=True)
     state_mean = _filled_up(F.col("state_sum"), F.col("state_amounts"), F.col("category_mean")).alias("state_mean")
     columns = (MEMBER, CATEGORY, "nome_deputado", "member_amounts", "member_sum", "category_mean", "spread")
     return materialize(norms.select(*columns, state_mean), "member-norms")

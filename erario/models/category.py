@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.suppliers import digits_of
 from erario.functions.text import plain_words
+from erario.models import evaluation
 from erario.operators.dedup import keep_first
 from erario.operators.joins import lookup
 from erario.runtime import materialize
@@ -29,6 +30,16 @@ LIKELIHOOD_FLOOR = 0.001
 AMOUNT_BANDS_PER_E = 2
 
 
+def train_and_test(expenses: DataFrame, path: str, held_out_from: int) -> DataFrame:
+    """Train on earlier years and save the model. Score the later ones with the saved copy, and report the accuracy."""
+    spark = expenses.sparkSession
+    training, held_out = evaluation.split_by_year(expenses, held_out_from)
+    train(training, path)
+    predictions = predict(load(spark, path), held_out)
+    evaluation.report(spark, path, accuracy=accuracy(predictions))
+    return predictions
+
+
 def train(expenses: DataFrame, path: str) -> None:
     """Learn from the expenses that have a category, and save the model at ``path``."""
     inputs = expenses.where(F.col(CATEGORY) != "").select(F.col(CATEGORY).alias("label"), F.inline(_inputs()))

@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.models import evaluation
 from erario.runtime import materialize, small_frame
 from erario.schema import CATEGORY, TEXT
 
@@ -17,6 +18,15 @@ HASHED_FEATURES = 1 << 12
 AMOUNT_STEPS_PER_E = 10
 
 
+def train_and_test(expenses: DataFrame, path: str, held_out_from: int) -> DataFrame:
+    """Train on earlier years and save the model. Score the later ones with the saved copy, and report the ROC area."""
+    training, held_out = evaluation.split_by_year(labelled(expenses), held_out_from)
+    train(training, path)
+    predictions = predict(load(path), held_out)
+    evaluation.report(expenses.sparkSession, path, area_under_roc=area_under_roc(predictions))
+    return predictions
+
+
 def labelled(expenses: DataFrame) -> DataFrame:
     """The charges whose outcome is known, with the label ``disallowed``."""
     decided = expenses.where((F.col("valor_documento") > 0) & F.col("valor_glosa").isNotNull())
@@ -47,7 +57,8 @@ def load(path: str) -> PipelineModel:
 
 def predict(model: PipelineModel, expenses: DataFrame) -> DataFrame:
     """``expenses`` with their ``risk``. Missing and unseen inputs add nothing to it."""
-    return model.transform(_with_features(expenses)).select(*expenses.columns, vector_to_array("probability")[1].alias("risk"))
+    scored = model.transform(_with_features(expenses))
+    return scored.select(*expenses.columns, vector_to_array("probability")[1].alias("risk"))
 
 
 def area_under_roc(predictions: DataFrame) -> float:
@@ -58,4 +69,5 @@ def area_under_roc(predictions: DataFrame) -> float:
 
 def _with_features(expenses: DataFrame) -> DataFrame:
     log_amount = F.floor(F.log("valor_documento") * AMOUNT_STEPS_PER_E) / AMOUNT_STEPS_PER_E
-    return expenses.withColumns({"category": F.col(CATEGORY), "document": F.col("tipo_documento"), "log_amount": log_amount})
+    features = {"category": F.col(CATEGORY), "document": F.col("tipo_documento"), "log_amount": log_amount}
+    return expenses.withColumns(features)

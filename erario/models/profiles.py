@@ -1,10 +1,11 @@
 """Peer groups of members with a similar mix of expense categories.
 
 A single run of k-means often settles far from the best grouping. So Spark first finds many small
-clusters, those few centres are merged by Ward's criterion, and Lloyd steps over all members finish.
+clusters, their few centres are grouped by the best of many restarts, and Lloyd steps over all members
+finish the work.
 """
 
-from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -24,6 +25,8 @@ MEAN_PROFILE_COLUMNS = {"cluster_id": "int", CATEGORY: TEXT, "mean_share": "doub
 # The most used categories get a coordinate each while grouping. Means and distances use all of them.
 DIMENSIONS = 512
 SMALL_CLUSTERS_PER_GROUP = 8
+RESTARTS = 100
+STEPS_PER_RESTART = 6
 LLOYD_STEPS = 2
 SEED = 1
 
@@ -64,32 +67,44 @@ def _assign(shares: DataFrame, groups: int) -> DataFrame:
     if not categories:
         return shares.select(MEMBER, F.lit(0).alias("cluster_id"))
 
-    known = F.map_from_entries(F.collect_list(F.when(F.col(CATEGORY).isin(categories), F.struct(CATEGORY, "share"))))
-    profile = F.transform(F.lit(categories), lambda category: F.coalesce(F.try_element_at("known", category), F.lit(0.0)))
-    profiles = materialize(shares.groupBy(MEMBER).agg(known.alias("known")).select(MEMBER, profile.alias("profile")), "profiles")
-    profiles = profiles.withColumn("features", array_to_vector("profile"))
-
+    profiles = _as_vectors(shares, categories)
     small = KMeans(k=groups * SMALL_CLUSTERS_PER_GROUP, maxIter=3, seed=SEED).fit(profiles)
-    centres = _merge(small.clusterCenters(), small.summary.clusterSizes, groups)
+    points = np.array(small.clusterCenters())
+    sizes = np.array(small.summary.clusterSizes[: len(points)])
+    chance = np.random.default_rng(SEED)
+    _, centres = min((_group_centres(points, sizes, groups, chance) for _ in range(RESTARTS)), key=itemgetter(0))
+
     for _ in range(LLOYD_STEPS):
         means = profiles.groupBy(_nearest(centres)).agg(Summarizer.mean(F.col("features"))).collect()
         centres = [mean.toArray() for _, mean in sorted(means)]
     return profiles.select(MEMBER, _nearest(centres))
 
 
-def _merge(centres: list[np.ndarray], sizes: list[int], groups: int) -> list[np.ndarray]:
-    """Join the two clusters that add least to the squared error, until ``groups`` are left."""
-    clusters = [(centre, size) for centre, size in zip(centres, sizes) if size]
+def _as_vectors(shares: DataFrame, categories: list[str]) -> DataFrame:
+    entry = F.when(F.col(CATEGORY).isin(categories), F.struct(CATEGORY, "share"))
+    members = shares.groupBy(MEMBER).agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
+    profile = F.transform(F.lit(categories), lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0)))
+    profiles = materialize(members.select(MEMBER, profile.alias("profile")), "profiles")
+    return profiles.withColumn("features", array_to_vector("profile"))
+
+
+def _group_centres(
+    points: np.ndarray, sizes: np.ndarray, groups: int, chance: np.random.Generator
+) -> tuple[float, list[np.ndarray]]:
+    """One run of weighted k-means++ over the small clusters' centres: its squared error and its centres."""
 
-    def added_error(pair: tuple[int, int]) -> float:
-        (a, size_a), (b, size_b) = clusters[pair[0]], clusters[pair[1]]
-        return size_a * size_b / (size_a + size_b) * float(np.sum((a - b) ** 2))
+    def squares(centres: list[np.ndarray]) -> np.ndarray:
+        return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
 
-    while len(clusters) > groups:
-        first, second = min(combinations(range(len(clusters)), 2), key=added_error)
-        (b, size_b), (a, size_a) = clusters.pop(second), clusters[first]
-        clusters[first] = ((a * size_a + b * size_b) / (size_a + size_b), size_a + size_b)
-    return [centre for centre, _ in clusters]
+    centres, odds = [], sizes
+    while len(centres) < groups and odds.any():
+        centres.append(chance.choice(points, p=odds / odds.sum()))
+        odds = sizes * squares(centres).min(axis=1)
+    for _ in range(STEPS_PER_RESTART):
+        nearest = squares(centres).argmin(axis=1)
+        weights = [sizes * (nearest == group) for group in range(len(centres))]
+        centres = [weight @ points / weight.sum() for weight in weights if weight.any()]
+    return sizes @ squares(centres).min(axis=1), centres
 
 
 def _nearest(centres: list[np.ndarray]) -> Column:

@@ -66,8 +66,8 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: in
     a single side.
     """
     edges, edge_count = materialize_counted(edges.select(ranked, other, F.col("weight").cast("double")), "edges")
-    hot_degree = max(HOT_DEGREE, edge_count * HOT_SHARE)
-    sides = in_parallel(edges.sparkSession, *(partial(_Side.of, edges, column, hot_degree) for column in (ranked, other)))
+    measure = partial(_Side.of, edges, hot_degree=max(HOT_DEGREE, edge_count * HOT_SHARE))
+    sides = in_parallel(edges.sparkSession, partial(measure, ranked), partial(measure, other))
     source, target = reversed(sides) if iterations % 2 else sides
 
     # Scores are kept multiplied by the number of nodes, so they start at 1.

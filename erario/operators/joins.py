@@ -53,5 +53,5 @@ def _salt_hot_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tup
 
     # Salting by input partition also splits identical rows, and a retried task repeats its choice.
     row_salt = F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(table_hash.isin(hot), salts - 1).otherwise(0)
-    return rows.withColumn("_salt", row_salt), table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    table_salts = F.sequence(F.lit(0), F.when(table_hash.isin(hot), salts - 1).otherwise(0))
+    return rows.withColumn("_salt", row_salt), table.withColumn("_table_salt", F.explode(table_salts))

@@ -1,6 +1,6 @@
 """Audits of single claims: sums that do not add up, receipts used twice, refunds and outliers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT, or_zero, spending
@@ -14,6 +14,7 @@ from erario.schema import CATEGORY, MEMBER, MONTH, NET, SUPPLIER, TOTAL
 GROSS = "valor_documento"
 DISALLOWED = "valor_glosa"
 ISSUED = "data_documento"
+ACCOUNT = (MEMBER, SUPPLIER)
 
 
 def reconciliation(expenses: DataFrame) -> DataFrame:
@@ -63,30 +64,37 @@ def match_refunds(expenses: DataFrame, lookback_days: int = 90) -> DataFrame:
     the refund; on that day, the smallest. The day is chosen among daily maxima and the amount by a
     sorted merge, so a busy account never pairs each of its refunds with each of its charges.
     """
-    account = [MEMBER, SUPPLIER]
-    refund = [*account, ISSUED, NET]
     usable = expenses.where(has_supplier() & F.col(MEMBER).isNotNull() & F.col(ISSUED).isNotNull())
-    refunds = materialize(usable.where(F.col(NET) < 0).groupBy(*refund).agg(F.count("*").alias("refund_rows")), "refunds")
+    usable = usable.select(*ACCOUNT, ISSUED, NET)
+    refunds = usable.where(F.col(NET) < 0).groupBy(*usable.columns).agg(F.count("*").alias("refund_rows"))
+    refunds = materialize(refunds, "refunds")
 
-    charges = usable.where(F.col(NET) > 0).select(*account, F.col(ISSUED).alias("charge_date"), F.col(NET).alias("charge_amount"))
-    charges = materialize(lookup(charges, refunds.select(*account).distinct(), account, "left_semi").distinct(), "charges")
+    charges = usable.where(F.col(NET) > 0).withColumnsRenamed({ISSUED: "charge_date", NET: "charge_amount"})
+    charges = lookup(charges, refunds.select(*ACCOUNT).distinct(), ACCOUNT, "left_semi")
+    charges = materialize(charges.distinct(), "charges")
 
-    # Cut into stretches as long as the look-back period, a charge can only explain refunds in two of them.
-    def stretch(day: str):
+    dated = _with_charge_date(refunds.withColumn("refunded", -F.col(NET)), charges, lookback_days)
+    return ceiling_join(dated, charges, [*ACCOUNT, "charge_date"], "refunded", "charge_amount").drop("refunded")
+
+
+def _with_charge_date(refunds: DataFrame, charges: DataFrame, lookback_days: int) -> DataFrame:
+    """Give each refund the last day of its look-back period with a charge that covers it."""
+
+    def stretch(day: str) -> Column:
         return F.floor(F.unix_date(day) / (lookback_days + 1))
 
-    busiest = (
-        charges.groupBy(*account, "charge_date")
+    # With time cut into stretches as long as that period, a charge can explain refunds in only two of them.
+    daily_maxima = (
+        charges.groupBy(*ACCOUNT, "charge_date")
         .agg(F.max("charge_amount").alias("largest"))
         .withColumn("stretch", F.explode(F.array(stretch("charge_date"), stretch("charge_date") + 1)))
     )
-    covers = F.datediff(ISSUED, "charge_date").between(0, lookback_days) & (F.col("largest") >= -F.col(NET))
-    dated = (
-        lookup(refunds.withColumn("stretch", stretch(ISSUED)), busiest, [*account, "stretch"], where=covers)
-        .groupBy(*refund, "refund_rows")
-        .agg(F.max("charge_date").alias("charge_date"), (-F.col(NET)).alias("refunded"))
+    covers = F.datediff(ISSUED, "charge_date").between(0, lookback_days) & (F.col("largest") >= F.col("refunded"))
+    return (
+        lookup(refunds.withColumn("stretch", stretch(ISSUED)), daily_maxima, [*ACCOUNT, "stretch"], where=covers)
+        .groupBy(*refunds.columns)
+        .agg(F.max("charge_date").alias("charge_date"))
     )
-    return ceiling_join(dated, charges, [*account, "charge_date"], "refunded", "charge_amount").drop("refunded")
 
 
 def outliers(expenses: DataFrame, spreads: int = 3) -> DataFrame:

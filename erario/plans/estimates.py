@@ -43,10 +43,15 @@ def amount_quantiles(expenses: DataFrame) -> DataFrame:
     """Estimated quantiles of the net amount per year and category. Each is an amount that really occurs."""
     # Whole cents keep every digit of an amount, which doubles would not.
     sketch = F.kll_sketch_agg_bigint((F.col(NET) * 100).cast(INTEGER), QUANTILE_SKETCH_SIZE)
-    groups = expenses.where(F.col(NET).isNotNull()).groupBy("ano_referencia", CATEGORY)
     cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(QUANTILES.values())))
-    amounts = {name: (F.col("cents")[place].cast("decimal(18,0)") / 100).cast(AMOUNT) for place, name in enumerate(QUANTILES)}
-    return groups.agg(F.count("*").alias("amounts"), cents.alias("cents")).withColumns(amounts).drop("cents")
+    amounts = F.transform(cents, lambda whole: (whole.cast("decimal(18,0)") / 100).cast(AMOUNT))
+    return (
+        expenses.where(F.col(NET).isNotNull())
+        .groupBy("ano_referencia", CATEGORY)
+        .agg(F.count("*").alias("amounts"), amounts.alias("quantiles"))
+        .withColumns({name: F.col("quantiles")[place] for place, name in enumerate(QUANTILES)})
+        .drop("quantiles")
+    )
 
 
 def frequent_suppliers(expenses: DataFrame, share: float = 0.01) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from itertools import zip_longest
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from erario.functions.measures import MEMBER_COUNT, NET_TOTAL, or_zero, spending, total
@@ -29,14 +29,14 @@ def history(records: DataFrame) -> DataFrame:
     ``valid_to`` is the first snapshot after the stretch, or null while it lasts. Absence ends it too.
     """
     days = sorted(row.dt_carga for row in records.select("dt_carga").distinct().collect())
-    # One row per load day, so the calendar bounds the broadcast.
-    calendar = F.broadcast(small_frame(records.sparkSession, {"dt_carga": DAY, "valid_to": DAY}, zip_longest(days, days[1:])))
+    calendar = small_frame(records.sparkSession, {"dt_carga": DAY, "valid_to": DAY}, zip_longest(days, days[1:]))
 
     labels = F.struct(*MEMBER_LABELS)
     continues = (F.lag("valid_to").over(_loads()) == F.col("dt_carga")) & (F.lag(labels).over(_loads()) == labels)
     return (
         listings(records, *MEMBER_LABELS)
-        .join(calendar, "dt_carga")
+        # One row per load day bounds the broadcast.
+        .join(F.broadcast(calendar), "dt_carga")
         .withColumn("starts", ~continues.eqNullSafe(True))
         .withColumn("valid_from", F.max(F.when(F.col("starts"), F.col("dt_carga"))).over(_loads()))
         .withColumn("ends", F.lead("starts", default=True).over(_loads()))
@@ -117,15 +117,17 @@ def rank_in_state(expenses: DataFrame, members: DataFrame) -> DataFrame:
         group=peer_group,
         bucket=-magnitude(F.col(NET_TOTAL)),
     )
-    above, peers = F.col("members_before"), F.col("members_total")
-    middle = [
-        F.max(F.when(F.floor((peers + step) / 2).between(above + 1, above + F.col("count")), F.col(NET_TOTAL)))
-        for step in (1, 2)
-    ]
-    medians = levels.groupBy(*peer_group).agg(((middle[0] + middle[1]).cast("double") / 2).alias("state_median"))
-    return lookup(lookup(totals, medians, peer_group), levels, [*peer_group, NET_TOTAL]).select(
-        "ano_referencia", MEMBER, "sigla_uf", NET_TOTAL, peers.alias("peers"), (above + 1).alias("state_rank"), "state_median"
-    )
+    levels = levels.withColumns({"peers": F.col("members_total"), "state_rank": F.col("members_before") + 1})
+
+    def total_at(place: Column) -> Column:
+        last_place = F.col("members_before") + F.col("count")
+        return F.max(F.when(place.between(F.col("state_rank"), last_place), F.col(NET_TOTAL)))
+
+    middle = (F.col("peers") + 1) / 2
+    median = (total_at(F.floor(middle)) + total_at(F.ceil(middle))).cast("double") / 2
+    ranked = lookup(totals, levels.groupBy(*peer_group).agg(median.alias("state_median")), peer_group)
+    ranked = lookup(ranked, levels, [*peer_group, NET_TOTAL])
+    return ranked.select("ano_referencia", MEMBER, "sigla_uf", NET_TOTAL, "peers", "state_rank", "state_median")
 
 
 def _loads() -> WindowSpec:

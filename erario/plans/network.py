@@ -10,7 +10,7 @@ from erario.functions.suppliers import has_supplier
 from erario.operators.dedup import first_rows
 from erario.operators.graph import bipartite_communities, bipartite_pagerank
 from erario.operators.joins import lookup
-from erario.operators.similarity import similar_sets
+from erario.operators.set_similarity import similar_sets
 from erario.runtime import materialize
 from erario.schema import MEMBER, NET, SUPPLIER
 
@@ -27,8 +27,9 @@ def payments(expenses: DataFrame) -> DataFrame:
 
 def shared_niche_suppliers(expenses: DataFrame, niche_members: int = 20, min_shared: int = 5) -> DataFrame:
     """The pairs of members with at least ``min_shared`` common suppliers that serve ``niche_members`` or fewer."""
+    edges = dealings(expenses).select(SUPPLIER, MEMBER).distinct()
     # One member beyond the limit is enough to show that a supplier is no niche supplier.
-    customers = first_rows(dealings(expenses).select(SUPPLIER, MEMBER).distinct(), [SUPPLIER], [MEMBER], niche_members + 1, "place")
+    customers = first_rows(edges, [SUPPLIER], [MEMBER], niche_members + 1, "place")
     niches = customers.groupBy(SUPPLIER).agg(F.sort_array(F.collect_list(MEMBER)).alias("members"))
     return (
         niches.where(F.size("members") <= niche_members)

@@ -1,10 +1,10 @@
 """Sorted reports and precomputed dashboard tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT, NET_TOTAL, combined_spending, spending, total
-from erario.plans.star import member_labels, with_members
+from erario.plans.star import labelled_totals
 from erario.schema import CATEGORY, MEMBER, MEMBER_LABELS, MONTH, NET, SUPPLIER
 
 
@@ -15,7 +15,7 @@ def total_net(expenses: DataFrame) -> DataFrame:
 
 def by_member_name(expenses: DataFrame, members: DataFrame) -> DataFrame:
     """Spending per name, party and state, largest first. Namesakes in one party and state are merged."""
-    per_member = expenses.groupBy(MEMBER).agg(*spending()).join(member_labels(members), MEMBER, "left")
+    per_member = labelled_totals(expenses.groupBy(MEMBER).agg(*spending()), members)
     return _largest_first(per_member.groupBy(*MEMBER_LABELS).agg(*combined_spending()), *MEMBER_LABELS)
 
 
@@ -43,22 +43,17 @@ def spend_cube(expenses: DataFrame, members: DataFrame) -> DataFrame:
     The cube is built in two steps of four. The first gives one row per member and cell; a member has
     one party and state, so the second can count members without another distinct aggregation.
     """
-    year, affiliation = "ano_referencia", ("sigla_partido", "sigla_uf")
-
-    def cube(rows: DataFrame, fixed: list[str], first: str, second: str):
-        subsets = [[first, second], [first], [second], []]
-        return rows.groupingSets([fixed + subset for subset in subsets], *fixed, first, second)
-
+    year, party, state = "ano_referencia", "sigla_partido", "sigla_uf"
     detail = expenses.groupBy(MEMBER, year, CATEGORY).agg(*spending())
-    per_member = cube(detail, [MEMBER], year, CATEGORY).agg(
+    per_member = _cube(detail, year, CATEGORY, within=[MEMBER]).agg(
         (8 * F.grouping(year) + F.grouping(CATEGORY)).alias("level"), *combined_spending()
     )
-    cells = cube(with_members(per_member, members), ["level", year, CATEGORY], *affiliation).agg(
-        (F.col("level") + 4 * F.grouping(affiliation[0]) + 2 * F.grouping(affiliation[1])).alias("rolled_up"),
+    cells = _cube(labelled_totals(per_member, members), party, state, within=["level", year, CATEGORY]).agg(
+        (F.col("level") + 4 * F.grouping(party) + 2 * F.grouping(state)).alias("rolled_up"),
         *combined_spending(),
         F.count(MEMBER).alias(MEMBER_COUNT),
     )
-    return cells.select("rolled_up", year, *affiliation, CATEGORY, NET_TOTAL, EXPENSE_COUNT, MEMBER_COUNT)
+    return cells.select("rolled_up", year, party, state, CATEGORY, NET_TOTAL, EXPENSE_COUNT, MEMBER_COUNT)
 
 
 def category_by_month(expenses: DataFrame) -> DataFrame:
@@ -68,6 +63,11 @@ def category_by_month(expenses: DataFrame) -> DataFrame:
     return monthly.groupBy("ano_referencia", CATEGORY).agg(*months, total("net").alias(NET_TOTAL))
 
 
+def _cube(rows: DataFrame, first: str, second: str, within: list[str]) -> GroupedData:
+    subsets = [[first, second], [first], [second], []]
+    return rows.groupingSets([within + subset for subset in subsets], *within, first, second)
+
+
 def _largest_first(report: DataFrame, *labels: str) -> DataFrame:
     """The labels break ties, which also lets Spark split a long run of equal totals between tasks."""
     return report.orderBy(F.desc_nulls_last(NET_TOTAL), *labels)

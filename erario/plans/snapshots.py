@@ -22,9 +22,11 @@ def field_presence(records: DataFrame, entity: Entity) -> DataFrame:
     """Per load day and top-level field, seen or expected: records with a value, with null, and without it."""
     expected = [field.source for field in entity.fields]
 
+    def without_value(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("field_name"), entry["value"].isNotNull().alias("filled"))
+
     # Nearly all records have the same fields, so they are counted by shape before any is taken apart.
-    fields = F.map_entries(json_text.parse(F.col("registro"), "map<string, string>"))
-    shape = F.transform(fields, lambda f: F.struct(f["key"].alias("field_name"), f["value"].isNotNull().alias("filled")))
+    shape = F.transform(F.map_entries(json_text.parse(F.col("registro"), "map<string, string>")), without_value)
     shapes = spread(records).groupBy("dt_carga", shape.alias("shape")).agg(F.count("*").alias("records"))
 
     # If a record has a field twice, the last one counts, as it does in typing.

@@ -37,6 +37,11 @@ def member_labels(members: DataFrame) -> DataFrame:
     return members.select(MEMBER, *MEMBER_LABELS).where(F.col(MEMBER).isNotNull()).distinct()
 
 
+def labelled_totals(totals: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the labels to rows that are already summed per member, where no id can be hot."""
+    return totals.join(member_labels(members), MEMBER, "left")
+
+
 def with_members(expenses: DataFrame, members: DataFrame) -> DataFrame:
     """Every expense with its member's labels. Expenses of unknown members stay, with ``member_found`` false."""
     labels = member_labels(members).withColumn("member_found", F.lit(True))

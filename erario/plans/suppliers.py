@@ -8,10 +8,10 @@ from erario.functions.months import month_of, month_serial
 from erario.functions.suppliers import digits_of, has_supplier, tax_id_is_valid, tax_id_kind
 from erario.functions.text import normalised
 from erario.operators.dedup import first_rows
+from erario.operators.edit_distance import one_edit_pairs
 from erario.operators.graph import connected_components
 from erario.operators.joins import lookup
 from erario.operators.ordered import running_totals
-from erario.operators.similarity import one_edit_pairs
 from erario.runtime import materialize
 from erario.schema import CATEGORY, MEMBER, NET, SUPPLIER
 
@@ -29,9 +29,8 @@ def tax_id_check(expenses: DataFrame) -> DataFrame:
         expenses.where(F.col(SUPPLIER).isNotNull())
         .groupBy(SUPPLIER)
         .agg(digits_of(SUPPLIER).alias("digits"), *spending())
-        .select(
-            SUPPLIER, digits, tax_id_kind(digits).alias("kind"), tax_id_is_valid(digits).alias("valid"), NET_TOTAL, EXPENSE_COUNT
-        )
+        .withColumns({"kind": tax_id_kind(digits), "valid": tax_id_is_valid(digits)})
+        .select(SUPPLIER, digits, "kind", "valid", NET_TOTAL, EXPENSE_COUNT)
     )
 
 
@@ -79,7 +78,9 @@ def entities(expenses: DataFrame) -> DataFrame:
     )
     tax_ids = materialize(tax_ids, "tax-ids")
     businesses = tax_ids.groupBy("component").agg(
-        F.min("tax_id").alias("entity_id"), F.count("*").alias("entity_size"), total("net").alias("entity_valor_liquido")
+        F.min("tax_id").alias("entity_id"),
+        F.count("*").alias("entity_size"),
+        total("net").alias("entity_valor_liquido"),
     )
     return lookup(tax_ids.select("tax_id", "component"), businesses, ["component"]).drop("component")
 
@@ -107,8 +108,12 @@ def concentration(expenses: DataFrame) -> DataFrame:
 
 def pareto(expenses: DataFrame) -> DataFrame:
     """All suppliers with a positive total, ranked, with their cumulative share and their A, B or C tier."""
-    totals = expenses.where(has_supplier()).groupBy(SUPPLIER).agg(total(NET).alias(NET_TOTAL)).where(F.col(NET_TOTAL) > 0)
-    ranked = running_totals(totals, {"suppliers": F.lit(1), "net": F.col(NET_TOTAL)}, order=[F.desc(NET_TOTAL), SUPPLIER])
+    totals = expenses.where(has_supplier()).groupBy(SUPPLIER).agg(total(NET).alias(NET_TOTAL))
+    ranked = running_totals(
+        totals.where(F.col(NET_TOTAL) > 0),
+        {"suppliers": F.lit(1), "net": F.col(NET_TOTAL)},
+        order=[F.desc(NET_TOTAL), SUPPLIER],
+    )
     before, grand_total = F.col("net_before"), F.col("net_total")
     tier = (
         F.when(before * 100 < grand_total * TIER_A_PERCENT, "A")
@@ -132,7 +137,10 @@ def turnover(expenses: DataFrame) -> DataFrame:
     previous, following = F.lag(serial).over(career), F.lead(serial).over(career)
     arrival = F.when(previous.isNull(), "new").when(previous == serial - 1, "retained").otherwise("returning")
     departure = F.when(~following.eqNullSafe(serial + 1), "lost")
-    events = F.array(F.struct(serial, arrival.alias("event")), F.struct((serial + 1).alias("serial"), departure.alias("event")))
+    events = F.array(
+        F.struct(serial, arrival.alias("event")),
+        F.struct((serial + 1).alias("serial"), departure.alias("event")),
+    )
 
     counts = {kind: F.count_if(event == kind) for kind in ("new", "retained", "returning", "lost")}
     counts = {"active": F.count_if(event != "lost"), **counts}
@@ -150,4 +158,5 @@ def turnover(expenses: DataFrame) -> DataFrame:
 
 def _spellings(expenses: DataFrame) -> DataFrame:
     """Spending per tax id without punctuation and name as written."""
-    return expenses.where(F.col(SUPPLIER).rlike("[0-9]")).groupBy(digits_of(SUPPLIER).alias("tax_id"), NAME).agg(*spending())
+    identified = expenses.where(F.col(SUPPLIER).rlike("[0-9]"))
+    return identified.groupBy(digits_of(SUPPLIER).alias("tax_id"), NAME).agg(*spending())

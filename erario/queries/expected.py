@@ -1,6 +1,6 @@
 """Plain DuckDB SQL that states what a query should return, over views named after the exported tables.
 
-``sql/<query>.sql`` holds each statement. ``$name`` in it stands for the common table expressions in
+``sql/<query>.sql`` holds each statement. ``$name`` in it stands for the text of
 ``sql/shared/<name>.sql``.
 """
 
@@ -22,4 +22,5 @@ def sql(name: str) -> str:
 
 def _expand(path: Path) -> str:
     template = Template(path.read_text(encoding="utf-8").strip())
-    return template.substitute({name: _expand(_FOLDER / "shared" / f"{name}.sql") for name in template.get_identifiers()})
+    shared = {name: _expand(_FOLDER / "shared" / f"{name}.sql") for name in template.get_identifiers()}
+    return template.substitute(shared)

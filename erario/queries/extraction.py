@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from erario.jobs import extract
 from erario.jobs.refresh import MonthlyRefresh
 from erario.plans import cleaning, views
-from erario.queries.sandbox import DEFAULT_MONTH, LOAD_DAY, LOADED_AT, RECORDED_MONTHS, empty_lake, empty_warehouse, failure_logged
+from erario.queries.sandbox import (
+    DEFAULT_MONTH,
+    LOAD_DAY,
+    LOADED_AT,
+    RECORDED_MONTHS,
+    empty_lake,
+    empty_warehouse,
+    failure_logged,
+)
 from erario.runtime import scratch_folder, small_frame
 from erario.schema import EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, MONTH_COLUMNS, NET, TEXT, Field, Month
 from erario.sources import array_files, exports, paging
@@ -33,7 +41,9 @@ def extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(F.col("posicao").alias("member_position"), "id", "nome", "dt_carga", "registro")
 
 
-def extract_expenses(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH, member_limit: int = 0) -> DataFrame:
+def extract_expenses(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH, member_limit: int = 0
+) -> DataFrame:
     """Land a month's expenses for the listed members and read them back. An aborted run leaves no rows."""
     lake = empty_lake(spark)
     with failure_logged():
@@ -43,15 +53,16 @@ def extract_expenses(spark: SparkSession, data_dir: str, month: Month = DEFAULT_
     return records.select(*extract.fetched_order(), *shown, "registro")
 
 
-def extract_first_members(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH, member_limit: int = 5) -> DataFrame:
+def extract_first_members(
+    spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH, member_limit: int = 5
+) -> DataFrame:
     """Try the extraction on the first few entries of the member list, and show how each one's scan went."""
     api, lake = RecordedApi(data_dir), empty_lake(spark)
-    columns = {"member_position": INTEGER, MEMBER: INTEGER, "nome_deputado": TEXT, "failed": "boolean", "records": INTEGER}
     with failure_logged():
         scans = extract.list_scans(extract.fetch_members(api, spark), month, member_limit)
         (snapshot,) = extract.land_scans(api, lake, scans, [month], LOAD_DAY)
-        return extract.scan_results(lake, scans, snapshot).select(*columns)
-    return small_frame(spark, columns)
+        return extract.scan_results(lake, scans, snapshot)
+    return small_frame(spark, extract.SCAN_RESULTS)
 
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,4 +131,5 @@ def _recorded_scans(spark: SparkSession, api: RecordedApi) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, data_dir: str, month: Month) -> MonthlyRefresh:
-    return MonthlyRefresh(RecordedApi(data_dir), empty_lake(spark), empty_lake(spark), empty_warehouse(spark), month, LOADED_AT)
+    lake, published = empty_lake(spark), empty_lake(spark)
+    return MonthlyRefresh(RecordedApi(data_dir), lake, published, empty_warehouse(spark), month, LOADED_AT)

@@ -27,7 +27,8 @@ def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, warehouse = empty_lake(spark), empty_warehouse(spark)
     restore_silver(lake, data_dir)
     loads = [load for request in STAGING_LOADS for load in staging.load_staging(lake, warehouse, *request)]
-    return small_frame(spark, {"step": "int", **staging.LOAD_COLUMNS}, [(step, *load) for step, load in enumerate(loads, 1)])
+    rows = [(step, *load) for step, load in enumerate(loads, 1)]
+    return small_frame(spark, {"step": "int", **staging.LOAD_COLUMNS}, rows)
 
 
 def materialize_gold(spark: SparkSession, data_dir: str) -> DataFrame:

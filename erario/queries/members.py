@@ -16,7 +16,8 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_spend_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute each expense to the party that its member belonged to at the time."""
-    return members.party_spend_as_of(exports.expenses(spark, data_dir), exports.table(spark, data_dir, "bronze_deputados"))
+    records = exports.table(spark, data_dir, "bronze_deputados")
+    return members.party_spend_as_of(exports.expenses(spark, data_dir), records)
 
 
 def orphan_expenses(spark: SparkSession, data_dir: str) -> DataFrame:

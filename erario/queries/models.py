@@ -1,9 +1,6 @@
 """Models that are trained on the expenses, saved, and applied."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from erario.models import anomalies, category, disallowance, forecast, profiles
 from erario.queries.sandbox import LOADED_AT
@@ -11,27 +8,19 @@ from erario.runtime import scratch_folder
 from erario.schema import CATEGORY, MEMBER, MONTH, SUPPLIER
 from erario.sources.exports import expenses, members
 
-log = logging.getLogger(__name__)
+_EXPENSE = (*MONTH, MEMBER, "cod_documento")
 
 
 def predict_expense_category(spark: SparkSession, data_dir: str, held_out_from: int = LOADED_AT.year) -> DataFrame:
-    """Train a category model on earlier years, log its held-out accuracy, and suggest a category for later expenses."""
-    training, held_out = _split(expenses(spark, data_dir), held_out_from)
-    path = scratch_folder(spark, "category-model")
-    category.train(training, path)
-    predictions = category.predict(category.load(spark, path), held_out)
-    log.info("held-out accuracy of the category model: %s", category.accuracy(predictions))
-    return predictions.select(*MONTH, MEMBER, "cod_documento", "nome_fornecedor", SUPPLIER, CATEGORY, category.PREDICTION)
+    """Train and test a category model, and suggest a category for every expense of the held-out years."""
+    scored = category.train_and_test(expenses(spark, data_dir), scratch_folder(spark, "model"), held_out_from)
+    return scored.select(*_EXPENSE, "nome_fornecedor", SUPPLIER, CATEGORY, category.PREDICTION)
 
 
 def predict_disallowance(spark: SparkSession, data_dir: str, held_out_from: int = LOADED_AT.year) -> DataFrame:
-    """Train a risk model on earlier years, log its held-out ROC area, and score later claims."""
-    training, held_out = _split(disallowance.labelled(expenses(spark, data_dir)), held_out_from)
-    path = scratch_folder(spark, "disallowance-model")
-    disallowance.train(training, path)
-    predictions = disallowance.predict(disallowance.load(path), held_out)
-    log.info("held-out area under the ROC curve of the risk model: %s", disallowance.area_under_roc(predictions))
-    return predictions.select(*MONTH, MEMBER, "cod_documento", CATEGORY, "valor_documento", "disallowed", "risk")
+    """Train and test a model of which claims get partly disallowed, and score those of the held-out years."""
+    scored = disallowance.train_and_test(expenses(spark, data_dir), scratch_folder(spark, "model"), held_out_from)
+    return scored.select(*_EXPENSE, CATEGORY, "valor_documento", "disallowed", "risk")
 
 
 def cluster_member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +36,3 @@ def forecast_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 def expense_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank expenses by how unusual they are for their member, supplier and category."""
     return anomalies.rank_expenses(expenses(spark, data_dir), members(spark, data_dir))
-
-
-def _split(rows: DataFrame, year: int) -> tuple[DataFrame, DataFrame]:
-    earlier = F.col("ano_referencia") < year
-    return rows.where(earlier), rows.where(~earlier)

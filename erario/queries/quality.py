@@ -1,6 +1,6 @@
 """Checks of the stored tables, and what the raw snapshots say about the source."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from erario.operators.checks import profile
 from erario.plans import quality, snapshots
 from erario.queries.sandbox import DEFAULT_MONTH
 from erario.runtime import in_parallel
-from erario.schema import EXPENSES, MEMBERS, Month
+from erario.schema import EXPENSES, MEMBERS, Entity, Month
 from erario.sources import exports
 from erario.sources.bronze import BronzeTables
 
@@ -29,7 +29,8 @@ def quality_expenses(spark: SparkSession, data_dir: str, months: Sequence[Month]
 
 def check_dataset_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months that are missing, were never loaded, or are older than their latest snapshot."""
-    return quality.month_coverage(exports.expenses(spark, data_dir), BronzeTables(spark, data_dir).snapshots(EXPENSES.name))
+    listed = BronzeTables(spark, data_dir).snapshots(EXPENSES.name)
+    return quality.month_coverage(exports.expenses(spark, data_dir), listed)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +59,7 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per load day which JSON fields the source added, dropped or left null."""
-    bronze = BronzeTables(spark, data_dir)
-    members, expenses = (snapshots.field_presence(bronze.records(entity.name), entity) for entity in (MEMBERS, EXPENSES))
-    return members.union(expenses)
+    return _for_both_entities(snapshots.field_presence, BronzeTables(spark, data_dir))
 
 
 def coercion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +69,7 @@ def coercion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw record that loses to another in deduplication, and whether values are lost with it."""
-    bronze = BronzeTables(spark, data_dir)
-    audits = [partial(snapshots.dropped_duplicates, bronze.records(entity.name), entity) for entity in (MEMBERS, EXPENSES)]
-    members, expenses = in_parallel(spark, *audits)
-    return members.union(expenses)
+    return _for_both_entities(snapshots.dropped_duplicates, BronzeTables(spark, data_dir))
 
 
 def expense_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +84,9 @@ def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = BronzeTables(spark, data_dir)
     listed = bronze.snapshots(EXPENSES.name)
     return snapshots.restatements(bronze.read(EXPENSES.name, listed), listed)
+
+
+def _for_both_entities(audit: Callable[[DataFrame, Entity], DataFrame], bronze: BronzeTables) -> DataFrame:
+    audits = [partial(audit, bronze.records(entity.name), entity) for entity in (MEMBERS, EXPENSES)]
+    members, expenses = in_parallel(bronze.spark, *audits)
+    return members.union(expenses)

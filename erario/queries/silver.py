@@ -7,7 +7,14 @@ from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL
 from erario.jobs import publish, reprocess, transform
 from erario.jobs.gold import read_fact
 from erario.plans.cleaning import typed
-from erario.queries.sandbox import LOADED_AT, empty_lake, empty_warehouse, failure_logged, restore_expenses, restore_silver
+from erario.queries.sandbox import (
+    LOADED_AT,
+    empty_lake,
+    empty_warehouse,
+    failure_logged,
+    restore_expenses,
+    restore_silver,
+)
 from erario.runtime import in_parallel, scratch_folder
 from erario.schema import EXPENSES, MONTH, Month
 from erario.sources import array_files, exports
@@ -38,7 +45,7 @@ def silver_from_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build expense months from the archived JSON array files, refusing months with a malformed file."""
     root, lake = scratch_folder(spark, "archive"), empty_lake(spark)
     array_files.unpack(exports.table(spark, data_dir, "bronze_arquivos"), root)
-    transform.import_array_files(root, lake, LOADED_AT)
+    transform.import_archived_expenses(root, lake, LOADED_AT)
     return lake.expenses.read()
 
 

@@ -6,7 +6,8 @@ known AS (
 calendar AS (
     SELECT year(first_day) AS ano_referencia, month(first_day) AS mes_referencia
     FROM (
-        SELECT unnest(generate_series(min(make_date($month, 1)), max(make_date($month, 1)), INTERVAL 1 MONTH)) AS first_day
+        SELECT unnest(generate_series(min(make_date($month, 1)), max(make_date($month, 1)), INTERVAL 1 MONTH))
+            AS first_day
         FROM known
     )
 )

@@ -14,5 +14,6 @@ sides AS (
 SELECT unnest(coalesce(was.claim, now.claim)),
     CASE WHEN was.is_new IS NULL THEN 'added' WHEN now.is_new IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
     was.content.valor_liquido AS old_valor_liquido, now.content.valor_liquido AS new_valor_liquido
-FROM (FROM sides WHERE NOT is_new) was FULL JOIN (FROM sides WHERE is_new) now ON was.claim IS NOT DISTINCT FROM now.claim
+FROM (FROM sides WHERE NOT is_new) was FULL JOIN (FROM sides WHERE is_new) now ON was.claim IS NOT DISTINCT
+    FROM now.claim
 WHERE was.content IS DISTINCT FROM now.content

@@ -8,7 +8,8 @@ points AS (
     LEFT JOIN history USING (tipo_despesa, step)
     GROUP BY ALL
 )
-SELECT tipo_despesa, (last_step + ahead - 1) // 12 AS ano_referencia, (last_step + ahead - 1) % 12 + 1 AS mes_referencia,
+SELECT tipo_despesa, (last_step + ahead - 1) // 12 AS ano_referencia,
+    (last_step + ahead - 1) % 12 + 1 AS mes_referencia,
     regr_intercept(net, step - last_step - ahead) AS forecast, regr_slope(net, step) AS monthly_trend
 FROM points, range(1, 4) AS horizon(ahead)
 GROUP BY ALL

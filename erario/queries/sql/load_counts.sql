@@ -6,7 +6,8 @@ counted AS (
         if(
             entidade = 'deputados',
             (SELECT count(*) FROM clean_members),
-            (SELECT count(*) FROM clean_expenses e WHERE e.ano_referencia = s.ano_referencia AND e.mes_referencia = s.mes_referencia)
+            (SELECT count(*) FROM clean_expenses e WHERE e.ano_referencia = s.ano_referencia
+                AND e.mes_referencia = s.mes_referencia)
         ) AS rows_loaded
     FROM snapshot_sizes s
     WHERE entidade IN ('deputados', 'despesas')

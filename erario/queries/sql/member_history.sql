@@ -4,9 +4,11 @@ days AS (
     FROM (SELECT DISTINCT dt_carga FROM bronze_deputados)
 ),
 runs AS (
-    SELECT *, step - row_number() OVER (PARTITION BY id_deputado, nome_deputado, sigla_partido, sigla_uf ORDER BY step) AS run
+    SELECT *, step - row_number() OVER (PARTITION BY id_deputado, nome_deputado, sigla_partido, sigla_uf
+        ORDER BY step) AS run
     FROM listings JOIN days USING (dt_carga)
 )
-SELECT id_deputado, min(dt_carga) AS valid_from, last(next_day ORDER BY step) AS valid_to, nome_deputado, sigla_partido, sigla_uf
+SELECT id_deputado, min(dt_carga) AS valid_from, last(next_day ORDER BY step) AS valid_to, nome_deputado,
+    sigla_partido, sigla_uf
 FROM runs
 GROUP BY id_deputado, nome_deputado, sigla_partido, sigla_uf, run

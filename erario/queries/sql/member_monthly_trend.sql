@@ -5,7 +5,8 @@ WITH spent AS (
     GROUP BY ALL
 ),
 series AS (
-    SELECT id_deputado, step // 12 AS ano_referencia, step % 12 + 1 AS mes_referencia, coalesce(net, 0) AS total_valor_liquido
+    SELECT id_deputado, step // 12 AS ano_referencia, step % 12 + 1 AS mes_referencia,
+        coalesce(net, 0) AS total_valor_liquido
     FROM (SELECT id_deputado, unnest(generate_series(min(step), max(step))) AS step FROM spent GROUP BY id_deputado)
     LEFT JOIN spent USING (id_deputado, step)
 )

@@ -1,6 +1,7 @@
 WITH $snapshot_expenses,
 totals AS (
-    SELECT $month, dt_carga, coalesce(sum(valor_liquido), 0) AS total_valor_liquido, count(posicao) AS quantidade_despesas
+    SELECT $month, dt_carga, coalesce(sum(valor_liquido), 0) AS total_valor_liquido,
+        count(posicao) AS quantidade_despesas
     FROM bronze_cargas LEFT JOIN snapshot_expenses USING ($month, dt_carga)
     WHERE entidade = 'despesas'
     GROUP BY ALL

@@ -4,10 +4,12 @@ runs AS (
         (SELECT count(*) FROM extracted WHERE ano_referencia = 2026 AND mes_referencia = run_month) AS landed,
         (SELECT count(*) FROM run_expenses WHERE ano_referencia = 2026 AND mes_referencia = run_month) AS kept,
         CASE
-            WHEN EXISTS (FROM scans WHERE endpoint = 'list' AND failed) OR EXISTS (FROM entries WHERE id_deputado IS NULL)
+            WHEN EXISTS (FROM scans WHERE endpoint = 'list' AND failed)
+                OR EXISTS (FROM entries WHERE id_deputado IS NULL)
                 THEN 1
             WHEN EXISTS (FROM run_members WHERE nome_deputado IS NULL)
-                OR (SELECT bool_or($breaks_a_rule) FROM run_expenses WHERE ano_referencia = 2026 AND mes_referencia = run_month)
+                OR (SELECT bool_or($breaks_a_rule) FROM run_expenses WHERE ano_referencia = 2026
+                    AND mes_referencia = run_month)
                     IS NOT FALSE
                 THEN 3
             ELSE 6

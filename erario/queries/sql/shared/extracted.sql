@@ -10,5 +10,6 @@ extracted AS (SELECT * REPLACE (listed_id AS id_deputado) FROM typed_expenses),
 run_members AS (FROM entries QUALIFY member_position = min(member_position) OVER (PARTITION BY id_deputado)),
 run_expenses AS (
     FROM extracted
-    QUALIFY row_number() OVER (PARTITION BY $month, $expense_key ORDER BY member_position DESC, record_position DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY $month, $expense_key ORDER BY member_position DESC,
+        record_position DESC) = 1
 )

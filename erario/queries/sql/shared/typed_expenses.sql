@@ -11,7 +11,8 @@ expense_texts AS (
 expense_values AS (
     SELECT *,
         list_transform(raw[1:7], $whole_number) AS whole,
-        list_transform(raw[8:10], lambda t: CASE WHEN $is_numeral THEN try_cast(trim(t) AS DECIMAL(18, 2)) END) AS money,
+        list_transform(raw[8:10], lambda t: CASE
+            WHEN $is_numeral THEN try_cast(trim(t) AS DECIMAL(18, 2)) END) AS money,
         CASE WHEN regexp_full_match(raw[11], '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?', 's')
             THEN try_cast(left(raw[11], 10) AS DATE)
         END AS issued

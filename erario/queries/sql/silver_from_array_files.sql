@@ -2,7 +2,8 @@ WITH $archived,
 dated AS (
     SELECT caminho, malformed, try_cast(y AS BIGINT) AS ano_referencia, try_cast(m AS BIGINT) AS mes_referencia, d
     FROM (
-        SELECT *, unnest(regexp_extract(caminho, 'ano=([0-9]{4})/mes=([0-9]{2})/dt_carga=([0-9-]{10})/', ['y', 'm', 'd']))
+        SELECT *, unnest(regexp_extract(caminho, 'ano=([0-9]{4})/mes=([0-9]{2})/dt_carga=([0-9-]{10})/',
+            ['y', 'm', 'd']))
         FROM files
     )
 ),

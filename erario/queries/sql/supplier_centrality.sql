@@ -6,7 +6,8 @@ WITH RECURSIVE paid AS (
 ),
 arcs AS MATERIALIZED (
     SELECT node, target, weight / sum(weight) OVER (PARTITION BY node) AS share, count(DISTINCT node) OVER () AS nodes
-    FROM (SELECT member AS node, supplier AS target, weight FROM paid UNION ALL SELECT supplier, member, weight FROM paid)
+    FROM (SELECT member AS node, supplier AS target, weight FROM paid UNION ALL SELECT supplier, member, weight
+        FROM paid)
 ),
 scores AS (
     SELECT DISTINCT 0 AS step, node, 1 / nodes AS score FROM arcs

@@ -12,6 +12,8 @@ from erario.sources.tables import MonthlyTable, Table
 from erario.streaming import monitors, tables
 from erario.streaming.files import Schedule, replay
 
+StreamingJob = Callable[[DataFrame, Table, Schedule], StreamingQuery]
+
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the Silver expenses current while raw records arrive, with newer snapshots superseding older ones."""
@@ -56,7 +58,7 @@ def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(monitors.monitor_api, data_dir, "api_despesas", table)
 
 
-def _backfill(job: Callable[[DataFrame, Table, Schedule], StreamingQuery], data_dir: str, source: str, table: Table) -> DataFrame:
+def _backfill(job: StreamingJob, data_dir: str, source: str, table: Table) -> DataFrame:
     spark = table.spark
     stream = replay(exports.table(spark, data_dir, source), scratch_folder(spark, "arrivals"))
     job(stream, table, Schedule(scratch_folder(spark, "progress"))).awaitTermination()

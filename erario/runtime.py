@@ -3,7 +3,6 @@
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from erario import storage
-from erario.errors import JobError
 from erario.schema import Columns, ddl
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,25 +21,26 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed input that is worth a task of its own when every row is expensive.
 BUSY_TASK_BYTES = 128 << 10
 
+_RUN_FOLDER = f"erario-{uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path that all executors can reach. Whatever is put there lasts until the application ends."""
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise JobError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        shared = f"file://{tempfile.gettempdir()}"
-    return f"{_run_folder(spark, shared)}/{label}-{uuid4().hex[:12]}"
-
-
-@cache
-def _run_folder(spark: SparkSession, shared: str) -> str:
-    """Make this run's own folder inside the shared one. It is the only thing the library ever deletes."""
-    folder = f"{shared.rstrip('/')}/erario-{uuid4().hex}"
-    file_system, location = storage.locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    run_folder = f"{_shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    file_system, location = storage.locate(spark, run_folder)
+    if not file_system.exists(location):
+        # This folder, made here for this run, is the only one that the library ever asks to delete.
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+    return f"{run_folder}/{label}-{uuid4().hex[:12]}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    if named := spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir():
+        return named
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -16,6 +16,8 @@ from erario.functions import json_text
 from erario.runtime import small_frame
 from erario.schema import EXPENSES, INTEGER, MONTH, TEXT, Snapshot
 
+RECORD_ORDER = ("caminho", "record_position")
+
 _SNAPSHOT_FOLDER = r"(?:^|/)ano=([0-9]{4})/mes=(0[1-9]|1[0-2])/dt_carga=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 
 
@@ -36,7 +38,10 @@ def snapshot_folders(spark: SparkSession, root: str) -> dict[str, Snapshot]:
 
 def month_of_path(path: Column | str) -> list[Column]:
     """The reference month columns, from the folders in a file's path."""
-    return [F.regexp_extract(path, _SNAPSHOT_FOLDER, part).cast(INTEGER).alias(name) for part, name in enumerate(MONTH, 1)]
+    return [
+        F.regexp_extract(path, _SNAPSHOT_FOLDER, group).cast(INTEGER).alias(column)
+        for group, column in enumerate(MONTH, 1)
+    ]
 
 
 def read_records(spark: SparkSession, root: str, folders: Sequence[str] = ("",), strict: bool = False) -> DataFrame:
@@ -45,30 +50,20 @@ def read_records(spark: SparkSession, root: str, folders: Sequence[str] = ("",),
     A file that is not exactly one UTF-8 JSON array gives a single row with position 0 and ``malformed``
     set, or, if ``strict``, fails the job. An array cannot be split, so each file is read by one task.
     """
-    paths = [f"{root}/{folder}" for folder in folders]
-    prefix = _path_prefix(spark, root)
-
-    def relative(uri: str) -> Column:
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.instr(decoded, prefix) + len(prefix)).alias("caminho")
 
-    # Spark lists files of length zero but does not scan them. Reading names alone opens no file.
-    files = _whole_files(spark, paths)
-    listed = small_frame(spark, {"uri": TEXT}, ((uri,) for uri in storage.files_of(files))).select(relative("uri"))
-    scanned = files.select(relative("_metadata.file_path"), F.try_validate_utf8(F.col("content").cast(TEXT)).alias("text"))
-    blank = listed.join(scanned.select("caminho"), "caminho", "left_anti")
-
-    def row(position: Column, malformed: bool, record: Column) -> Column:
+    def row(position: Column, record: Column) -> Column:
         return F.struct(
-            position.cast(INTEGER).alias("record_position"), F.lit(malformed).alias("malformed"), record.alias("registro")
+            position.cast(INTEGER).alias("record_position"),
+            (position == 0).alias("malformed"),
+            record.cast(TEXT).alias("registro"),
         )
 
-    elements = F.transform(json_text.elements(F.col("text")), lambda record, index: row(index + 1, False, record))
+    elements = F.transform(json_text.elements(F.col("text")), lambda record, index: row(index + 1, record))
     if strict:
         refusal = F.raise_error(F.concat(F.lit("not a JSON array: "), "caminho"))
     else:
-        refusal = F.array(row(F.lit(0), True, F.lit(None).cast(TEXT)))
-    return scanned.unionByName(blank, allowMissingColumns=True).select("caminho", F.inline(F.coalesce(elements, refusal)))
+        refusal = F.array(row(F.lit(0), F.lit(None)))
+    return _texts(spark, root, folders).select("caminho", F.inline(F.coalesce(elements, refusal)))
 
 
 def unpack(archive: DataFrame, root: str) -> None:
@@ -93,6 +88,24 @@ def unpack(archive: DataFrame, root: str) -> None:
     archive.select("caminho", "conteudo").mapInArrow(write, "caminho string").write.save(format="noop", mode="append")
 
 
+def _texts(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """Every file's ``caminho`` and ``text``, which is null if the file is empty or not UTF-8."""
+    prefix = _path_prefix(spark, root)
+
+    def relative(uri: str) -> Column:
+        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+        return F.substr(decoded, F.instr(decoded, prefix) + len(prefix)).alias("caminho")
+
+    files = _whole_files(spark, [f"{root}/{folder}" for folder in folders])
+    text = F.try_validate_utf8(F.col("content").cast(TEXT))
+    scanned = files.select(relative("_metadata.file_path"), text.alias("text"))
+
+    # Spark lists files of length zero but does not scan them. Comparing the names opens no file.
+    listed = small_frame(spark, {"uri": TEXT}, zip(storage.files_of(files))).select(relative("uri"))
+    empty = listed.join(scanned.select("caminho"), "caminho", "left_anti")
+    return scanned.unionByName(empty, allowMissingColumns=True)
+
+
 def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
 

@@ -52,7 +52,7 @@ class Bronze(ABC):
         """One row per snapshot with its number of ``records``."""
         counts = small_frame(self.spark, SNAPSHOT_COLUMNS, snapshots).withColumn("records", F.lit(0))
         for entity, own in by_entity(snapshots).items():
-            records = self.read(entity, own).drop(*_RECORD).withColumns({"entidade": F.lit(entity), "records": F.lit(1)})
+            records = self.read(entity, own).withColumns({"entidade": F.lit(entity), "records": F.lit(1)})
             counts = counts.unionByName(records, allowMissingColumns=True)
         return counts.groupBy(*SNAPSHOT_COLUMNS).agg(F.sum("records").alias("records"))
 
@@ -75,8 +75,11 @@ class BronzeTables(Bronze):
     @cached_property
     def _listed(self) -> list[Snapshot]:
         rows = exports.table(self.spark, self.data_dir, "bronze_cargas").select(*SNAPSHOT_COLUMNS).collect()
-        listed = (Snapshot(*row) for row in rows)
-        return list(dict.fromkeys(s if _is_monthly(s.entity) else s._replace(year=None, month=None) for s in listed))
+        listed = [
+            Snapshot(entity, year, month, day) if _is_monthly(entity) else Snapshot(entity, None, None, day)
+            for entity, year, month, day in rows
+        ]
+        return list(dict.fromkeys(listed))
 
     def listing(self) -> list[Snapshot]:
         return list(self._listed)
@@ -140,7 +143,8 @@ class BronzeFolder(Bronze):
 
     def write_from(self, source: Bronze, snapshots: Iterable[Snapshot]) -> None:
         """:meth:`write` some snapshots of another store."""
-        writes = [partial(self.write, entity, own, source.read(entity, own)) for entity, own in by_entity(snapshots).items()]
+        groups = by_entity(snapshots).items()
+        writes = [partial(self.write, entity, own, source.read(entity, own)) for entity, own in groups]
         in_parallel(self.spark, *writes)
 
     def extend(self, entity: str, snapshots: Sequence[Snapshot], records: DataFrame) -> None:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from erario import storage
 from erario.schema import EXPENSES, INSTANT, INTEGER, MEMBERS, SNAPSHOT_COLUMNS, TEXT, ddl
+from erario.sources.paging import ATTEMPT_COLUMNS
 
-_REQUEST_LOG = {"id_resposta": INTEGER, "pagina": INTEGER, "status_http": INTEGER, "corpo": TEXT, "recebido_em": INSTANT}
+_REQUEST_LOG = {**ATTEMPT_COLUMNS, "recebido_em": INSTANT}
 
 TABLES = {
     "deputados": MEMBERS.silver_columns,

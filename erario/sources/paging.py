@@ -152,6 +152,6 @@ def _record_count() -> Column:
     def count_as(element: str) -> Column:
         return F.array_size(json_text.parse(body, f"struct<{RECORDS_FIELD}: array<{element}>>")[RECORDS_FIELD])
 
-    # Objects are counted fastest by skipping over their content.
-    count = F.coalesce(count_as("struct<>"), F.when(json_text.is_object(body), F.coalesce(count_as("string"), F.lit(0))))
-    return F.when(F.col("status_http") < FIRST_ERROR_STATUS, count)
+    # Records are nearly always objects, and those are counted fastest by skipping over their content.
+    any_elements = F.when(json_text.is_object(body), F.coalesce(count_as("string"), F.lit(0)))
+    return F.when(F.col("status_http") < FIRST_ERROR_STATUS, F.coalesce(count_as("struct<>"), any_elements))

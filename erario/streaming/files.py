@@ -25,7 +25,8 @@ def arriving(
 def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """Feed a stored table to a streaming job, for a backfill: its rows arrive in ``folder``, in no particular order."""
     spark = table.sparkSession
-    table.withColumn("part", F.pmod(F.xxhash64(*table.columns), F.lit(batches))).write.partitionBy("part").parquet(folder)
+    part = F.pmod(F.xxhash64(*table.columns), F.lit(batches))
+    table.withColumn("part", part).write.partitionBy("part").parquet(folder)
     files = len(storage.files_of(spark.read.schema(table.schema).parquet(folder)))
     return arriving(spark, folder, dict(table.dtypes), ceil(files / batches))
 
@@ -41,7 +42,9 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, store: Callable[[DataFrame], None], output_mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, store: Callable[[DataFrame], None], output_mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``store`` on each batch. It must be idempotent: Spark repeats the batch that a stop interrupted."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

@@ -13,7 +13,7 @@ from erario.functions import json_text
 from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT, NET_TOTAL, combined_spending, spending
 from erario.plans import quality
 from erario.plans.cleaning import typed
-from erario.plans.star import member_labels
+from erario.plans.star import labelled_totals
 from erario.schema import AMOUNTS, DAY, EXPENSES, INSTANT, INTEGER, MEMBER, MONTH, MONTH_COLUMNS, TEXT, TOTAL
 from erario.sources.paging import FIRST_ERROR_STATUS
 from erario.sources.tables import Table
@@ -60,7 +60,7 @@ def track_party_spend(expenses: DataFrame, table: Table, schedule: Schedule, mem
     """Keep totals per party and state. The join follows the sum per member, so it never meets a hot key."""
 
     def store(per_member: DataFrame) -> None:
-        labelled = per_member.join(member_labels(members), MEMBER, "left")
+        labelled = labelled_totals(per_member, members)
         table.replace(labelled.groupBy("sigla_partido", "sigla_uf").agg(*combined_spending()))
 
     return schedule.start(expenses.groupBy(MEMBER).agg(*spending()), store, "complete")
@@ -69,6 +69,7 @@ def track_party_spend(expenses: DataFrame, table: Table, schedule: Schedule, mem
 def monitor_api(attempts: DataFrame, table: Table, schedule: Schedule, window: str = "10 minutes") -> StreamingQuery:
     """Count request attempts per time window, by the way in which they failed."""
     status = F.col("status_http")
+    failures = F.col("timeouts") + F.col("http_errors") + F.col("bad_bodies")
     figures = (
         attempts.groupBy(F.window("recebido_em", window))
         .agg(
@@ -78,6 +79,6 @@ def monitor_api(attempts: DataFrame, table: Table, schedule: Schedule, window: s
             F.count_if((status < FIRST_ERROR_STATUS) & ~json_text.is_object(F.col("corpo"))).alias("bad_bodies"),
         )
         .withColumn("window_start", F.col("window.start"))
-        .withColumn("failure_rate", (F.col("timeouts") + F.col("http_errors") + F.col("bad_bodies")) / F.col("attempts"))
+        .withColumn("failure_rate", failures / F.col("attempts"))
     )
     return schedule.start(figures, table.replace, "complete")

@@ -4,6 +4,9 @@ These jobs hold no streaming state. No record is ever too late, so state could n
 table is the memory instead. Each merge gives the same result in any order and when repeated.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,56 +26,61 @@ FEED_COLUMNS = {**MONTH_COLUMNS, **dict.fromkeys(EXPENSES.key, INTEGER), "posica
 
 def maintain_expenses(records: DataFrame, table: MonthlyTable, schedule: Schedule) -> StreamingQuery:
     """Keep each month at the newest snapshot seen so far. Only months that a batch changes are rewritten."""
-    snapshot = [*MONTH, "dt_carga"]
-
-    def store(batch: DataFrame) -> None:
-        arrived = batch.groupBy(*MONTH).agg(F.max("dt_carga")).collect()
-        stored = table.read(Month(year, month) for year, month, _ in arrived).groupBy(*MONTH).agg(F.max("dt_carga"))
-        stored_days = {(year, month): day for year, month, day in stored.collect()}
-        current = [(year, month, day) for year, month, day in arrived if day >= stored_days.get((year, month), day)]
-        if not current:
-            return
-        months = [Month(year, month) for year, month, _ in current]
-        # One row per month, so the calendar bounds the broadcast.
-        wanted = F.broadcast(small_frame(table.spark, {**MONTH_COLUMNS, "dt_carga": DAY}, current))
-
-        def merge(rows: DataFrame) -> DataFrame:
-            new = typed(batch.join(wanted, snapshot, "left_semi"), EXPENSES).select(*EXPENSE_COLUMNS)
-            both = rows.join(wanted, snapshot, "left_semi").unionByName(new)
-            return clustered_by_month(deduplicated(both, EXPENSES), months)
-
-        table.update(merge, months)
-
     table.recover()
-    return schedule.start(records, store)
+    return schedule.start(records, partial(_merge_expenses, table))
 
 
 def maintain_members(records: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
     """Keep every member ever listed, with their newest record and the first and last day they were seen."""
-
-    def store(batch: DataFrame) -> None:
-        new = typed(batch, MEMBERS).where(F.col(MEMBER).isNotNull())
-        new = new.withColumns({"first_seen": F.col("dt_carga"), "last_seen": F.col("dt_carga")}).select(*MEMBER_COLUMNS)
-        # The newest day wins, and within it the first record.
-        newest = F.max_by(F.struct(*MEMBERS.attributes, "last_seen", "posicao"), F.struct("last_seen", F.bitwise_not("posicao")))
-        table.update(
-            lambda rows: rows.unionByName(new)
-            .groupBy(MEMBER)
-            .agg(newest.alias("newest"), F.min("first_seen").alias("first_seen"))
-            .select(MEMBER, "newest.*", "first_seen")
-        )
-
-    return schedule.start(records, store)
+    return schedule.start(records, partial(_merge_members, table))
 
 
 def announce_expenses(records: DataFrame, feed: MonthlyTable, schedule: Schedule) -> StreamingQuery:
     """Append each expense key to the feed once, when it first arrives. Earlier rows are never rewritten."""
-    key = [*EXPENSES.key, *MONTH]
+    return schedule.start(records, partial(_announce, feed))
+
+
+def _merge_expenses(table: MonthlyTable, batch: DataFrame) -> None:
+    arrived = _newest_days(batch)
+    stored = _newest_days(table.read(arrived))
+    current = {month: day for month, day in arrived.items() if day >= stored.get(month, day)}
+    if not current:
+        return
+
+    # One row per month, so the calendar bounds the broadcast.
+    rows = [(*month, day) for month, day in current.items()]
+    snapshots = F.broadcast(small_frame(table.spark, {**MONTH_COLUMNS, "dt_carga": DAY}, rows))
+    new = typed(batch.join(snapshots, snapshots.columns, "left_semi"), EXPENSES).select(*EXPENSE_COLUMNS)
+
+    def merge(old: DataFrame) -> DataFrame:
+        both = old.join(snapshots, snapshots.columns, "left_semi").unionByName(new)
+        return clustered_by_month(deduplicated(both, EXPENSES), current)
 
-    def store(batch: DataFrame) -> None:
-        first = keep_first(typed(batch, EXPENSES, [*EXPENSES.key, NET]).select(*FEED_COLUMNS), key, ["posicao"])
-        announced = feed.read(months_in(batch)).select(*key)
-        same_key = [first[column].eqNullSafe(announced[column]) for column in key]
-        feed.append(first.join(announced, same_key, "left_anti").hint("rebalance", *MONTH))
+    table.update(merge, current)
 
-    return schedule.start(records, store)
+
+def _newest_days(rows: DataFrame) -> dict[Month, date]:
+    return {Month(year, month): day for year, month, day in rows.groupBy(*MONTH).agg(F.max("dt_carga")).collect()}
+
+
+def _merge_members(table: Table, batch: DataFrame) -> None:
+    new = typed(batch, MEMBERS).where(F.col(MEMBER).isNotNull())
+    new = new.withColumns({"first_seen": F.col("dt_carga"), "last_seen": F.col("dt_carga")}).select(*MEMBER_COLUMNS)
+    # The newest day wins, and within it the first record.
+    priority = F.struct("last_seen", F.bitwise_not("posicao"))
+    newest = F.max_by(F.struct(*MEMBERS.attributes, "last_seen", "posicao"), priority).alias("newest")
+
+    def merge(old: DataFrame) -> DataFrame:
+        members = old.unionByName(new).groupBy(MEMBER).agg(newest, F.min("first_seen").alias("first_seen"))
+        return members.select(MEMBER, "newest.*", "first_seen")
+
+    table.update(merge)
+
+
+def _announce(feed: MonthlyTable, batch: DataFrame) -> None:
+    key = [*EXPENSES.key, *MONTH]
+    first = keep_first(typed(batch, EXPENSES, [*EXPENSES.key, NET]).select(*FEED_COLUMNS), key, ["posicao"])
+    months = months_in(batch)
+    announced = feed.read(months).select(*key)
+    same_key = [first[column].eqNullSafe(announced[column]) for column in key]
+    feed.append(clustered_by_month(first.join(announced, same_key, "left_anti"), months))

@@ -62,6 +62,11 @@ def request_log(attempts: Sequence[Mapping]) -> list[dict]:
     ]
 
 
+def write_recording(folder: Path, members: Sequence[Mapping], expenses: Sequence[Mapping] = ()) -> str:
+    """Write tables that hold only a :func:`request_log` for the member list and one for expenses."""
+    return write_tables(folder, {"api_deputados": request_log(members), "api_despesas": request_log(expenses)})
+
+
 def raw_expense(document: int | None = 1, net: object = 10.0, month: tuple[int, int] = (2026, 3), **fields) -> dict:
     """An expense record that passes every check unless ``fields`` spoil it."""
     amounts = {"valorDocumento": net, "valorLiquido": net, "valorGlosa": 0.0}
@@ -229,8 +234,9 @@ def _expense_log(chance: random.Random) -> list[dict]:
         records[0] = {"trecho": {"idDeputado": 0}, **records[0]}
         records += [{}, None, "x"] if month == 2 else []
         last = ['{"dados": []}', '{"dados": null}', '{"dados": "[1]"}', '{"dados": {"a": [1]}}', "{}"]
-        bad = [{"status_http": None}, {"status_http": 400, "corpo": page(*records)}, {"corpo": chance.choice(MALFORMED)}, {}]
-        return chance.choice([*[{"corpo": page(*records)}] * 3, {"status_http": 399, "corpo": chance.choice(last)}, *bad])
+        good = [{"corpo": page(*records)}] * 3 + [{"status_http": 399, "corpo": chance.choice(last)}]
+        refused = [{"status_http": None}, {"status_http": 400, "corpo": page(*records)}]
+        return chance.choice([*good, *refused, {"corpo": chance.choice(MALFORMED)}, {"corpo": None}])
 
     attempts = [
         {"endpoint": f"/deputados/{member}/despesas", "mes": month, "pagina": number, **answer(month)}

@@ -90,7 +90,7 @@ def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> int:
     got, wanted = comparable(result.toArrow().to_pylist()), comparable(wanted)
     for (values, floats), (wanted_values, wanted_floats) in zip(got, wanted):
         assert values == wanted_values, f"{exact}: {values} instead of {wanted_values}"
-        assert all(map(_close, floats, wanted_floats)), f"{approximate} of {values}: {floats} instead of {wanted_floats}"
+        assert all(map(_close, floats, wanted_floats)), f"{values}: {floats} instead of {wanted_floats}"
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
     return len(got)
 

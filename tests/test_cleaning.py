@@ -77,7 +77,8 @@ def test_only_well_formed_objects_are_read(spark):
     texts = {sample, f" {sample}\n", sample * 2, f"{sample},{sample}", f"[{sample}]", '{"a": NaN}', "", "null"}
     for _ in range(3000):
         cut = chance.randrange(len(sample) + 1)
-        texts.add(sample[:cut] + chance.choice(['"', *"{}[],:'\\ \t0x", ""]) + sample[cut + chance.choice([0, 1, 99]) :])
+        inserted, deleted = chance.choice(['"', *"{}[],:'\\ \t0x", ""]), chance.choice([0, 1, 99])
+        texts.add(sample[:cut] + inserted + sample[cut + deleted :])
 
     def is_object(text: str) -> bool:
         try:
@@ -87,7 +88,8 @@ def test_only_well_formed_objects_are_read(spark):
 
     wanted = {text: is_object(text) for text in texts}
     assert applied(spark, json_text.is_object, texts) == wanted
-    assert applied(spark, lambda text: json_text.parse(text, "struct<a: string, c: string>").isNotNull(), texts) == wanted
+    parsed = applied(spark, lambda text: json_text.parse(text, "struct<a: string, c: string>"), texts)
+    assert {text: fields is not None for text, fields in parsed.items()} == wanted
 
 
 def test_array_elements_keep_their_values(spark):
@@ -128,10 +130,11 @@ def test_text_is_kept_and_other_values_become_json(spark):
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_members_keep_the_first_record_and_expenses_the_last(spark, partitions):
     loaded_at = datetime(2026, 5, 1, tzinfo=timezone.utc)
-    rows = [
-        (position, 2026, 3, loaded_at.date(), json.dumps({"id": key, "codLote": key, "nome": name, "numDocumento": name}))
+    texts = {
+        position: json.dumps({"id": key, "codLote": key, "nome": name, "numDocumento": name})
         for position, key, name in [(9, 1, "c"), (1, "1", "a"), (5, "1.0", "b"), (2, None, "d"), (3, "?", None)]
-    ]
+    }
+    rows = [(position, 2026, 3, loaded_at.date(), text) for position, text in texts.items()]
     records = small_frame(spark, EXPENSES.bronze_columns, rows).repartition(partitions)
     assert rows_of(clean(records, MEMBERS, loaded_at), "id_deputado", "nome_deputado") == [(None, "d"), (1, "a")]
     assert rows_of(clean(records, EXPENSES, loaded_at), "cod_lote", "num_documento") == [(None, None), (1, "c")]

@@ -38,7 +38,8 @@ def data_dir(request) -> str:
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    exact = exports.expenses(spark, data_dir).rollup(*MONTH).agg(F.count("*"), *map(F.count_distinct, (MEMBER, SUPPLIER)))
+    spans = exports.expenses(spark, data_dir).rollup(*MONTH)
+    exact = spans.agg(F.count("*"), F.count_distinct(MEMBER), F.count_distinct(SUPPLIER))
     exact = {row[:2]: row[2:] for row in exact.collect()}
     found = {row[:2]: row[2:] for row in gold.approx_distinct_counts(spark, data_dir).collect()}
     assert found.keys() == exact.keys()

@@ -15,7 +15,7 @@ from erario.schema import EXPENSES, MEMBERS, Month
 from erario.sources import paging
 from erario.sources.api import LiveApi, RecordedApi
 from erario.sources.paging import Paging
-from tests.made_up_tables import page, raw_expense, request_log, write_tables
+from tests.made_up_tables import page, raw_expense, write_recording
 from tests.support import rows_of
 
 MARCH, DAY = Month(2026, 3), date(2026, 5, 1)
@@ -48,7 +48,7 @@ def live(script: dict, folder: Path, **options) -> LiveApi:
 
 
 def recorded(folder: Path, members: list[dict], expenses: list[dict] = ()) -> RecordedApi:
-    return RecordedApi(write_tables(folder, {"api_deputados": request_log(members), "api_despesas": request_log(expenses)}))
+    return RecordedApi(write_recording(folder, members, expenses))
 
 
 def landed(lake) -> list[tuple]:

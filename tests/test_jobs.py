@@ -17,8 +17,9 @@ from erario.plans import quality
 from erario.runtime import small_frame
 from erario.schema import EXPENSES, MEMBERS, Month
 from erario.sources.api import RecordedApi
+from erario.sources.array_files import unpack
 from erario.sources.warehouse import Warehouse
-from tests.made_up_tables import page, raw_expense, request_log, write_tables
+from tests.made_up_tables import page, raw_expense, write_recording
 from tests.support import expense_rows, files_under, land, rows_of
 
 MARCH, APRIL = Month(2026, 3), Month(2026, 4)
@@ -43,7 +44,7 @@ def recording(tmp_path) -> str:
         {"endpoint": endpoint, "mes": 4, "corpo": page(raw_expense(3, "n/d", APRIL))},
     ]
     members = [{"corpo": page({"id": 1, "nome": "Ana"})}]
-    return write_tables(tmp_path / "api", {"api_deputados": request_log(members), "api_despesas": request_log(expenses)})
+    return write_recording(tmp_path / "api", members, expenses)
 
 
 def test_a_failed_month_is_never_published_and_a_rerun_doubles_nothing(recording, lake, published, warehouse):
@@ -93,12 +94,28 @@ def test_the_command_line_runs_each_stage_alone(spark, recording, lake, publishe
     assert rows_of(spark.read.parquet(str(tmp_path / "kpis")), "total_valor_liquido") == [(Decimal(6),)]
 
 
+def test_an_archive_is_imported_except_for_its_malformed_month(lake, tmp_path):
+    files = {
+        "deputados/dt_carga=2026-04-01/deputados.json": '[{"id": 1, "nome": "old"}]',
+        "deputados/dt_carga=2026-05-01/deputados.json": '[{"id": 2, "nome": "first"}, {"id": 2, "nome": "second"}]',
+        "despesas/ano=2026/mes=03/dt_carga=2026-05-01/despesas.json": json.dumps([raw_expense(7)], indent=2),
+        "despesas/ano=2026/mes=04/dt_carga=2026-05-01/despesas.json": '[{"cut on purpose',
+    }
+    archive = str(tmp_path / "archive")
+    unpack(small_frame(lake.spark, {"caminho": "string", "conteudo": "string"}, files.items()), archive)
+    assert cli.main(["import-archive", "--archive", archive, "--lake", lake.root]) == 1
+    assert rows_of(lake.members.read(), "nome_deputado") == [("first",)]
+    assert rows_of(lake.expenses.read(), "mes_referencia", "cod_documento") == [(3, 7)]
+    assert rows_of(lake.malformed_files.read()) == [(2026, 4, list(files)[-1])]
+
+
 def test_the_gate_names_every_failed_check(spark, lake):
     with pytest.raises(QualityError, match="exists.*not_empty.*required_columns"):
         validate.validate_members(lake)
     members = small_frame(spark, {"id_deputado": "bigint", "nome_deputado": "string"}, [(None, ""), (None, "Ana")])
     report = quality.member_report(spark, members)
-    assert rows_of(errors(report), "check_name", "violations") == [("not_null", 2), ("required_columns", 4), ("unique_key", 1)]
+    failed = rows_of(errors(report), "check_name", "violations")
+    assert failed == [("not_null", 2), ("required_columns", 4), ("unique_key", 1)]
     with pytest.raises(QualityError, match="not_null.*required_columns.*unique_key"):
         enforce(report, MEMBERS.name)
 
@@ -130,7 +147,8 @@ def test_merging_twice_changes_nothing_and_skips_months_without_source_rows(spar
     land_month(lake, APRIL)
 
     merged = transform.merge_expenses(lake.bronze, lake, NOW)
-    assert rows_of(merged, "cod_documento", "action") == [(1, "kept"), (1, "kept"), (2, "updated"), (3, "inserted"), (9, "kept")]
+    actions = rows_of(merged, "cod_documento", "action")
+    assert actions == [(1, "kept"), (1, "kept"), (2, "updated"), (3, "inserted"), (9, "kept")]
     stored = rows_of(lake.expenses.read())
     assert stored == rows_of(merged.drop("action"))
     transform.merge_expenses(lake.bronze, lake, NOW)

@@ -66,7 +66,8 @@ def test_the_risk_model_beats_the_rate_per_category(spark, realistic):
 def test_risk_needs_no_outcome_and_survives_odd_input(spark, awkward, tmp_path):
     claims = disallowance.labelled(exports.expenses(spark, awkward))
     disallowance.train(claims.where("tipo_despesa = 'HOTEL' AND disallowed"), str(tmp_path / "model"))
-    scored = disallowance.predict(disallowance.load(str(tmp_path / "model")), claims.drop("disallowed", "valor_glosa", NET))
+    model = disallowance.load(str(tmp_path / "model"))
+    scored = disallowance.predict(model, claims.drop("disallowed", "valor_glosa", NET))
     assert scored.where("risk BETWEEN 0 AND 1").count() == claims.count()
 
 
@@ -126,7 +127,8 @@ def test_planted_circles_are_found_despite_a_supplier_and_a_member_who_deal_with
     nodes = audits.member_communities(spark, made_up(tmp_path, rows)).toPandas()
 
     members = nodes[nodes[MEMBER] < 99]
-    assert sorted(members.groupby("community_id")[MEMBER].agg(sorted)) == [list(range(n, n + 6)) for n in range(0, 48, 6)]
+    circles = sorted(members.groupby("community_id")[MEMBER].agg(sorted))
+    assert circles == [list(range(first, first + 6)) for first in range(0, 48, 6)]
     assert members.inside_share.min() == pytest.approx(700 / 750) and members.cohesion.min() > 0.75
     assert len(nodes) == 49 + len({row[1] for row in rows})
 

@@ -1,6 +1,7 @@
 """The generic operators against brute force, on random rows with a hot key, ties and nulls."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from erario.operators import ordered, similarity
+from erario.operators import edit_distance, ordered, set_similarity
 from erario.operators.graph import bipartite_pagerank, connected_components
 from erario.operators.joins import lookup
 from erario.operators.ordered import ceiling_join, magnitude, numbered, order_statistics, running_totals
@@ -42,7 +43,7 @@ def test_salted_lookup_equals_a_plain_join(spark, how, nulls_match):
 def test_lookup_spreads_identical_rows_over_tasks(spark):
     rows = spark.range(3000, numPartitions=8).select(F.greatest("id", F.lit(2900)).alias("key"))
     joined = lookup(rows, spark.range(3000).select(F.col("id").alias("key"), "id"), ["key"])
-    sizes = [row["count"] for row in joined.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    sizes = Counter(joined.select(F.spark_partition_id()).collect()).values()
     assert sum(sizes) == 3000 and max(sizes) < 1600
 
 
@@ -53,9 +54,8 @@ def test_running_totals_equal_a_window(spark, monkeypatch, by_magnitude):
     rows = integers(spark, "id key value", skewed_rows(1))
     bucket = magnitude(F.col("value")) if by_magnitude else None
     group = Window.partitionBy("key")
-    plain = rows.withColumns(
-        {"v_before": F.sum("value").over(group.orderBy("value", "id")) - F.col("value"), "v_total": F.sum("value").over(group)}
-    )
+    before = F.sum("value").over(group.orderBy("value", "id")) - F.col("value")
+    plain = rows.withColumns({"v_before": before, "v_total": F.sum("value").over(group)})
     result = running_totals(rows, {"v": F.col("value")}, ["value", "id"], ["key"], bucket)
     assert rows_of(result, *plain.columns) == rows_of(plain)
 
@@ -72,22 +72,27 @@ def test_order_statistics_are_exact(spark):
     places = {"least": lambda size: F.lit(1), "middle": lambda size: F.ceil(size / 2), "greatest": lambda size: size}
     groups = {key: sorted(v for _, k, v in rows if k == key and v is not None) for _, key, _ in rows}
     wanted = [(key, values[0], values[(len(values) - 1) // 2], values[-1]) for key, values in groups.items() if values]
-    assert rows_of(order_statistics(integers(spark, "id key value", rows), ["key"], "value", places)) == in_order(wanted)
+    found = order_statistics(integers(spark, "id key value", rows), ["key"], "value", places)
+    assert rows_of(found) == in_order(wanted)
 
 
 def test_ceiling_join_finds_the_smallest_value_that_is_enough(spark):
     probes, values = [*skewed_rows(4), (900, 7, 0), (901, 1, 2**62)], skewed_rows(5, 60)
-    wanted = [(*probe, min((v for _, k, v in values if k == probe[1] and v >= probe[2]), default=None)) for probe in probes]
-    joined = ceiling_join(integers(spark, "id key need", probes), integers(spark, "n key has", values), ["key"], "need", "has")
-    assert rows_of(joined) == wanted
+    wanted = [
+        (number, key, need, min((has for _, other, has in values if other == key and has >= need), default=None))
+        for number, key, need in probes
+    ]
+    probes, values = integers(spark, "id key need", probes), integers(spark, "id key has", values)
+    assert rows_of(ceiling_join(probes, values, ["key"], "need", "has")) == wanted
 
 
 def test_components_of_a_long_chain_a_star_and_loops(spark):
     chain = [(node, node + 1) for node in range(400)]
     star = [(1000, leaf) for leaf in range(1001, 1200)]
     edges = [*chain, *star, (2000, 2000), (3000, 3001), (3001, 3000), (3000, 3001)]
-    found = connected_components(integers(spark, "a b", edges)).groupBy("component").agg(F.sort_array(F.collect_list("node")))
-    assert sorted(row[1] for row in found.collect()) == [list(range(401)), list(range(1000, 1200)), [2000], [3000, 3001]]
+    found = connected_components(integers(spark, "a b", edges)).toPandas()
+    components = sorted(found.groupby("component").node.agg(sorted))
+    assert components == [list(range(401)), list(range(1000, 1200)), [2000], [3000, 3001]]
 
 
 @pytest.mark.parametrize("iterations", [0, 3, 4])
@@ -106,7 +111,7 @@ def test_pagerank_equals_the_matrix_iteration(spark, iterations):
 
 @pytest.mark.parametrize("chunk", [1, 3, 64])
 def test_one_edit_pairs_miss_nothing(spark, monkeypatch, chunk):
-    monkeypatch.setattr(similarity, "CHUNK", chunk)
+    monkeypatch.setattr(edit_distance, "CHUNK", chunk)
     chance = random.Random(7)
     texts = sorted({"".join(chance.choices("aaé😀", k=chance.randint(1, 8))) for _ in range(500)})
 
@@ -116,13 +121,13 @@ def test_one_edit_pairs_miss_nothing(spark, monkeypatch, chunk):
             return sum(x != y for x, y in zip(a, b)) == 1
         return any(long[:cut] + long[cut + 1 :] == short for cut in range(len(long)))
 
-    pairs = similarity.one_edit_pairs(small_frame(spark, {"t": "string"}, zip([*texts, "", None])), "t")
+    pairs = edit_distance.one_edit_pairs(small_frame(spark, {"t": "string"}, zip([*texts, "", None])), "t")
     assert rows_of(pairs, "a.t", "b.t") == [pair for pair in combinations(texts, 2) if one_edit_apart(*pair)]
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(1)])
 def test_similar_sets_miss_nothing(spark, monkeypatch, threshold):
-    monkeypatch.setattr(similarity, "SMALL_SET", 5)
+    monkeypatch.setattr(set_similarity, "SMALL_SET", 5)
     chance = random.Random(8)
     sets = [{0, *chance.sample([*range(1, 10), 100 + owner], chance.randint(0, 9))} for owner in range(90)]
     wanted = [
@@ -131,4 +136,5 @@ def test_similar_sets_miss_nothing(spark, monkeypatch, threshold):
         if min(len(x), len(y)) >= 2 and Fraction(len(x & y), len(x | y)) >= threshold
     ]
     memberships = integers(spark, "who what", [(owner, item) for owner, items in enumerate(sets) for item in items] * 2)
-    assert wanted and rows_of(similarity.similar_sets(memberships, "who", "what", threshold, min_size=2)) == wanted
+    found = set_similarity.similar_sets(memberships, "who", "what", threshold, min_size=2)
+    assert wanted and rows_of(found) == wanted

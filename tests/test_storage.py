@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from erario import runtime
-from erario.errors import JobError, MissingData
+from erario.errors import MissingData
 from erario.jobs.publish import inventory, publish
 from erario.runtime import small_frame
 from erario.schema import EXPENSES, Month, Snapshot
@@ -106,7 +106,7 @@ def test_publishing_replaces_its_own_folders_and_nothing_else(spark, lake, publi
         ("silver/despesas/ano=2026/mes=03", 1),
     ]
     assert published.bronze.listing() == snapshots
-    assert rows_of(published.bronze.read(EXPENSES.name, snapshots)) == rows_of(lake.bronze.read(EXPENSES.name, snapshots))
+    assert rows_of(published.bronze.read(EXPENSES.name, snapshots), "posicao", "registro") == [(0, "é\n"), (1, "b")]
     assert bystander.exists()
 
 
@@ -146,7 +146,7 @@ def test_scratch_space_is_in_the_shared_folder_and_never_local_on_a_cluster(spar
     assert Path(runtime.scratch_folder(spark, "x")).is_relative_to(tmp_path)
 
     monkeypatch.setattr(spark.conf, "get", {}.get)
-    with pytest.raises(JobError, match=runtime.CHECKPOINT_SETTING):
+    with pytest.raises(RuntimeError, match=runtime.CHECKPOINT_SETTING):
         runtime.scratch_folder(spark, "x")
     monkeypatch.setattr(spark.sparkContext, "master", "local[2]")
     assert runtime.materialize(spark.range(3), "x").count() == 3

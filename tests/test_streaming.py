@@ -44,12 +44,11 @@ def deliver(rows: pa.Table, folder: Path) -> None:
 
 def raw(*records: tuple[int, int, int, int]) -> pa.Table:
     """Made-up March records from position, day of May, document code and amount."""
-    return pa.Table.from_pylist(
-        [
-            dict(zip(EXPENSES.bronze_columns, (position, 2026, 3, date(2026, 5, day), json.dumps(raw_expense(code, net)))))
-            for position, day, code, net in records
-        ]
-    )
+    rows = [
+        (position, 2026, 3, date(2026, 5, day), json.dumps(raw_expense(code, net)))
+        for position, day, code, net in records
+    ]
+    return pa.Table.from_pylist([dict(zip(EXPENSES.bronze_columns, row)) for row in rows])
 
 
 @pytest.mark.parametrize(
