@@ -14,14 +14,9 @@ _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d(?:\z|[T ])"
 
 def to_integer(text: Column) -> Column:
     """A numeral with a whole 64-bit value, such as ``" 12 "``, ``"12.0"`` or ``"1e3"``, but not ``"12.5"``."""
-    plain = text.try_cast(INTEGER)
     nearest = text.try_cast("decimal(20,0)").try_cast(INTEGER)
     nothing_lost = _significant_digits(text) == _significant_digits(nearest.cast(TEXT))
-    return (
-        F.when(plain.cast(TEXT) == text, plain)
-        .when(text.rlike(_NUMERAL) & nothing_lost, nearest)
-        .when(text.rlike(_ZERO), 0)
-    )
+    return F.when(text.rlike(_NUMERAL) & nothing_lost, nearest).when(text.rlike(_ZERO), 0)
 
 
 def to_amount(text: Column) -> Column:

@@ -11,7 +11,12 @@ from erario.functions import json_text
 from erario.functions.coerce import coerce
 from erario.operators.dedup import keep_first, keep_last
 from erario.runtime import spread
-from erario.schema import TEXT, Entity, Field, ddl
+from erario.schema import INTEGER, TEXT, Entity, Field, ddl
+
+
+def clean(records: DataFrame, entity: Entity, loaded_at: datetime, order: Sequence[str] = ("posicao",)) -> DataFrame:
+    """The Silver rows for raw records that hold one snapshot per reference month."""
+    return stamped(deduplicated(typed(records, entity), entity, order), entity, loaded_at)
 
 
 def typed(records: DataFrame, entity: Entity, columns: Sequence[str] | None = None) -> DataFrame:
@@ -23,12 +28,6 @@ def typed(records: DataFrame, entity: Entity, columns: Sequence[str] | None = No
     return with_fields(records, [field for field in entity.fields if columns is None or field.column in columns])
 
 
-def with_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """:func:`typed` for any list of fields."""
-    # Behind a generator, the record is parsed once. Filters on a plain projection would each parse it again.
-    return spread(records).select("*", F.inline(F.array(_typed_record(tuple(fields)))))
-
-
 def deduplicated(rows: DataFrame, entity: Entity, order: Sequence[str] = ("posicao",)) -> DataFrame:
     """One row per key and reference month: a member's first record, an expense's last."""
     keep = keep_first if entity.keep == "first" else keep_last
@@ -40,27 +39,31 @@ def stamped(rows: DataFrame, entity: Entity, loaded_at: datetime) -> DataFrame:
     return rows.withColumn("data_carga", F.lit(loaded_at)).select(*entity.silver_columns)
 
 
-def clean(records: DataFrame, entity: Entity, loaded_at: datetime, order: Sequence[str] = ("posicao",)) -> DataFrame:
-    """The Silver rows for raw records that hold one snapshot per reference month."""
-    return stamped(deduplicated(typed(records, entity), entity, order), entity, loaded_at)
+def with_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """:func:`typed` for any list of fields."""
+    return parsed(records, fields).select(*records.columns, *(value_of(field).alias(field.column) for field in fields))
 
 
-def raw_fields(fields: Sequence[Field]) -> Column:
-    """A struct with the text of each field of ``registro``, under its column name."""
-    record = F.col("registro")
+def parsed(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """``records`` with the column that :func:`text_of` and :func:`value_of` read ``fields`` from."""
+    texts = json_text.parse(F.col("registro"), f"struct<{ddl({field.source: TEXT for field in fields})}>")
+    # Behind a generator, the record is parsed once. Filters on a plain projection would each parse it again.
+    return spread(records).withColumn("_texts", F.explode(F.array(texts)))
 
-    def renamed(parsed: Column) -> Column:
-        texts = (json_text.with_all_digits(parsed[field.source], record, field.source) for field in fields)
-        return F.struct(*(text.alias(field.column) for text, field in zip(texts, fields)))
 
-    return json_text.let(json_text.parse(record, f"struct<{ddl({field.source: TEXT for field in fields})}>"), renamed)
+def text_of(field: Field) -> Column:
+    """A field's raw text; null if it is absent or null."""
+    return F.col("_texts")[field.source]
 
 
 @cache
-def _typed_record(fields: tuple[Field, ...]) -> Column:
-    """Cached because building the expression takes hundreds of calls into the JVM."""
-
-    def coerced(raw: Column) -> Column:
-        return F.struct(*(coerce(raw[field.column], field.kind).alias(field.column) for field in fields))
-
-    return json_text.let(raw_fields(fields), coerced)
+def value_of(field: Field) -> Column:
+    """A field's typed value. Cached, because building it takes hundreds of calls into the JVM."""
+    text = text_of(field)
+    # Only the common case is compiled. With the rest inline, the generated method gets too long for the JIT.
+    exact = json_text.with_all_digits(text, F.col("registro"), field.source)
+    uncommon = json_text.let(exact, lambda value: coerce(value, field.kind))
+    if field.kind == INTEGER:
+        plain = text.try_cast(INTEGER)
+        return F.when(plain.cast(TEXT).eqNullSafe(text), plain).otherwise(uncommon)
+    return F.when(text.contains("E") & text.contains("."), uncommon).otherwise(coerce(text, field.kind))

@@ -7,13 +7,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions import json_text
-from erario.functions.coerce import coerce
 from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL, or_zero, spending
 from erario.operators.dedup import possibly_repeated
 from erario.operators.joins import lookup
-from erario.plans.cleaning import raw_fields, typed
+from erario.plans.cleaning import parsed, text_of, typed, value_of
 from erario.runtime import materialize, small_frame, spread
-from erario.schema import DAY, EXPENSES, MONTH, MONTH_COLUMNS, NET, SNAPSHOT_COLUMNS, TEXT, TOTAL, Entity, Snapshot
+from erario.schema import (
+    DAY,
+    EXPENSES,
+    MONTH,
+    MONTH_COLUMNS,
+    NET,
+    SNAPSHOT_COLUMNS,
+    TEXT,
+    TOTAL,
+    Entity,
+    Field,
+    Snapshot,
+)
 
 SNAPSHOT = (*MONTH, "dt_carga")
 
@@ -58,20 +69,16 @@ def coercion_outcomes(records: DataFrame, entity: Entity) -> DataFrame:
     fields = [field for field in entity.fields if field.kind != TEXT]
     snapshot = [*entity.period, "dt_carga"]
 
-    def outcomes(raw: Column) -> Column:
-        converted = [F.when(raw[name].isNotNull(), coerce(raw[name], kind).isNotNull()) for _, name, kind in fields]
-        return F.struct(*(outcome.alias(field.column) for outcome, field in zip(converted, fields)))
-
-    def tally(column: str) -> Column:
+    def tally(field: Field) -> Column:
+        written, converted = F.count(text_of(field)), F.count(value_of(field))
         return F.struct(
-            F.lit(column).alias("column_name"),
-            (F.count("*") - F.count(column)).alias("missing"),
-            (F.count(column) - F.count_if(column)).alias("failed"),
-            F.count_if(column).alias("converted"),
+            F.lit(field.column).alias("column_name"),
+            (F.count("*") - written).alias("missing"),
+            (written - converted).alias("failed"),
+            converted.alias("converted"),
         )
 
-    judged = spread(records).select(*snapshot, F.inline(F.array(json_text.let(raw_fields(fields), outcomes))))
-    tallies = judged.groupBy(*snapshot).agg(F.array(*(tally(field.column) for field in fields)).alias("tallies"))
+    tallies = parsed(records, fields).groupBy(*snapshot).agg(F.array(*map(tally, fields)).alias("tallies"))
     return tallies.select(*snapshot, F.inline("tallies"))
 
 

@@ -14,7 +14,9 @@ checks AS (
 ),
 findings AS (
     SELECT $month, check_name, column_name
-    FROM (SELECT *, to_json(despesas) ->> column_name AS cell FROM despesas, checks WHERE column_name <> '*')
+    FROM (SELECT $month, COLUMNS(* EXCLUDE ($month))::VARCHAR FROM despesas)
+        UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE ($month))))
+    JOIN checks USING (column_name)
     WHERE CASE check_name
         WHEN 'period' THEN try_cast(cell AS BIGINT) <> if(column_name = 'ano', $month)
         WHEN 'amount_negative' THEN try_cast(cell AS DOUBLE) < 0

@@ -32,7 +32,8 @@ scans AS (
     FROM reached
     GROUP BY ALL
 ),
-fetched AS (
+-- DuckDB can stall when it streams this to several readers at once.
+fetched AS NOT MATERIALIZED (
     SELECT endpoint, ano, mes, coalesce(json_extract(body, '/dados/' || place)::VARCHAR, 'null') AS registro,
         row_number() OVER (PARTITION BY endpoint, ano, mes ORDER BY pagina, place) AS record_position
     FROM (SELECT *, unnest(range(records)) AS place FROM reached)
