@@ -55,7 +55,7 @@ OPTIONS = {
     "--mode": dict(choices=staging.WRITE_MODES, default="truncate"),
     "--target": dict(choices=gold.TARGETS, default="all"),
     "--archive": dict(required=True, help="folder that holds the deputados and despesas array files"),
-    "--model-path": dict(required=True, help="folder that the model is saved in"),
+    "--model-path": dict(required=True, help="new folder that the model is saved in"),
     "--held-out-from": dict(type=int, required=True, metavar="YYYY", help="first year that is not trained on"),
     "--tables": dict(required=True, help="folder of exported tables"),
     "--output": dict(help="new Parquet folder for the whole result; default: print the first rows"),

@@ -12,7 +12,7 @@ from erario.functions import json_text
 from erario.operators.joins import lookup
 from erario.operators.ordered import numbered
 from erario.plans.cleaning import typed
-from erario.runtime import in_parallel, materialize, materialize_counted, small_frame
+from erario.runtime import in_parallel, materialize, small_frame
 from erario.schema import EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, SNAPSHOT_COLUMNS, TEXT, Month, Snapshot
 from erario.sources import paging
 from erario.sources.api import Api, expenses_endpoint, member_of
@@ -162,7 +162,8 @@ def coverage(members: DataFrame, scans: DataFrame) -> DataFrame:
     """
     listed = typed(members, MEMBERS, [MEMBER]).where(F.col(MEMBER).isNotNull())
     listed = listed.select(expenses_endpoint(MEMBER).alias("endpoint"), F.lit(True).alias("listed")).distinct()
-    listed, member_count = materialize_counted(listed, "listed-members")
+    listed = materialize(listed, "listed-members")
+    member_count = listed.count()
     is_listed, failed = F.col("listed").isNotNull(), F.col("failed")
     return (
         scans.join(listed, "endpoint", "left")

@@ -15,8 +15,7 @@ from erario.models import evaluation
 from erario.operators.dedup import keep_first
 from erario.operators.joins import lookup
 from erario.runtime import materialize
-from erario.schema import CATEGORY, SUPPLIER, TEXT
-from erario.sources.tables import Table
+from erario.schema import CATEGORY, SUPPLIER, TEXT, ddl
 
 PREDICTION = "predicted_tipo"
 MODEL_COLUMNS = {"kind": TEXT, "clue": TEXT, "label": TEXT, "proposal": "double", "tilt": "double"}
@@ -41,7 +40,7 @@ def train_and_test(expenses: DataFrame, path: str, held_out_from: int) -> DataFr
 
 
 def train(expenses: DataFrame, path: str) -> None:
-    """Learn from the expenses that have a category, and save the model at ``path``."""
+    """Learn from the expenses that have a category, and save the model in the new folder ``path``."""
     inputs = expenses.where(F.col(CATEGORY) != "").select(F.col(CATEGORY).alias("label"), F.inline(_inputs()))
     clues = _with_clues(inputs.groupBy("kind", "text", "label").count())
     counts = materialize(clues.groupBy("kind", "clue", "label").agg(F.sum("count").alias("rows")), "clue-counts")
@@ -60,12 +59,12 @@ def train(expenses: DataFrame, path: str) -> None:
             "tilt": F.when(weight.isNull(), F.log1p(rows / F.col("label_rows") / LIKELIHOOD_FLOOR)),
         }
     )
-    Table(expenses.sparkSession, path, MODEL_COLUMNS).replace(model)
+    model.select(*MODEL_COLUMNS).write.parquet(path)
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The model that :func:`train` saved."""
-    return Table(spark, path, MODEL_COLUMNS).read()
+    return spark.read.schema(ddl(MODEL_COLUMNS)).parquet(path)
 
 
 def predict(model: DataFrame, expenses: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def labelled(expenses: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, path: str) -> None:
-    """Fit the model to :func:`labelled` expenses and save it at ``path``.
+    """Fit the model to :func:`labelled` expenses and save it in the new folder ``path``.
 
     Equal examples become one weighted row, so the expenses are read once and the optimiser iterates
     over a small table.
@@ -47,7 +47,7 @@ def train(examples: DataFrame, path: str) -> None:
         FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=50, tol=1e-4),
     ]
-    Pipeline(stages=stages).fit(materialize(cells.unionByName(prior), "training-cells")).write().overwrite().save(path)
+    Pipeline(stages=stages).fit(materialize(cells.unionByName(prior), "training-cells")).save(path)
 
 
 def load(path: str) -> PipelineModel:

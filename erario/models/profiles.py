@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from erario.functions.measures import EXPENSE_COUNT
 from erario.operators.joins import lookup
 from erario.runtime import materialize
-from erario.schema import CATEGORY, MEMBER, TEXT
-from erario.sources.tables import Table
+from erario.schema import CATEGORY, MEMBER, TEXT, ddl
 
 MEAN_PROFILE_COLUMNS = {"cluster_id": "int", CATEGORY: TEXT, "mean_share": "double"}
 
-# The most used categories get a coordinate each while grouping. Means and distances use all of them.
+# For grouping, this many of the most used categories get a coordinate each, and any others are hashed
+# onto as many more. Means and distances always keep the categories apart.
 DIMENSIONS = 512
 SMALL_CLUSTERS_PER_GROUP = 8
 RESTARTS = 100
@@ -34,7 +34,8 @@ SEED = 1
 def cluster_members(expenses: DataFrame, path: str, groups: int = 5, min_expenses: int = 20) -> DataFrame:
     """Give each member with enough expenses a ``cluster_id`` and their ``distance`` from its mean profile.
 
-    A profile is the share of each category in a member's expenses. The mean profiles are saved at ``path``.
+    A profile is the share of each category in a member's expenses. The mean profiles are saved in the
+    new folder ``path``.
     """
     counts = expenses.where(F.col(MEMBER).isNotNull() & F.col(CATEGORY).isNotNull()).groupBy(MEMBER, CATEGORY).count()
     totals = counts.groupBy(MEMBER).agg(F.sum("count").alias(EXPENSE_COUNT)).where(F.col(EXPENSE_COUNT) >= min_expenses)
@@ -46,11 +47,12 @@ def cluster_members(expenses: DataFrame, path: str, groups: int = 5, min_expense
     # These and the norms below have one row per group.
     sizes = F.broadcast(assignment.groupBy("cluster_id").agg(F.count("*").alias("members")))
     sums = shares.groupBy("cluster_id", CATEGORY).agg(F.sum("share").alias("sum"))
-    stored = Table(expenses.sparkSession, path, MEAN_PROFILE_COLUMNS)
-    stored.replace(sums.join(sizes, "cluster_id").withColumn("mean_share", F.col("sum") / F.col("members")))
+    means = sums.join(sizes, "cluster_id").withColumn("mean_share", F.col("sum") / F.col("members"))
+    means.select(*MEAN_PROFILE_COLUMNS).write.parquet(path)
+    means = expenses.sparkSession.read.schema(ddl(MEAN_PROFILE_COLUMNS)).parquet(path)
 
     # |p - m|² = |m|² + the sum of p(p - 2m) over the categories that the member uses.
-    means, share, mean = stored.read(), F.col("share"), F.col("mean_share")
+    share, mean = F.col("share"), F.col("mean_share")
     norms = F.broadcast(means.groupBy("cluster_id").agg(F.sum(mean * mean).alias("norm")))
     return (
         lookup(shares, means, ["cluster_id", CATEGORY])
@@ -81,9 +83,16 @@ def _assign(shares: DataFrame, groups: int) -> DataFrame:
 
 
 def _as_vectors(shares: DataFrame, categories: list[str]) -> DataFrame:
-    entry = F.when(F.col(CATEGORY).isin(categories), F.struct(CATEGORY, "share"))
-    members = shares.groupBy(MEMBER).agg(F.map_from_entries(F.collect_list(entry)).alias("shares"))
-    profile = F.transform(F.lit(categories), lambda name: F.coalesce(F.try_element_at("shares", name), F.lit(0.0)))
+    own = F.nullif(F.array_position(F.lit(categories), F.col(CATEGORY)), F.lit(0))
+    coordinate = F.coalesce(own, DIMENSIONS + 1 + F.pmod(F.hash(CATEGORY), F.lit(DIMENSIONS))).alias("coordinate")
+    members = (
+        shares.groupBy(MEMBER, coordinate)
+        .agg(F.sum("share").alias("share"))
+        .groupBy(MEMBER)
+        .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "share"))).alias("shares"))
+    )
+    coordinates = F.sequence(F.lit(1), F.lit(len(categories) if len(categories) < DIMENSIONS else 2 * DIMENSIONS))
+    profile = F.transform(coordinates, lambda place: F.coalesce(F.try_element_at("shares", place), F.lit(0.0)))
     profiles = materialize(members.select(MEMBER, profile.alias("profile")), "profiles")
     return profiles.withColumn("features", array_to_vector("profile"))
 

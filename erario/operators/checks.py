@@ -81,16 +81,13 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], groups: DataFrame | None
     counts = rows.groupBy(*by).agg(F.array(*(check.violations.cast("bigint") for check in checks)).alias("counts"))
     if groups is not None:
         counts = counts.join(groups.distinct(), by, "full")
-    findings = [
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            F.lit(check.severity).alias("severity"),
-            F.coalesce(F.col("counts")[place], F.lit(check.when_empty)).alias("violations"),
-        )
-        for place, check in enumerate(checks)
-    ]
-    return counts.select(*by, F.inline(F.array(*findings))).withColumn("passed", F.col("violations") == 0)
+    findings = F.arrays_zip(
+        F.lit([check.name for check in checks]).alias("check_name"),
+        F.lit([check.column for check in checks]).alias("column_name"),
+        F.lit([check.severity for check in checks]).alias("severity"),
+        F.coalesce("counts", F.lit([check.when_empty for check in checks])).alias("violations"),
+    )
+    return counts.select(*by, F.inline(findings)).withColumn("passed", F.col("violations") == 0)
 
 
 def errors(report: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import HOT_SHARE, lookup
-from erario.runtime import broadcast_limit, in_parallel, materialize, materialize_counted, shuffle_partitions
+from erario.runtime import broadcast_limit, in_parallel, materialize, shuffle_partitions
 
 # How far a node follows its leaders in one contraction. Random priorities keep such chains short.
 HOPS = 3
@@ -25,14 +25,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of iterations (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020).
     """
-    edges, remaining = materialize_counted(edges.select("a", "b"), "edges")
+    edges = materialize(edges.select("a", "b"), "edges")
     contractions = []
-    while remaining:
+    while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(contractions))
         contractions.append(leaders)
         merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
         merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges, remaining = materialize_counted(merged, "edges")
+        edges = materialize(merged, "edges")
 
     # Undoing the contractions from the last to the first handles each one's nodes only once.
     roots = contractions.pop() if contractions else edges.toDF("follower", "leader")
@@ -65,8 +65,8 @@ def bipartite_pagerank(edges: DataFrame, ranked: str, other: str, iterations: in
     ``weight``. One side's scores depend only on the other side's previous ones, so each step computes
     a single side.
     """
-    edges, edge_count = materialize_counted(edges.select(ranked, other, F.col("weight").cast("double")), "edges")
-    measure = partial(_Side.of, edges, hot_degree=max(HOT_DEGREE, edge_count * HOT_SHARE))
+    edges = materialize(edges.select(ranked, other, F.col("weight").cast("double")), "edges")
+    measure = partial(_Side.of, edges, hot_degree=max(HOT_DEGREE, edges.count() * HOT_SHARE))
     sides = in_parallel(edges.sparkSession, partial(measure, ranked), partial(measure, other))
     source, target = reversed(sides) if iterations % 2 else sides
 

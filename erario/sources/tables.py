@@ -75,7 +75,7 @@ class Table:
         self._write(rows)
 
     def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store ``change(stored rows)`` and return it, extra columns included.
+        """Store ``change(stored rows)`` and return it, extra columns included, readable until the next update.
 
         The old rows may be the only copy of some data, and swapping folders is not atomic. So the new
         rows go to a journal first; if the swap is cut short, the next write completes it from there.
@@ -97,10 +97,10 @@ class Table:
         return self.spark.read.schema(changed.schema).parquet(self._journal)
 
     def _write(self, rows: DataFrame) -> None:
-        rows.select(*self._typed(self.columns)).write.parquet(self.path, mode="overwrite")
+        self._conformed(rows).write.parquet(self.path, mode="overwrite")
 
-    def _typed(self, names: Iterable[str]) -> list[Column]:
-        return [F.col(name).cast(self.columns[name]) for name in names]
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"cast(`{name}` AS {kind})" for name, kind in self.columns.items()))
 
 
 class MonthlyTable(Table):
@@ -152,6 +152,5 @@ class MonthlyTable(Table):
         storage.replace_folders(self._as_files(rows), self.path, "parquet", MONTH_LEVELS, folders)
 
     def _as_files(self, rows: DataFrame) -> DataFrame:
-        names = [name for name in self.columns if name not in MONTH]
-        stored = rows.select(*self._typed(names), *month_levels().values())
-        return stored.toDF(*(_STORED_NAMES.get(name, name) for name in names), *MONTH_LEVELS)
+        rows = self._conformed(rows).withColumns(dict(zip(MONTH, month_levels().values())))
+        return rows.toDF(*(_STORED_NAMES.get(name, name) for name in self.columns))

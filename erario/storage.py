@@ -4,8 +4,7 @@ from collections.abc import Iterable, Sequence
 from contextlib import closing
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 # How Spark names the folder of a null partition value.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -79,16 +78,16 @@ def replace_folders(
     in place. It would also leave a folder alone when the new version has no rows; any such folder
     named in ``expected`` is replaced by an empty one.
     """
-    expected = set(expected)
-    nothing = rows.drop(*levels).limit(0)
-    written = Observation()
-    if expected:
-        values = F.array(*(F.coalesce(F.col(level).cast("string"), F.lit(NULL_FOLDER)) for level in levels))
-        rows = rows.observe(written, F.collect_set(values).alias("folders"))
+    spark = rows.sparkSession
+    before = {path: _first_file(spark, path) for path in (f"{root}/{folder}" for folder in expected)}
     rows.write.option("partitionOverwriteMode", "dynamic").save(root, file_format, "overwrite", list(levels))
-    if not expected:
-        return
+    # Every write names its files anew, so an unchanged name means that the folder got no rows.
+    for path, old_file in before.items():
+        if _first_file(spark, path) == old_file:
+            rows.drop(*levels).limit(0).write.save(path, file_format, "overwrite")
 
-    filled = {"/".join(f"{level}={value}" for level, value in zip(levels, values)) for values in written.get["folders"]}
-    for folder in sorted(expected - filled):
-        nothing.write.save(f"{root}/{folder}", file_format, "overwrite")
+
+def _first_file(spark: SparkSession, folder: str) -> str | None:
+    file_system, location = locate(spark, f"{folder}/part-*")
+    files = file_system.globStatus(location)
+    return files[0].getPath().getName() if files else None

@@ -1,14 +1,16 @@
 """Models against held-out data, simple baselines and planted structure."""
 
+import json
 import random
 from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from erario.models import category, disallowance, profiles
+from erario.models import category, disallowance, evaluation, profiles
 from erario.queries import audits, models
 from erario.schema import CATEGORY, MEMBER, NET, SUPPLIER
 from erario.sources import exports
@@ -45,14 +47,22 @@ def test_the_category_model_beats_a_lookup_by_tax_id(spark, realistic):
 
 def test_every_expense_gets_a_known_category_whatever_its_own(spark, awkward, tmp_path):
     expenses = exports.expenses(spark, awkward)
-    category.train(expenses.where("ano_referencia < 2026"), str(tmp_path))
-    model = category.load(spark, str(tmp_path))
+    category.train(expenses.where("ano_referencia < 2026"), str(tmp_path / "model"))
+    model = category.load(spark, str(tmp_path / "model"))
     predictions = rows_of(category.predict(model, expenses).drop(CATEGORY))
     assert len(predictions) == expenses.count()
     assert {row[-1] for row in predictions} <= {"TÁXI", "táxi", "HOTEL"}
     assert rows_of(category.predict(model, expenses.drop(CATEGORY))) == predictions
 
 
+def test_a_model_keeps_its_report_and_overwrites_nothing(spark, awkward, tmp_path):
+    expenses, path = exports.expenses(spark, awkward), tmp_path / "model"
+    predictions = category.train_and_test(expenses, str(path), held_out_from=2026)
+    assert json.loads((path / evaluation.REPORT_FILE).read_text()) == {"accuracy": category.accuracy(predictions)}
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        category.train(expenses, str(path))
+
+
 def test_the_risk_model_beats_the_rate_per_category(spark, realistic):
     training = disallowance.labelled(exports.expenses(spark, realistic)).where("ano_referencia < 2026")
     rates = dict(training.groupBy(CATEGORY).agg(F.avg(F.col("disallowed").cast("int"))).collect())
@@ -83,17 +93,19 @@ def test_profiles_are_grouped_as_well_as_by_the_best_of_many_k_means_runs(spark,
             centres = points.groupby(squares.argmin(axis=1)).mean().to_numpy()
         return squares.min(axis=1).sum()
 
-    found = profiles.cluster_members(exports.expenses(spark, realistic), str(tmp_path)).orderBy(MEMBER).toPandas()
+    path = str(tmp_path / "means")
+    found = profiles.cluster_members(exports.expenses(spark, realistic), path).orderBy(MEMBER).toPandas()
     assert list(found[MEMBER]) == list(points.index) and list(found.quantidade_despesas) == list(counts.sum(axis=1))
     means = points.groupby(found.cluster_id.to_numpy()).transform("mean")
     assert found.distance.to_numpy() == pytest.approx(np.linalg.norm(points - means, axis=1), abs=1e-7)
     assert (found.distance**2).sum() <= 1.05 * min(map(k_means_error, range(30)))
-    saved = spark.read.parquet(str(tmp_path)).groupBy("cluster_id").sum("mean_share")
+    saved = spark.read.parquet(path).groupBy("cluster_id").sum("mean_share")
     assert dict(saved.collect()) == pytest.approx(dict.fromkeys(range(5), 1.0))
 
 
-@pytest.mark.parametrize("members", [1, 9])
-def test_fewer_distinct_profiles_than_groups_leave_no_distance(spark, tmp_path, members):
+@pytest.mark.parametrize(("members", "dimensions"), [(1, 512), (9, 512), (9, 2)])
+def test_fewer_distinct_profiles_than_groups_leave_no_distance(spark, tmp_path, monkeypatch, members, dimensions):
+    monkeypatch.setattr(profiles, "DIMENSIONS", dimensions)
     data_dir = made_up(tmp_path, [(member, "1", ["", "A", "B"][member % 3], 1) for member in range(members)] * 20)
     found = models.cluster_member_profiles(spark, data_dir)
     assert rows_of(found, MEMBER, "distance") == [(member, 0.0) for member in range(members)]
