@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from erario.functions.measures import MEMBER_COUNT, NET_TOTAL, or_zero, total
 from erario.functions.suppliers import has_supplier
+from erario.operators.communities import bipartite_communities
 from erario.operators.dedup import first_rows
-from erario.operators.graph import bipartite_communities, bipartite_pagerank
 from erario.operators.joins import lookup
+from erario.operators.pagerank import bipartite_pagerank
 from erario.operators.set_similarity import similar_sets
 from erario.runtime import materialize
 from erario.schema import MEMBER, NET, SUPPLIER
@@ -52,7 +53,7 @@ def supplier_centrality(expenses: DataFrame, iterations: int = 20) -> DataFrame:
     return bipartite_pagerank(payments(expenses), SUPPLIER, MEMBER, iterations)
 
 
-def circles(expenses: DataFrame, iterations: int = 4) -> DataFrame:
+def circles(expenses: DataFrame, iterations: int = 5) -> DataFrame:
     """One row per member and per supplier, with the circle that they mostly deal in.
 
     ``inside_share`` is the part of the node's money that stays in its circle, and ``cohesion`` the

@@ -7,9 +7,9 @@ from erario.functions.measures import EXPENSE_COUNT, NET_TOTAL, combined_spendin
 from erario.functions.months import month_of, month_serial
 from erario.functions.suppliers import digits_of, has_supplier, tax_id_is_valid, tax_id_kind
 from erario.functions.text import normalised
+from erario.operators.components import connected_components
 from erario.operators.dedup import first_rows
 from erario.operators.edit_distance import one_edit_pairs
-from erario.operators.graph import connected_components
 from erario.operators.joins import lookup
 from erario.operators.ordered import running_totals
 from erario.runtime import materialize

@@ -116,10 +116,6 @@ class BronzeFolder(Bronze):
         self.spark = spark
         self.root = root
 
-    def folder(self, snapshot: Snapshot) -> str:
-        """The snapshot's path below the root."""
-        return f"{_entity_folder(snapshot.entity)}/{_day_folder(snapshot)}"
-
     def listing(self) -> list[Snapshot]:
         found = []
         for pattern in ("*/dt_carga=*", "*/ano=*/mes=*/dt_carga=*"):
@@ -133,7 +129,7 @@ class BronzeFolder(Bronze):
         columns = _columns_of(entity)
         if not snapshots:
             return small_frame(self.spark, columns)
-        rows = self._load(entity, snapshots, "json", _RECORD).withColumnsRenamed(dict(zip(MONTH_LEVELS, MONTH)))
+        rows = self._load(entity, snapshots).withColumnsRenamed(dict(zip(MONTH_LEVELS, MONTH)))
         return rows.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
 
     def write(self, entity: str, snapshots: Sequence[Snapshot], records: DataFrame) -> None:
@@ -154,17 +150,17 @@ class BronzeFolder(Bronze):
         _as_stored(entity, new).write.save(self._path(entity), "json", "append", list(_levels(entity)))
 
     def copy_to(self, other: "BronzeFolder", entity: str, snapshots: Sequence[Snapshot]) -> None:
-        """Copy snapshots line by line, without parsing or shuffling them."""
-        lines = self._load(entity, snapshots, "text", {"line": "string"})
-        storage.replace_folders(lines, other._path(entity), "text", list(_levels(entity)), map(_day_folder, snapshots))
+        """Copy snapshots line by line, without sorting or shuffling them."""
+        lines = self._load(entity, snapshots)
+        storage.replace_folders(lines, other._path(entity), "json", list(_levels(entity)), map(_day_folder, snapshots))
 
     def _path(self, entity: str) -> str:
         return f"{self.root}/{_entity_folder(entity)}"
 
-    def _load(self, entity: str, snapshots: Sequence[Snapshot], file_format: str, columns: Columns) -> DataFrame:
-        paths = [f"{self.root}/{self.folder(snapshot)}" for snapshot in snapshots]
-        schema = ddl({**columns, **dict.fromkeys(_levels(entity), "string")})
-        return self.spark.read.load(paths, file_format, schema, basePath=self._path(entity), mode="FAILFAST")
+    def _load(self, entity: str, snapshots: Sequence[Snapshot]) -> DataFrame:
+        paths = [f"{self._path(entity)}/{_day_folder(snapshot)}" for snapshot in snapshots]
+        schema = ddl({**_RECORD, **dict.fromkeys(_levels(entity), "string")})
+        return self.spark.read.option("basePath", self._path(entity)).json(paths, schema, mode="FAILFAST")
 
 
 def _is_monthly(entity: str) -> bool:

@@ -4,7 +4,7 @@ from uuid import uuid4
 
 import pytest
 
-from erario.operators import graph, joins
+from erario.operators import joins, pagerank
 from erario.session import build_session
 from erario.sources.lake import Lake
 from erario.sources.warehouse import Warehouse
@@ -67,7 +67,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def as_if_large(spark, monkeypatch):
     """Take the paths meant for big data: nothing is broadcast, hot keys are split, partitions stay apart."""
     monkeypatch.setattr(joins, "HARMLESS_BYTES", 0)
-    monkeypatch.setattr(graph, "HOT_DEGREE", 3)
+    monkeypatch.setattr(pagerank, "HOT_DEGREE", 3)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, large):
         yield

@@ -11,9 +11,10 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from erario.operators import edit_distance, ordered, set_similarity
-from erario.operators.graph import bipartite_pagerank, connected_components
+from erario.operators.components import connected_components
 from erario.operators.joins import lookup
 from erario.operators.ordered import ceiling_join, magnitude, numbered, order_statistics, running_totals
+from erario.operators.pagerank import bipartite_pagerank
 from erario.runtime import small_frame
 from tests.support import in_order, rows_of
 
