@@ -1,7 +1,7 @@
 """Load Silver into the warehouse's staging tables."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import partial
 from typing import NamedTuple
 
@@ -33,7 +33,11 @@ LOAD_COLUMNS = dict(zip(Load._fields, ("string", "string", "boolean", "bigint",
 
 
 def load_staging(
-    lake: Lake, warehouse: Warehouse, table: str = "all", months: Iterable[Month] | None = None, mode: str = "truncate"
+    lake: Lake,
+    warehouse: Warehouse,
+    table: str = "all",
+    months: Collection[Month] | None = None,
+    mode: str = "truncate",
 ) -> list[Load]:
     """Load ``deputados``, ``despesas`` or ``all`` from Silver, reading only ``months`` if they are given.
 
@@ -44,6 +48,9 @@ def load_staging(
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {', '.join(WRITE_MODES)}")
 
+    if months is not None and (absent := sorted(set(months) - set(lake.expenses.months()))):
+        log.warning("Silver has no expenses for %s", ", ".join(map(str, absent)))
+
     loads = []
     for name in TABLES[table]:
         silver = lake.members if name == MEMBERS.name else lake.expenses

@@ -5,6 +5,8 @@ batch, so repeating a batch doubles nothing. There is no watermark: a late row a
 combined before they are shuffled into the state, so a hot member or month burdens no single task.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,10 +17,14 @@ from erario.plans import quality
 from erario.plans.cleaning import typed
 from erario.plans.star import labelled_totals
 from erario.schema import AMOUNTS, DAY, EXPENSES, INSTANT, INTEGER, MEMBER, MONTH, MONTH_COLUMNS, TEXT, TOTAL
+from erario.session import temporarily
 from erario.sources.paging import FIRST_ERROR_STATUS
 from erario.sources.tables import Table
 from erario.streaming.files import Schedule
 
+# Enough for state with one row per snapshot or time window, however much data arrives.
+FEW_PARTITIONS = 2
+
 _SPENDING = {NET_TOTAL: TOTAL, EXPENSE_COUNT: INTEGER}
 _QUALITY_COUNTS = ("records", "null_critical", "wrong_period", "null_amount", "negative_amount")
 _ATTEMPT_COUNTS = ("attempts", "timeouts", "http_errors", "bad_bodies")
@@ -44,7 +50,7 @@ def monitor_quality(records: DataFrame, table: Table, schedule: Schedule) -> Str
         )
         .withColumn("alert", F.greatest("null_critical", "wrong_period", "null_amount") > 0)
     )
-    return schedule.start(counts, table.replace, "complete")
+    return _start(counts, table.replace, schedule, FEW_PARTITIONS)
 
 
 def track_monthly_totals(expenses: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
@@ -53,7 +59,7 @@ def track_monthly_totals(expenses: DataFrame, table: Table, schedule: Schedule)
     def store(per_member: DataFrame) -> None:
         table.replace(per_member.groupBy("ano", "mes").agg(*combined_spending(), F.count(MEMBER).alias(MEMBER_COUNT)))
 
-    return schedule.start(expenses.groupBy("ano", "mes", MEMBER).agg(*spending()), store, "complete")
+    return _start(expenses.groupBy("ano", "mes", MEMBER).agg(*spending()), store, schedule)
 
 
 def track_party_spend(expenses: DataFrame, table: Table, schedule: Schedule, members: DataFrame) -> StreamingQuery:
@@ -63,7 +69,7 @@ def track_party_spend(expenses: DataFrame, table: Table, schedule: Schedule, mem
         labelled = labelled_totals(per_member, members)
         table.replace(labelled.groupBy("sigla_partido", "sigla_uf").agg(*combined_spending()))
 
-    return schedule.start(expenses.groupBy(MEMBER).agg(*spending()), store, "complete")
+    return _start(expenses.groupBy(MEMBER).agg(*spending()), store, schedule)
 
 
 def monitor_api(attempts: DataFrame, table: Table, schedule: Schedule, window: str = "10 minutes") -> StreamingQuery:
@@ -81,4 +87,16 @@ def monitor_api(attempts: DataFrame, table: Table, schedule: Schedule, window: s
         .withColumn("window_start", F.col("window.start"))
         .withColumn("failure_rate", failures / F.col("attempts"))
     )
-    return schedule.start(figures, table.replace, "complete")
+    return _start(figures, table.replace, schedule, FEW_PARTITIONS)
+
+
+def _start(
+    figures: DataFrame, store: Callable[[DataFrame], None], schedule: Schedule, partitions: int | None = None
+) -> StreamingQuery:
+    """Start an aggregation with ``partitions`` of state, by default one per core.
+
+    Spark would take the session's shuffle partitions, never merge them, and save each after every batch.
+    """
+    spark = figures.sparkSession
+    with temporarily(spark, {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}):
+        return schedule.start(figures, store, "complete")

@@ -5,11 +5,10 @@ from uuid import uuid4
 import pytest
 
 from erario.operators import joins, pagerank
-from erario.session import build_session
+from erario.session import build_session, temporarily
 from erario.sources.lake import Lake
 from erario.sources.warehouse import Warehouse
 from tests.made_up_tables import awkward_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -69,5 +68,5 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "HARMLESS_BYTES", 0)
     monkeypatch.setattr(pagerank, "HOT_DEGREE", 3)
     large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, large):
+    with temporarily(spark, large):
         yield

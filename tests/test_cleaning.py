@@ -15,7 +15,8 @@ from erario.functions.suppliers import tax_id_is_valid
 from erario.plans.cleaning import clean, typed
 from erario.runtime import small_frame
 from erario.schema import EXPENSES, MEMBERS
-from tests.support import rows_of, settings
+from erario.session import temporarily
+from tests.support import rows_of
 
 
 def applied(spark, function, texts) -> dict:
@@ -36,7 +37,7 @@ def test_integers(spark, ansi):
         **dict.fromkeys(["12.5", "1e-30", "1.0000000000000000000001", "9223372036854775808", "1e-999999999"]),
         **dict.fromkeys(["", "abc", "1,0", "12\n", "0x1", "1d", "１２", None]),
     }
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporarily(spark, {"spark.sql.ansi.enabled": ansi}):
         assert applied(spark, to_integer, cases) == cases
 
 

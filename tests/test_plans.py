@@ -1,15 +1,15 @@
-"""Properties of the physical plans and of row order, which comparing rows cannot show."""
+"""Row order, properties of the physical plans, and the plans that only big data would choose."""
 
 import re
 
 import pytest
 
 from erario.plans import cleaning
-from erario.queries import gold
+from erario.queries import catalog, gold
 from erario.queries.sandbox import LOADED_AT
 from erario.schema import EXPENSES
 from erario.sources.bronze import BronzeTables
-from tests.support import in_order
+from tests.support import assert_matches_sql, in_order
 
 
 @pytest.fixture
@@ -46,3 +46,22 @@ def test_the_member_ranking_reads_two_expense_columns_and_sums_before_joining(sp
     steps = re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
     assert "ReadSchema: struct<id_deputado:bigint,valor_liquido:decimal(18,2)>" in plan
     assert steps[:2] == ["Scan", "HashAggregate"]
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    "query",
+    [
+        "amount_outliers",
+        "dropped_duplicates",
+        "join_fact_members",
+        "party_spend_as_of",
+        "refund_matching",
+        "supplier_centrality",
+        "supplier_entities",
+        "supplier_pareto",
+        "upsert_expenses",
+    ],
+)
+def test_plans_for_big_data_give_the_same_result(spark, awkward, query):
+    assert_matches_sql(catalog()[query](spark, awkward), query, awkward)

@@ -1,33 +1,31 @@
 """Every query with an exact result, against plain SQL on realistic, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from erario.queries import catalog, expected
 from tests.support import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, under way. Small tables leave Spark mostly idle, so several run at once."""
+
+    def compare(query: str, data_dir: str) -> int:
+        return assert_matches_sql(catalog()[query](spark, data_dir), query, data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(compare, case["query"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("query", expected.names())
-def test_query_matches_sql(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    rows = assert_matches_sql(catalog()[query](spark, data_dir), query, data_dir)
-    assert rows or tables == "empty"
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(
-    "query",
-    [
-        "amount_outliers",
-        "dropped_duplicates",
-        "join_fact_members",
-        "party_spend_as_of",
-        "refund_matching",
-        "supplier_centrality",
-        "supplier_entities",
-        "supplier_pareto",
-        "upsert_expenses",
-    ],
-)
-def test_plans_for_big_data_give_the_same_result(spark, awkward, query):
-    assert_matches_sql(catalog()[query](spark, awkward), query, awkward)
+def test_query_matches_sql(comparisons, query, tables):
+    matching_rows = comparisons[query, tables].result()
+    assert matching_rows or tables == "empty"
