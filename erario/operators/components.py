@@ -1,13 +1,13 @@
 """Connected components by repeated contraction. Each iteration ends in a stored table, so lineage stays short."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.operators.joins import lookup
 from erario.runtime import materialize
 
 # How far a node follows its best neighbours in one iteration. Random priorities keep such chains short.
-HOPS = 3
+HOPS = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,8 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each iteration gives the nodes new pseudo-random priorities and merges every node into its best
     neighbour. The graph shrinks by a constant factor whatever its shape, so even long chains take a
-    logarithmic number of iterations (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    logarithmic number of iterations, and a hub with all its leaves takes one (after Bögeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
     edges = materialize(edges.select("a", "b"), "edges")
     contractions = []
@@ -35,14 +35,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Every node as a ``follower``, with the ``leader`` that a few steps to ever better neighbours reach."""
+    """Every node as a ``follower``, with the ``leader`` that a few steps from best neighbour to best neighbour reach.
+
+    Such a walk ends up alternating between two nodes, so the better of the last two is taken.
+    """
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(column, F.lit(seed)), F.col(column).alias("node"))
+
     both_ways = F.array(*(F.struct(F.col(x).alias("follower"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("node")) for end in ("follower", "neighbour")]
-    best = edges.select(F.inline(both_ways)).groupBy("follower").agg(F.min(F.least(*ranked))["node"].alias("leader"))
-    leaders = step = materialize(best, "best-neighbours")
+    best = F.min(ranked("neighbour"))["node"].alias("leader")
+    walks = step = materialize(edges.select(F.inline(both_ways)).groupBy("follower").agg(best), "best-neighbours")
     for _ in range(HOPS - 1):
-        leaders = _follow(leaders, "leader", step)
-    return materialize(leaders, "leaders")
+        walks = _follow(walks.withColumn("previous", F.col("leader")), "leader", step)
+    leader = F.least(ranked("previous"), ranked("leader"))["node"].alias("leader")
+    return materialize(walks.select("follower", leader), "leaders")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from erario.sources.exports import expenses
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check per month and category that net equals gross minus disallowed, and show the share disallowed."""
+    """Where the three amounts of a claim do not add up, by month and category."""
     return claims.reconciliation(expenses(spark, data_dir))
 
 
 def duplicate_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Receipts that were claimed more than once, by one member or several."""
+    """Possible double payments: one receipt filed under several documents, batches or members."""
     return claims.duplicate_receipts(expenses(spark, data_dir))
 
 
@@ -22,25 +22,25 @@ def instalment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain negative amounts by finding the charge that each one reverses."""
+    """Each refund with the earlier charge that it probably cancels, if any fits."""
     return claims.match_refunds(expenses(spark, data_dir))
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expenses far above what is usual in their category."""
+    """The claims beyond their category's upper fence of three interquartile ranges."""
     return claims.outliers(expenses(spark, data_dir))
 
 
 def shared_supplier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of members who buy from the same little-used suppliers."""
+    """Members tied together by at least five suppliers that hardly anyone else uses."""
     return network.shared_niche_suppliers(expenses(spark, data_dir))
 
 
 def similar_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of members whose sets of suppliers largely coincide."""
+    """Members who have at least half of their combined suppliers in common."""
     return network.similar_members(expenses(spark, data_dir))
 
 
 def member_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Circles of members and suppliers who deal mostly with each other."""
+    """Every member and supplier with the circle they belong to, and how closed that circle is."""
     return network.circles(expenses(spark, data_dir))

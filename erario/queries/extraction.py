@@ -27,12 +27,12 @@ from erario.sources.tables import months_in
 
 
 def source_paginated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every recorded scan: whether it failed, and its requests, pages and records."""
+    """One row per endpoint and month in the request log: did paging succeed, what did it cost and yield?"""
     return _recorded_scans(spark, RecordedApi(data_dir)).drop("failed_page").withColumnsRenamed(MONTH_PARAMETERS)
 
 
 def extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the member list as the day's snapshot and read it back in order. A failed page leaves no rows."""
+    """The raw member list as landed in Bronze, in listed order. No rows if one of its pages failed."""
     lake = empty_lake(spark)
     with failure_logged():
         extract.extract_members(RecordedApi(data_dir), lake, LOAD_DAY)
@@ -44,7 +44,7 @@ def extract_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_expenses(
     spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH, member_limit: int = 0
 ) -> DataFrame:
-    """Land a month's expenses for the listed members and read them back. An aborted run leaves no rows."""
+    """A month's raw expenses as landed in Bronze, each tagged with its member. No rows if the run aborted."""
     lake = empty_lake(spark)
     with failure_logged():
         extract.extract_expenses(RecordedApi(data_dir), lake, month, LOAD_DAY, member_limit)
@@ -56,7 +56,7 @@ def extract_expenses(
 def extract_first_members(
     spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH, member_limit: int = 5
 ) -> DataFrame:
-    """Try the extraction on the first few entries of the member list, and show how each one's scan went."""
+    """A cheap rehearsal: how the expense scan goes for each of the first few entries of the member list."""
     api, lake = RecordedApi(data_dir), empty_lake(spark)
     with failure_logged():
         scans = extract.list_scans(extract.fetch_members(api, spark), month, member_limit)
@@ -75,7 +75,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retry_failed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every recorded scan, then resume only those that failed, and show which were recovered."""
+    """One row per scan that failed when the log was landed, with what a single retry made of it."""
     api, lake = RecordedApi(data_dir), empty_lake(spark)
     scans = extract.scans_in(api.expense_log(spark))
     months = months_in(scans)
@@ -84,7 +84,7 @@ def retry_failed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived JSON array files into ordered records, and name the malformed files."""
+    """Every record in the archive with its file and place, and one marker row for each unreadable file."""
     root = scratch_folder(spark, "archive")
     array_files.unpack(exports.table(spark, data_dir, "bronze_arquivos"), root)
     shown = [MEMBER, "ano", "mes", "nome_fornecedor", NET]
@@ -92,7 +92,7 @@ def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_bronze_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every listed snapshot as a folder, rerun the last day, and count what the folders hold."""
+    """Records per snapshot folder, counted after all were written and the last day was written again."""
     exported, lake = BronzeTables(spark, data_dir), empty_lake(spark)
     snapshots = exported.listing()
     last_day = max((snapshot.day for snapshot in snapshots), default=None)
@@ -103,7 +103,7 @@ def sink_bronze_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_period(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MONTH) -> DataFrame:
-    """Take a month from the API to Gold and return its member ranking. A failed run publishes no rows."""
+    """The member ranking that a complete run for one month ends with. No rows if the run was refused."""
     job = _refresh(spark, data_dir, month)
     with failure_logged():
         job.run()
@@ -113,7 +113,7 @@ def refresh_period(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MO
 
 
 def resume_staged_run(spark: SparkSession, data_dir: str, months: Sequence[Month] = RECORDED_MONTHS) -> DataFrame:
-    """Refresh months stage by stage, stopping after ``transform`` and resuming from storage without the API."""
+    """The outcome of every stage per month, when runs stop after ``transform`` and resume without the API."""
     first_job = _refresh(spark, data_dir, months[0])
     rows = []
     for month in months:

@@ -23,7 +23,7 @@ STAGING_LOADS = (
 
 
 def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load Silver into staging with each write mode, and report the table's size after every load."""
+    """The effect of each of :data:`STAGING_LOADS` on its staging table."""
     lake, warehouse = empty_lake(spark), empty_warehouse(spark)
     restore_silver(lake, data_dir)
     loads = [load for request in STAGING_LOADS for load in staging.load_staging(lake, warehouse, *request)]
@@ -32,14 +32,14 @@ def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the four dimensions and the fact table, and report their sizes."""
+    """The size of each table in a freshly written star schema."""
     warehouse = empty_warehouse(spark)
     gold.build_tables(warehouse, members(spark, data_dir), expenses(spark, data_dir))
     return gold.table_sizes(warehouse)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the seven views over the Gold tables, and show that their totals agree."""
+    """Each catalog view's row count and totals, as evidence that none loses or repeats an expense."""
     warehouse = empty_warehouse(spark)
     gold.build_tables(warehouse, members(spark, data_dir), expenses(spark, data_dir))
     gold.create_views(warehouse)
@@ -47,7 +47,7 @@ def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a monthly summary per member, then recompute only the months with a newer snapshot."""
+    """Spending per member and month, after only the outdated months were summarised again."""
     lake = empty_lake(spark)
     summary.build_summary(expenses(spark, data_dir), lake)
     refreshed = summary.refresh_summary(BronzeTables(spark, data_dir), lake)
@@ -55,115 +55,115 @@ def incremental_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_deputado(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The member dimension."""
+    """Each member once, whether or not they have expenses."""
     return star.member_dimension(members(spark, data_dir))
 
 
 def dim_partido(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The party dimension."""
+    """The parties that members belong to."""
     return star.party_dimension(members(spark, data_dir))
 
 
 def dim_fornecedor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The supplier dimension: every pair of tax id and name found on expenses."""
+    """Each combination of tax id and supplier name that expenses use."""
     return star.supplier_dimension(expenses(spark, data_dir))
 
 
 def dim_tipo_despesa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The expense category dimension."""
+    """The categories that expenses are filed under."""
     return star.category_dimension(expenses(spark, data_dir))
 
 
 def fato_despesas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table, stored by reference month and read back."""
+    """All expenses, as read back from the fact table that is partitioned by reference month."""
     warehouse = empty_warehouse(spark)
     gold.write_fact(warehouse, expenses(spark, data_dir))
     return gold.read_fact(warehouse)
 
 
 def join_fact_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every expense with its member's name, party and state, as a wide table for dashboards."""
+    """Expenses labelled with their member, for tools that cannot join. Unknown members are flagged."""
     shown = expenses(spark, data_dir).select(*MONTH, MEMBER, "cod_documento", CATEGORY, SUPPLIER, NET)
     return star.with_members(shown, members(spark, data_dir))
 
 
 def vw_kpis_gerais(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures over all expenses."""
+    """One row of overall counts, totals and the average claim."""
     return views.evaluate("vw_kpis_gerais", expenses(spark, data_dir))
 
 
 def vw_ranking_deputados(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net spending, number of expenses and mean expense per member. Unknown members share one row."""
+    """What each member spent, on how many claims. Unknown members share one row."""
     return views.evaluate("vw_ranking_deputados", expenses(spark, data_dir), members(spark, data_dir))
 
 
 def vw_ranking_partidos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net spending, expenses and spending members per party."""
+    """What each party's members spent, and how many of them claimed anything."""
     return views.evaluate("vw_ranking_partidos", expenses(spark, data_dir), members(spark, data_dir))
 
 
 def vw_ranking_ufs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net spending, expenses and spending members per state."""
+    """What each state's members spent, and how many of them claimed anything."""
     return views.evaluate("vw_ranking_ufs", expenses(spark, data_dir), members(spark, data_dir))
 
 
 def vw_ranking_fornecedores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net amount, expenses and paying members per supplier name and tax id."""
+    """What each supplier received, and from how many members. Spellings stay apart."""
     return views.evaluate("vw_ranking_fornecedores", expenses(spark, data_dir))
 
 
 def vw_ranking_tipos_despesa(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net spending, number of expenses and mean expense per category."""
+    """What each category cost, in total and per claim."""
     return views.evaluate("vw_ranking_tipos_despesa", expenses(spark, data_dir))
 
 
 def vw_evolucao_mensal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly series of net spending, expenses and spending members."""
+    """Spending over time, by the month that the records state."""
     return views.evaluate("vw_evolucao_mensal", expenses(spark, data_dir))
 
 
 def report_total_net(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grand total of net spending."""
+    """The sum of all net amounts."""
     return reports.total_net(expenses(spark, data_dir))
 
 
 def report_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net spending by member name, party and state, largest first."""
+    """Members from the biggest spender down. Namesakes in one party and state share a row."""
     return reports.by_member_name(expenses(spark, data_dir), members(spark, data_dir))
 
 
 def report_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net spending by category, largest first."""
+    """Categories from the most expensive down."""
     return reports.by_category(expenses(spark, data_dir))
 
 
 def report_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net amounts by supplier name and tax id, largest first."""
+    """Suppliers from the best paid down."""
     return reports.by_supplier(expenses(spark, data_dir))
 
 
 def report_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Net spending by month, in chronological order."""
+    """Months from the earliest on, with their spending."""
     return reports.by_month(expenses(spark, data_dir))
 
 
 def spend_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard totals for every combination of year, party, state and category filters."""
+    """Ready-made answers for a dashboard that filters on any of year, party, state and category."""
     return reports.spend_cube(expenses(spark, data_dir), members(spark, data_dir))
 
 
 def category_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's net spending by month, one line per year."""
+    """A matrix of spending with a row per year and category and a column per month."""
     return reports.category_by_month(expenses(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a small sketch per month, and estimate distinct members and suppliers for longer spans from those."""
+    """Roughly how many members and suppliers were active per month, year and overall, from stored sketches."""
     sketches = MonthlyTable(spark, scratch_folder(spark, "sketches"), estimates.SKETCH_COLUMNS)
     sketches.replace(estimates.monthly_sketches(expenses(spark, data_dir)))
     return estimates.distinct_counts(sketches.read())
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the high percentiles of expense amounts per year and category."""
+    """Roughly what a middling, a large and a very large claim is, per year and category."""
     return estimates.amount_quantiles(expenses(spark, data_dir))

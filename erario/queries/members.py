@@ -8,29 +8,29 @@ from erario.sources import exports
 
 
 def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a versioned member dimension that shows changes of name, party and state, and absences."""
+    """The periods in which each member was listed with one name, party and state."""
     lake = empty_lake(spark)
     lake.member_history.replace(members.history(exports.table(spark, data_dir, "bronze_deputados")))
     return lake.member_history.read()
 
 
 def party_spend_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each expense to the party that its member belonged to at the time."""
+    """Yearly spending per party that is not distorted by members who changed sides later."""
     records = exports.table(spark, data_dir, "bronze_deputados")
     return members.party_spend_as_of(exports.expenses(spark, data_dir), records)
 
 
 def orphan_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find spending by members missing from the member table, and recover their names from older snapshots."""
+    """Who is behind the unlabelled row of the member ranking, as far as past member lists tell."""
     records = exports.table(spark, data_dir, "bronze_deputados")
     return members.orphans(exports.expenses(spark, data_dir), exports.members(spark, data_dir), records)
 
 
 def member_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free monthly series per member, with its change, moving average and year-to-date spending."""
+    """Each member's months, quiet ones included, with the figures needed to chart a trend."""
     return members.monthly_trend(exports.expenses(spark, data_dir))
 
 
 def member_rank_in_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank members by yearly spending within their state, next to the state's median."""
+    """Where each member's yearly spending stands among colleagues from the same state."""
     return members.rank_in_state(exports.expenses(spark, data_dir), exports.members(spark, data_dir))

@@ -12,27 +12,27 @@ _EXPENSE = (*MONTH, MEMBER, "cod_documento")
 
 
 def predict_expense_category(spark: SparkSession, data_dir: str, held_out_from: int = LOADED_AT.year) -> DataFrame:
-    """Train and test a category model, and suggest a category for every expense of the held-out years."""
+    """A suggested category for each recent expense, from a model that saw earlier years only."""
     scored = category.train_and_test(expenses(spark, data_dir), scratch_folder(spark, "model"), held_out_from)
     return scored.select(*_EXPENSE, "nome_fornecedor", SUPPLIER, CATEGORY, category.PREDICTION)
 
 
 def predict_disallowance(spark: SparkSession, data_dir: str, held_out_from: int = LOADED_AT.year) -> DataFrame:
-    """Train and test a model of which claims get partly disallowed, and score those of the held-out years."""
+    """Each recent claim's risk of being cut, from a model that saw earlier years only."""
     scored = disallowance.train_and_test(expenses(spark, data_dir), scratch_folder(spark, "model"), held_out_from)
     return scored.select(*_EXPENSE, CATEGORY, "valor_documento", "disallowed", "risk")
 
 
 def cluster_member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group members into five spending profiles by their mix of expense categories."""
+    """Each active member's peer group, one of five, by what they spend on."""
     return profiles.cluster_members(expenses(spark, data_dir), scratch_folder(spark, "mean-profiles"))
 
 
 def forecast_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a trend to each category's monthly net spending and project the next three months."""
+    """What each category would cost in the coming three months if its straight-line trend held."""
     return forecast.category_trends(expenses(spark, data_dir))
 
 
 def expense_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank expenses by how unusual they are for their member, supplier and category."""
+    """All expenses from the most to the least surprising, each with the reason."""
     return anomalies.rank_expenses(expenses(spark, data_dir), members(spark, data_dir))

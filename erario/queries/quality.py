@@ -18,28 +18,28 @@ EXPECTED_MONTHS = tuple(Month(2024, 1).through(DEFAULT_MONTH))
 
 
 def quality_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored member table."""
+    """The verdict of each rule on the member table."""
     return quality.member_report(spark, exports.as_stored(spark, data_dir, MEMBERS.name))
 
 
 def quality_expenses(spark: SparkSession, data_dir: str, months: Sequence[Month] = EXPECTED_MONTHS) -> DataFrame:
-    """Check every expense month that is stored or expected. Negative amounts only warn."""
+    """The verdict of each rule on each month that is stored or among ``months``."""
     return quality.expense_report(spark, exports.as_stored(spark, data_dir, EXPENSES.name), months)
 
 
 def check_dataset_exists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the months that are missing, were never loaded, or are older than their latest snapshot."""
+    """A calendar that compares stored months with their snapshots, to see what needs loading."""
     listed = BronzeTables(spark, data_dir).snapshots(EXPENSES.name)
     return quality.month_coverage(exports.expenses(spark, data_dir), listed)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the expense keys stored more than once, telling plain repeats from conflicting versions."""
+    """The keys behind a failed uniqueness check, with how many different rows share each."""
     return quality.repeated_keys(exports.expenses(spark, data_dir))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the type and the number of filled values of every member and expense column."""
+    """How well filled each column of the two typed tables is."""
     members, expenses = (
         profile(exports.table(spark, data_dir, entity.name)).select(F.lit(entity.name).alias("table_name"), "*")
         for entity in (MEMBERS, EXPENSES)
@@ -58,29 +58,29 @@ def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per load day which JSON fields the source added, dropped or left null."""
+    """Presence of each JSON field per load day, the earliest sign that the API has changed."""
     return _for_both_entities(snapshots.field_presence, BronzeTables(spark, data_dir))
 
 
 def coercion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per snapshot and column the raw values that typing turns into null."""
+    """For each snapshot and typed column, whether its nulls were missing at the source or unreadable."""
     return snapshots.coercion_outcomes(BronzeTables(spark, data_dir).records(EXPENSES.name), EXPENSES)
 
 
 def dropped_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every raw record that loses to another in deduplication, and whether values are lost with it."""
+    """The records that deduplication discards, each with its winner and whether the two disagree."""
     return _for_both_entities(snapshots.dropped_duplicates, BronzeTables(spark, data_dir))
 
 
 def expense_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a feed of added, changed and withdrawn claims from each month's successive snapshots."""
+    """What each reload of a month did to single claims, with the net amount before and after."""
     bronze = BronzeTables(spark, data_dir)
     listed = bronze.snapshots(EXPENSES.name)
     return snapshots.expense_changes(bronze.read(EXPENSES.name, listed), listed)
 
 
 def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each month's total moved from one load to the next."""
+    """The totals that each load of a month would have published, and how much it revised the last ones."""
     bronze = BronzeTables(spark, data_dir)
     listed = bronze.snapshots(EXPENSES.name)
     return snapshots.restatements(bronze.read(EXPENSES.name, listed), listed)

@@ -22,12 +22,12 @@ from erario.sources.bronze import BronzeTables
 
 
 def coerce_expense_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rename and type every raw expense record. Unreadable values become null."""
+    """Every raw expense as typed columns, before any snapshot is chosen or duplicate dropped."""
     return typed(BronzeTables(spark, data_dir).records(EXPENSES.name), EXPENSES).drop("registro")
 
 
 def silver_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the typed member table from the latest snapshot, keeping each id's first record."""
+    """Today's members: one typed row per id in the newest snapshot."""
     lake = empty_lake(spark)
     with failure_logged():
         transform.build_members(BronzeTables(spark, data_dir), lake, LOADED_AT)
@@ -35,14 +35,14 @@ def silver_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every typed expense month from its latest snapshot, keeping each key's last record."""
+    """The current expenses: one typed row per month and key in that month's newest snapshot."""
     lake = empty_lake(spark)
     transform.build_expenses(BronzeTables(spark, data_dir), lake, LOADED_AT)
     return lake.expenses.read()
 
 
 def silver_from_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build expense months from the archived JSON array files, refusing months with a malformed file."""
+    """The Silver expenses that the archive yields. One unreadable file disqualifies its whole month."""
     root, lake = scratch_folder(spark, "archive"), empty_lake(spark)
     array_files.unpack(exports.table(spark, data_dir, "bronze_arquivos"), root)
     transform.import_archived_expenses(root, lake, LOADED_AT)
@@ -50,7 +50,7 @@ def silver_from_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_silver_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored months that have a snapshot, even an empty one, and total every month."""
+    """Totals per month after the newest snapshots have overwritten their months in the stored table."""
     lake = empty_lake(spark)
     restore_expenses(lake, data_dir)
     months = transform.build_expenses(BronzeTables(spark, data_dir), lake, LOADED_AT)
@@ -59,21 +59,21 @@ def sink_silver_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the latest snapshots into the stored expenses by key, deleting nothing."""
+    """The stored expenses with the newest snapshots folded in, for when withdrawn claims must be kept."""
     lake = empty_lake(spark)
     restore_expenses(lake, data_dir)
     return transform.merge_expenses(BronzeTables(spark, data_dir), lake, LOADED_AT)
 
 
 def quarantine_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each month's good rows in Silver, and return the bad ones with their raw text and reasons."""
+    """The records held back from Silver, with raw text and broken rules, so that the rest can be used."""
     lake = empty_lake(spark)
     transform.build_expenses_with_quarantine(BronzeTables(spark, data_dir), lake, LOADED_AT)
     return lake.quarantine.read()
 
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build Silver, and account for the rows read, dropped and loaded per table and month."""
+    """How many raw records each Silver table and month started from, and how many survived cleaning."""
     bronze, lake = BronzeTables(spark, data_dir), empty_lake(spark)
     with failure_logged():
         in_parallel(
@@ -85,7 +85,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the months that pass the checks, keep the stored version of the rest, and total the new fact table."""
+    """Each month's fate and its totals in the fact table, after a checked rebuild from Bronze."""
     lake, warehouse = empty_lake(spark), empty_warehouse(spark)
     restore_silver(lake, data_dir)
     statuses = reprocess.reprocess(BronzeTables(spark, data_dir), lake, warehouse, LOADED_AT)
@@ -93,7 +93,7 @@ def reprocess_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_layers(spark: SparkSession, data_dir: str, year: int = LOADED_AT.year) -> DataFrame:
-    """Publish a whole lake, then one that holds only a year's expenses, and list what the destination has."""
+    """Records per folder at a destination that got the whole lake and then one year's expenses again."""
     exported = BronzeTables(spark, data_dir)
     whole, recent, destination = empty_lake(spark).create(), empty_lake(spark).create(), empty_lake(spark)
     snapshots = exported.snapshots_with_records()

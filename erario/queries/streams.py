@@ -16,44 +16,44 @@ StreamingJob = Callable[[DataFrame, Table, Schedule], StreamingQuery]
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the Silver expenses current while raw records arrive, with newer snapshots superseding older ones."""
+    """The Silver expenses after raw records arrived in arbitrary order."""
     table = MonthlyTable(spark, scratch_folder(spark, "expenses"), tables.EXPENSE_COLUMNS)
     return _backfill(tables.maintain_expenses, data_dir, "bronze_despesas", table).drop("posicao")
 
 
 def stream_member_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert arriving member records into a dimension that also keeps former members."""
+    """Everyone who was ever listed, with their newest details and when they were first and last seen."""
     table = Table(spark, scratch_folder(spark, "members"), tables.MEMBER_COLUMNS)
     return _backfill(tables.maintain_members, data_dir, "bronze_deputados", table).drop("posicao")
 
 
 def stream_new_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Announce each expense once, when it first arrives, however many snapshots repeat it."""
+    """An append-only feed with one entry per expense, for notifications."""
     feed = MonthlyTable(spark, scratch_folder(spark, "feed"), tables.FEED_COLUMNS)
     return _backfill(tables.announce_expenses, data_dir, "bronze_despesas", feed)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep running quality counts per snapshot, so that a bad load is noticed early."""
+    """Rule violations per snapshot, counted on arrival instead of after the load."""
     table = Table(spark, scratch_folder(spark, "quality"), monitors.QUALITY_COLUMNS)
     return _backfill(monitors.monitor_quality, data_dir, "bronze_despesas", table)
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly spending series current, including late expenses of old months."""
+    """The monthly series, built up batch by batch."""
     table = Table(spark, scratch_folder(spark, "monthly-totals"), monitors.MONTHLY_COLUMNS)
     return _backfill(monitors.track_monthly_totals, data_dir, "despesas", table)
 
 
 def stream_party_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep live totals per party and state by enriching arriving expenses with the member table."""
+    """Spending per party and state, built up batch by batch."""
     table = Table(spark, scratch_folder(spark, "party-spend"), monitors.PARTY_COLUMNS)
     job = partial(monitors.track_party_spend, members=exports.members(spark, data_dir))
     return _backfill(job, data_dir, "despesas", table)
 
 
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the request log in ten-minute windows for outages and throttling."""
+    """How requests to the API fared in every ten minutes."""
     table = Table(spark, scratch_folder(spark, "api-health"), monitors.HEALTH_COLUMNS)
     return _backfill(monitors.monitor_api, data_dir, "api_despesas", table)
 

@@ -7,50 +7,50 @@ from erario.sources.exports import expenses
 
 
 def supplier_tax_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell company from personal tax ids, test their check digits, and show the money paid under each."""
+    """Which tax ids are well-formed CNPJ or CPF numbers, and how much went to each."""
     return suppliers.tax_id_check(expenses(spark, data_dir))
 
 
 def supplier_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A supplier dimension with one row per tax id, under its most frequent name."""
+    """One row per tax id, however it was punctuated, under the name used most for it."""
     return suppliers.master(expenses(spark, data_dir))
 
 
 def similar_supplier_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supplier names that differ by a single character, as candidates for merging."""
+    """Likely typos: pairs of supplier names that one keystroke separates."""
     return suppliers.similar_names(expenses(spark, data_dir))
 
 
 def supplier_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group tax ids into businesses by following shared names through branches and renamings."""
+    """The business behind each tax id, taken to be all the ids that shared names connect it to."""
     return suppliers.entities(expenses(spark, data_dir))
 
 
 def top_suppliers_per_member(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three suppliers that each member paid most."""
+    """Each member's three largest suppliers."""
     return suppliers.top_per_member(expenses(spark, data_dir))
 
 
 def supplier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the money in each year and category goes to a few suppliers."""
+    """How dominated by its largest suppliers each category is, year by year."""
     return suppliers.concentration(expenses(spark, data_dir))
 
 
 def supplier_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all suppliers by money received, and split them into A, B and C tiers by cumulative share."""
+    """An ABC analysis: the few suppliers that get most of the money, and the long tail."""
     return suppliers.pareto(expenses(spark, data_dir))
 
 
 def supplier_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New, retained, returning and lost suppliers, month by month."""
+    """How the set of active suppliers changes from one month to the next."""
     return suppliers.turnover(expenses(spark, data_dir))
 
 
 def supplier_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score suppliers by their PageRank in the network of payments."""
+    """Each supplier's PageRank, which is high when many members depend on it."""
     return network.supplier_centrality(expenses(spark, data_dir))
 
 
 def frequent_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The suppliers on at least 1% of all expenses, found without a count for every supplier."""
+    """The suppliers named on at least 1% of expenses, from a sketch of fixed size."""
     return estimates.frequent_suppliers(expenses(spark, data_dir))

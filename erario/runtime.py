@@ -81,8 +81,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = input_bytes(rows)
-    tasks = min(cores, size // BUSY_TASK_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 + size // SMALLEST_SPLIT_BYTES else rows
+    tasks, splits = min(cores, size // BUSY_TASK_BYTES), 1 + size // SMALLEST_SPLIT_BYTES
+    return rows.repartition(tasks, *keys) if tasks > 2 * splits else rows
 
 
 def small_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()) -> DataFrame:
