@@ -1,8 +1,9 @@
-"""Declarative data checks, all evaluated in one scan."""
+"""Declarative data checks, evaluated together instead of with a scan each."""
 
 import logging
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ class Check:
     violations: Column
     severity: str = ERROR
     when_empty: int = 0
+    shuffles_rows: bool = False
 
 
 def established(name: str, violations: int) -> Check:
@@ -68,7 +70,7 @@ def not_negative(column: str, name: str, severity: str = ERROR) -> Check:
 def unique_key(key: Sequence[str]) -> Check:
     """One violation per row beyond the first of its key. The struct makes nulls compare equal."""
     column = key[0] if len(key) == 1 else WHOLE_TABLE
-    return Check("unique_key", column, F.count("*") - F.count_distinct(F.struct(*key)))
+    return Check("unique_key", column, F.count("*") - F.count_distinct(F.struct(*key)), shuffles_rows=True)
 
 
 def evaluate(rows: DataFrame, checks: Sequence[Check], groups: DataFrame | None = None) -> DataFrame:
@@ -77,6 +79,13 @@ def evaluate(rows: DataFrame, checks: Sequence[Check], groups: DataFrame | None
     With ``groups``, the rows are checked separately per value of its columns, and every group that it
     lists is reported even if it has no rows.
     """
+    # Next to a distinct count, the plain counts would be dragged through its shuffle with every key.
+    passes = [[check] for check in checks if check.shuffles_rows]
+    passes.append([check for check in checks if not check.shuffles_rows])
+    return reduce(DataFrame.union, (_in_one_pass(rows, together, groups) for together in passes if together))
+
+
+def _in_one_pass(rows: DataFrame, checks: Sequence[Check], groups: DataFrame | None) -> DataFrame:
     by = groups.columns if groups is not None else []
     counts = rows.groupBy(*by).agg(F.array(*(check.violations.cast("bigint") for check in checks)).alias("counts"))
     if groups is not None:

@@ -6,62 +6,57 @@ the catalog views and direct use on DataFrames. ``{members}`` must have one row
 
 from pyspark.sql import DataFrame
 
-from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT, NET_TOTAL
+from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT
 from erario.plans.star import member_labels
 from erario.schema import AMOUNTS, CATEGORY, MEMBER, MEMBER_LABELS, NET, SUPPLIER, TOTAL
 
-_ROWS = f"count(*) AS {EXPENSE_COUNT}"
-_MEMBERS = f"count(DISTINCT {MEMBER}) AS {MEMBER_COUNT}"
-# Dividing as doubles avoids the six decimal places of a decimal average.
-_MEAN = f"double(sum({NET})) / count({NET}) AS media_valor_liquido"
-_FIRST_DAY = "CASE WHEN ano BETWEEN 1 AND 9999 AND mes BETWEEN 1 AND 12 THEN make_date(ano, mes, 1) END"
 
+def _subtotals(*keys: str) -> str:
+    """The fact table summed per key, which every view starts from. Spark drops the sums that a view ignores.
 
-def _total(amount: str) -> str:
-    return f"cast(sum({amount}) AS {TOTAL}) AS total_{amount}"
+    With the member among the keys, a join meets no hot id, and counting members needs no DISTINCT.
+    """
+    sums = ", ".join(f"sum({amount}) AS {amount}" for amount in AMOUNTS)
+    counts = f"count(*) AS expenses, count({NET}) AS net_amounts"
+    return f"(SELECT {', '.join(keys)}, {counts}, {sums} FROM {{fact}} GROUP BY ALL) AS spent"
 
 
-def _over_expenses(*columns: str) -> str:
-    return f"SELECT {', '.join(columns)} FROM {{fact}} GROUP BY ALL"
+def _view(source: str, *measures: str, by: tuple[str, ...] = ()) -> str:
+    grouping = f" GROUP BY {', '.join(by)}" if by else ""
+    return f"SELECT {', '.join(by + measures)} FROM {source}{grouping}"
 
 
-def _over_members(labels: tuple[str, ...], measure: str) -> str:
-    """Expenses are summed per member before the join, so it sees one row per member and no hot key."""
-    return f"""
-        SELECT {", ".join(f"member.{label}" for label in labels)},
-               cast(sum(spent.net) AS {TOTAL}) AS {NET_TOTAL}, sum(spent.expenses) AS {EXPENSE_COUNT}, {measure}
-        FROM (
-            SELECT {MEMBER} AS claimant, sum({NET}) AS net, count({NET}) AS amounts, count(*) AS expenses
-            FROM {{fact}}
-            GROUP BY {MEMBER}
-        ) AS spent
-        LEFT JOIN {{members}} AS member ON member.{MEMBER} = spent.claimant
-        GROUP BY ALL
-    """
+def _total(amount: str) -> str:
+    return f"cast(sum({amount}) AS {TOTAL}) AS total_{amount}"
 
 
-_CLAIMANTS = f"count(spent.claimant) AS {MEMBER_COUNT}"
+_SUPPLIER = ("nome_fornecedor", SUPPLIER)
+_SPENDING = f"{_total(NET)}, sum(expenses) AS {EXPENSE_COUNT}"
+_MEMBERS = f"count(spent.{MEMBER}) AS {MEMBER_COUNT}"
+# Dividing as doubles avoids the six decimal places of a decimal average.
+_MEAN = f"double(sum({NET})) / sum(net_amounts) AS media_valor_liquido"
+_FIRST_DAY = "CASE WHEN ano BETWEEN 1 AND 9999 AND mes BETWEEN 1 AND 12 THEN make_date(ano, mes, 1) END"
+_PER_MEMBER = f"{_subtotals(MEMBER)} LEFT JOIN {{members}} AS member ON member.{MEMBER} = spent.{MEMBER}"
 
 VIEWS = {
-    "vw_kpis_gerais": _over_expenses(
-        _ROWS,
-        _MEMBERS,
-        f"count(DISTINCT {SUPPLIER}) AS quantidade_fornecedores",
-        f"count(DISTINCT {CATEGORY}) AS quantidade_tipos_despesa",
+    # Several distinct counts in one aggregation would make Spark copy every row once for each.
+    "vw_kpis_gerais": _view(
+        _subtotals(CATEGORY),
+        f"coalesce(sum(expenses), 0) AS {EXPENSE_COUNT}",
+        f"(SELECT count(DISTINCT {MEMBER}) FROM {{fact}}) AS {MEMBER_COUNT}",
+        f"(SELECT count(DISTINCT {SUPPLIER}) FROM {{fact}}) AS quantidade_fornecedores",
+        f"count({CATEGORY}) AS quantidade_tipos_despesa",
         *map(_total, AMOUNTS),
         _MEAN,
     ),
-    "vw_ranking_deputados": _over_members(
-        (MEMBER, *MEMBER_LABELS), "double(sum(spent.net)) / sum(spent.amounts) AS media_valor_liquido"
+    "vw_ranking_deputados": _view(_PER_MEMBER, _SPENDING, _MEAN, by=(f"member.{MEMBER}", *MEMBER_LABELS)),
+    "vw_ranking_partidos": _view(_PER_MEMBER, _SPENDING, _MEMBERS, by=("sigla_partido",)),
+    "vw_ranking_ufs": _view(_PER_MEMBER, _SPENDING, _MEMBERS, by=("sigla_uf",)),
+    "vw_ranking_fornecedores": _view(_subtotals(*_SUPPLIER, MEMBER), _SPENDING, _MEMBERS, by=_SUPPLIER),
+    "vw_ranking_tipos_despesa": _view(_subtotals(CATEGORY), _SPENDING, _MEAN, by=(CATEGORY,)),
+    "vw_evolucao_mensal": _view(
+        _subtotals("ano", "mes", MEMBER), f"{_FIRST_DAY} AS data_referencia", _SPENDING, _MEMBERS, by=("ano", "mes")
     ),
-    "vw_ranking_partidos": _over_members(("sigla_partido",), _CLAIMANTS),
-    "vw_ranking_ufs": _over_members(("sigla_uf",), _CLAIMANTS),
-    "vw_ranking_fornecedores": _over_expenses("nome_fornecedor", SUPPLIER, _total(NET), _ROWS, _MEMBERS),
-    "vw_ranking_tipos_despesa": _over_expenses(CATEGORY, _total(NET), _ROWS, _MEAN),
-    "vw_evolucao_mensal": f"""
-        SELECT ano, mes, {_FIRST_DAY} AS data_referencia, {NET_TOTAL}, {EXPENSE_COUNT}, {MEMBER_COUNT}
-        FROM ({_over_expenses("ano", "mes", _total(NET), _ROWS, _MEMBERS)})
-    """,
 }
 
 

@@ -1,5 +1,7 @@
 WITH RECURSIVE $scans,
-failures AS (SELECT endpoint, ano, mes, pagina FROM reached WHERE failed),
+failures AS (
+    SELECT endpoint, ano, mes, pagina FROM reached SEMI JOIN api_despesas USING (endpoint, ano, mes) WHERE failed
+),
 second_pages AS (
     SELECT endpoint, ano, mes, pagina, failed, records FROM api_pages ANTI JOIN failures
         USING (endpoint, ano, mes, pagina)
