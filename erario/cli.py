@@ -11,9 +11,10 @@ from erario.errors import JobError
 from erario.jobs import extract, gold, publish, reprocess, staging, summary, transform, validate
 from erario.jobs.refresh import STAGES, MonthlyRefresh
 from erario.models import category, disallowance
+from erario.plans import reports
 from erario.plans.views import VIEWS
 from erario.queries import catalog
-from erario.schema import EXPENSES, MEMBERS, Month
+from erario.schema import EXPENSES, MEMBER_TABLE, MEMBERS, Month
 from erario.session import build_session
 from erario.sources.api import Api, LiveApi, RecordedApi
 from erario.sources.lake import LAYERS, Lake
@@ -26,6 +27,13 @@ EXPENSE_WRITERS = {
     "quarantine": transform.build_expenses_with_quarantine,
     "merge": transform.merge_expenses,
 }
+REPORTS = {
+    "total": reports.total_net,
+    "members": reports.by_member_name,
+    "categories": reports.by_category,
+    "suppliers": reports.by_supplier,
+    "monthly": reports.by_month,
+}
 MODELS = {"category": category.train_and_test, "disallowance": disallowance.train_and_test}
 
 
@@ -62,6 +70,7 @@ OPTIONS = {
     "stage": dict(choices=STAGES),
     "model": dict(choices=MODELS),
     "view": dict(choices=VIEWS),
+    "report": dict(choices=REPORTS),
     "query": dict(choices=catalog(), metavar="QUERY"),
 }
 _WAREHOUSE = ("--warehouse", "--database")
@@ -184,6 +193,13 @@ class Commands:
             gold.create_views(self.warehouse)
         self._deliver(self.warehouse.table(self.args.view))
 
+    @command("report", *_WAREHOUSE, "--months", "--output")
+    def report(self) -> None:
+        """Make a sorted spending report from the Gold tables."""
+        expenses = gold.read_fact(self.warehouse, self.args.months)
+        members = [self.warehouse.table(MEMBER_TABLE)] if self.args.report == "members" else []
+        self._deliver(REPORTS[self.args.report](expenses, *members))
+
     @command("query", "--tables", "--output")
     def query(self) -> None:
         """Run a named query over a folder of exported tables."""

@@ -20,6 +20,8 @@ def validate_members(lake: Lake) -> None:
 
 def validate_expenses(lake: Lake, months: Sequence[Month]) -> None:
     """Check stored expense months. Warnings are logged; any error is raised, with all the others."""
+    if not months:
+        raise MissingData("there is no expense month to check")
     enforce(quality.expense_report(lake.spark, lake.expenses.as_stored(months), months), EXPENSES.name)
 
 

@@ -91,13 +91,14 @@ def monthly_trend(expenses: DataFrame) -> DataFrame:
         )
     )
     recent = series.rowsBetween(1 - MOVING_AVERAGE_MONTHS, Window.currentRow)
+    recent_cents = (100 * F.sum(NET_TOTAL).over(recent)).cast("double")
     this_year = Window.partitionBy(MEMBER, "ano_referencia").orderBy(serial)
     return months.select(
         MEMBER,
         *MONTH,
         NET_TOTAL,
         (F.col(NET_TOTAL) - F.lag(NET_TOTAL).over(series)).cast(TOTAL).alias("net_change"),
-        (F.sum(NET_TOTAL).over(recent).cast("double") / F.count("*").over(recent)).alias("moving_average"),
+        (recent_cents / (100 * F.count("*").over(recent))).alias("moving_average"),
         F.sum(NET_TOTAL).over(this_year).alias("year_to_date"),
     )
 

@@ -33,8 +33,8 @@ def _total(amount: str) -> str:
 _SUPPLIER = ("nome_fornecedor", SUPPLIER)
 _SPENDING = f"{_total(NET)}, sum(expenses) AS {EXPENSE_COUNT}"
 _MEMBERS = f"count(spent.{MEMBER}) AS {MEMBER_COUNT}"
-# Dividing as doubles avoids the six decimal places of a decimal average.
-_MEAN = f"double(sum({NET})) / sum(net_amounts) AS media_valor_liquido"
+# A decimal average stops at six places. Whole cents are exact as doubles, so this is the nearest double.
+_MEAN = f"double(100 * sum({NET})) / (100 * sum(net_amounts)) AS media_valor_liquido"
 _FIRST_DAY = "CASE WHEN ano BETWEEN 1 AND 9999 AND mes BETWEEN 1 AND 12 THEN make_date(ano, mes, 1) END"
 _PER_MEMBER = f"{_subtotals(MEMBER)} LEFT JOIN {{members}} AS member ON member.{MEMBER} = spent.{MEMBER}"
 

@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import replace
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -77,21 +77,31 @@ def test_resuming_never_passes_a_failed_stage(recording, lake, published, wareho
     assert not warehouse.exists(EXPENSES.name)
 
 
-def test_the_command_line_runs_each_stage_alone(spark, recording, lake, published, warehouse, tmp_path):
+def test_each_job_runs_alone_from_the_command_line(spark, recording, lake, published, warehouse, tmp_path, capsys):
     at = ["--lake", lake.root]
     tables = ["--warehouse", warehouse.location, "--database", warehouse.database]
-    assert cli.main(["transform", *at]) == 1
-    for arguments in (
-        ["extract-expenses", *at, "--api", recording, "--month", "2026-03"],
-        ["transform", *at],
-        ["validate", *at],
-        ["publish", *at, "--published", published.root],
-        ["load", "--lake", published.root, *tables],
-        ["gold", *tables, "--target", "tables"],
-        ["view", "vw_kpis_gerais", *tables, "--output", str(tmp_path / "kpis")],
+    for status, arguments in (
+        (1, ["transform", *at]),
+        (0, ["extract-expenses", *at, "--api", recording, "--month", "2026-03", "--loaded-at", "2026-05-01T23:00-03"]),
+        (0, ["retry", *at, "--api", recording]),
+        (0, ["transform", *at, "--table", "deputados"]),
+        (1, ["validate", *at]),
+        (0, ["transform", *at, "--strategy", "merge"]),
+        (0, ["validate", *at]),
+        (0, ["summarise", *at]),
+        (0, ["publish", *at, "--published", published.root]),
+        (0, ["load", "--lake", published.root, *tables]),
+        (0, ["gold", *tables, "--target", "tables"]),
+        (0, ["view", "vw_kpis_gerais", *tables, "--output", str(tmp_path / "kpis")]),
+        (0, ["report", "members", *tables]),
+        (0, ["train", "category", *at, "--model-path", str(tmp_path / "model"), "--held-out-from", "2027"]),
+        (0, ["query", "source_paginated", "--tables", recording]),
     ):
-        assert cli.main(arguments) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path / "kpis")), "total_valor_liquido") == [(Decimal(6),)]
+        assert cli.main(arguments) == status, arguments
+    assert {snapshot.day for snapshot in published.bronze.listing()} == {date(2026, 5, 2)}
+    for totals in (spark.read.parquet(str(tmp_path / "kpis")), lake.member_summary.read()):
+        assert rows_of(totals, "total_valor_liquido") == [(Decimal(6),)]
+    assert "Ana" in capsys.readouterr().out
 
 
 def test_an_archive_is_imported_except_for_its_malformed_month(lake, tmp_path):
