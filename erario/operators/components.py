@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import lookup
+from erario.operators.joins import HotKeys, hot_keys, lookup
 from erario.runtime import materialize
 
 # How far a node follows its best neighbours in one iteration. Random priorities keep such chains short.
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(contractions))
         contractions.append(leaders)
-        merged = _follow(_follow(edges, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
-        merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        edges = materialize(merged, "edges")
+        merged = _follow(_follow(edges, "a", leaders), "b", leaders, hot_keys(edges, ["b"]))
+        merged = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        edges = materialize(merged.where(F.col("a") != F.col("b")).distinct(), "edges")
 
     # Undoing the contractions from the last to the first handles each one's nodes only once.
     roots = contractions.pop() if contractions else edges.toDF("follower", "leader")
@@ -45,14 +45,16 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
     both_ways = F.array(*(F.struct(F.col(x).alias("follower"), F.col(y).alias("neighbour")) for x, y in ("ab", "ba")))
     best = F.min(ranked("neighbour"))["node"].alias("leader")
-    walks = step = materialize(edges.select(F.inline(both_ways)).groupBy("follower").agg(best), "best-neighbours")
+    step = materialize(edges.select(F.inline(both_ways)).groupBy("follower").agg(best), "best-neighbours")
+    # Walks grow at their start, so every join meets the same hot keys: those of the first step.
+    hubs = hot_keys(step, ["leader"])
+    walks = step.withColumn("leader", F.least(ranked("follower"), ranked("leader"))["node"])
     for _ in range(HOPS - 1):
-        walks = _follow(walks.withColumn("previous", F.col("leader")), "leader", step)
-    leader = F.least(ranked("previous"), ranked("leader"))["node"].alias("leader")
-    return materialize(walks.select("follower", leader), "leaders")
+        walks = _follow(step, "leader", walks, hubs)
+    return materialize(walks, "leaders")
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """``rows`` with the node in ``column`` replaced by its leader, where it has one."""
     moves = leaders.select(F.col("follower").alias(column), F.col("leader").alias("_leader"))
-    return lookup(rows, moves, [column]).withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return lookup(rows, moves, [column], hot=hot).withColumn(column, F.coalesce("_leader", column)).drop("_leader")

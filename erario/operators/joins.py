@@ -1,17 +1,26 @@
 """A join that survives hot keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from types import MappingProxyType
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.runtime import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions
+from erario.runtime import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions, small_frame
 
-# Keys with at least this share of the rows are split. There cannot be more than 1 / HOT_SHARE of them.
+# Only keys with at least this share of the rows are split, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
+# With this many counters, the sketch overstates no count by more than a quarter of HOT_SHARE.
+SKETCH_COUNTERS = 10_000
 # Input of this size would not overload a task even if all of it had the same key.
 HARMLESS_BYTES = 16 << 20
 
+# The hash of each hot key, and the number of parts that its rows are split into.
+HotKeys = Mapping[int, int]
+# For rows whose keys are known to be unique or otherwise bounded.
+NO_HOT_KEYS: HotKeys = MappingProxyType({})
+
 
 def lookup(
     rows: DataFrame,
@@ -21,15 +30,16 @@ def lookup(
     *,
     nulls_match: bool = False,
     where: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may hold any share, to a ``table`` with few rows per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``, and ``where`` a further condition
     on a match. The key columns of the result are those of ``rows``.
 
-    A table within the broadcast limit is broadcast. Beyond it, one extra pass over the key columns of
-    ``rows`` finds the hot keys. Their rows are dealt out over all shuffle partitions and their table
-    rows copied to each; other keys are joined as usual.
+    A table within the broadcast limit is broadcast. Beyond it, the rows of each ``hot`` key are split in
+    proportion to their number and its table rows copied to each part; other keys are joined as usual.
+    Unless they are given, the hot keys are found by one extra pass over the key columns of ``rows``.
     """
     table = table.withColumnsRenamed({column: f"_table_{column}" for column in key})
     pairs = [(F.col(column), F.col(f"_table_{column}")) for column in key]
@@ -39,19 +49,46 @@ def lookup(
 
     if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         table = F.broadcast(table)
-    elif input_bytes(rows) > HARMLESS_BYTES:
-        rows, table = _salt_hot_keys(rows, table, key)
+    elif hot := hot_keys(rows, key) if hot is None else hot:
+        rows, table = _salted(rows, table, key, hot)
         condition.append(F.col("_salt") == F.col("_table_salt"))
     return rows.join(table, condition, how).drop("_salt", "_table_salt", *(f"_table_{column}" for column in key))
 
 
-def _salt_hot_keys(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    salts = shuffle_partitions(rows.sparkSession)
-    row_hash = F.xxhash64(*key)
+def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
+    """The keys that would overload a task, from a sketch of ``rows``.
+
+    For a chain of joins, measure the stored input once instead of letting each join rerun those before it.
+    """
+    if input_bytes(rows) <= HARMLESS_BYTES:
+        return NO_HOT_KEYS
+    frequent = F.expr(f"approx_top_k(key, {round(1 / HOT_SHARE)}, {SKETCH_COUNTERS})")
+    counts, total = rows.select(F.xxhash64(*key).alias("key")).agg(frequent, F.count("*")).first()
+    return _parts(rows.sparkSession, counts, total)
+
+
+def hot_keys_from_counts(counts: DataFrame, key: Sequence[str], count: str) -> HotKeys:
+    """As ``hot_keys``, from a table that already has each key's number of rows in the column ``count``."""
+    counts = counts.select(F.xxhash64(*key), count)
+    total = counts.agg(F.sum(count)).first()[0] or 0
+    return _parts(counts.sparkSession, counts.where(F.col(count) >= HOT_SHARE * total).collect(), total)
+
+
+def _parts(spark: SparkSession, counts: Iterable[tuple[int, int]], total: int) -> HotKeys:
+    """Split keys so that no part holds more than half of what an even partition would."""
+    half_partition = max(1.0, total / (2 * shuffle_partitions(spark)))
+    threshold = max(half_partition, HOT_SHARE * total)
+    return {key: math.ceil(count / half_partition) for key, count in counts if count > threshold}
+
+
+def _salted(rows: DataFrame, table: DataFrame, key: Sequence[str], hot: HotKeys) -> tuple[DataFrame, DataFrame]:
+    splits = F.broadcast(small_frame(rows.sparkSession, {"_hot": "bigint", "_parts": "int"}, hot.items()))
+    parts = F.coalesce("_parts", F.lit(1))
     table_hash = F.xxhash64(*(F.col(f"_table_{column}").try_cast(rows.schema[column].dataType) for column in key))
-    hot = rows.select(row_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
 
     # Salting by input partition also splits identical rows, and a retried task repeats its choice.
-    row_salt = F.when(row_hash.isin(hot), F.spark_partition_id() % salts).otherwise(0)
-    table_salts = F.sequence(F.lit(0), F.when(table_hash.isin(hot), salts - 1).otherwise(0))
-    return rows.withColumn("_salt", row_salt), table.withColumn("_table_salt", F.explode(table_salts))
+    rows = rows.join(splits, F.xxhash64(*key) == F.col("_hot"), "left")
+    rows = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    table = table.join(splits, table_hash == F.col("_hot"), "left")
+    table = table.withColumn("_table_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return rows.drop("_hot", "_parts"), table.drop("_hot", "_parts")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from erario.operators import edit_distance, ordered, set_similarity
 from erario.operators.components import connected_components
-from erario.operators.joins import lookup
+from erario.operators.joins import hot_keys, hot_keys_from_counts, lookup
 from erario.operators.ordered import ceiling_join, magnitude, numbered, order_statistics, running_totals
 from erario.operators.pagerank import bipartite_pagerank
 from erario.runtime import small_frame
@@ -48,6 +48,20 @@ def test_lookup_spreads_identical_rows_over_tasks(spark):
     assert sum(sizes) == 3000 and max(sizes) < 1600
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("size", [0, 5, 200_000])
+def test_no_unique_key_is_salted(spark, size):
+    assert hot_keys(spark.range(size), ["id"]) == {}
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_keys_are_split_in_proportion_to_their_rows(spark):
+    key = F.when(F.col("id") < 45_000, -1).when(F.col("id") < 55_000, -2).otherwise(F.col("id"))
+    rows = spark.range(100_000).select(key.alias("key"))
+    assert sorted(hot_keys(rows, ["key"]).values()) == [2, 8]
+    assert hot_keys_from_counts(rows.groupBy("key").count(), ["key"], "count") == hot_keys(rows, ["key"])
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("by_magnitude", [True, False])
 def test_running_totals_equal_a_window(spark, monkeypatch, by_magnitude):
