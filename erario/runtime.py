@@ -1,10 +1,13 @@
 """Scratch space, intermediate tables and concurrency for jobs that take more than one step."""
 
+import io
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from importlib import resources
 from typing import Any
 from uuid import uuid4
+from zipfile import ZipFile
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +24,7 @@ SMALLEST_SPLIT_BYTES = 4 << 20
 BUSY_TASK_BYTES = 128 << 10
 
 _RUN_FOLDER = f"erario-{uuid4().hex}"
+_APPLICATIONS_WITH_PACKAGE: set[str] = set()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -42,6 +46,24 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, even where it is not installed on the executors."""
+    context = spark.sparkContext
+    if context.applicationId in _APPLICATIONS_WITH_PACKAGE:
+        return
+    with ZipFile(content := io.BytesIO(), "w") as archive:
+        pending = [(__package__, resources.files(__package__))]
+        for name, entry in pending:
+            if entry.is_dir():
+                pending.extend((f"{name}/{child.name}", child) for child in entry.iterdir())
+            elif name.endswith(".py"):
+                archive.writestr(name, entry.read_bytes())
+    path = f"{scratch_folder(spark, __package__)}.zip"
+    storage.write_bytes(spark, path, content.getvalue())
+    context.addPyFile(storage.uri(spark, path))
+    _APPLICATIONS_WITH_PACKAGE.add(context.applicationId)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and read that.
 
