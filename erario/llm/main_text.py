@@ -8,6 +8,7 @@ line-block distribution function"). Lines come from the tags, so minified pages
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from itertools import groupby
 from typing import NamedTuple
 
@@ -30,7 +31,8 @@ _FURNITURE_NAMES = frozenset(
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Elements that lay a page out, as opposed to those that structure a text.
-_LAYOUT_TAGS = frozenset("article div main section td".split())
+_LAYOUT_TAGS = ("div", "section", "td")
+_ARTICLE_TAGS = ("article", "main")
 
 # How many times its length a stretch counts if it has the headline, and again if it is marked as the article.
 _EVIDENCE_FACTOR = 8
@@ -41,6 +43,7 @@ class _Line(NamedTuple):
     length: int
     box: Element | None = None
     is_headline: bool = False
+    is_marked: bool = False
 
 
 def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) -> DataFrame:
@@ -66,8 +69,8 @@ def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) ->
 
 def main_text(html: str, window: int, surge: int) -> str:
     """The strongest stretch of one page, with those that continue it in the same box of the layout."""
-    lines = _lines(read_page(html), window)
-    stretches = _between_surges_and_dives(lines, window)
+    page = read_page(html)
+    stretches = _between_surges_and_dives(_lines(page, window), window)
     if not stretches:
         return ""
     surge = min(surge, max(peak for peak, _ in stretches))
@@ -75,10 +78,11 @@ def main_text(html: str, window: int, surge: int) -> str:
     strongest = max(prose, key=lambda found: sum(line.length for line in found) * _EVIDENCE_FACTOR ** _evidence(found))
 
     box = strongest[0].box
+    nested = _inside(page, lambda element: element is box)
     continuing = [
         place
         for place, (peak, stretch) in enumerate(stretches)
-        if _is_like(stretch[0].box, box) or (box.parent and peak >= surge and box in stretch[0].box.lineage())
+        if _is_like(stretch[0].box, box) or (peak >= surge and stretch[0].box in nested)
     ]
     return " ".join(line.text for _, stretch in stretches[continuing[0] : continuing[-1] + 1] for line in stretch)
 
@@ -105,22 +109,21 @@ def _between_surges_and_dives(lines: list[_Line], window: int) -> list[tuple[int
 
 def _lines(page: Page, window: int) -> list[_Line]:
     """The lines without furniture, and a window of empty ones wherever a box of the layout begins or ends."""
-    furniture = _furniture(page)
+    marked = _inside(page, lambda element: element.tag in _ARTICLE_TAGS)
+    furniture = _furniture(page, marked)
     lines = [[run for run in runs if run.element not in furniture] for runs in page.lines]
     lines = [(text, runs) for runs in lines if (text := line_text(runs))]
     lines_within = _totals(page, Counter(runs[0].element for _, runs in lines))
 
     # An element with a single line is a paragraph rather than a box, and an article is one box throughout.
     root, *elements = page.elements
-    box, linked, headlines = {root: root}, set(), set()
+    box = {root: root}
     for element in elements:
         outer = box[element.parent]
-        is_box = element.tag in _LAYOUT_TAGS and (lines_within[element] > 1 or element.tag in ("article", "main"))
+        is_box = element.tag in _ARTICLE_TAGS or (element.tag in _LAYOUT_TAGS and lines_within[element] > 1)
         box[element] = element if is_box and outer.tag != "article" else outer
-        if element.parent in linked or (element.tag == "a" and "href" in element.attributes):
-            linked.add(element)
-        if element.parent in headlines or element.tag == "h1":
-            headlines.add(element)
+    linked = _inside(page, lambda element: element.tag == "a" and "href" in element.attributes)
+    headlines = _inside(page, lambda element: element.tag == "h1")
 
     gap = [_Line("", 0)] * window
     column = [*gap]
@@ -129,12 +132,12 @@ def _lines(page: Page, window: int) -> list[_Line]:
             is_headline = runs[0].element in headlines
             unlinked = [run for run in runs if is_headline or run.element not in linked]
             length = len(text if len(unlinked) == len(runs) else line_text(unlinked).strip(" |·•»›/,-"))
-            column.append(_Line(text, length, current, is_headline))
+            column.append(_Line(text, length, current, is_headline, current in marked))
         column += gap
     return column
 
 
-def _furniture(page: Page) -> set[Element]:
+def _furniture(page: Page, in_article: set[Element]) -> set[Element]:
     """The elements that are declared as furniture, or lie in one.
 
     The header of an article is spared, and so is a wrapper around most of the page and its headline or article.
@@ -145,17 +148,23 @@ def _furniture(page: Page) -> set[Element]:
             characters[run.element] += len(run.text.strip())
     characters = _totals(page, characters)
     root, *elements = page.elements
-    landmarks = _totals(page, Counter(element for element in elements if element.tag in ("h1", "article", "main")))
+    landmarks = _totals(page, Counter(element for element in elements if element.tag in ("h1", *_ARTICLE_TAGS)))
 
-    furniture, in_article = set(), set()
-    for element in elements:
-        if element.tag in ("article", "main") or element.parent in in_article:
-            in_article.add(element)
-        declared = _declarations(element) - ({"header"} if element in in_article else set())
-        is_wrapper = declared and landmarks[root] == landmarks[element] > 0 and 2 * characters[element] > characters[root]
-        if element.parent in furniture or (declared and not is_wrapper):
-            furniture.add(element)
-    return furniture
+    def is_furniture(element: Element) -> bool:
+        if not _declarations(element) - ({"header"} if element in in_article else set()):
+            return False
+        return not (landmarks[root] == landmarks[element] > 0 and 2 * characters[element] > characters[root])
+
+    return _inside(page, is_furniture)
+
+
+def _inside(page: Page, test: Callable[[Element], bool]) -> set[Element]:
+    """The elements that pass ``test``, and all that lie in them."""
+    found = set()
+    for element in page.elements[1:]:
+        if element.parent in found or test(element):
+            found.add(element)
+    return found
 
 
 def _declarations(element: Element) -> set[str]:
@@ -178,8 +187,7 @@ def _totals(page: Page, amounts: Counter) -> Counter:
 
 
 def _evidence(stretch: list[_Line]) -> int:
-    is_marked = any(element.tag in ("article", "main") for element in stretch[0].box.lineage())
-    return is_marked + (len(stretch) > 1 and any(line.is_headline for line in stretch))
+    return stretch[0].is_marked + (len(stretch) > 1 and any(line.is_headline for line in stretch))
 
 
 def _is_like(box: Element, other: Element) -> bool:

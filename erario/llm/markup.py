@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
@@ -42,13 +41,6 @@ class Element:
     attributes: dict[str, str]
     parent: Element | None
 
-    def lineage(self) -> Iterator[Element]:
-        """This element and all around it, from the inside out."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
-
 
 class Run(NamedTuple):
     """Text between two tags, with its character references decoded."""
