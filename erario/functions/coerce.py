@@ -3,25 +3,31 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from erario.functions.json_text import let
 from erario.schema import AMOUNT, DAY, INTEGER, TEXT
 
-# Exponents stop at four digits: rescaling 1e-999999999 would keep a task busy for hours.
-_NUMERAL = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})? *\z"
-# Spark takes a zero with a large exponent for an overflow.
-_ZERO = r"^ *[+-]?(?:0++\.?0*+|\.0++)[eE][+-]?\d++ *\z"
+# The sign, the digits before and after the point, and the exponent.
+_NUMERAL = r"^ *+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))? *+\z"
+_PLAIN_AMOUNT = r"^-?\d{1,16}+(?:\.\d{1,16}+)?\z"
 _ISO_DAY = r"^(?!0000)\d{4}-\d\d-\d\d(?:\z|[T ])"
 
+# No type here tells apart numbers that agree in this many digits, or whose point is moved further than this.
+_TELLING_DIGITS = 24
+
 
 def to_integer(text: Column) -> Column:
     """A numeral with a whole 64-bit value, such as ``" 12 "``, ``"12.0"`` or ``"1e3"``, but not ``"12.5"``."""
-    nearest = text.try_cast("decimal(20,0)").try_cast(INTEGER)
-    nothing_lost = _significant_digits(text) == _significant_digits(nearest.cast(TEXT))
-    return F.when(text.rlike(_NUMERAL) & nothing_lost, nearest).when(text.rlike(_ZERO), 0)
+
+    def if_whole(number: Column) -> Column:
+        return F.when(number["is_whole"], number["short"].try_cast("decimal(20,0)").try_cast(INTEGER))
+
+    plain = text.try_cast(INTEGER)
+    return F.when(plain.cast(TEXT).eqNullSafe(text), plain).otherwise(let(_shortened(text), if_whole))
 
 
 def to_amount(text: Column) -> Column:
     """A numeral to the nearest cent, halves away from zero."""
-    return F.coalesce(F.when(text.rlike(_NUMERAL), text.try_cast(AMOUNT)), F.when(text.rlike(_ZERO), 0))
+    return F.when(text.rlike(_PLAIN_AMOUNT), text).otherwise(_shortened(text)["short"]).try_cast(AMOUNT)
 
 
 def to_day(text: Column) -> Column:
@@ -34,5 +40,27 @@ def coerce(text: Column, kind: str) -> Column:
     return text if kind == TEXT else {INTEGER: to_integer, AMOUNT: to_amount, DAY: to_day}[kind](text)
 
 
-def _significant_digits(numeral: Column) -> Column:
-    return F.btrim(F.regexp_replace(numeral, r"[eE].*|\D", ""), F.lit("0"))
+def _shortened(text: Column) -> Column:
+    """For any numeral, whether it ``is_whole``, and a ``short`` one that casts to the same value.
+
+    Casting 1e-999999999 itself would keep a task busy for hours, so only digits are counted.
+    """
+
+    def describe(parts: Column) -> Column:
+        sign, before, after, exponent = (parts[place] for place in range(4))
+        from_first = F.ltrim(F.concat(before, after), F.lit("0"))
+        digits = F.rtrim(from_first, F.lit("0"))
+        point = F.length(from_first) - F.length(after) + F.coalesce(exponent.try_cast("double"), F.lit(0))
+        shift = F.greatest(F.least(point, F.lit(_TELLING_DIGITS)), F.lit(-_TELLING_DIGITS)).cast("int").cast(TEXT)
+        short = F.concat(sign, F.lit("0."), F.substring(digits, 1, _TELLING_DIGITS), F.lit("e"), shift)
+        return F.struct(
+            ((digits == "") | (F.length(digits) <= point)).alias("is_whole"),
+            F.when(digits == "", "0").otherwise(short).alias("short"),
+        )
+
+    def if_numeral(numeral: Column) -> Column:
+        parts = F.array(*(F.regexp_extract(numeral, _NUMERAL, group) for group in range(1, 5)))
+        return F.when(numeral.rlike(_NUMERAL), let(parts, describe))
+
+    # Inside `let` this rare case is not compiled, which keeps the generated method short enough for the JIT.
+    return let(text, if_numeral)

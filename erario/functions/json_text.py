@@ -1,20 +1,26 @@
 """Strict reading and light editing of JSON text.
 
-When ``from_json`` hands a value over as text, it strips the quotes off strings and passes fractional
-numbers through a double. For the rare input where that matters, strings and numbers are first *boxed*
-in small objects, which come through intact, and unboxed afterwards.
+When ``from_json`` hands a value over as text, it passes fractions through a double and strips the quotes off
+strings. So every such number is first wrapped in a marked string and, where quotes matter, every string is
+boxed in a marked object. Both come through intact and are restored afterwards.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from erario.schema import TEXT, ddl
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-# How a double prints from ten million up, where it may have lost cents.
-_LARGE_DOUBLE = r"-?\d\.\d+E\d"
+# New in every process, so that no input can hold it.
+_MARK = f"Z{uuid4().hex[-15:]}"
+
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A value that is a number, but no integer that would be printed as it is written.
+_FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,15 +31,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 def parse(text: Column, kind: str) -> Column:
     """``text`` as a struct, map or array of type ``kind``; null unless it is exactly one such JSON value.
 
-    On its own, ``from_json`` ignores whatever follows the first value and salvages parts of broken
-    ones. Parsing the text inside an envelope shows whether the parser got cleanly to the end of it.
+    On its own, ``from_json`` ignores whatever follows the first value and salvages parts of broken ones.
+    So the text is parsed as the first of two entries. It cannot forge the name of the second, which the
+    parser therefore reaches next only after exactly one value.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit(f'{{"{_MARK}":{{"":'), text, F.lit(f',"{_MARK}":null}}}}'))
 
     def only_value(read: Column) -> Column:
-        return F.when(read["closed"] & read["error"].isNull() & (F.size(read["values"]) == 1), read["values"][0])
+        is_whole = read["error"].isNull() & (F.map_keys(read[_MARK]) == F.lit(["", _MARK]))
+        return F.when(is_whole, read[_MARK][""])
 
-    return let(F.from_json(envelope, f"values array<{kind}>, closed boolean, error string", _STRICT), only_value)
+    return let(F.from_json(envelope, f"{_MARK} map<string, {kind}>, error string", _STRICT), only_value)
 
 
 def is_object(text: Column) -> Column:
@@ -41,38 +49,42 @@ def is_object(text: Column) -> Column:
     return parse(text, "struct<>").isNotNull()
 
 
-def with_all_digits(value: Column, record: Column, field: str) -> Column:
-    """``value``, the text that :func:`parse` found in a field of ``record``, with a large number as written."""
-    written = F.get_json_object(_box_numbers(record), f"$.{field}.boxed_number")
-    return F.when(value.contains("E") & value.rlike("^" + _LARGE_DOUBLE), F.coalesce(written, value)).otherwise(value)
+def field_texts(record: Column, names: Sequence[str]) -> Column:
+    """A struct of an object's top-level fields: strings as they are, other values as JSON with numbers as written.
+
+    All fields are null unless ``record`` is one well-formed object.
+    """
+    fields = parse(_marked_numbers(record), f"struct<{ddl(dict.fromkeys(names, TEXT))}>")
+    texts = let(fields, lambda found: F.transform(F.array(*(found[name] for name in names)), _restored_numbers))
+    return let(texts, lambda found: F.struct(*(found[place].alias(name) for place, name in enumerate(names))))
 
 
 def elements(text: Column, field: str | None = None) -> Column:
     """The JSON text of each element of an array: ``text`` itself, or one field of that object.
 
-    Null if the text is malformed or holds no array there.
+    Numbers stay as they are written. Null if the text is malformed or holds no array there.
     """
 
     def split(source: Column) -> Column:
         return parse(source, f"struct<{field}: array<string>>")[field] if field else parse(source, "array<string>")
 
-    def is_ordinary(item: Column) -> Column:
-        return item.startswith("{") & ~(item.contains("E") & item.rlike(r"\.\d++E"))
-
-    def checked(items: Column) -> Column:
-        ordinary = items.isNull() | (F.forall(items, is_ordinary) & ~text.contains('"{'))
-        return F.when(ordinary, items).otherwise(F.transform(split(_box(text)), _unbox))
+    def restored(items: Column) -> Column:
+        only_objects = items.isNull() | (F.forall(items, lambda item: item.startswith("{")) & ~may_pose_as_object)
+        return F.when(only_objects, F.transform(items, _restored_numbers)).otherwise(
+            F.transform(split(_boxed(text)), _unboxed)
+        )
 
-    return let(split(text), checked)
+    may_pose_as_object = text.contains('"{') | text.contains('"\\u007')
+    return let(split(_marked_numbers(text)), restored)
 
 
 def with_integer(element: Column, field: str, value: Column) -> Column:
     """One of :func:`elements` with a top-level field set. If it is no object, it becomes the ``value`` of one."""
 
     def spelled(entry: Column) -> Column:
-        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), _unbox(entry["value"]))
+        return F.concat(F.to_json(entry["key"].cast("variant")), F.lit(":"), _unboxed(entry["value"]))
 
-    entries = F.map_entries(F.from_json(_box(element), "map<string, string>"))
+    entries = F.map_entries(F.from_json(_boxed(element), "map<string, string>"))
     other_fields = F.transform(F.filter(entries, lambda entry: entry["key"] != field), spelled)
     # Most records lack the field and are extended without being parsed.
     kept = (
@@ -84,16 +96,20 @@ def with_integer(element: Column, field: str, value: Column) -> Column:
     return F.concat(F.lit("{"), F.array_join(F.array_remove(F.array(kept, added), ""), ","), F.lit("}"))
 
 
-def _box(text: Column) -> Column:
-    up_to_next_string_value = rf'\G((?:[^"]++|{_STRING}\s*+:)*+)({_STRING})'
-    return _box_numbers(F.regexp_replace(text, up_to_next_string_value, '$1{"boxed_string":$2}'))
+def _marked_numbers(text: Column) -> Column:
+    up_to_next = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE_NUMBER})[\d.eE+-]++)*+)({_FRAGILE_NUMBER})'
+    return F.regexp_replace(text, up_to_next, f'$1"{_MARK}$2{_MARK}"')
+
 
+def _restored_numbers(text: Column) -> Column:
+    unquoted = F.replace(F.replace(text, F.lit(f'"{_MARK}')), F.lit(f'{_MARK}"'))
+    return F.when(text.contains(_MARK), F.replace(unquoted, F.lit(_MARK))).otherwise(text)
 
-def _box_numbers(text: Column) -> Column:
-    up_to_next_number = rf'\G((?:[^"\d-]++|{_STRING})*+)([\d.eE+-]++)'
-    return F.regexp_replace(text, up_to_next_number, '$1{"boxed_number":"$2"}')
+
+def _boxed(text: Column) -> Column:
+    up_to_next_string_value = rf'\G((?:[^"]++|{_STRING}\s*+:)*+)({_STRING})'
+    return _marked_numbers(F.regexp_replace(text, up_to_next_string_value, f'$1{{"{_MARK}":$2}}'))
 
 
-def _unbox(text: Column) -> Column:
-    box = rf'\{{"boxed_(?:string":({_STRING})|number":"([^"]*+)")\}}'
-    return F.coalesce(F.regexp_replace(text, box, "$1$2"), F.lit("null"))
+def _unboxed(text: Column) -> Column:
+    return F.coalesce(_restored_numbers(F.regexp_replace(text, rf'\{{"{_MARK}":({_STRING})\}}', "$1")), F.lit("null"))

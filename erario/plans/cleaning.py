@@ -11,7 +11,7 @@ from erario.functions import json_text
 from erario.functions.coerce import coerce
 from erario.operators.dedup import keep_first, keep_last
 from erario.runtime import spread
-from erario.schema import INTEGER, TEXT, Entity, Field, ddl
+from erario.schema import Entity, Field
 
 
 def clean(records: DataFrame, entity: Entity, loaded_at: datetime, order: Sequence[str] = ("posicao",)) -> DataFrame:
@@ -46,9 +46,8 @@ def with_fields(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def parsed(records: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """``records`` with the column that :func:`text_of` and :func:`value_of` read ``fields`` from."""
-    texts = json_text.parse(F.col("registro"), f"struct<{ddl({field.source: TEXT for field in fields})}>")
     # Behind a generator, the record is parsed once. Filters on a plain projection would each parse it again.
-    return spread(records).withColumn("_texts", F.explode(F.array(texts)))
+    return spread(records).withColumn("_texts", F.explode(F.array(_texts_of(tuple(fields)))))
 
 
 def text_of(field: Field) -> Column:
@@ -59,11 +58,9 @@ def text_of(field: Field) -> Column:
 @cache
 def value_of(field: Field) -> Column:
     """A field's typed value. Cached, because building it takes hundreds of calls into the JVM."""
-    text = text_of(field)
-    # Only the common case is compiled. With the rest inline, the generated method gets too long for the JIT.
-    exact = json_text.with_all_digits(text, F.col("registro"), field.source)
-    uncommon = json_text.let(exact, lambda value: coerce(value, field.kind))
-    if field.kind == INTEGER:
-        plain = text.try_cast(INTEGER)
-        return F.when(plain.cast(TEXT).eqNullSafe(text), plain).otherwise(uncommon)
-    return F.when(text.contains("E") & text.contains("."), uncommon).otherwise(coerce(text, field.kind))
+    return coerce(text_of(field), field.kind)
+
+
+@cache
+def _texts_of(fields: tuple[Field, ...]) -> Column:
+    return json_text.field_texts(F.col("registro"), [field.source for field in fields])

@@ -57,6 +57,51 @@ def test_numerals_agree_with_exact_arithmetic(spark):
     assert applied(spark, to_amount, texts) == amounts
 
 
+def typed_fields(spark, records, *columns: str) -> dict:
+    frame = typed(small_frame(spark, {"registro": "string"}, zip(records)), EXPENSES)
+    assert "Python" not in frame._jdf.queryExecution().executedPlan().toString()
+    return {record: tuple(values) for record, *values in frame.select("registro", *columns).collect()}
+
+
+def test_unquoted_numbers_are_read_as_written(spark):
+    cases = {
+        '{"valorLiquido":2.6749999999999998}': (Decimal("2.67"), None, None),
+        '{"valorLiquido":0.004999999999999999999}': (0, None, None),
+        '{"valorLiquido":"1e-10000","codDocumento":1e-400}': (0, None, None),
+        '{"valorLiquido":1e99999999999999999999,"codDocumento":0e99999999999}': (None, 0, None),
+        f'{{"valorLiquido":"0.{"0" * 20_000}125e20001","codDocumento":7{"0" * 20_000}e-20000}}': (1.25, 7, None),
+        '{"codDocumento":12.0000000000000000001,"numDocumento":1.50}': (None, None, "1.50"),
+        '{"numDocumento":0.0001}': (None, None, "0.0001"),
+        '{"numDocumento":1e400}': (None, None, "1e400"),
+        '{"numDocumento": [-0, {"a": 1.50 }, "2.50"]}': (None, None, '[-0,{"a":1.50},"2.50"]'),
+        '{"numDocumento":"a\\":1.50,"}': (None, None, 'a":1.50,'),
+    }
+    assert typed_fields(spark, cases, "valor_liquido", "cod_documento", "num_documento") == cases
+
+
+def test_text_that_would_close_the_envelope_or_a_broken_number_gives_only_nulls(spark):
+    start = '{"codDocumento":7'
+    endings = ['}],"x":[1', '},"x":{}', "}}}", '}},"x":{"":{}', ",1.5:2}", ',"a":01.5}', ',"a":1.}', ',"a":1e}']
+    assert set(typed_fields(spark, [start + ending for ending in endings], "cod_documento").values()) == {(None,)}
+
+
+def test_quoted_and_unquoted_numerals_agree_with_exact_arithmetic(spark):
+    chance = random.Random(1)
+    wanted = {}
+    for _ in range(1500):
+        fraction = "".join(chance.choices("000499995", k=chance.choice([0, 1, 3, 17, 30])))
+        numeral = f"{chance.choice(['', '-'])}{chance.randrange(10 ** chance.randint(0, 20))}.{fraction}".rstrip(".")
+        numeral += chance.choice(["", f"e{chance.randint(-25, 25)}", f"E+{chance.randint(0, 30)}"])
+        with localcontext(prec=200):
+            value = Decimal(numeral)
+            cents = value.quantize(Decimal("0.01"), ROUND_HALF_UP)
+            whole = int(value) if value == int(value) and -(2**63) <= value < 2**63 else None
+            fields = (cents if abs(cents) < 10**16 else None, whole, numeral)
+        for written in (numeral, f'"{numeral}"'):
+            wanted[f'{{"valorLiquido": {written}, "codDocumento":{written} ,"numDocumento":{written}}}'] = fields
+    assert typed_fields(spark, wanted, "valor_liquido", "cod_documento", "num_documento") == wanted
+
+
 def test_days(spark):
     cases = {
         **dict.fromkeys(["2026-03-05", "2026-03-05T23:59:59-03:00", "2026-03-05 anything"], date(2026, 3, 5)),
@@ -96,6 +141,8 @@ def test_only_well_formed_objects_are_read(spark):
 def test_array_elements_keep_their_values(spark):
     arrays = [
         "[]",
+        '[{"a": 0.12345678901234567890123, "b": 1e400, "c": 2.50}]',
+        '["\\u007b}"]',
         '[{"a": 1.5, "b": "é\\n"}, {}]',
         '[{"a": 1234567890123456.78, "b": 0.0, "c": "1.0E9", "d": [-1e400]}]',
         '[null, true, 1.50, "x", "{\\"a\\": 1}", ["y"], {"k": "v:"}]',
