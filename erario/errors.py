@@ -13,5 +13,13 @@ class ExtractionAborted(JobError):
     """The member list is incomplete or unusable, so no snapshot may be built on it."""
 
 
+class MalformedSnapshot(JobError):
+    """A snapshot was refused whole because one of its files is not a well-formed JSON array."""
+
+
 class QualityError(JobError):
     """At least one error-level check failed."""
+
+
+class NotConverged(JobError):
+    """An iteration reached its safety limit before it settled."""

@@ -6,11 +6,13 @@ filled up from the wider one: the member's state, or the whole category. A fourt
 that the supplier seldom bills. Only amounts above the norm count as unusual.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.suppliers import has_supplier
-from erario.operators.joins import lookup
+from erario.operators.joins import hot_keys, lookup
 from erario.operators.ordered import numbered
 from erario.plans.star import labelled_totals
 from erario.runtime import in_parallel, materialize
@@ -34,8 +36,10 @@ def rank_expenses(expenses: DataFrame, members: DataFrame) -> DataFrame:
     member_norms, supplier_norms = in_parallel(
         expenses.sparkSession, lambda: _member_norms(rows, members), lambda: _supplier_norms(rows)
     )
-    rows = lookup(rows, member_norms, [MEMBER, CATEGORY], nulls_match=True)
-    rows = lookup(rows, supplier_norms, [SUPPLIER, CATEGORY], nulls_match=True)
+    # A number from the scan, which a retried task repeats, lets even identical rows be ranked in different tasks.
+    rows = rows.withColumn("row", F.monotonically_increasing_id())
+    for norms, key in ((member_norms, [MEMBER, CATEGORY]), (supplier_norms, [SUPPLIER, CATEGORY])):
+        rows = lookup(rows, norms, key, nulls_match=True, hot=partial(hot_keys, expenses, key))
 
     size = F.col("size")
 
@@ -55,9 +59,8 @@ def rank_expenses(expenses: DataFrame, members: DataFrame) -> DataFrame:
     score = F.sqrt(sum(excess[name] ** 2 for name in deviations) / len(deviations) + excess[RARITY] ** 2)
     strongest = F.nullif(F.greatest(*excess.values()), F.lit(0.0))
     reason = F.coalesce(*(F.when(value == strongest, name) for name, value in excess.items()))
-    scored = rows.withColumns(deviations).select(*_IDENTITY, *excess, score.alias("score"), reason.alias("reason"))
-    # Storing a number with each row lets even identical rows be ranked in different tasks.
-    scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "anomaly-scores")
+    scored = rows.withColumns(deviations).withColumns({"score": score, "reason": reason})
+    scored = scored.select(*_IDENTITY, *excess, "score", "reason", "row")
     return numbered(scored, [F.desc("score"), *_IDENTITY, "row"], "anomaly_rank").drop("row")
 
 

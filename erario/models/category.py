@@ -6,6 +6,8 @@ id and the words of its name) propose categories in proportion to their record.
 and the size of the amount then tilt the proposals, as in naive Bayes.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +15,18 @@ from erario.functions.suppliers import digits_of
 from erario.functions.text import plain_words
 from erario.models import evaluation
 from erario.operators.dedup import keep_first
-from erario.operators.joins import lookup
+from erario.operators.joins import hot_keys, lookup
 from erario.runtime import materialize
 from erario.schema import CATEGORY, SUPPLIER, TEXT, ddl
 
 PREDICTION = "predicted_tipo"
 MODEL_COLUMNS = {"kind": TEXT, "clue": TEXT, "label": TEXT, "proposal": "double", "tilt": "double"}
 
-# How much each kind of clue about the supplier counts. Every expense has the `prior` clue.
+# How much each kind of clue counts. Every expense has the `prior` clue, which proposes the commonest category.
 PROPOSAL_WEIGHTS = {"tax_id": 1.0, "word": 0.4, "prior": 0.2}
+TILTING_KINDS = ("document", "amount")
+# A clue proposes its commonest category and those with this share of its record, so never more than 20.
+PROPOSAL_SHARE = 0.05
 # Made-up observations that keep a rare clue from being trusted fully.
 SMOOTHING = 1.0
 # The likelihood granted to a kind of document or an amount never seen with a category.
@@ -53,13 +58,15 @@ def train(expenses: DataFrame, path: str) -> None:
     # Purity is near 1 for a telling word such as "hotel" and small for "ltda".
     purity = F.sum(rows * rows).over(clue) / (seen * seen)
     weight = F.coalesce(*(F.when(F.col("kind") == kind, weight) for kind, weight in PROPOSAL_WEIGHTS.items()))
+    is_commonest = F.row_number().over(clue.orderBy(F.desc("rows"), "label")) == 1
+    proposes = is_commonest | ((F.col("kind") != "prior") & (rows >= PROPOSAL_SHARE * seen))
     model = lookup(counts, materialize(labels, "labels"), ["label"]).withColumns(
         {
-            "proposal": weight * purity * rows / (seen + SMOOTHING),
+            "proposal": F.when(proposes, weight * purity * rows / (seen + SMOOTHING)),
             "tilt": F.when(weight.isNull(), F.log1p(rows / F.col("label_rows") / LIKELIHOOD_FLOOR)),
         }
     )
-    model.select(*MODEL_COLUMNS).write.parquet(path)
+    model.select(*MODEL_COLUMNS).dropna("all", subset=["proposal", "tilt"]).write.parquet(path)
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
@@ -71,16 +78,29 @@ def predict(model: DataFrame, expenses: DataFrame) -> DataFrame:
     """``expenses`` with ``predicted_tipo``. Expenses with the same inputs are scored once."""
     case = F.xxhash64(_inputs()).alias("case")
     cases = keep_first(expenses.select(case, _inputs().alias("inputs")), ["case"], ["case"])
-    inputs = cases.select("case", F.inline("inputs"))
-    scores = (
-        lookup(materialize(_with_clues(inputs).drop("text"), "clues"), model, ["kind", "clue"], "inner")
-        .groupBy("case", "label")
-        .agg((F.log(F.sum("proposal")) + F.coalesce(F.sum("tilt"), F.lit(0.0))).alias("score"))
-    )
+    scores = score_proposals(model, cases)
     best = keep_first(scores, ["case"], [F.desc("score"), "label"]).select("case", F.col("label").alias(PREDICTION))
     return lookup(expenses.select("*", case), materialize(best, "predictions"), ["case"]).drop("case")
 
 
+def score_proposals(model: DataFrame, cases: DataFrame) -> DataFrame:
+    """The ``score`` of each ``label`` that a clue among the ``inputs`` of a ``case`` proposes, and of no other."""
+    texts = F.map_from_entries("inputs")
+    inputs = cases.select("case", *(texts[kind].alias(kind) for kind in TILTING_KINDS), F.inline("inputs"))
+    clues = materialize(_with_clues(inputs.where(F.col("kind").isin(*PROPOSAL_WEIGHTS))).drop("text"), "clues")
+    scores = (
+        lookup(clues, model.drop("tilt"), ["kind", "clue"], "inner")
+        .groupBy("case", "label", *TILTING_KINDS)
+        .agg(F.log(F.sum("proposal")).alias("score"))
+    )
+    scores = proposed = materialize(scores, "proposals")
+    for kind in TILTING_KINDS:
+        tilts = model.where(F.col("kind") == kind).select(F.col("clue").alias(kind), "label", "tilt")
+        scores = lookup(scores, tilts, [kind, "label"], hot=partial(hot_keys, proposed, [kind, "label"]))
+        scores = scores.withColumn("score", F.col("score") + F.coalesce("tilt", F.lit(0.0))).drop("tilt")
+    return scores.select("case", "label", "score")
+
+
 def accuracy(predictions: DataFrame) -> float | None:
     """The share of right predictions among the expenses that have a category; None if none has."""
     right = (F.col(PREDICTION) == F.col(CATEGORY)).cast("double")

@@ -2,32 +2,34 @@
 
 A single run of k-means often settles far from the best grouping. So Spark first finds many small
 clusters, their few centres are grouped by the best of many restarts, and Lloyd steps over all members
-finish the work.
+finish the work. Every category has its own coordinate, and each of the three runs until it settles.
 """
 
 from operator import itemgetter
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from erario.errors import NotConverged
 from erario.functions.measures import EXPENSE_COUNT
-from erario.operators.joins import lookup
-from erario.runtime import materialize
+from erario.operators.joins import hot_keys, lookup
+from erario.operators.ordered import numbered
+from erario.runtime import materialize, scratch_folder
 from erario.schema import CATEGORY, MEMBER, TEXT, ddl
 
 MEAN_PROFILE_COLUMNS = {"cluster_id": "int", CATEGORY: TEXT, "mean_share": "double"}
 
-# For grouping, this many of the most used categories get a coordinate each, and any others are hashed
-# onto as many more. Means and distances always keep the categories apart.
-DIMENSIONS = 512
 SMALL_CLUSTERS_PER_GROUP = 8
 RESTARTS = 100
-STEPS_PER_RESTART = 6
-LLOYD_STEPS = 2
+# The small clusters have settled when no centre moves further than this, in shares.
+CENTRE_TOLERANCE = 0.005
+# The groups have settled when a step lowers their squared error by no more than this part of it.
+ERROR_TOLERANCE = 0.001
+MAX_STEPS = 500
 SEED = 1
 
 
@@ -42,7 +44,7 @@ def cluster_members(expenses: DataFrame, path: str, groups: int = 5, min_expense
     shares = counts.join(totals, MEMBER).withColumn("share", F.col("count") / F.col(EXPENSE_COUNT))
     shares = materialize(shares, "category-shares")
 
-    assignment = materialize(_assign(shares, groups), "assignment")
+    assignment = _assign(shares, groups)
     shares = shares.join(assignment, MEMBER)
     # These and the norms below have one row per group.
     sizes = F.broadcast(assignment.groupBy("cluster_id").agg(F.count("*").alias("members")))
@@ -64,43 +66,46 @@ def cluster_members(expenses: DataFrame, path: str, groups: int = 5, min_expense
 
 
 def _assign(shares: DataFrame, groups: int) -> DataFrame:
-    usage = shares.groupBy(CATEGORY).agg(F.sum("share").alias("usage"))
-    categories = [row[CATEGORY] for row in usage.orderBy(F.desc("usage"), CATEGORY).take(DIMENSIONS)]
-    if not categories:
+    categories = numbered(shares.select(CATEGORY).distinct(), [CATEGORY], "coordinate")
+    if not (dimensions := categories.count()):
         return shares.select(MEMBER, F.lit(0).alias("cluster_id"))
 
-    profiles = _as_vectors(shares, categories)
-    small = KMeans(k=groups * SMALL_CLUSTERS_PER_GROUP, maxIter=3, seed=SEED).fit(profiles)
-    points = np.array(small.clusterCenters())
+    profiles = _as_sparse_vectors(lookup(shares, categories, [CATEGORY], "inner"), dimensions)
+    # The other solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(k=groups * SMALL_CLUSTERS_PER_GROUP, tol=CENTRE_TOLERANCE, maxIter=MAX_STEPS, solver="row")
+    small = k_means.setSeed(SEED).fit(profiles)
+    if small.summary.numIter == MAX_STEPS:
+        raise NotConverged(f"the small clusters still move after {MAX_STEPS} steps")
+    # The triangular factor places the centres in few coordinates without changing any distance between them.
+    points = np.linalg.qr(np.array(small.clusterCenters()).T, mode="r").T
     sizes = np.array(small.summary.clusterSizes[: len(points)])
     chance = np.random.default_rng(SEED)
-    _, centres = min((_group_centres(points, sizes, groups, chance) for _ in range(RESTARTS)), key=itemgetter(0))
-
-    for _ in range(LLOYD_STEPS):
-        means = profiles.groupBy(_nearest(centres)).agg(Summarizer.mean(F.col("features"))).collect()
-        centres = [mean.toArray() for _, mean in sorted(means)]
-    return profiles.select(MEMBER, _nearest(centres))
-
-
-def _as_vectors(shares: DataFrame, categories: list[str]) -> DataFrame:
-    own = F.nullif(F.array_position(F.lit(categories), F.col(CATEGORY)), F.lit(0))
-    coordinate = F.coalesce(own, DIMENSIONS + 1 + F.pmod(F.hash(CATEGORY), F.lit(DIMENSIONS))).alias("coordinate")
-    members = (
-        shares.groupBy(MEMBER, coordinate)
-        .agg(F.sum("share").alias("share"))
-        .groupBy(MEMBER)
-        .agg(F.map_from_entries(F.collect_list(F.struct("coordinate", "share"))).alias("shares"))
-    )
-    coordinates = F.sequence(F.lit(1), F.lit(len(categories) if len(categories) < DIMENSIONS else 2 * DIMENSIONS))
-    profile = F.transform(coordinates, lambda place: F.coalesce(F.try_element_at("shares", place), F.lit(0.0)))
-    profiles = materialize(members.select(MEMBER, profile.alias("profile")), "profiles")
-    return profiles.withColumn("features", array_to_vector("profile"))
+    _, group_of = min((_group_centres(points, sizes, groups, chance) for _ in range(RESTARTS)), key=itemgetter(0))
+
+    start = F.get(F.lit(group_of.tolist()), "prediction").alias("cluster_id")
+    assignment = materialize(small.transform(profiles).select(MEMBER, start), "assignment")
+    for _ in range(MAX_STEPS):
+        assignment = materialize(_lloyd_step(shares, assignment, groups), "assignment")
+        error, gain = assignment.agg(F.sum("error"), F.sum("gain")).first()
+        if gain <= ERROR_TOLERANCE * abs(error):
+            return assignment.select(MEMBER, "cluster_id")
+    raise NotConverged(f"members still change groups after {MAX_STEPS} steps")
+
+
+def _as_sparse_vectors(shares: DataFrame, dimensions: int) -> DataFrame:
+    """Spark has no function that makes a sparse vector, so their stored form is written and read as one."""
+    entries = F.sort_array(F.collect_list(F.struct((F.col("coordinate") - 1).cast("int").alias("index"), "share")))
+    stored_form = F.struct(F.lit(0), F.lit(dimensions), entries["index"], entries["share"])
+    rows = shares.groupBy(MEMBER).agg(stored_form.cast(VectorUDT.sqlType().simpleString()).alias("features"))
+    path = scratch_folder(shares.sparkSession, "profiles")
+    rows.write.parquet(path)
+    return shares.sparkSession.read.schema(StructType([rows.schema[MEMBER]]).add("features", VectorUDT())).parquet(path)
 
 
 def _group_centres(
     points: np.ndarray, sizes: np.ndarray, groups: int, chance: np.random.Generator
-) -> tuple[float, list[np.ndarray]]:
-    """One run of weighted k-means++ over the small clusters' centres: its squared error and its centres."""
+) -> tuple[float, np.ndarray]:
+    """One run of weighted k-means++ over the small clusters' centres: its squared error and their groups."""
 
     def squares(centres: list[np.ndarray]) -> np.ndarray:
         return ((points[:, None] - np.array(centres)) ** 2).sum(axis=2)
@@ -109,17 +114,37 @@ def _group_centres(
     while len(centres) < groups and odds.any():
         centres.append(chance.choice(points, p=odds / odds.sum()))
         odds = sizes * squares(centres).min(axis=1)
-    for _ in range(STEPS_PER_RESTART):
-        nearest = squares(centres).argmin(axis=1)
+    error = np.inf
+    while (lower := sizes @ squares(centres).min(axis=1)) < error:
+        error, nearest = lower, squares(centres).argmin(axis=1)
         weights = [sizes * (nearest == group) for group in range(len(centres))]
         centres = [weight @ points / weight.sum() for weight in weights if weight.any()]
-    return sizes @ squares(centres).min(axis=1), centres
+    return error, nearest
 
 
-def _nearest(centres: list[np.ndarray]) -> Column:
-    def squared_distance(centre: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
-        return F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+def _lloyd_step(shares: DataFrame, assignment: DataFrame, groups: int) -> DataFrame:
+    """Each member in the group with the nearest mean, with their squared ``error`` and the ``gain`` from moving."""
+    sizes = dict(assignment.groupBy("cluster_id").count().collect())
+    share, cluster = F.col("share"), F.col("cluster_id")
+    assigned = shares.join(assignment.select(MEMBER, "cluster_id"), MEMBER)
+    means = {group: F.col(f"mean_{group}") for group in range(groups) if group in sizes}
+    centres = assigned.groupBy(CATEGORY).agg(
+        *((F.sum(F.when(cluster == group, share).otherwise(0)) / sizes[group]).alias(f"mean_{group}") for group in means)
+    )
+    centres = materialize(centres, "centres")
+    norms = dict(zip(means, centres.agg(*(F.sum(mean * mean) for mean in means.values())).first()))
 
-    distances = F.transform(F.array(*map(F.lit, centres)), squared_distance)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int").alias("cluster_id")
+    squares = {group: norms[group] + F.sum(share * (share - 2 * mean)) for group, mean in means.items()}
+    errors = F.array(*(squares.get(group, F.lit(None)) for group in range(groups))).alias("errors")
+    least = F.array_min("errors")
+    return (
+        lookup(assigned, centres, [CATEGORY], "inner", hot=lambda: hot_keys(shares, [CATEGORY]))
+        .groupBy(MEMBER, "cluster_id")
+        .agg(errors)
+        .select(
+            MEMBER,
+            (F.array_position("errors", least) - 1).cast("int").alias("cluster_id"),
+            least.alias("error"),
+            (F.get("errors", cluster) - least).alias("gain"),
+        )
+    )

@@ -1,60 +1,68 @@
-"""Communities in a bipartite graph, by label propagation.
+"""Communities in a bipartite graph, by label propagation that raises modularity.
 
-Left nodes start alone and repeatedly join the community that their right neighbours speak for most.
-A right node speaks for the communities that lead among its own neighbours, so labels travel between
-left nodes that share a neighbour without any pair of them being listed. Every node's influence is
-divided by its degree, so hubs that deal with everyone do not pull communities together.
+Left nodes start alone. The two sides then take turns: every node joins the community that it has the most
+edges to beyond what chance would give it, so hubs that deal with everyone do not pull communities together.
+No edge joins two nodes of one side, so a whole side can move at once, and every move raises the modularity
+(Barber, "Modularity and community detection in bipartite networks", 2007). The labels therefore settle.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.dedup import first_rows, keep_first
-from erario.operators.joins import lookup
+from erario.errors import NotConverged
+from erario.operators.dedup import keep_first
+from erario.operators.joins import HotKeys, hot_keys, hot_keys_from_counts, lookup
 from erario.runtime import materialize
 
-# A second community lets a left node hear of others even where it is itself in the lead.
-LEADING_COMMUNITIES = 2
+# Wide enough for the product of two edge counts, so that gains compare exactly.
+_EXACT = "decimal(18,0)"
 
 
-def bipartite_communities(edges: DataFrame, left: str, right: str, iterations: int) -> tuple[DataFrame, DataFrame]:
+def bipartite_communities(
+    edges: DataFrame, left: str, right: str, max_turns: int = 500
+) -> tuple[DataFrame, DataFrame]:
     """The ``community`` of every ``left`` and of every ``right`` node, named after a left node.
 
-    ``edges`` has one row per edge and is read several times.
+    ``edges`` has one row per edge and is read several times. No node of the result would gain by moving; if
+    that takes more than ``max_turns``, this raises.
     """
     edges = edges.select(left, right)
-    lefts = edges.groupBy(left).agg(F.col(left).alias("community"), (1 / F.count("*")).alias("voice"))
-    degrees = edges.groupBy(right).agg(F.count("*").alias("degree"))
-    edges = materialize(lookup(edges, degrees, [right], "inner"), "edges")
-
-    for iteration in range(iterations):
-        choices = _choices(lookup(edges, lefts, [left], "inner"), left, right)
-        # Two halves of a community would swap labels forever, so every other iteration allows one direction only.
-        may_move = F.xxhash64("candidate") < F.xxhash64("community") if iteration % 2 else F.lit(True)
-        community = F.when(may_move, F.col("candidate")).otherwise(F.col("community"))
-        lefts = materialize(choices.select(left, community.alias("community"), "voice"), "communities")
-
-    rights = _leading(lookup(edges, lefts, [left], "inner"), right, 1)
-    return lefts.drop("voice"), rights.select(right, F.col("candidate").alias("community"))
-
-
-def _choices(labelled: DataFrame, left: str, right: str) -> DataFrame:
-    """Each left node with the ``candidate`` that gets the most support from nodes other than itself."""
-    own_voice = F.when(F.col("candidate") == F.col("community"), F.col("voice")).otherwise(0)
-    vote = F.try_divide(F.col("support") - own_voice, F.col("degree") - 1)
-    votes = (
-        lookup(labelled, _leading(labelled, right, LEADING_COMMUNITIES), [right], "inner")
-        .groupBy(left, "community", "voice", "candidate")
-        .agg(F.sum(vote).alias("support"))
-    )
-    return keep_first(votes, [left], _best_first())
-
+    total = edges.count()
+    hubs = {side: hot_keys(edges, [side]) for side in (left, right)}
+    labels = {
+        side: edges.groupBy(side).agg(F.count("*").alias("degree")).withColumn("community", start)
+        for side, start in ((left, F.col(left)), (right, F.lit(None)))
+    }
+    labels[left] = materialize(labels[left], "communities")
+    moving, fixed = right, left
+    for _ in range(max_turns):
+        choices = _choices(edges, labels[moving], labels[fixed], moving, fixed, total, hubs[fixed])
+        labels[moving] = materialize(choices, "communities")
+        if labels[moving].where("moved").isEmpty():
+            return labels[left].select(left, "community"), labels[right].select(right, "community")
+        moving, fixed = fixed, moving
+    raise NotConverged(f"communities still change after {max_turns} turns")
 
-def _leading(labelled: DataFrame, right: str, count: int) -> DataFrame:
-    tallies = labelled.groupBy(right, F.col("community").alias("candidate")).agg(F.sum("voice").alias("support"))
-    return materialize(first_rows(tallies, [right], _best_first(), count, "place").drop("place"), "leading")
 
+def _choices(
+    edges: DataFrame, own: DataFrame, others: DataFrame, moving: str, fixed: str, total: int, hubs: HotKeys
+) -> DataFrame:
+    """Each ``moving`` node in the best community of any of its neighbours. A tie keeps it where it is."""
+    others = others.select(fixed, "degree", F.col("community").alias("candidate"))
+    volumes = others.groupBy("candidate").agg(F.sum("degree").alias("volume"))
+    neighbours = lookup(edges, others.drop("degree"), [fixed], "inner", hot=hubs)
+    current = own.select(moving, F.col("community").alias("candidate"), F.lit(0).alias("links")).dropna()
+    links = (
+        neighbours.select(moving, "candidate", F.lit(1).alias("links"))
+        .union(current)
+        .groupBy(moving, "candidate")
+        .agg(F.sum("links").alias("links"))
+    )
+    links = lookup(links, volumes, ["candidate"], hot=lambda: hot_keys_from_counts(volumes, ["candidate"], "volume"))
+    links = lookup(links, own, [moving], "inner", hot=lambda: hot_keys_from_counts(own, [moving], "degree"))
 
-def _best_first() -> list[Column]:
-    """Single precision hides the order of summation, so ties stay ties. All nodes break them alike."""
-    return [F.col("support").cast("float").desc(), F.xxhash64("candidate")]
+    by_chance = F.col("degree").cast(_EXACT) * F.coalesce("volume", F.lit(0)).cast(_EXACT)
+    gain = F.col("links").cast(_EXACT) * F.lit(total).cast(_EXACT) - by_chance
+    scored = links.withColumn("moved", ~F.col("candidate").eqNullSafe(F.col("community")))
+    best = keep_first(scored, [moving], [gain.desc(), "moved", F.xxhash64("candidate")])
+    return best.select(moving, "degree", F.col("candidate").alias("community"), "moved")

@@ -1,13 +1,13 @@
 """A join that survives hot keys."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.runtime import broadcast_limit, estimated_bytes, input_bytes, shuffle_partitions, small_frame
+from erario.runtime import broadcast_limit, estimated_bytes, input_bytes, materialize, shuffle_partitions, small_frame
 
 # Only keys with at least this share of the rows are split, so there are never more than 1 / HOT_SHARE of them.
 HOT_SHARE = 0.001
@@ -15,6 +15,7 @@ HOT_SHARE = 0.001
 SKETCH_COUNTERS = 10_000
 # Input of this size would not overload a task even if all of it had the same key.
 HARMLESS_BYTES = 16 << 20
+PAIRS_PER_BLOCK = 10_000_000
 
 # The hash of each hot key, and the number of parts that its rows are split into.
 HotKeys = Mapping[int, int]
@@ -30,7 +31,7 @@ def lookup(
     *,
     nulls_match: bool = False,
     where: Column | None = None,
-    hot: HotKeys | None = None,
+    hot: HotKeys | Callable[[], HotKeys] | None = None,
 ) -> DataFrame:
     """Join ``rows``, where one key may hold any share, to a ``table`` with few rows per key.
 
@@ -39,7 +40,7 @@ def lookup(
 
     A table within the broadcast limit is broadcast. Beyond it, the rows of each ``hot`` key are split in
     proportion to their number and its table rows copied to each part; other keys are joined as usual.
-    Unless they are given, the hot keys are found by one extra pass over the key columns of ``rows``.
+    Unless they or a way to find them are given, that takes one extra pass over the key columns of ``rows``.
     """
     table = table.withColumnsRenamed({column: f"_table_{column}" for column in key})
     pairs = [(F.col(column), F.col(f"_table_{column}")) for column in key]
@@ -49,12 +50,38 @@ def lookup(
 
     if estimated_bytes(table) <= broadcast_limit(rows.sparkSession):
         table = F.broadcast(table)
-    elif hot := hot_keys(rows, key) if hot is None else hot:
-        rows, table = _salted(rows, table, key, hot)
-        condition.append(F.col("_salt") == F.col("_table_salt"))
+    else:
+        if not isinstance(hot, Mapping):
+            hot = hot() if hot else hot_keys(rows, key)
+        if hot:
+            rows, table = _salted(rows, table, key, hot)
+            condition.append(F.col("_salt") == F.col("_table_salt"))
     return rows.join(table, condition, how).drop("_salt", "_table_salt", *(f"_table_{column}" for column in key))
 
 
+def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides. Both are read twice.
+
+    A key's distinct ``left`` rows are dealt into blocks that give about ``PAIRS_PER_BLOCK`` pairs each, and its
+    ``right`` rows are copied to every block.
+    """
+    sizes = left.groupBy(key).agg(F.count("*").alias("_left")).join(right.groupBy(key).count(), key)
+    blocks = F.least(F.ceil(F.col("_left") / PAIRS_PER_BLOCK * F.col("count")), F.col("_left"))
+    busy = materialize(sizes.withColumn("_blocks", blocks).where("_blocks > 1"), "busy-keys")
+    if busy.isEmpty():
+        return left.join(right, key)
+
+    def with_blocks(rows: DataFrame, count: str) -> DataFrame:
+        found = lookup(rows, busy.select(key, "_blocks"), [key], hot=lambda: hot_keys_from_counts(busy, [key], count))
+        return found.fillna({"_blocks": 1})
+
+    left = with_blocks(left, "_left").withColumn("_blocks", F.pmod(F.xxhash64(*left.columns), "_blocks"))
+    right = with_blocks(right, "count").withColumn("_blocks", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    # Spark sizes tasks by their input, and would merge these although each makes far more rows than it reads.
+    left = left.repartition(shuffle_partitions(left.sparkSession), key, "_blocks")
+    return left.join(right.hint("shuffle_merge"), [key, "_blocks"]).drop("_blocks")
+
+
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """The keys that would overload a task, from a sketch of ``rows``.
 

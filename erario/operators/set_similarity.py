@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import lookup
+from erario.operators.joins import lookup, many_to_many
 from erario.operators.ordered import running_totals
 from erario.runtime import materialize
 
@@ -23,11 +23,11 @@ def similar_sets(memberships: DataFrame, owner: str, item: str, threshold: Fract
     """All pairs of owners ``a < b`` with a ``similarity`` of at least ``threshold``, and their ``shared`` items."""
     pairs = materialize(memberships.select(F.col(owner).alias("owner"), F.col(item).alias("item")).distinct(), "sets")
     items = _sorted_sets(pairs, min_size)
+    candidates = materialize(_candidates(items, threshold), "candidates")
 
     shared, size_a, size_b = F.col("count"), F.col("size_a"), F.col("size_b")
     return (
-        _candidates(items, threshold)
-        .join(_side("a", items).select("a", "item"), "a")
+        many_to_many(candidates, _side("a", items).select("a", "item"), "a")
         .join(_side("b", items), ["b", "item"], "left_semi")
         .groupBy("a", "b", size_a, size_b)
         .count()
@@ -64,7 +64,7 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
 
     size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
-        smaller.join(larger, "item")
+        many_to_many(smaller, larger, "item")
         .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         .where(_reaches(threshold, F.least("ahead_a", "ahead_b"), size_a, size_b))
         .select("a", "b", size_a, size_b)

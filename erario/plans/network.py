@@ -9,7 +9,7 @@ from erario.functions.measures import MEMBER_COUNT, NET_TOTAL, or_zero, total
 from erario.functions.suppliers import has_supplier
 from erario.operators.communities import bipartite_communities
 from erario.operators.dedup import first_rows
-from erario.operators.joins import lookup
+from erario.operators.joins import hot_keys, lookup
 from erario.operators.pagerank import bipartite_pagerank
 from erario.operators.set_similarity import similar_sets
 from erario.runtime import materialize
@@ -53,16 +53,17 @@ def supplier_centrality(expenses: DataFrame, iterations: int = 20) -> DataFrame:
     return bipartite_pagerank(payments(expenses), SUPPLIER, MEMBER, iterations)
 
 
-def circles(expenses: DataFrame, iterations: int = 5) -> DataFrame:
+def circles(expenses: DataFrame) -> DataFrame:
     """One row per member and per supplier, with the circle that they mostly deal in.
 
     ``inside_share`` is the part of the node's money that stays in its circle, and ``cohesion`` the
     same for the circle as a whole. Several members with a cohesion near 1 are a lead for an audit.
     """
     edges = materialize(payments(expenses), "payments")
-    members, suppliers = bipartite_communities(edges, MEMBER, SUPPLIER, iterations)
+    members, suppliers = bipartite_communities(edges, MEMBER, SUPPLIER)
+    busy_suppliers = hot_keys(edges, [SUPPLIER])
     edges = lookup(edges, members.withColumnRenamed("community", "member_circle"), [MEMBER])
-    edges = lookup(edges, suppliers.withColumnRenamed("community", "supplier_circle"), [SUPPLIER])
+    edges = lookup(edges, suppliers.withColumnRenamed("community", "supplier_circle"), [SUPPLIER], hot=busy_suppliers)
 
     inside = F.when(F.col("member_circle") == F.col("supplier_circle"), F.col("weight"))
     ends = ([MEMBER, "member_circle"], [SUPPLIER, "supplier_circle"])

@@ -103,9 +103,26 @@ def test_profiles_are_grouped_as_well_as_by_the_best_of_many_k_means_runs(spark,
     assert dict(saved.collect()) == pytest.approx(dict.fromkeys(range(5), 1.0))
 
 
-@pytest.mark.parametrize(("members", "dimensions"), [(1, 512), (9, 512), (9, 2)])
-def test_fewer_distinct_profiles_than_groups_leave_no_distance(spark, tmp_path, monkeypatch, members, dimensions):
-    monkeypatch.setattr(profiles, "DIMENSIONS", dimensions)
+def test_every_one_of_many_categories_counts_in_the_grouping(spark, tmp_path):
+    """Only their 300 rare categories tell the five groups apart; the 600 most used ones are common to all."""
+    rows = [(member, "1", f"common {kind}", 1) for member in range(15) for kind in range(600)]
+    rows += [(member, "1", f"rare {member % 5} {kind}", 1) for member in range(15) for kind in range(300)]
+    found = models.cluster_member_profiles(spark, made_up(tmp_path, rows)).toPandas()
+    assert sorted(found.groupby("cluster_id")[MEMBER].agg(sorted)) == [[n, n + 5, n + 10] for n in range(5)]
+    assert found.distance.max() < 1e-6
+
+
+def test_unrelated_categories_are_not_scored(spark, tmp_path):
+    rows = [(1, "7", "taxi", 10)] * 3 + [(1, "8", "hotel", 10)] + [(1, f"9{n}", f"other {n}", 10) for n in range(200)]
+    expenses = exports.expenses(spark, made_up(tmp_path, rows))
+    category.train(expenses, str(tmp_path / "model"))
+    cases = expenses.where(F.col(SUPPLIER) == "8").select(F.lit(0).alias("case"), category._inputs().alias("inputs"))
+    scores = category.score_proposals(category.load(spark, str(tmp_path / "model")), cases)
+    assert rows_of(scores, "label") == [("hotel",), ("taxi",)]
+
+
+@pytest.mark.parametrize("members", [1, 9])
+def test_fewer_distinct_profiles_than_groups_leave_no_distance(spark, tmp_path, members):
     data_dir = made_up(tmp_path, [(member, "1", ["", "A", "B"][member % 3], 1) for member in range(members)] * 20)
     found = models.cluster_member_profiles(spark, data_dir)
     assert rows_of(found, MEMBER, "distance") == [(member, 0.0) for member in range(members)]

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from erario.operators import edit_distance, ordered, set_similarity
+from erario.errors import NotConverged
+from erario.operators import edit_distance, joins, ordered, set_similarity
+from erario.operators.communities import bipartite_communities
 from erario.operators.components import connected_components
 from erario.operators.joins import hot_keys, hot_keys_from_counts, lookup
 from erario.operators.ordered import ceiling_join, magnitude, numbered, order_statistics, running_totals
@@ -143,6 +145,7 @@ def test_one_edit_pairs_miss_nothing(spark, monkeypatch, chunk):
 @pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(1, 2), Fraction(1)])
 def test_similar_sets_miss_nothing(spark, monkeypatch, threshold):
     monkeypatch.setattr(set_similarity, "SMALL_SET", 5)
+    monkeypatch.setattr(joins, "PAIRS_PER_BLOCK", 20)
     chance = random.Random(8)
     sets = [{0, *chance.sample([*range(1, 10), 100 + owner], chance.randint(0, 9))} for owner in range(90)]
     wanted = [
@@ -153,3 +156,29 @@ def test_similar_sets_miss_nothing(spark, monkeypatch, threshold):
     memberships = integers(spark, "who what", [(owner, item) for owner, items in enumerate(sets) for item in items] * 2)
     found = set_similarity.similar_sets(memberships, "who", "what", threshold, min_size=2)
     assert wanted and rows_of(found) == wanted
+
+
+def test_a_key_that_is_popular_on_both_sides_is_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PAIRS_PER_BLOCK", 1000)
+    left, right = (integers(spark, f"key {side}", [(int(n < 200), n) for n in range(203)]) for side in "ab")
+    joined = joins.many_to_many(left, right, "key")
+    assert rows_of(joined) == rows_of(left.join(right, "key"))
+    assert max(Counter(joined.select(F.spark_partition_id()).collect()).values()) < 200 * 200 / 3
+
+
+def test_communities_run_until_no_node_would_gain_by_moving(spark):
+    chance = random.Random(9)
+    edges = sorted({(a, 100 + (a + chance.randrange(14)) % 60) for a in range(60) for _ in range(7)})
+    frame = integers(spark, "a b", edges)
+    with pytest.raises(NotConverged):
+        bipartite_communities(frame, "a", "b", max_turns=5)
+    label = {node: community for side in bipartite_communities(frame, "a", "b") for node, community in side.collect()}
+
+    for ends in (edges, [(b, a) for a, b in edges]):
+        degrees, volumes = Counter(node for node, _ in ends), Counter(label[other] for _, other in ends)
+        links = Counter((node, label[other]) for node, other in ends)
+
+        def gain(node: int, community: int) -> int:
+            return links[node, community] * len(edges) - degrees[node] * volumes[community]
+
+        assert all(gain(node, community) <= gain(node, label[node]) for node, community in links)
