@@ -8,8 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.errors import JobError
-from erario.jobs import extract, gold, publish, reprocess, staging, summary, transform, validate
-from erario.jobs.refresh import STAGES, MonthlyRefresh
+from erario.jobs import compact, extract, gold, publish, reprocess, staging, summary, transform, validate
+from erario.jobs.refresh import STAGES, MonthlyRefresh, refresh_from_bronze
 from erario.models import category, disallowance
 from erario.plans import reports
 from erario.plans.views import VIEWS
@@ -17,6 +17,7 @@ from erario.queries import catalog
 from erario.schema import EXPENSES, MEMBER_TABLE, MEMBERS, Month
 from erario.session import build_session
 from erario.sources.api import Api, LiveApi, RecordedApi
+from erario.sources.bronze import BronzeFolder
 from erario.sources.lake import LAYERS, Lake
 from erario.sources.warehouse import Warehouse
 
@@ -37,10 +38,6 @@ REPORTS = {
 MODELS = {"category": category.train_and_test, "disallowance": disallowance.train_and_test}
 
 
-def _api(source: str) -> Api:
-    return LiveApi(source) if source.startswith(("http://", "https://")) else RecordedApi(source)
-
-
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant.astimezone(timezone.utc) if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
@@ -51,7 +48,8 @@ OPTIONS = {
     "--published": dict(required=True, help="root that the lake is published to"),
     "--warehouse": dict(required=True, help="folder of the staging and Gold tables"),
     "--database": dict(default="erario", help="catalog database of those tables"),
-    "--api": dict(type=_api, help="base URL of the API, or a folder of recorded answers"),
+    "--api": dict(help="base URL of the API, or a folder of recorded answers"),
+    "--connections": dict(type=int, default=LiveApi.connections, help="requests to the API under way at once"),
     "--month": dict(type=Month.parse, required=True, metavar="YYYY-MM"),
     "--months": dict(type=Month.parse, nargs="+", metavar="YYYY-MM", help="default: all"),
     "--member-limit": dict(type=int, default=0, help="fetch expenses for the first N members only; 0 means all"),
@@ -60,6 +58,8 @@ OPTIONS = {
     "--table": dict(choices=staging.TABLES, default="all"),
     "--strategy": dict(choices=EXPENSE_WRITERS, default="replace", help="how new expenses meet the stored ones"),
     "--layer": dict(choices=(*LAYERS, "all"), default="all"),
+    "--file-by-file": dict(action="store_true", help="replace files only, never a folder's earlier copy"),
+    "--file-mb": dict(type=int, default=compact.TARGET_FILE_BYTES >> 20, help="target size of a file"),
     "--mode": dict(choices=staging.WRITE_MODES, default="truncate"),
     "--target": dict(choices=gold.TARGETS, default="all"),
     "--archive": dict(required=True, help="folder that holds the deputados and despesas array files"),
@@ -74,7 +74,8 @@ OPTIONS = {
     "query": dict(choices=catalog(), metavar="QUERY"),
 }
 _WAREHOUSE = ("--warehouse", "--database")
-_REFRESH_OPTIONS = ("--api", "--lake", "--published", *_WAREHOUSE, "--month", "--member-limit", "--loaded-at")
+_API = ("--api", "--connections")
+_REFRESH_OPTIONS = (*_API, "--lake", "--published", *_WAREHOUSE, "--month", "--member-limit", "--loaded-at")
 
 
 def command(*options: str) -> Callable:
@@ -103,6 +104,13 @@ class Commands:
         """Take one month from the API to the Gold tables and views."""
         self._monthly_refresh().run(self.args.skip)
 
+    @command("--lake", "--published", *_WAREHOUSE, "--months", "--loaded-at")
+    def refresh_months(self) -> None:
+        """Run a refresh without extraction for many months at once. One that fails stops no other."""
+        fates = refresh_from_bronze(self.lake, self.published, self.warehouse, self.loaded_at, self.args.months)
+        if failed := [f"{month} is {fate}" for month, fate in sorted(fates.items()) if fate != "published"]:
+            raise JobError("; ".join(failed))
+
     @command("stage", *_REFRESH_OPTIONS)
     def stage(self) -> None:
         """Run one stage of a refresh, as a scheduler's task."""
@@ -113,18 +121,18 @@ class Commands:
         """Go on with a refresh that was stopped."""
         self._monthly_refresh().resume()
 
-    @command("--api", "--lake", "--loaded-at")
+    @command(*_API, "--lake", "--loaded-at")
     def extract_members(self) -> None:
         """Land the member list in Bronze."""
         extract.extract_members(self._required_api(), self.lake, self.loaded_at.date())
 
-    @command("--api", "--lake", "--month", "--member-limit", "--loaded-at")
+    @command(*_API, "--lake", "--month", "--member-limit", "--loaded-at")
     def extract_expenses(self) -> None:
         """Land the member list and one month's expenses in Bronze."""
         day = self.loaded_at.date()
         extract.extract_expenses(self._required_api(), self.lake, self.args.month, day, self.args.member_limit)
 
-    @command("--api", "--lake", "--months")
+    @command(*_API, "--lake", "--months")
     def retry(self) -> None:
         """Resume the member scans that failed."""
         months = self.args.months or self.lake.failed_scans.months()
@@ -142,11 +150,15 @@ class Commands:
     def import_archive(self) -> None:
         """Build Silver from snapshots kept as JSON array files."""
         if self.args.table != EXPENSES.name:
-            transform.import_archived_members(self.args.archive, self.lake, self.loaded_at)
+            transform.build_members(BronzeFolder(self.spark, self.args.archive), self.lake, self.loaded_at)
         if self.args.table != MEMBERS.name:
-            refused = transform.import_archived_expenses(self.args.archive, self.lake, self.loaded_at)
-            if refused:
-                raise JobError(f"refused for malformed files: {', '.join(map(str, refused))}")
+            transform.import_archived_expenses(self.args.archive, self.lake, self.loaded_at)
+
+    @command("--lake", "--months", "--file-mb")
+    def compact(self) -> None:
+        """Rewrite fragmented Silver months as few files, ordered by member."""
+        months = compact.compact(self.lake.expenses, self.args.months, self.args.file_mb << 20)
+        log.info("compacted %d month(s)", len(months))
 
     @command("--lake", "--months")
     def validate(self) -> None:
@@ -154,10 +166,11 @@ class Commands:
         validate.validate_members(self.lake)
         validate.validate_expenses(self.lake, self.args.months or self.lake.expenses.months())
 
-    @command("--lake", "--published", "--layer", "--months")
+    @command("--lake", "--published", "--layer", "--months", "--file-by-file")
     def publish(self) -> None:
         """Copy Bronze and Silver to another root."""
-        publish.publish(self.lake, self.published, self.args.layer, self.args.months)
+        args = self.args
+        publish.publish(self.lake, self.published, args.layer, args.months, whole_folders=not args.file_by_file)
 
     @command("--lake", *_WAREHOUSE, "--table", "--months", "--mode")
     def load(self) -> None:
@@ -207,12 +220,14 @@ class Commands:
 
     def _monthly_refresh(self) -> MonthlyRefresh:
         args, stores = self.args, (self.lake, self.published, self.warehouse)
-        return MonthlyRefresh(args.api, *stores, args.month, self.loaded_at, args.member_limit)
+        return MonthlyRefresh(args.api and self._required_api(), *stores, args.month, self.loaded_at, args.member_limit)
 
     def _required_api(self) -> Api:
         if self.args.api is None:
             raise JobError("this command fetches data and needs --api")
-        return self.args.api
+        if self.args.api.startswith(("http://", "https://")):
+            return LiveApi(self.args.api, connections=self.args.connections)
+        return RecordedApi(self.args.api)
 
     def _deliver(self, result: DataFrame) -> None:
         if self.args.output:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,13 @@ SCAN_RESULTS = {
 }
 
 
+class Landing(NamedTuple):
+    """The ``snapshots`` that an extraction wrote, and the number of ``records`` in them."""
+
+    snapshots: list[Snapshot]
+    records: int
+
+
 def fetched_order() -> list[Column]:
     """``member_position`` and ``record_position``, both from 1, of an extracted expense."""
     return [
@@ -47,17 +55,17 @@ def extract_members(api: Api, lake: Lake, day: date) -> Snapshot:
     return _land_members(lake, fetch_members(api, lake.spark), day)
 
 
-def extract_expenses(api: Api, lake: Lake, month: Month, day: date, member_limit: int = 0) -> Snapshot:
+def extract_expenses(api: Api, lake: Lake, month: Month, day: date, member_limit: int = 0) -> Landing:
     """Land the member list, and the month's expenses of its first ``member_limit`` entries; 0 means all.
 
     If the list fails or one of those entries has no readable id, raise and write nothing.
     """
     members = fetch_members(api, lake.spark)
     scans = list_scans(members, month, member_limit)
-    _, (snapshot,) = in_parallel(
+    _, landing = in_parallel(
         lake.spark, lambda: _land_members(lake, members, day), lambda: land_scans(api, lake, scans, [month], day)
     )
-    return snapshot
+    return landing
 
 
 def fetch_members(api: Api, spark: SparkSession) -> DataFrame:
@@ -96,33 +104,40 @@ def scans_in(attempts: DataFrame) -> DataFrame:
     return materialize(scans.withColumn(MEMBER, member_of("endpoint")), "scans")
 
 
-def land_scans(api: Api, lake: Lake, scans: DataFrame, months: Sequence[Month], day: date) -> list[Snapshot]:
+def land_scans(
+    api: Api, lake: Lake, scans: DataFrame, months: Sequence[Month], day: date, objects_only: bool = True
+) -> Landing:
     """Run scans such as those of :func:`list_scans` and land one snapshot per month, even an empty one.
 
-    A failed scan adds no records and does not stop the others. It goes on the lake's list of failed
-    scans, and the pages that it did receive are held for :func:`retry_failed_scans`.
+    A failed scan adds no records and does not stop the others. It goes on the lake's list of failed scans, and
+    the pages that it did receive are held for :func:`retry_failed_scans`. A record that is no JSON object cannot
+    carry its member, so it fails its scan; without ``objects_only`` it is wrapped in an object instead.
     """
     attempts = api.expenses(scans)
-    pages = materialize(paging.read_pages(attempts, api.paging), "expense-pages")
+    pages = materialize(paging.read_pages(attempts, api.paging, objects_only).where("reached"), "expense-pages")
     scans = scans.select(*SCAN, "member_position", MEMBER, F.lit(day).alias("dt_carga"))
-    failed = lookup(scans, pages.where("failed").select(*SCAN, F.col("pagina").alias("failed_page")), SCAN, "inner")
+    pages = materialize(lookup(paging.with_failed_page(pages), scans, SCAN, "inner"), "member-pages")
+    is_complete, is_held = F.col("failed_page").isNull(), F.col("pagina") < F.col("failed_page")
     snapshots = [Snapshot(EXPENSES.name, *month, day) for month in months]
 
-    def record_failures() -> None:
-        lake.failed_scans.replace(failed, months)
-        if failures := lake.failed_scans.read(months).count():
-            log.warning("%d member scan(s) failed and are listed in %s", failures, lake.failed_scans.path)
+    def hold_pages() -> None:
+        # Stored first, so that the planner knows how few they are and moves no body to meet them.
+        held = materialize(pages.where(is_held).drop("member_position").distinct(), "held-pages")
+        lake.held_pages.replace(paging.with_answers(held, attempts), months)
 
-    in_parallel(
+    (records, failures), *_ = in_parallel(
         lake.spark,
-        lambda: lake.bronze.write(EXPENSES.name, snapshots, _bronze_records(scans, pages, attempts)),
-        lambda: lake.held_pages.replace(paging.with_answers(paging.interrupted_pages(pages), attempts), months),
-        record_failures,
+        pages.agg(F.sum(F.when(is_complete, F.col("records"))), F.count_if("failed")).first,
+        lambda: lake.bronze.write(EXPENSES.name, snapshots, _bronze_records(pages.where(is_complete), attempts)),
+        lambda: lake.failed_scans.replace(pages.where("failed"), months),
+        hold_pages,
     )
-    return snapshots
+    if failures:
+        log.warning("%d member scan(s) failed and are listed in %s", failures, lake.failed_scans.path)
+    return Landing(snapshots, records or 0)
 
 
-def retry_failed_scans(api: Api, lake: Lake, months: Sequence[Month]) -> DataFrame:
+def retry_failed_scans(api: Api, lake: Lake, months: Sequence[Month], objects_only: bool = True) -> DataFrame:
     """Resume the listed scans at their failed page, and add those that now end to their snapshots.
 
     Scans that fail again stay listed. Returns one row per scan with its ``failed_page``, whether it was
@@ -135,12 +150,13 @@ def retry_failed_scans(api: Api, lake: Lake, months: Sequence[Month]) -> DataFra
 
     held = lookup(lake.held_pages.read(months), scans, SCAN, "left_semi")
     attempts = materialize(held.unionByName(api.resume(scans)), "resumed-attempts")
-    pages = materialize(paging.read_pages(attempts, api.paging), "resumed-pages")
+    pages = materialize(paging.read_pages(attempts, api.paging, objects_only), "resumed-pages")
+    recovered = lookup(paging.complete_pages(pages), listed.drop("failed_page"), SCAN, "inner")
     results = paging.summarise(pages, api.paging).select(*SCAN, (~F.col("failed")).alias("recovered"), "records")
     outcome, _ = in_parallel(
         lake.spark,
         lambda: materialize(lookup(listed, results, SCAN, "inner"), "retries"),
-        lambda: lake.bronze.extend(EXPENSES.name, snapshots, _bronze_records(listed, pages, attempts)),
+        lambda: lake.bronze.extend(EXPENSES.name, snapshots, _bronze_records(recovered, attempts)),
     )
     lake.failed_scans.replace(outcome.where(~F.col("recovered")), months)
     return outcome.select(*SCAN, "failed_page", "recovered", "records").distinct()
@@ -185,10 +201,9 @@ def _land_members(lake: Lake, members: DataFrame, day: date) -> Snapshot:
     return snapshot
 
 
-def _bronze_records(scans: DataFrame, pages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The records of the complete scans. The API leaves the member out of them, so it is written in."""
-    records = paging.records(lookup(paging.complete_pages(pages), scans, SCAN, "inner"), attempts)
-    return records.select(
+def _bronze_records(pages: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The records of pages that name their member. The API leaves the member out of them, so it is written in."""
+    return paging.records(pages, attempts).select(
         (F.shiftleft("member_position", RECORD_BITS) + F.col("record_position")).alias("posicao"),
         *MONTH,
         "dt_carga",

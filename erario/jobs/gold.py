@@ -10,7 +10,7 @@ from erario.functions.measures import combined_spending
 from erario.functions.months import in_months
 from erario.plans import star
 from erario.plans.views import VIEWS
-from erario.runtime import in_parallel, spread
+from erario.runtime import in_parallel
 from erario.schema import EXPENSES, FACT_TABLE, GOLD_TABLES, MEMBER_TABLE, MEMBERS, MONTH, Month
 from erario.sources.warehouse import Warehouse
 
@@ -29,21 +29,26 @@ def build_gold(warehouse: Warehouse, target: str = "all") -> None:
     if target not in TARGETS:
         raise ValueError(f"target must be one of {', '.join(TARGETS)}")
     if target != "views":
-        build_tables(warehouse, warehouse.table(MEMBERS.name), warehouse.table(EXPENSES.name))
+        build_tables(warehouse, warehouse.table(MEMBERS.name), warehouse.table(EXPENSES.name), by_month=True)
     if target != "tables":
         create_views(warehouse)
 
 
-def build_tables(warehouse: Warehouse, members: DataFrame, expenses: DataFrame) -> None:
-    """Create or replace the four dimensions and the fact table."""
+def build_tables(warehouse: Warehouse, members: DataFrame, expenses: DataFrame, by_month: bool = False) -> None:
+    """Create or replace the four dimensions and the fact table. For ``by_month``, see :func:`write_fact`."""
     staging = {MEMBERS: members, EXPENSES: expenses}
     writes = [partial(warehouse.replace, name, build(staging[source])) for name, (build, source) in DIMENSIONS.items()]
-    in_parallel(warehouse.spark, partial(write_fact, warehouse, expenses), *writes)
+    in_parallel(warehouse.spark, partial(write_fact, warehouse, expenses, by_month), *writes)
 
 
-def write_fact(warehouse: Warehouse, expenses: DataFrame) -> None:
-    """Store the fact table by reference month. Staging is loaded month by month, so it needs no regrouping."""
-    warehouse.replace(FACT_TABLE, spread(star.fact(expenses), *MONTH))
+def write_fact(warehouse: Warehouse, expenses: DataFrame, by_month: bool = False) -> None:
+    """Store the fact table by reference month.
+
+    Unless the expenses already lie ``by_month``, as those in staging do, they are regrouped first. Otherwise
+    every task would write a small file into every month.
+    """
+    fact = star.fact(expenses)
+    warehouse.replace(FACT_TABLE, fact if by_month else fact.hint("rebalance", *MONTH))
 
 
 def read_fact(warehouse: Warehouse, months: Iterable[Month] | None = None) -> DataFrame:

@@ -1,29 +1,40 @@
 """Copy the Bronze and Silver layers to another storage root."""
 
 import logging
-from collections.abc import Callable, Collection
-from functools import partial
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario import storage
 from erario.errors import MissingData
-from erario.runtime import in_parallel
-from erario.schema import EXPENSES, MEMBERS, Month
-from erario.sources.bronze import by_entity
+from erario.schema import EXPENSES, MEMBERS, Month, Snapshot
+from erario.sources import files
+from erario.sources.bronze import snapshot_folder
 from erario.sources.lake import LAYERS, Lake
-from erario.sources.tables import month_levels
+from erario.sources.swaps import WHOLE, FolderSwap
+from erario.sources.tables import month_folder, month_levels
 
 log = logging.getLogger(__name__)
 
+# The snapshot, month or member table that a file lies in.
+_DATA_FOLDER = rf"^(bronze/.*?/dt_carga=[^/]+|silver/{EXPENSES.name}/[^/]+/[^/]+|silver/{MEMBERS.name})/"
 
-def publish(source: Lake, destination: Lake, layer: str = "all", months: Collection[Month] | None = None) -> None:
-    """Copy ``bronze``, ``silver`` or ``all`` under the same relative paths, without a shuffle.
 
-    A published folder replaces its earlier copy; everything else at the destination stays. With
-    ``months``, the expenses of other months are left out. A missing layer is an error, an empty one
-    a warning.
+def publish(
+    source: Lake,
+    destination: Lake,
+    layer: str = "all",
+    months: Collection[Month] | None = None,
+    *,
+    whole_folders: bool = True,
+) -> None:
+    """Copy every file of ``bronze``, ``silver`` or ``all`` to the same relative path, byte for byte.
+
+    A snapshot, a Silver month or the member table replaces its earlier copy whole, once all files have arrived.
+    Without ``whole_folders``, each file only replaces its namesake, which suits files with stable names.
+    Everything else at the destination stays. With ``months``, only their expenses and the members are copied.
+    A missing layer is an error, an empty one a warning.
     """
     spark = source.spark
     if layer not in (*LAYERS, "all"):
@@ -31,15 +42,37 @@ def publish(source: Lake, destination: Lake, layer: str = "all", months: Collect
     if storage.absolute(spark, source.root) == storage.absolute(spark, destination.root):
         raise ValueError("a lake cannot be published onto itself")
 
-    copies = []
-    for name in LAYERS if layer == "all" else [layer]:
+    layers = LAYERS if layer == "all" else (layer,)
+    for name in layers:
         if not storage.exists(spark, f"{source.root}/{name}"):
             raise MissingData(f"{source.root} has no {name} layer")
-        found = (_bronze_copies if name == "bronze" else _silver_copies)(source, destination, months)
-        if not found:
+
+    swaps = {
+        "bronze": FolderSwap(spark, destination.bronze.root, f"{destination.versions}/published"),
+        f"silver/{MEMBERS.name}": destination.members.swap,
+        f"silver/{EXPENSES.name}": destination.expenses.swap,
+    }
+    data = _data_folders(source, destination, layers, months)
+    paths = [f"{root}/{folder}".rstrip("/") for root, folders in data.items() for folder in folders]
+    stage = swaps["bronze"].new_stage()
+
+    is_staged = F.regexp_extract("caminho", _DATA_FOLDER, 1).isin(paths if whole_folders else [])
+    listed = files.listing(spark, source.root, layers if months is None else paths)
+    copied = files.copied(listed.withColumn("target", is_staged.cast("int")), source.root, [destination.root, stage])
+    counts = dict(copied.groupBy(F.substring_index("caminho", "/", 1)).count().collect())
+    for name in layers:
+        if name not in counts:
             log.warning("the %s layer of %s has nothing to publish", name, source.root)
-        copies += found
-    in_parallel(spark, *copies)
+    if whole_folders:
+        for root, folders in data.items():
+            swaps[root].commit(f"{stage}/{root}", folders)
+
+
+def checksums(lake: Lake) -> DataFrame:
+    """Every file of a lake with its ``size_bytes`` and ``sha256``, to prove that a copy is faithful."""
+    contents = files.read(files.listing(lake.spark, lake.root), lake.root)
+    size = F.length("content").cast("bigint").alias("size_bytes")
+    return contents.select("caminho", size, F.sha2("content", 256).alias("sha256"))
 
 
 def inventory(lake: Lake) -> DataFrame:
@@ -62,19 +95,26 @@ def inventory(lake: Lake) -> DataFrame:
     )
 
 
-def _bronze_copies(source: Lake, destination: Lake, months: Collection[Month] | None) -> list[Callable[[], None]]:
+def _data_folders(
+    source: Lake, destination: Lake, layers: Collection[str], months: Collection[Month] | None
+) -> dict[str, list[str]]:
+    """The snapshots, months and tables to publish, as folders below their parts of the lake."""
+    found = {}
+    if "bronze" in layers:
+        found["bronze"] = [snapshot_folder(snapshot) for snapshot in _snapshots(source, destination, months)]
+    if "silver" in layers:
+        source.members.swap.finish()
+        source.expenses.swap.finish()
+        stored = [month for month in source.expenses.months() if months is None or month in months]
+        found[f"silver/{EXPENSES.name}"] = [month_folder(*month) for month in stored]
+        found[f"silver/{MEMBERS.name}"] = [WHOLE] if source.members.exists() else []
+    return found
+
+
+def _snapshots(source: Lake, destination: Lake, months: Collection[Month] | None) -> list[Snapshot]:
     snapshots = source.bronze.listing()
-    if months is not None:
-        # A monthly run need not send the whole history of the member list again.
-        published = set(destination.bronze.listing()) - set(source.bronze.latest_members())
-        snapshots = [each for each in snapshots if (each.period in months if each.period else each not in published)]
-    return [partial(source.bronze.copy_to, destination.bronze, *group) for group in by_entity(snapshots).items()]
-
-
-def _silver_copies(source: Lake, destination: Lake, months: Collection[Month] | None) -> list[Callable[[], None]]:
-    copies = []
-    if source.members.exists():
-        copies.append(lambda: destination.members.replace(source.members.read()))
-    if stored := [month for month in source.expenses.months() if months is None or month in months]:
-        copies.append(lambda: destination.expenses.replace(source.expenses.read(stored), stored))
-    return copies
+    if months is None:
+        return snapshots
+    # A monthly run need not send the whole history of the member list again.
+    published = set(destination.bronze.listing()) - set(source.bronze.latest_members())
+    return [each for each in snapshots if (each.period in months if each.period else each not in published)]

@@ -1,4 +1,4 @@
-"""Take one month from the API to the Gold tables and views."""
+"""Take a month from the API, or many from Bronze, to the Gold tables and views."""
 
 import json
 import logging
@@ -11,10 +11,12 @@ from typing import NamedTuple
 from erario import storage
 from erario.errors import JobError, MissingData
 from erario.jobs import extract, gold, publish, staging, transform, validate
+from erario.operators.checks import errors
 from erario.runtime import in_parallel
-from erario.schema import EXPENSES, Month
+from erario.schema import Month
 from erario.sources.api import Api
 from erario.sources.lake import Lake
+from erario.sources.tables import month_folder, months_in
 from erario.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,14 +59,21 @@ class MonthlyRefresh:
 
     def resume(self) -> None:
         """Go on from the first stage that the stored progress does not show as done."""
-        done = takewhile(lambda result: result.status == "done", self.progress())
-        self.run(skip=[result.stage for result in done])
+        done = [result.stage for result in takewhile(lambda result: result.status == "done", self.progress())]
+        if done[-1:] == ["quality"] and not self._is_checked():
+            done.pop()
+        self.run(skip=done)
 
     def run_stage(self, stage: str) -> None:
-        """Run one stage, as a scheduler's task does. It is refused while an earlier stage stands as failed."""
+        """Run one stage, as a scheduler's task does. It is refused while an earlier stage stands as failed.
+
+        ``load`` is also refused unless Silver, as it is now, has passed ``quality``. Only :meth:`run` can waive that.
+        """
         for earlier in self.progress()[: STAGES.index(stage)]:
             if earlier.status == "failed":
                 raise JobError(f"{self.month}: cannot run {stage} because {earlier.stage} failed")
+        if stage == "load" and self.month in self.lake.expenses.months() and not self._is_checked():
+            raise JobError(f"{self.month}: cannot run load because quality has not passed since Silver was written")
         self._run(stage)
 
     def progress(self) -> list[StageResult]:
@@ -77,6 +86,17 @@ class MonthlyRefresh:
     def _progress_file(self) -> str:
         return f"{self.lake.progress_folder}/{self.month}.json"
 
+    @property
+    def _checked_file(self) -> str:
+        return f"{self.lake.progress_folder}/{self.month}.checked"
+
+    def _silver_version(self) -> str:
+        folders = (self.lake.members.path, f"{self.lake.expenses.path}/{month_folder(*self.month)}")
+        return "\n".join(storage.version_of(self.lake.spark, folder) for folder in folders)
+
+    def _is_checked(self) -> bool:
+        return storage.read_text(self.lake.spark, self._checked_file) == self._silver_version()
+
     def _run(self, stage: str) -> None:
         """Run a stage and record its outcome. Later stages count as not run from then on."""
         place = STAGES.index(stage)
@@ -94,8 +114,7 @@ class MonthlyRefresh:
         if self.api is None:
             raise JobError("the extract stage needs an API")
         day = self.loaded_at.astimezone(timezone.utc).date()
-        snapshot = extract.extract_expenses(self.api, self.lake, self.month, day, self.member_limit)
-        return self.lake.bronze.read(EXPENSES.name, [snapshot]).count()
+        return extract.extract_expenses(self.api, self.lake, self.month, day, self.member_limit).records
 
     def _transform(self) -> int:
         in_parallel(
@@ -106,12 +125,14 @@ class MonthlyRefresh:
         return self._silver_rows()
 
     def _quality(self) -> int:
+        version = self._silver_version()
         *_, rows = in_parallel(
             self.lake.spark,
             lambda: validate.validate_members(self.lake),
             lambda: validate.validate_expenses(self.lake, [self.month]),
             self._silver_rows,
         )
+        storage.write_text(self.lake.spark, self._checked_file, version)
         return rows
 
     def _load(self) -> int:
@@ -128,3 +149,43 @@ class MonthlyRefresh:
 
     def _silver_rows(self) -> int:
         return self.lake.expenses.read([self.month]).count()
+
+
+def refresh_from_bronze(
+    lake: Lake, published: Lake, warehouse: Warehouse, loaded_at: datetime, months: Collection[Month] | None = None
+) -> dict[Month, str]:
+    """Run the stages after extraction for many months at once, by default for all that Bronze has.
+
+    Returns each month's fate: ``malformed`` if a file of its snapshot is, ``rejected`` if it fails a check,
+    ``blocked`` if the members are missing, malformed or fail theirs, else ``published``. A month that fails
+    stops no other, and the lake's audit tables say why it did. Gold then holds exactly the published months;
+    if they are blocked, it stays as it was.
+    """
+
+    def members_pass() -> bool:
+        try:
+            transform.build_members(lake.bronze, lake, loaded_at)
+            validate.validate_members(lake)
+        except JobError as refusal:
+            log.error("%s", refusal)
+            return False
+        return True
+
+    def judge_months() -> dict[Month, str]:
+        raw = transform.latest_expenses(lake.bronze, lake, months)
+        transform.write_expenses(raw, lake, loaded_at)
+        lake.expense_checks.replace(validate.stored_expense_report(lake, raw.accepted), raw.accepted)
+        rejected = months_in(errors(lake.expense_checks.read(raw.accepted)))
+        groups = {"published": raw.accepted, "rejected": rejected, "malformed": raw.refused}
+        return {month: fate for fate, group in groups.items() for month in group}
+
+    has_members, fates = in_parallel(lake.spark, members_pass, judge_months)
+    passed = [month for month, fate in fates.items() if fate == "published"]
+    publish.publish(lake, published, "bronze", months)
+    if not has_members:
+        return fates | dict.fromkeys(passed, "blocked")
+    publish.publish(lake, published, "silver", passed)
+    storage.make_folder(lake.spark, published.expenses.path)
+    staging.load_staging(published, warehouse, months=passed)
+    gold.build_gold(warehouse)
+    return fates

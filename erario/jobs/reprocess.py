@@ -1,14 +1,17 @@
 """Rebuild Silver and Gold from Bronze without fetching, for instance after the cleaning rules change."""
 
+import logging
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from erario.errors import JobError
 from erario.functions.measures import EXPENSE_COUNT, spending
 from erario.functions.months import in_months
 from erario.jobs.gold import build_gold
 from erario.jobs.staging import load_staging
+from erario.jobs.transform import latest_expenses, latest_members
 from erario.operators.checks import errors
 from erario.plans import quality
 from erario.plans.cleaning import clean
@@ -19,6 +22,8 @@ from erario.sources.lake import Lake
 from erario.sources.tables import clustered_by_month, months_in
 from erario.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 REPLACED = "replaced"
 REJECTED = "rejected"
 UNTOUCHED = "untouched"
@@ -27,20 +32,24 @@ UNTOUCHED = "untouched"
 def reprocess(bronze: Bronze, lake: Lake, warehouse: Warehouse, loaded_at: datetime) -> dict[Month, str]:
     """Clean every month's latest snapshot, replace the months that pass, and rebuild staging and Gold.
 
-    The checks run before anything is replaced, so a bad snapshot cannot displace a good month; if the
-    members fail, every month is rejected. The reports are kept in the lake. Returns each month's fate.
+    The checks run before anything is replaced, so a bad or malformed snapshot cannot displace a good month;
+    if the members fail, every month is rejected. The reports are kept in the lake. Returns each month's fate.
     """
     spark = lake.spark
-    snapshots = bronze.latest_expenses()
-    months = [snapshot.period for snapshot in snapshots]
+    raw = latest_expenses(bronze, lake)
+    months = raw.accepted
 
     def checked_members() -> tuple[DataFrame, bool]:
-        rows = materialize(clean(bronze.read(MEMBERS.name, bronze.latest_members()), MEMBERS, loaded_at), "members")
+        try:
+            rows = materialize(clean(latest_members(bronze, lake), MEMBERS, loaded_at), "members")
+        except JobError as refusal:
+            log.error("%s", refusal)
+            rows = small_frame(spark, MEMBERS.silver_columns)
         lake.member_checks.replace(quality.member_report(spark, rows))
         return rows, errors(lake.member_checks.read()).isEmpty()
 
     def checked_expenses() -> tuple[DataFrame, set[Month]]:
-        rows = materialize(clean(bronze.read(EXPENSES.name, snapshots), EXPENSES, loaded_at), "expenses")
+        rows = materialize(clean(raw.records, EXPENSES, loaded_at), "expenses")
         lake.expense_checks.replace(quality.expense_report(spark, rows, months))
         return rows, set(months) - set(months_in(errors(lake.expense_checks.read(months))))
 
@@ -53,7 +62,7 @@ def reprocess(bronze: Bronze, lake: Lake, warehouse: Warehouse, loaded_at: datet
         )
     load_staging(lake, warehouse)
     build_gold(warehouse)
-    return {month: REPLACED if members_pass and month in passing else REJECTED for month in months}
+    return {month: REPLACED if members_pass and month in passing else REJECTED for month in sorted(months + raw.refused)}
 
 
 def month_totals(expenses: DataFrame, statuses: Mapping[Month, str]) -> DataFrame:

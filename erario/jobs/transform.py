@@ -1,14 +1,14 @@
 """Build the Silver tables from the latest Bronze snapshots."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario import storage
-from erario.errors import MissingData
+from erario.errors import MalformedSnapshot, MissingData
 from erario.functions.months import in_months
 from erario.operators.merge import upsert
 from erario.plans import cleaning
@@ -22,13 +22,46 @@ from erario.sources.tables import clustered_by_month, months_in
 
 log = logging.getLogger(__name__)
 
+# An error message names this many malformed files.
+NAMED_FILES = 10
 
-def build_members(bronze: Bronze, lake: Lake, loaded_at: datetime) -> None:
-    """Replace the Silver members with the latest snapshot. Older snapshots are not merged in."""
+
+class RawMonths(NamedTuple):
+    """The ``records`` of the ``accepted`` months, and the months ``refused`` for a malformed file."""
+
+    records: DataFrame
+    accepted: list[Month]
+    refused: list[Month]
+
+    def require_all(self) -> None:
+        """Raise if any month was refused."""
+        if self.refused:
+            raise MalformedSnapshot(f"refused for malformed files: {', '.join(map(str, self.refused))}")
+
+
+def latest_members(bronze: Bronze, lake: Lake) -> DataFrame:
+    """The records of the latest member snapshot. Raises if there is none or if it has a malformed file."""
     snapshots = bronze.latest_members()
     if not snapshots:
         raise MissingData("no member snapshot")
-    lake.members.replace(cleaning.clean(bronze.read(MEMBERS.name, snapshots), MEMBERS, loaded_at))
+    records, malformed = bronze.read_leniently(MEMBERS.name, snapshots)
+    if malformed is not None:
+        listed = lake.malformed_member_files
+        listed.replace(malformed)
+        if first := [row.caminho for row in listed.read().orderBy("caminho").take(NAMED_FILES)]:
+            raise MalformedSnapshot(f"refused the members for {', '.join(first)}; {listed.path} lists all such files")
+    return records
+
+
+def latest_expenses(bronze: Bronze, lake: Lake, months: Iterable[Month] | None = None) -> RawMonths:
+    """The latest snapshots of ``months``, by default of all. A requested month without any is an error."""
+    snapshots = bronze.latest_expenses(months)
+    return _screened(lake, *bronze.read_leniently(EXPENSES.name, snapshots), [each.period for each in snapshots])
+
+
+def build_members(bronze: Bronze, lake: Lake, loaded_at: datetime) -> None:
+    """Replace the Silver members with the latest snapshot. Older snapshots are neither merged in nor a fallback."""
+    lake.members.replace(cleaning.clean(latest_members(bronze, lake), MEMBERS, loaded_at))
 
 
 def build_expenses(
@@ -36,24 +69,30 @@ def build_expenses(
 ) -> list[Month]:
     """Replace Silver months with their latest snapshots and return them; by default all that have one.
 
-    A month whose latest snapshot is empty ends up empty. A requested month without any is an error.
+    A month whose latest snapshot is empty ends up empty. One with a malformed file keeps what Silver has, and
+    is raised as an error after the others are written.
     """
-    snapshots = bronze.latest_expenses(months)
-    months = [snapshot.period for snapshot in snapshots]
-    rows = cleaning.clean(bronze.read(EXPENSES.name, snapshots), EXPENSES, loaded_at)
-    lake.expenses.replace(clustered_by_month(rows, months), months)
-    return months
+    raw = latest_expenses(bronze, lake, months)
+    write_expenses(raw, lake, loaded_at)
+    raw.require_all()
+    return raw.accepted
+
+
+def write_expenses(raw: RawMonths, lake: Lake, loaded_at: datetime, order: Sequence[str] = ("posicao",)) -> None:
+    """Replace the accepted months of Silver with their cleaned records."""
+    rows = cleaning.clean(raw.records, EXPENSES, loaded_at, order)
+    lake.expenses.replace(clustered_by_month(rows, raw.accepted), raw.accepted)
 
 
 def build_expenses_with_quarantine(
     bronze: Bronze, lake: Lake, loaded_at: datetime, months: Iterable[Month] | None = None
 ) -> None:
     """Like :func:`build_expenses`, but rows that would fail the checks go to the quarantine table instead."""
-    snapshots = bronze.latest_expenses(months)
-    months = [snapshot.period for snapshot in snapshots]
+    raw = latest_expenses(bronze, lake, months)
+    months = raw.accepted
     is_bad = F.col("reasons") != ""
     rows = (
-        cleaning.typed(bronze.read(EXPENSES.name, snapshots), EXPENSES)
+        cleaning.typed(raw.records, EXPENSES)
         .withColumn("reasons", broken_rules())
         # Only bad rows need their raw text, which would otherwise be most of the shuffle.
         .withColumn("registro", F.when(is_bad, F.col("registro")))
@@ -64,58 +103,37 @@ def build_expenses_with_quarantine(
         lambda: lake.expenses.replace(cleaning.stamped(rows.where(~is_bad), EXPENSES, loaded_at), months),
         lambda: lake.quarantine.replace(rows.where(is_bad), months),
     )
+    raw.require_all()
 
 
 def merge_expenses(bronze: Bronze, lake: Lake, loaded_at: datetime, months: Iterable[Month] | None = None) -> DataFrame:
     """Upsert the latest snapshots into Silver, keeping claims that the source no longer shows.
 
-    Only months with source rows are rewritten. Returns the whole table with each row's ``action``.
+    Only months with source rows are rewritten, once each. A malformed file stops the merge before it begins.
+    Returns the whole table with each row's ``action``.
     """
-    records = bronze.read(EXPENSES.name, bronze.latest_expenses(months))
-    source = materialize(cleaning.clean(records, EXPENSES, loaded_at), "merge-source")
+    raw = latest_expenses(bronze, lake, months)
+    raw.require_all()
+    source = materialize(cleaning.clean(raw.records, EXPENSES, loaded_at), "merge-source")
     touched = months_in(source)
-    merged = lake.expenses.update(
-        lambda stored: clustered_by_month(upsert(stored, source, [*EXPENSES.key, *MONTH]), touched), touched
-    )
+    merge = upsert(lake.expenses.read(touched), source, [*EXPENSES.key, *MONTH])
+    lake.expenses.update(clustered_by_month(merge.rows, touched))
     untouched = lake.expenses.read(set(lake.expenses.months()) - set(touched))
-    return untouched.withColumn("action", F.lit("kept")).unionByName(merged)
-
-
-def import_archived_members(root: str, lake: Lake, loaded_at: datetime) -> None:
-    """Build the Silver members from the latest ``deputados/dt_carga=`` folder of JSON array files in ``root``.
-
-    A malformed file fails the job before the table is touched.
-    """
-    folders = storage.folders(lake.spark, root, f"{MEMBERS.name}/dt_carga=*")
-    if not folders:
-        raise MissingData(f"{root} has no member snapshot")
-    records = materialize(array_files.read_records(lake.spark, root, folders[-1:], strict=True), "archived-records")
-    lake.members.replace(cleaning.clean(records, MEMBERS, loaded_at, array_files.RECORD_ORDER))
-
+    return untouched.withColumn("action", F.lit("kept")).unionByName(merge.explained(lake.expenses.read(touched)))
 
-def import_archived_expenses(root: str, lake: Lake, loaded_at: datetime) -> list[Month]:
-    """Build Silver months from the latest snapshots in an archive of JSON array files.
-
-    A month with a malformed file is refused whole and keeps what Silver has; its bad files are listed
-    in the lake's ``malformed_files``. Returns the refused months.
-    """
-    found = array_files.snapshot_folders(lake.spark, root)
-    newest = set(latest(found.values()))
-    if not newest:
-        return []
-    months = {snapshot.period for snapshot in newest}
-    records = array_files.read_records(lake.spark, root, [folder for folder in found if found[folder] in newest])
-    records = materialize(records.select("*", *array_files.month_of_path("caminho")), "archived-records")
-
-    lake.malformed_files.replace(records.where("malformed"), months)
-    refused = months_in(lake.malformed_files.read(months))
-    for month in refused:
-        log.warning("refused %s: its malformed files are listed in %s", month, lake.malformed_files.path)
 
-    accepted = months - set(refused)
-    rows = cleaning.clean(records.where(in_months(accepted)), EXPENSES, loaded_at, array_files.RECORD_ORDER)
-    lake.expenses.replace(clustered_by_month(rows, accepted), accepted)
-    return refused
+def import_archived_expenses(root: str, lake: Lake, loaded_at: datetime) -> None:
+    """Like :func:`build_expenses`, from JSON array files of any name and depth in snapshot folders below ``root``."""
+    snapshot = [*MONTH, "dt_carga"]
+    dated = array_files.archived_files(lake.spark, root).withColumns(array_files.snapshot_of_path()).dropna()
+    dated = materialize(dated, "archived-files")
+    # One row per month, so the calendar bounds the broadcast.
+    newest = F.broadcast(dated.groupBy(*MONTH).agg(F.max("dt_carga").alias("dt_carga")))
+    records = array_files.read_records(lake.spark, root, dated.join(newest, snapshot, "left_semi"))
+    records = materialize(records, "archived-records")
+    raw = _screened(lake, records, records.where("malformed"), months_in(dated))
+    write_expenses(raw, lake, loaded_at, array_files.RECORD_ORDER)
+    raw.require_all()
 
 
 def load_counts(bronze: Bronze, lake: Lake) -> DataFrame:
@@ -136,3 +154,15 @@ def load_counts(bronze: Bronze, lake: Lake) -> DataFrame:
         )
         .where(F.col("dt_carga").isNotNull())
     )
+
+
+def _screened(lake: Lake, records: DataFrame, malformed: DataFrame | None, months: Collection[Month]) -> RawMonths:
+    """Refuse each month that has a ``malformed`` file, and list those files in the lake."""
+    if malformed is None:
+        return RawMonths(records, sorted(months), [])
+    lake.malformed_files.replace(malformed, months)
+    refused = months_in(lake.malformed_files.read(months))
+    for month in refused:
+        log.warning("refused %s: its malformed files are listed in %s", month, lake.malformed_files.path)
+    accepted = sorted(set(months) - set(refused))
+    return RawMonths(records.where(in_months(accepted)), accepted, refused)

@@ -1,6 +1,7 @@
 """Gates that stand between Silver and publication."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +9,7 @@ from erario.errors import MissingData
 from erario.functions.months import in_months
 from erario.operators.checks import enforce
 from erario.plans import quality
+from erario.runtime import in_parallel
 from erario.schema import EXPENSES, MEMBERS, Month
 from erario.sources.lake import Lake
 from erario.sources.tables import months_in
@@ -22,7 +24,21 @@ def validate_expenses(lake: Lake, months: Sequence[Month]) -> None:
     """Check stored expense months. Warnings are logged; any error is raised, with all the others."""
     if not months:
         raise MissingData("there is no expense month to check")
-    enforce(quality.expense_report(lake.spark, lake.expenses.as_stored(months), months), EXPENSES.name)
+    enforce(stored_expense_report(lake, months), EXPENSES.name)
+
+
+def stored_expense_report(lake: Lake, months: Sequence[Month]) -> DataFrame:
+    """The checks of stored months. Each is judged by the columns of its own files, together with those alike."""
+    alone = dict(zip(months, in_parallel(lake.spark, *(partial(lake.expenses.as_stored, [each]) for each in months))))
+    alike: dict[tuple, list[Month]] = {}
+    for month, rows in alone.items():
+        alike.setdefault(() if rows is None else tuple(rows.dtypes), []).append(month)
+
+    def report(group: list[Month]) -> DataFrame:
+        rows = alone[group[0]] if len(group) == 1 else lake.expenses.as_stored(group)
+        return quality.expense_report(lake.spark, rows, group)
+
+    return reduce(DataFrame.union, map(report, alike.values() or [[]]))
 
 
 def require_months(expenses: DataFrame, months: Sequence[Month]) -> None:

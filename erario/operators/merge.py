@@ -1,19 +1,37 @@
 """Merging by key, for tables without a MERGE statement."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.operators.joins import lookup
+from erario.operators.joins import NO_HOT_KEYS, HotKeys, hot_keys, lookup
+from erario.runtime import materialize
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``target`` with ``source`` merged in, and an ``action`` of ``updated``, ``inserted`` or ``kept``.
+class Merge(NamedTuple):
+    """The merged ``rows``, and what it takes to tell afterwards where each came from."""
 
-    ``source`` has one row per key, which replaces all target rows of that key. Null keys are equal.
+    rows: DataFrame
+    key: Sequence[str]
+    actions: DataFrame
+    hot: HotKeys
+
+    def explained(self, merged: DataFrame) -> DataFrame:
+        """A stored copy of the rows, each with an ``action`` of ``updated``, ``inserted`` or ``kept``."""
+        return lookup(merged, self.actions, self.key, nulls_match=True, hot=self.hot).fillna({"action": "kept"})
+
+
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> Merge:
+    """Merge ``source`` into ``target``. Its one row per key replaces all rows of that key, and null keys are equal.
+
+    The keys that both have are found once, from the key columns alone.
     """
-    kept = lookup(target, source.select(*key), key, "left_anti", nulls_match=True)
-    known = target.select(*key).distinct().withColumn("action", F.lit("updated"))
-    arrived = lookup(source, known, key, nulls_match=True).fillna({"action": "inserted"})
-    return kept.withColumn("action", F.lit("kept")).unionByName(arrived)
+    hot = hot_keys(target, key)
+    matching = lookup(target.select(*key), source.select(*key), key, "left_semi", nulls_match=True, hot=hot)
+    matching = materialize(matching.distinct(), "matching-keys")
+    kept = lookup(target, matching, key, "left_anti", nulls_match=True, hot=hot)
+    updated = matching.withColumn("action", F.lit("updated"))
+    actions = lookup(source.select(*key), updated, key, nulls_match=True, hot=NO_HOT_KEYS)
+    return Merge(kept.unionByName(source), key, actions.fillna({"action": "inserted"}), hot)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT, combined_spending, spending
 from erario.operators.joins import lookup
-from erario.schema import CATEGORY, FACT_TABLE, GOLD_TABLES, MEMBER, MEMBER_LABELS, MEMBER_TABLE, SUPPLIER
+from erario.schema import CATEGORY, FACT_TABLE, GOLD_TABLES, MEMBER, MEMBER_LABELS, MEMBER_TABLE, MONTH, SUPPLIER
 
 
 def member_dimension(members: DataFrame) -> DataFrame:
@@ -48,6 +49,14 @@ def with_members(expenses: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(expenses, labels, [MEMBER]).fillna({"member_found": False})
 
 
+def month_figures(expenses: DataFrame, members: DataFrame) -> DataFrame:
+    """Per reference month: spending, spending members, and the expenses whose member is not in ``members``."""
+    known = members.select(MEMBER, F.lit(True).alias("known")).distinct()
+    per_member = expenses.groupBy(*MONTH, MEMBER).agg(*spending()).join(known, MEMBER, "left")
+    unmatched = F.sum(F.when(F.col("known"), 0).otherwise(F.col(EXPENSE_COUNT))).alias("unmatched_expenses")
+    return per_member.groupBy(*MONTH).agg(*combined_spending(), F.count(MEMBER).alias(MEMBER_COUNT), unmatched)
+
+
 def _known_values(rows: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         rows = rows.where(F.col(column).isNotNull())

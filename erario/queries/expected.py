@@ -17,10 +17,10 @@ def names() -> list[str]:
 
 def sql(name: str) -> str:
     """The complete statement for one query."""
-    return _expand(_FOLDER / f"{name}.sql")
+    return expand((_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
 
 
-def _expand(path: Path) -> str:
-    template = Template(path.read_text(encoding="utf-8").strip())
-    shared = {name: _expand(_FOLDER / "shared" / f"{name}.sql") for name in template.get_identifiers()}
-    return template.substitute(shared)
+def expand(statement: str) -> str:
+    """``statement`` with the shared parts that it names filled in."""
+    template = Template(statement.strip())
+    return template.substitute({name: sql(f"shared/{name}") for name in template.get_identifiers()})

@@ -6,9 +6,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from erario.functions.measures import EXPENSE_COUNT, MEMBER_COUNT
 from erario.jobs import extract
-from erario.jobs.refresh import MonthlyRefresh
-from erario.plans import cleaning, views
+from erario.jobs.refresh import STAGES, MonthlyRefresh, refresh_from_bronze
+from erario.plans import cleaning, star, views
 from erario.queries.sandbox import (
     DEFAULT_MONTH,
     LOAD_DAY,
@@ -17,10 +18,26 @@ from erario.queries.sandbox import (
     empty_lake,
     empty_warehouse,
     failure_logged,
+    restored_lake,
 )
-from erario.runtime import scratch_folder, small_frame
-from erario.schema import EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, MONTH_COLUMNS, NET, TEXT, Field, Month
-from erario.sources import array_files, exports, paging
+from erario.runtime import small_frame
+from erario.schema import (
+    DAY,
+    EXPENSES,
+    FACT_TABLE,
+    GOLD_TABLES,
+    INTEGER,
+    MEMBER,
+    MEMBER_TABLE,
+    MEMBERS,
+    MONTH,
+    MONTH_COLUMNS,
+    NET,
+    TEXT,
+    Field,
+    Month,
+)
+from erario.sources import array_files, paging
 from erario.sources.api import MONTH_PARAMETERS, RecordedApi
 from erario.sources.bronze import BronzeTables
 from erario.sources.tables import months_in
@@ -60,7 +77,7 @@ def extract_first_members(
     api, lake = RecordedApi(data_dir), empty_lake(spark)
     with failure_logged():
         scans = extract.list_scans(extract.fetch_members(api, spark), month, member_limit)
-        (snapshot,) = extract.land_scans(api, lake, scans, [month], LOAD_DAY)
+        (snapshot,) = extract.land_scans(api, lake, scans, [month], LOAD_DAY, objects_only=False).snapshots
         return extract.scan_results(lake, scans, snapshot)
     return small_frame(spark, extract.SCAN_RESULTS)
 
@@ -79,14 +96,13 @@ def retry_failed_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     api, lake = RecordedApi(data_dir), empty_lake(spark)
     scans = extract.scans_in(api.expense_log(spark))
     months = months_in(scans)
-    extract.land_scans(api, lake, scans, months, LOAD_DAY)
-    return extract.retry_failed_scans(api, lake, months).withColumnsRenamed(MONTH_PARAMETERS)
+    extract.land_scans(api, lake, scans, months, LOAD_DAY, objects_only=False)
+    return extract.retry_failed_scans(api, lake, months, objects_only=False).withColumnsRenamed(MONTH_PARAMETERS)
 
 
 def scan_json_array(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record in the archive with its file and place, and one marker row for each unreadable file."""
-    root = scratch_folder(spark, "archive")
-    array_files.unpack(exports.table(spark, data_dir, "bronze_arquivos"), root)
+    root = restored_lake(spark, data_dir, "bronze_arquivos").root
     shown = [MEMBER, "ano", "mes", "nome_fornecedor", NET]
     return cleaning.typed(array_files.read_records(spark, root), EXPENSES, shown).drop("registro")
 
@@ -112,16 +128,32 @@ def refresh_period(spark: SparkSession, data_dir: str, month: Month = DEFAULT_MO
     return views.evaluate("vw_ranking_deputados", *nothing)
 
 
+def refresh_from_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's fate and its figures in Gold, after a run without extraction on a lake of JSON array files."""
+    lake, warehouse = restored_lake(spark, data_dir), empty_warehouse(spark)
+    fates = refresh_from_bronze(lake, empty_lake(spark), warehouse, LOADED_AT)
+    rows = [(*each.period, each.day, fates[each.period]) for each in lake.bronze.latest_expenses()]
+    months = small_frame(spark, {**MONTH_COLUMNS, "dt_carga": DAY, "status": TEXT}, rows)
+    fact, members = (
+        warehouse.table(name) if warehouse.exists(name) else small_frame(spark, GOLD_TABLES[name])
+        for name in (FACT_TABLE, MEMBER_TABLE)
+    )
+    figures = months.join(star.month_figures(fact, members), list(MONTH), "left")
+    return figures.fillna(0, [EXPENSE_COUNT, MEMBER_COUNT, "unmatched_expenses"])
+
+
 def resume_staged_run(spark: SparkSession, data_dir: str, months: Sequence[Month] = RECORDED_MONTHS) -> DataFrame:
-    """The outcome of every stage per month, when runs stop after ``transform`` and resume without the API."""
+    """The outcome of five separate stage calls per month. One month stops after ``transform`` and is resumed."""
     first_job = _refresh(spark, data_dir, months[0])
     rows = []
     for month in months:
         job = replace(first_job, month=month)
         with failure_logged():
-            job.run_stage("extract")
-            job.run_stage("transform")
-            replace(job, api=None).resume()
+            for stage in STAGES[: STAGES.index("transform") + 1] if month == DEFAULT_MONTH else STAGES:
+                job.run_stage(stage)
+            resumed = replace(job, api=None)
+            for stage in [result.stage for result in resumed.progress() if result.status != "done"]:
+                resumed.run_stage(stage)
         rows += [(*month, *result) for result in job.progress()]
     return small_frame(spark, {**MONTH_COLUMNS, "stage": TEXT, "status": TEXT, "expense_rows": INTEGER}, rows)
 

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from erario.errors import JobError
 from erario.runtime import in_parallel, scratch_folder, spread
 from erario.schema import MONTH, Month
-from erario.sources import exports
+from erario.sources import exports, files
 from erario.sources.lake import Lake
 from erario.sources.warehouse import Warehouse
 
@@ -43,6 +43,13 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"erario_{uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
 
 
+def restored_lake(spark: SparkSession, data_dir: str, archive: str = "lago_arquivos") -> Lake:
+    """A new lake on scratch storage that holds the files of an exported ``archive``."""
+    lake = empty_lake(spark).create()
+    files.unpack(exports.table(spark, data_dir, archive), lake.root)
+    return lake
+
+
 def restore_expenses(lake: Lake, data_dir: str) -> None:
     """Store the exported expenses as the lake's Silver months."""
     lake.expenses.replace(spread(exports.expenses(lake.spark, data_dir), *MONTH))

@@ -14,10 +14,10 @@ from erario.queries.sandbox import (
     failure_logged,
     restore_expenses,
     restore_silver,
+    restored_lake,
 )
-from erario.runtime import in_parallel, scratch_folder
+from erario.runtime import in_parallel
 from erario.schema import EXPENSES, MONTH, Month
-from erario.sources import array_files, exports
 from erario.sources.bronze import BronzeTables
 
 
@@ -43,12 +43,20 @@ def silver_expenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_from_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver expenses that the archive yields. One unreadable file disqualifies its whole month."""
-    root, lake = scratch_folder(spark, "archive"), empty_lake(spark)
-    array_files.unpack(exports.table(spark, data_dir, "bronze_arquivos"), root)
-    transform.import_archived_expenses(root, lake, LOADED_AT)
+    archive, lake = restored_lake(spark, data_dir, "bronze_arquivos"), empty_lake(spark)
+    with failure_logged():
+        transform.import_archived_expenses(archive.root, lake, LOADED_AT)
     return lake.expenses.read()
 
 
+def silver_members_from_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members in the latest folder of JSON array files. No rows if one of those files is unreadable."""
+    lake = empty_lake(spark)
+    with failure_logged():
+        transform.build_members(restored_lake(spark, data_dir).bronze, lake, LOADED_AT)
+    return lake.members.read()
+
+
 def sink_silver_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per month after the newest snapshots have overwritten their months in the stored table."""
     lake = empty_lake(spark)

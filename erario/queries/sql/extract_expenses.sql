@@ -1,9 +1,6 @@
 WITH RECURSIVE $extracted
 SELECT member_position, record_position, id_deputado, cod_documento, valor_liquido,
-    if(
-        json_type(registro) = 'OBJECT',
-        json_merge_patch(json_merge_patch(registro, '{"idDeputado": null}'), json_object('idDeputado', id_deputado)),
-        json_object('value', registro::JSON, 'idDeputado', id_deputado)
-    )::VARCHAR AS registro
+    json_merge_patch(json_merge_patch(registro, '{"idDeputado": null}'), json_object('idDeputado', id_deputado))::VARCHAR
+        AS registro
 FROM extracted
 WHERE ano_referencia = 2026 AND mes_referencia = 3

@@ -2,7 +2,9 @@ $entries,
 expense_records AS (
     SELECT ano AS ano_referencia, mes AS mes_referencia, member_position, record_position, registro,
         id_deputado AS listed_id
-    FROM entries JOIN fetched USING (endpoint)
+    FROM entries
+    JOIN (FROM fetched QUALIFY bool_and(json_type(registro) = 'OBJECT') OVER (PARTITION BY endpoint, ano, mes))
+        USING (endpoint)
     WHERE NOT EXISTS (FROM entries WHERE id_deputado IS NULL)
 ),
 $typed_expenses,

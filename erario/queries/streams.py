@@ -12,18 +12,19 @@ from erario.sources.tables import MonthlyTable, Table
 from erario.streaming import monitors, tables
 from erario.streaming.files import Schedule, replay
 
-StreamingJob = Callable[[DataFrame, Table, Schedule], StreamingQuery]
+Kept = Table | tables.MergingTable
+StreamingJob = Callable[[DataFrame, Kept, Schedule], StreamingQuery]
 
 
 def stream_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver expenses after raw records arrived in arbitrary order."""
-    table = MonthlyTable(spark, scratch_folder(spark, "expenses"), tables.EXPENSE_COLUMNS)
+    table = tables.expense_table(spark, scratch_folder(spark, "expenses"))
     return _backfill(tables.maintain_expenses, data_dir, "bronze_despesas", table).drop("posicao")
 
 
 def stream_member_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone who was ever listed, with their newest details and when they were first and last seen."""
-    table = Table(spark, scratch_folder(spark, "members"), tables.MEMBER_COLUMNS)
+    table = tables.member_table(spark, scratch_folder(spark, "members"))
     return _backfill(tables.maintain_members, data_dir, "bronze_deputados", table).drop("posicao")
 
 
@@ -42,14 +43,14 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series, built up batch by batch."""
     table = Table(spark, scratch_folder(spark, "monthly-totals"), monitors.MONTHLY_COLUMNS)
-    return _backfill(monitors.track_monthly_totals, data_dir, "despesas", table)
+    return _backfill(monitors.track_monthly_totals, data_dir, "despesas", table).drop(monitors.LAST_BATCH)
 
 
 def stream_party_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending per party and state, built up batch by batch."""
     table = Table(spark, scratch_folder(spark, "party-spend"), monitors.PARTY_COLUMNS)
     job = partial(monitors.track_party_spend, members=exports.members(spark, data_dir))
-    return _backfill(job, data_dir, "despesas", table)
+    return _backfill(job, data_dir, "despesas", table).drop(monitors.LAST_BATCH)
 
 
 def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def stream_api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(monitors.monitor_api, data_dir, "api_despesas", table)
 
 
-def _backfill(job: StreamingJob, data_dir: str, source: str, table: Table) -> DataFrame:
+def _backfill(job: StreamingJob, data_dir: str, source: str, table: Kept) -> DataFrame:
     spark = table.spark
     stream = replay(exports.table(spark, data_dir, source), scratch_folder(spark, "arrivals"))
     job(stream, table, Schedule(scratch_folder(spark, "progress"))).awaitTermination()

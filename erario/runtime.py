@@ -114,11 +114,11 @@ def small_frame(spark: SparkSession, columns: Columns, rows: Iterable[Sequence]
     return spark.createDataFrame(table, ddl(columns))
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle.
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from typing import Protocol
 from urllib.error import HTTPError
@@ -25,7 +27,8 @@ from pyspark.sql.types import StructType
 
 from erario.operators.dedup import first_rows
 from erario.operators.joins import lookup
-from erario.runtime import materialize, small_frame
+from erario.operators.ordered import numbered
+from erario.runtime import in_parallel, materialize, scratch_folder, ship_package, small_frame
 from erario.schema import INTEGER, TEXT, ddl
 from erario.sources import exports
 from erario.sources.paging import ATTEMPT_COLUMNS, FIRST_ERROR_STATUS, RECORDS_FIELD, SCAN, SCAN_COLUMNS, Paging
@@ -108,7 +111,8 @@ def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
 class LiveApi:
     """Fetches from the executors, with at most ``connections`` requests under way. Times are in seconds.
 
-    Every call stores its attempts before it returns, so that no later step repeats a request.
+    A task runs ``scans_per_task`` scans and stores their attempts, so a lost task repeats only those, and no
+    later step repeats a request.
     """
 
     base_url: str
@@ -117,6 +121,7 @@ class LiveApi:
     retry_pause: float = 3.0
     page_pause: float = 0.5
     connections: int = 4
+    scans_per_task: int = 50
     get: Callable[[str, float], tuple[int | None, str | None]] = http_get
 
     def member_list(self, spark: SparkSession) -> DataFrame:
@@ -139,7 +144,18 @@ class LiveApi:
                 for attempt in self._attempts(scan, order):
                     yield pa.RecordBatch.from_pylist([scan | attempt], arrow_schema)
 
-        return materialize(scans.distinct().repartition(self.connections, *key).mapInArrow(fetch, schema), "attempts")
+        spark = scans.sparkSession
+        ship_package(spark)
+        folder = scratch_folder(spark, "attempts")
+        queue = materialize(numbered(scans.distinct(), scans.columns, "number"), "queued-scans")
+
+        def store_group(group: int) -> None:
+            own = F.col("number").between(group * self.scans_per_task + 1, (group + 1) * self.scans_per_task)
+            queue.where(own).coalesce(1).mapInArrow(fetch, schema).write.parquet(f"{folder}/{group}")
+
+        groups = range(max(1, math.ceil(queue.count() / self.scans_per_task)))
+        in_parallel(spark, *(partial(store_group, group) for group in groups), at_once=self.connections)
+        return spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
 
     def _attempts(self, scan: dict, order: Mapping[str, str]) -> Iterator[dict]:
         month = {parameter: scan[column] for column, parameter in MONTH_PARAMETERS.items() if column in scan}

@@ -1,54 +1,37 @@
 """Archives in which every file is one JSON array of records."""
 
-import posixpath
-import re
-from collections.abc import Iterator, Sequence
-from datetime import date
-from urllib.parse import unquote, urlsplit
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario import storage
 from erario.functions import json_text
-from erario.runtime import small_frame
-from erario.schema import EXPENSES, INTEGER, MONTH, TEXT, Snapshot
+from erario.functions.coerce import to_day
+from erario.schema import INTEGER, MONTH, TEXT
+from erario.sources import files
 
 RECORD_ORDER = ("caminho", "record_position")
 
-_SNAPSHOT_FOLDER = r"(?:^|/)ano=([0-9]{4})/mes=(0[1-9]|1[0-2])/dt_carga=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+_SNAPSHOT_FOLDER = r"(?:^|/)(?:ano=([0-9]{4})/mes=(0[1-9]|1[0-2])/)?dt_carga=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
+# What Hadoop leaves beside the files that it writes.
+_MARKER = r"(?:^|/)(?:_SUCCESS|\.[^/]+\.crc)$"
 
 
-def snapshot_folders(spark: SparkSession, root: str) -> dict[str, Snapshot]:
-    """The folders below ``root`` that hold files of an expense snapshot, even empty files."""
-    prefix = _path_prefix(spark, root)
-    found = {}
-    for uri in storage.files_of(_whole_files(spark, [root])):
-        path = unquote(uri).partition(prefix)[2]
-        if match := re.search(_SNAPSHOT_FOLDER, path):
-            try:
-                day = date.fromisoformat(match[3])
-            except ValueError:
-                continue
-            found[path[: match.end() - 1]] = Snapshot(EXPENSES.name, int(match[1]), int(match[2]), day)
-    return found
+def archived_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` but success markers and checksums."""
+    return files.listing(spark, root).where(~F.col("caminho").rlike(_MARKER))
 
 
-def month_of_path(path: Column | str) -> list[Column]:
-    """The reference month columns, from the folders in a file's path."""
-    return [
-        F.regexp_extract(path, _SNAPSHOT_FOLDER, group).cast(INTEGER).alias(column)
-        for group, column in enumerate(MONTH, 1)
-    ]
+def snapshot_of_path() -> dict[str, Column]:
+    """The reference month and the load day that the folders in ``caminho`` name; null where they do not."""
+    year, month, day = (F.regexp_extract("caminho", _SNAPSHOT_FOLDER, group) for group in (1, 2, 3))
+    return {**dict(zip(MONTH, (year.try_cast(INTEGER), month.try_cast(INTEGER)))), "dt_carga": to_day(day)}
 
 
-def read_records(spark: SparkSession, root: str, folders: Sequence[str] = ("",), strict: bool = False) -> DataFrame:
-    """One row per array element: ``caminho`` below the root, ``record_position``, ``malformed`` and ``registro``.
+def read_records(spark: SparkSession, root: str, chosen: DataFrame | None = None, strict: bool = False) -> DataFrame:
+    """One row per array element: the columns of its file, ``record_position``, ``malformed`` and ``registro``.
 
-    A file that is not exactly one UTF-8 JSON array gives a single row with position 0 and ``malformed``
-    set, or, if ``strict``, fails the job. An array cannot be split, so each file is read by one task.
+    The ``chosen`` files are read, by default all :func:`archived_files`. One that is not exactly one UTF-8 JSON
+    array gives a single row with position 0 and ``malformed`` set, or, if ``strict``, fails the job. An array
+    cannot be split, so each file is read by one task.
     """
 
     def row(position: Column, record: Column) -> Column:
@@ -63,54 +46,6 @@ def read_records(spark: SparkSession, root: str, folders: Sequence[str] = ("",),
         refusal = F.raise_error(F.concat(F.lit("not a JSON array: "), "caminho"))
     else:
         refusal = F.array(row(F.lit(0), F.lit(None)))
-    return _texts(spark, root, folders).select("caminho", F.inline(F.coalesce(elements, refusal)))
-
-
-def unpack(archive: DataFrame, root: str) -> None:
-    """Restore a table of files to a folder: the executors write each ``conteudo`` to ``root/caminho``."""
-    spark = archive.sparkSession
-    storage.make_folder(spark, root)
-    # Arrow knows Hadoop's `s3a` scheme as `s3`.
-    root_uri = re.sub("^s3a:", "s3:", storage.uri(spark, root))
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root_uri)
-        for batch in batches:
-            for name, content in zip(batch["caminho"].to_pylist(), batch["conteudo"]):
-                path = posixpath.normpath(f"{base}/{name}")
-                if not path.startswith(f"{base}/"):
-                    raise ValueError(f"{name} would be written outside the archive's folder")
-                file_system.create_dir(posixpath.dirname(path))
-                with file_system.open_output_stream(path, compression=None) as stream:
-                    stream.write(content.as_buffer())
-            yield batch.select(["caminho"])
-
-    archive.select("caminho", "conteudo").mapInArrow(write, "caminho string").write.save(format="noop", mode="append")
-
-
-def _texts(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """Every file's ``caminho`` and ``text``, which is null if the file is empty or not UTF-8."""
-    prefix = _path_prefix(spark, root)
-
-    def relative(uri: str) -> Column:
-        decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-        return F.substr(decoded, F.instr(decoded, prefix) + len(prefix)).alias("caminho")
-
-    files = _whole_files(spark, [f"{root}/{folder}" for folder in folders])
-    text = F.try_validate_utf8(F.col("content").cast(TEXT))
-    scanned = files.select(relative("_metadata.file_path"), text.alias("text"))
-
-    # Spark lists files of length zero but does not scan them. Comparing the names opens no file.
-    listed = small_frame(spark, {"uri": TEXT}, zip(storage.files_of(files))).select(relative("uri"))
-    empty = listed.join(scanned.select("caminho"), "caminho", "left_anti")
-    return scanned.unionByName(empty, allowMissingColumns=True)
-
-
-def _whole_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-
-
-def _path_prefix(spark: SparkSession, root: str) -> str:
-    """What precedes a file's relative path in its decoded URI."""
-    parts = urlsplit(storage.uri(spark, root))
-    return unquote(parts.netloc + parts.path).rstrip("/") + "/"
+    chosen = archived_files(spark, root) if chosen is None else chosen
+    texts = files.read(chosen, root).withColumn("text", F.try_validate_utf8(F.col("content").cast(TEXT)))
+    return texts.select(*chosen.columns, F.inline(F.coalesce(elements, refusal)))

@@ -1,9 +1,10 @@
 """The Bronze layer: dated snapshots of raw records."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,17 @@ from pyspark.sql import functions as F
 
 from erario import storage
 from erario.errors import MissingData
-from erario.runtime import in_parallel, small_frame
+from erario.operators.ordered import numbered
+from erario.runtime import in_parallel, materialize, small_frame
 from erario.schema import EXPENSES, MEMBERS, MONTH, SNAPSHOT_COLUMNS, Columns, Month, Snapshot, ddl, latest
-from erario.sources import exports
+from erario.sources import array_files, exports, files
 from erario.sources.tables import MONTH_LEVELS, month_folder, month_levels
 
 _RECORD = {"posicao": "bigint", "registro": "string"}
+_SUFFIX = ".json"
+_WRITTEN_BY_SPARK = re.compile(r"part-\d{5,}-[0-9a-f-]{36}")
+# In array files, `posicao` has the rank of the file's path above these bits and the place in the array below.
+_ARRAY_BITS = 32
 
 
 class Bronze(ABC):
@@ -32,6 +38,10 @@ class Bronze(ABC):
     def read(self, entity: str, snapshots: Sequence[Snapshot]) -> DataFrame:
         """The records of some snapshots of one entity."""
 
+    def read_leniently(self, entity: str, snapshots: Sequence[Snapshot]) -> tuple[DataFrame, DataFrame | None]:
+        """The records, and the files that would make :meth:`read` fail; None if there can be none."""
+        return self.read(entity, snapshots), None
+
     def snapshots(self, entity: str) -> list[Snapshot]:
         """Every snapshot of one entity."""
         return [snapshot for snapshot in self.listing() if snapshot.entity == entity]
@@ -97,19 +107,22 @@ class BronzeTables(Bronze):
     def read(self, entity: str, snapshots: Sequence[Snapshot]) -> DataFrame:
         if entity not in (MEMBERS.name, EXPENSES.name):
             return small_frame(self.spark, _columns_of(entity))
-        # The list of days reaches the Parquet reader and skips most row groups.
+        # These plain lists reach the Parquet reader and skip most row groups.
         rows = self.records(entity).where(F.col("dt_carga").isin(sorted({snapshot.day for snapshot in snapshots})))
         if _is_monthly(entity):
+            years, months = list({each.year for each in snapshots}), list({each.month for each in snapshots})
+            rows = rows.where(F.col("ano_referencia").isin(years) & F.col("mes_referencia").isin(months))
             labels = [f"{snapshot.year}/{snapshot.month}/{snapshot.day}" for snapshot in snapshots]
             rows = rows.where(F.concat_ws("/", *MONTH, "dt_carga").isin(labels))
         return rows
 
 
 class BronzeFolder(Bronze):
-    """Snapshots as JSON Lines under ``<entity>[/ano=YYYY/mes=MM]/dt_carga=YYYY-MM-DD``.
+    """Snapshots as the ``.json`` files directly in ``<entity>[/ano=YYYY/mes=MM]/dt_carga=YYYY-MM-DD``.
 
-    Each line holds a record's ``posicao`` and its untouched text, ``registro``. Unlike one JSON array
-    per snapshot, such files can be written and read by many tasks without losing the record order.
+    They are written as JSON Lines, each with a record's ``posicao`` and its untouched text, ``registro``. Such
+    files can be written and read by many tasks without losing the record order. A snapshot from elsewhere
+    consists of files that are each one JSON array; its records are ordered by path and then by place.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -120,17 +133,23 @@ class BronzeFolder(Bronze):
         found = []
         for pattern in ("*/dt_carga=*", "*/ano=*/mes=*/dt_carga=*"):
             for folder in storage.folders(self.spark, self.root, pattern):
+                if not storage.any_file(self.spark, f"{self.root}/{folder}", _SUFFIX):
+                    continue
                 entity, *period, day = (level.rpartition("=")[2] for level in folder.split("/"))
                 year, month = [None if part == storage.NULL_FOLDER else int(part) for part in period] or (None, None)
                 found.append(Snapshot(_entity_of(entity), year, month, date.fromisoformat(day)))
         return found
 
     def read(self, entity: str, snapshots: Sequence[Snapshot]) -> DataFrame:
-        columns = _columns_of(entity)
-        if not snapshots:
-            return small_frame(self.spark, columns)
-        rows = self._load(entity, snapshots).withColumnsRenamed(dict(zip(MONTH_LEVELS, MONTH)))
-        return rows.select(*(F.col(name).cast(kind) for name, kind in columns.items()))
+        lines, arrays = self._by_format(snapshots)
+        return self._records(entity, lines, self._elements(arrays, strict=True) if arrays else None)
+
+    def read_leniently(self, entity: str, snapshots: Sequence[Snapshot]) -> tuple[DataFrame, DataFrame | None]:
+        lines, arrays = self._by_format(snapshots)
+        if not arrays:
+            return self._records(entity, lines, None), None
+        elements = materialize(self._elements(arrays, strict=False), "array-records")
+        return self._records(entity, lines, elements.where("NOT malformed")), elements.where("malformed")
 
     def write(self, entity: str, snapshots: Sequence[Snapshot], records: DataFrame) -> None:
         """Store snapshots, even empty ones. Each replaces that of the same day; other days stay."""
@@ -149,18 +168,43 @@ class BronzeFolder(Bronze):
         new = records.join(self.read(entity, snapshots).select(*place), place, "left_anti")
         _as_stored(entity, new).write.save(self._path(entity), "json", "append", list(_levels(entity)))
 
-    def copy_to(self, other: "BronzeFolder", entity: str, snapshots: Sequence[Snapshot]) -> None:
-        """Copy snapshots line by line, without sorting or shuffling them."""
-        lines = self._load(entity, snapshots)
-        storage.replace_folders(lines, other._path(entity), "json", list(_levels(entity)), map(_day_folder, snapshots))
-
     def _path(self, entity: str) -> str:
         return f"{self.root}/{_entity_folder(entity)}"
 
-    def _load(self, entity: str, snapshots: Sequence[Snapshot]) -> DataFrame:
-        paths = [f"{self._path(entity)}/{_day_folder(snapshot)}" for snapshot in snapshots]
+    def _by_format(self, snapshots: Sequence[Snapshot]) -> tuple[list[str], list[str]]:
+        """The folders of the snapshots in JSON Lines, and of those in array files."""
+        lines, arrays = [], []
+        for folder in map(snapshot_folder, snapshots):
+            name = storage.any_file(self.spark, f"{self.root}/{folder}", _SUFFIX)
+            (lines if _WRITTEN_BY_SPARK.match(name or "") else arrays).append(folder)
+        return lines, arrays
+
+    def _records(self, entity: str, line_folders: Sequence[str], elements: DataFrame | None) -> DataFrame:
+        columns = _columns_of(entity)
+        parts = [self._lines(entity, line_folders)] if line_folders else []
+        parts += [] if elements is None else [elements]
+        typed = [part.select(*(F.col(name).cast(kind) for name, kind in columns.items())) for part in parts]
+        return reduce(DataFrame.union, typed) if typed else small_frame(self.spark, columns)
+
+    def _lines(self, entity: str, folders: Sequence[str]) -> DataFrame:
         schema = ddl({**_RECORD, **dict.fromkeys(_levels(entity), "string")})
-        return self.spark.read.option("basePath", self._path(entity)).json(paths, schema, mode="FAILFAST")
+        reader = self.spark.read.option("basePath", self._path(entity))
+        lines = reader.json([f"{self.root}/{folder}" for folder in folders], schema, mode="FAILFAST")
+        complaint = F.concat(F.lit("a line lacks posicao or registro in "), F.col("_metadata.file_path"))
+        is_record = F.assert_true(F.col("posicao").isNotNull() & F.col("registro").isNotNull(), complaint).isNull()
+        return lines.where(is_record).withColumnsRenamed(dict(zip(MONTH_LEVELS, MONTH)))
+
+    def _elements(self, folders: Sequence[str], strict: bool) -> DataFrame:
+        listed = files.listing(self.spark, self.root, folders, recursive=False)
+        ranked = numbered(listed.where(F.col("caminho").endswith(_SUFFIX)), ["caminho"], "file_rank")
+        position = F.shiftleft("file_rank", _ARRAY_BITS) + F.col("record_position")
+        elements = array_files.read_records(self.spark, self.root, ranked, strict)
+        return elements.withColumns({"posicao": position, **array_files.snapshot_of_path()})
+
+
+def snapshot_folder(snapshot: Snapshot) -> str:
+    """The path of a snapshot below the root of a :class:`BronzeFolder`."""
+    return f"{_entity_folder(snapshot.entity)}/{_day_folder(snapshot)}"
 
 
 def _is_monthly(entity: str) -> bool:

@@ -15,6 +15,7 @@ TABLES = {
     "bronze_despesas": EXPENSES.bronze_columns,
     "bronze_cargas": {"caminho": TEXT, **SNAPSHOT_COLUMNS},
     "bronze_arquivos": {"caminho": TEXT, "conteudo": TEXT},
+    "lago_arquivos": {"caminho": TEXT, "conteudo": TEXT},
     "api_deputados": _REQUEST_LOG,
     "api_despesas": {"endpoint": TEXT, "ano": INTEGER, "mes": INTEGER, **_REQUEST_LOG},
 }

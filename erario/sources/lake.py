@@ -23,16 +23,20 @@ SUMMARY_VERSIONS = {**MONTH_COLUMNS, "as_of": DAY}
 class Lake:
     """The tables under ``root``, which can be any URI that Spark can write to.
 
-    Only ``bronze`` and ``silver`` are published. ``audit`` holds what an operator looks at after a run.
+    Only ``bronze`` and ``silver`` are published. ``audit`` holds what an operator looks at after a run,
+    and ``_versions`` the folders that are about to replace others or have been replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root = root.rstrip("/")
+        self.versions = f"{root}/_versions"
 
         self.bronze = BronzeFolder(spark, f"{root}/bronze")
-        self.members = Table(spark, f"{root}/silver/{MEMBERS.name}", MEMBERS.silver_columns)
-        self.expenses = MonthlyTable(spark, f"{root}/silver/{EXPENSES.name}", EXPENSES.silver_columns)
+        self.members, self.expenses = (
+            kind(spark, f"{root}/silver/{entity.name}", entity.silver_columns, f"{self.versions}/{entity.name}")
+            for kind, entity in ((Table, MEMBERS), (MonthlyTable, EXPENSES))
+        )
 
         self.member_history = Table(spark, f"{root}/gold/member_history", MEMBER_HISTORY)
         self.member_summary = MonthlyTable(spark, f"{root}/gold/member_summary", MEMBER_SUMMARY)
@@ -42,6 +46,7 @@ class Lake:
         self.failed_scans = MonthlyTable(spark, f"{root}/audit/failed_scans", FAILED_SCANS)
         self.held_pages = MonthlyTable(spark, f"{root}/audit/held_pages", SCAN_COLUMNS | ATTEMPT_COLUMNS)
         self.malformed_files = MonthlyTable(spark, f"{root}/audit/malformed_files", MALFORMED_FILES)
+        self.malformed_member_files = Table(spark, f"{root}/audit/malformed_member_files", {"caminho": TEXT})
         self.quarantine = MonthlyTable(spark, f"{root}/audit/quarantine", QUARANTINE)
         self.member_checks = Table(spark, f"{root}/audit/member_checks", REPORT_COLUMNS)
         self.expense_checks = MonthlyTable(spark, f"{root}/audit/expense_checks", MONTH_COLUMNS | REPORT_COLUMNS)

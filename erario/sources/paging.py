@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import json_text
 from erario.operators.dedup import first_rows
-from erario.operators.joins import lookup
+from erario.operators.joins import NO_HOT_KEYS, lookup
 from erario.operators.ordered import running_totals
 from erario.runtime import spread
 from erario.schema import INTEGER, MONTH_COLUMNS, TEXT
@@ -41,17 +41,19 @@ class Paging:
     max_pages: int | None = None
 
 
-def read_pages(attempts: DataFrame, paging: Paging) -> DataFrame:
+def read_pages(attempts: DataFrame, paging: Paging, objects_only: bool = False) -> DataFrame:
     """One row per page that has attempts.
 
     ``reached`` tells whether the scan gets as far as this page, and ``failed`` whether it fails there.
     ``id_resposta`` is the attempt that served it after ``requests`` tries, with ``records`` records.
-    ``records_before`` counts those of the scan's earlier pages.
+    ``records_before`` counts those of the scan's earlier pages. With ``objects_only``, a scan also fails at a
+    page that is served with a record that is no JSON object.
     """
     scan = _scan_of(attempts)
     page = F.col("pagina")
-    judged = spread(attempts).select(*scan, page, "id_resposta", _record_count().alias("records"))
+    judged = spread(attempts).select(*scan, page, "id_resposta", F.inline(F.array(_verdict())))
     good_attempt = F.when(F.col("records").isNotNull(), F.col("attempt"))
+    usable = F.col("all_objects") if objects_only else F.lit(True)
     pages = (
         first_rows(judged, [*scan, "pagina"], ["id_resposta"], paging.attempts, "attempt")
         .groupBy(*scan, page)
@@ -59,10 +61,11 @@ def read_pages(attempts: DataFrame, paging: Paging) -> DataFrame:
             F.min_by("id_resposta", good_attempt).alias("id_resposta"),
             F.coalesce(F.min_by("records", good_attempt), F.lit(0)).alias("records"),
             F.coalesce(F.min(good_attempt), F.lit(paging.attempts)).alias("requests"),
+            F.coalesce(F.min_by(usable, good_attempt), F.lit(False)).alias("usable"),
         )
     )
 
-    leads_on = (page >= 1) & (F.col("records") > 0)
+    leads_on = (page >= 1) & (F.col("records") > 0) & F.col("usable")
     pages = running_totals(
         pages,
         {"pages": leads_on.cast("int"), "records": F.when(leads_on, F.col("records"))},
@@ -75,7 +78,7 @@ def read_pages(attempts: DataFrame, paging: Paging) -> DataFrame:
         *scan,
         page,
         reached.alias("reached"),
-        (reached & F.col("id_resposta").isNull()).alias("failed"),
+        (reached & ~F.col("usable")).alias("failed"),
         "id_resposta",
         "requests",
         "records",
@@ -105,29 +108,32 @@ def summarise(pages: DataFrame, paging: Paging) -> DataFrame:
     )
 
 
-def complete_pages(pages: DataFrame) -> DataFrame:
-    """The pages of the scans that did not fail."""
+def with_failed_page(pages: DataFrame) -> DataFrame:
+    """``pages``, each with the ``failed_page`` of its scan, which is null if the scan did not fail."""
     scan = _scan_of(pages)
-    return lookup(pages, pages.where("failed").select(*scan), scan, "left_anti")
+    return lookup(pages, pages.where("failed").select(*scan, F.col("pagina").alias("failed_page")), scan)
 
 
-def interrupted_pages(pages: DataFrame) -> DataFrame:
-    """The pages of the scans that failed."""
+def complete_pages(pages: DataFrame) -> DataFrame:
+    """The pages of the scans that did not fail."""
     scan = _scan_of(pages)
-    return lookup(pages, pages.where("failed").select(*scan), scan, "left_semi")
+    return lookup(pages, pages.where("failed").select(*scan), scan, "left_anti")
 
 
 def with_answers(pages: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Those of ``pages`` that delivered records, each with the status and body that served it."""
-    delivering = pages.where(F.col("reached") & (F.col("records") > 0))
-    # JSON compresses so well that Spark could mistake the bodies for a side that is worth broadcasting.
-    return attempts.join(delivering.hint("shuffle_hash"), [*_scan_of(attempts), "pagina", "id_resposta"])
+    """Those of ``pages`` that delivered records, each with the status and body that served it.
+
+    The bodies stay where they are if the pages are few enough to be broadcast.
+    """
+    # JSON compresses so well that, unhinted, Spark could mistake the bodies for a side that is worth broadcasting.
+    delivering = pages.where(F.col("reached") & (F.col("records") > 0)).hint("shuffle_hash")
+    return lookup(attempts, delivering, [*_scan_of(attempts), "pagina", "id_resposta"], "inner", hot=NO_HOT_KEYS)
 
 
 def records(pages: DataFrame, attempts: DataFrame) -> DataFrame:
     """One row per record of ``pages``: the page's columns, ``record_position`` in the scan and the raw ``registro``."""
     each_record = F.posexplode(_record_texts()).alias("index", "registro")
-    exploded = with_answers(pages, attempts).select(*pages.columns, each_record)
+    exploded = with_answers(pages, spread(attempts)).select(*pages.columns, each_record)
     return exploded.withColumn("record_position", F.col("records_before") + F.col("index") + 1).drop("index")
 
 
@@ -145,13 +151,20 @@ def _record_texts() -> Column:
 
 
 @cache
-def _record_count() -> Column:
-    """The number of records in a good attempt; null for a bad one."""
-    body = F.col("corpo")
+def _verdict() -> Column:
+    """The number of ``records`` in a good attempt, null for a bad one, and whether they are ``all_objects``."""
+    body = F.when(F.col("status_http") < FIRST_ERROR_STATUS, F.col("corpo"))
 
-    def count_as(element: str) -> Column:
-        return F.array_size(json_text.parse(body, f"struct<{RECORDS_FIELD}: array<{element}>>")[RECORDS_FIELD])
+    def records_as(element: str) -> Column:
+        return json_text.parse(body, f"struct<{RECORDS_FIELD}: array<{element}>>")[RECORDS_FIELD]
+
+    def verdict(count: Column, all_objects: Column) -> Column:
+        return F.struct(count.alias("records"), all_objects.alias("all_objects"))
 
     # Records are nearly always objects, and those are counted fastest by skipping over their content.
-    any_elements = F.when(json_text.is_object(body), F.coalesce(count_as("string"), F.lit(0)))
-    return F.when(F.col("status_http") < FIRST_ERROR_STATUS, F.coalesce(count_as("struct<>"), any_elements))
+    def judge(objects: Column) -> Column:
+        count = F.when(json_text.is_object(body), F.coalesce(F.array_size(records_as("string")), F.lit(0)))
+        usual = verdict(F.array_size(objects), F.forall(objects, lambda record: record.isNotNull()))
+        return F.when(objects.isNotNull(), usual).otherwise(json_text.let(count, lambda n: verdict(n, n == 0)))
+
+    return json_text.let(records_as("struct<>"), judge)

@@ -1,16 +1,19 @@
 """Parquet tables in a folder, whole or by reference month. Each table expects one writer at a time."""
 
-from collections.abc import Callable, Collection, Iterable
-from functools import partial
+import re
+from collections.abc import Collection, Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from erario import storage
 from erario.runtime import small_frame
 from erario.schema import INTEGER, MONTH, Columns, Month, ddl
+from erario.sources.swaps import WHOLE, FolderSwap
 
 MONTH_LEVELS = ("ano", "mes")
+MONTH_FOLDERS = "ano=*/mes=*"
 
 # The folders `ano=` and `mes=` hold the reference month. Spark lets a folder override a column of the
 # same name, so a record's own year and month go by other names inside the files.
@@ -45,59 +48,47 @@ def clustered_by_month(rows: DataFrame, months: Collection[Month]) -> DataFrame:
 
 
 class Table:
-    """A table with a declared schema that is replaced as a whole. Before its first write it has no rows."""
+    """A table with a declared schema that is replaced as a whole. Before its first write it has no rows.
 
-    def __init__(self, spark: SparkSession, path: str, columns: Columns):
+    A new version is written completely before it takes the old one's place, so a failed write changes nothing.
+    Both pass through ``versions``, by default ``_versions/<name>`` beside the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Columns, versions: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.columns = columns
         parent, slash, name = self.path.rpartition("/")
-        self._journal = f"{parent}{slash}_journal/{name}"
-        self._journal_state = f"{self._journal}.state"
+        self.swap = FolderSwap(spark, self.path, versions or f"{parent}{slash}_versions/{name}")
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
-        return storage.exists(self.spark, self.path)
+        return storage.exists(self.spark, self.swap.root_of(WHOLE))
 
     def read(self) -> DataFrame:
         """The rows, with the declared schema."""
         if not self.exists():
             return small_frame(self.spark, self.columns)
-        return self.spark.read.schema(ddl(self.columns)).parquet(self.path)
+        return self.spark.read.schema(ddl(self.columns)).parquet(self.swap.root_of(WHOLE))
 
     def as_stored(self) -> DataFrame | None:
         """The rows with the columns that the files really have, for checking. None if there is no table."""
-        return self.spark.read.parquet(self.path) if self.exists() else None
+        return self.spark.read.parquet(self.swap.root_of(WHOLE)) if self.exists() else None
 
     def replace(self, rows: DataFrame) -> None:
-        """Store ``rows``, which must not be computed from this table."""
-        self.recover()
-        self._write(rows)
-
-    def update(self, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Store ``change(stored rows)`` and return it, extra columns included, readable until the next update.
-
-        The old rows may be the only copy of some data, and swapping folders is not atomic. So the new
-        rows go to a journal first; if the swap is cut short, the next write completes it from there.
-        """
-        return self._update(self.read, change)
-
-    def recover(self) -> None:
-        """Complete an update that was cut short, if there is one. Every write starts with this."""
-        if storage.read_text(self.spark, self._journal_state) == "pending":
-            self._write(self.spark.read.schema(ddl(self.columns)).parquet(self._journal))
-            storage.write_text(self.spark, self._journal_state, "applied")
+        """Store ``rows`` in place of all others."""
+        stage = self.swap.new_stage()
+        self._conformed(rows).write.parquet(stage)
+        self.swap.commit(stage, [WHOLE])
 
-    def _update(self, read: Callable[[], DataFrame], change: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        self.recover()
-        changed = change(read())
-        changed.write.parquet(self._journal, mode="overwrite")
-        storage.write_text(self.spark, self._journal_state, "pending")
-        self.recover()
-        return self.spark.read.schema(changed.schema).parquet(self._journal)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, leaving the existing files as they are."""
+        self.swap.finish()
+        self._conformed(rows).write.parquet(self.path, mode="append")
 
-    def _write(self, rows: DataFrame) -> None:
-        self._conformed(rows).write.parquet(self.path, mode="overwrite")
+    def update(self, rows: DataFrame) -> None:
+        """Store ``rows`` that were computed from this table."""
+        self.replace(rows)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"cast(`{name}` AS {kind})" for name, kind in self.columns.items()))
@@ -108,48 +99,53 @@ class MonthlyTable(Table):
 
     def months(self) -> list[Month]:
         """The months that have a folder, empty ones included."""
-        folders = storage.folders(self.spark, self.path, "ano=*/mes=*")
-        return sorted(Month(*(int(level.partition("=")[2]) for level in folder.split("/"))) for folder in folders)
+        return sorted(self._roots())
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """The rows of ``months``, by default of all. The files of other months are not even listed."""
-        paths = self._paths(months)
-        if not paths:
-            return small_frame(self.spark, self.columns)
         stored = {_STORED_NAMES.get(name, name): kind for name, kind in self.columns.items()}
-        rows = self.spark.read.schema(ddl(stored)).option("basePath", self.path).parquet(*paths)
-        return rows.select(*stored).toDF(*self.columns)
+        rows = self._load(self.spark.read.schema(ddl(stored)), months)
+        return small_frame(self.spark, self.columns) if rows is None else rows.select(*stored).toDF(*self.columns)
 
     def as_stored(self, months: Iterable[Month] | None = None) -> DataFrame | None:
-        """Like :meth:`Table.as_stored`, for some months."""
-        paths = self._paths(months)
-        if not paths:
+        """Like :meth:`Table.as_stored`, for months whose files have the same columns."""
+        if (rows := self._load(self.spark.read, months)) is None:
             return None
-        rows = self.spark.read.option("basePath", self.path).parquet(*paths)
         rows = rows.toDF(*(_PUBLIC_NAMES.get(name, name) for name in rows.columns))
         return rows.withColumns({column: F.col(column).cast(INTEGER) for column in MONTH})
 
     def replace(self, rows: DataFrame, months: Iterable[Month] = ()) -> None:
         """Replace the months that occur in ``rows``, and empty those of ``months`` that do not."""
-        self.recover()
-        self._write(rows, months)
+        self.swap.finish()
+        folders = [month_folder(*month) for month in months]
+        storage.replace_folders(self._as_files(rows), self.path, "parquet", MONTH_LEVELS, folders)
 
-    def update(self, change: Callable[[DataFrame], DataFrame], months: Iterable[Month] | None = None) -> DataFrame:
-        """Like :meth:`Table.update`. ``change`` is given ``months``; those it returns rows for are replaced."""
-        return self._update(partial(self.read, months), change)
+    def update(self, rows: DataFrame) -> None:
+        """Replace the months that occur in ``rows``, which were computed from this table, all or none.
+
+        The old rows may be the only copy of some data, so they are set aside rather than overwritten.
+        """
+        stage = self.swap.new_stage()
+        self._as_files(rows).write.parquet(stage, partitionBy=list(MONTH_LEVELS))
+        self.swap.commit(stage, storage.folders(self.spark, stage, MONTH_FOLDERS))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to their months, leaving the existing files as they are."""
-        self.recover()
+        self.swap.finish()
         self._as_files(rows).write.parquet(self.path, mode="append", partitionBy=list(MONTH_LEVELS))
 
-    def _paths(self, months: Iterable[Month] | None) -> list[str]:
-        wanted = self.months() if months is None else sorted(set(months) & set(self.months()))
-        return [f"{self.path}/{month_folder(*month)}" for month in wanted]
-
-    def _write(self, rows: DataFrame, months: Iterable[Month] = ()) -> None:
-        folders = [month_folder(*month) for month in months]
-        storage.replace_folders(self._as_files(rows), self.path, "parquet", MONTH_LEVELS, folders)
+    def _roots(self) -> dict[Month, str]:
+        """Where each month's folder is: in the table, unless a swap was cut short."""
+        roots = dict.fromkeys(storage.folders(self.spark, self.path, MONTH_FOLDERS), self.path) | self.swap.waiting()
+        return {Month(*map(int, re.findall(r"=(\d+)", folder))): root for folder, root in roots.items()}
+
+    def _load(self, reader: DataFrameReader, months: Iterable[Month] | None) -> DataFrame | None:
+        roots = self._roots()
+        paths: dict[str, list[str]] = {}
+        for month in sorted(roots if months is None else roots.keys() & set(months)):
+            paths.setdefault(roots[month], []).append(f"{roots[month]}/{month_folder(*month)}")
+        parts = [reader.option("basePath", root).parquet(*folders) for root, folders in paths.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else None
 
     def _as_files(self, rows: DataFrame) -> DataFrame:
         rows = self._conformed(rows).withColumns(dict(zip(MONTH, month_levels().values())))

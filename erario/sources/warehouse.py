@@ -5,16 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from erario import storage
 from erario.errors import MissingData
 from erario.schema import EXPENSES, FACT_TABLE, GOLD_TABLES, MEMBERS, MONTH, ddl
+from erario.session import temporarily
 
 TABLES = {MEMBERS.name: MEMBERS.silver_columns, EXPENSES.name: EXPENSES.silver_columns, **GOLD_TABLES}
 PARTITIONS = {FACT_TABLE: list(MONTH)}
 
+_COMPLETE = "_COMPLETE"
+# Partitions that the catalog tracked would each have a location, and could not all be switched at once.
+_UNTRACKED_PARTITIONS = {"spark.sql.hive.manageFilesourcePartitions": "false"}
+
 
 class Warehouse:
-    """A catalog database whose tables are Parquet folders under ``location``.
+    """A catalog database whose tables are numbered Parquet versions in ``location/<table>/vNNNNNN``.
 
-    A table that has a folder but no catalog entry is registered on first use. Stages can therefore
-    run as separate applications that share storage but no metastore.
+    The catalog is pointed at a new version only once it is complete, and older ones stay in place, so a reader
+    always has one whole version. A table that has a version but no catalog entry is registered on first use.
+    Stages can therefore run as separate applications that share storage but no metastore.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
@@ -31,10 +37,11 @@ class Warehouse:
         """Whether the table or view can be queried."""
         if self.spark.catalog.tableExists(self.name(table)):
             return True
-        if table not in TABLES or not storage.exists(self.spark, self._path(table)):
-            return False
-        self._register(table)
-        return True
+        for version in reversed(self._versions(table)) if table in TABLES else ():
+            if storage.exists(self.spark, f"{self._path(table, version)}/{_COMPLETE}"):
+                self._point_at(table, self._path(table, version))
+                return True
+        return False
 
     def require(self, *tables: str) -> None:
         """Raise unless all of ``tables`` can be queried."""
@@ -47,11 +54,11 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Create or replace one of :data:`TABLES`."""
-        writer = rows.select(*TABLES[table]).write.option("path", self._path(table))
-        # A session that overwrites partition by partition would leave the months of the old table behind.
-        writer = writer.option("partitionOverwriteMode", "static")
-        writer.saveAsTable(self.name(table), "parquet", "overwrite", PARTITIONS.get(table))
+        """Create or replace one of :data:`TABLES`. If the write fails, the table stays as it was."""
+        path = self._path(table, 1 + max(self._versions(table), default=0))
+        rows.select(*TABLES[table]).write.parquet(path, partitionBy=PARTITIONS.get(table))
+        storage.write_text(self.spark, f"{path}/{_COMPLETE}", "")
+        self._point_at(table, path)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""
@@ -61,16 +68,22 @@ class Warehouse:
         """Create or replace a view. It is stored as SQL text, so it follows its tables through a rebuild."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
-    def _path(self, table: str) -> str:
-        return f"{self.location}/{table}"
+    def _versions(self, table: str) -> list[int]:
+        return sorted(int(name[1:]) for name in storage.folders(self.spark, f"{self.location}/{table}", "v[0-9]*"))
+
+    def _path(self, table: str, version: int) -> str:
+        return f"{self.location}/{table}/v{version:06d}"
 
-    def _register(self, table: str) -> None:
+    def _point_at(self, table: str, path: str) -> None:
+        if self.spark.catalog.tableExists(self.name(table)):
+            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {{path}}", path=path)
+            self.spark.catalog.refreshTable(self.name(table))
+            return
         definition = f"{self.name(table)} ({ddl(TABLES[table])}) USING parquet"
         if table in PARTITIONS:
             definition += f" PARTITIONED BY ({', '.join(PARTITIONS[table])})"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION {{path}}", path=self._path(table))
-        if table in PARTITIONS:
-            self.spark.catalog.recoverPartitions(self.name(table))
+        with temporarily(self.spark, _UNTRACKED_PARTITIONS):
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION {{path}}", path=path)
 
 
 def _quoted(identifier: str) -> str:

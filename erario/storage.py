@@ -1,5 +1,6 @@
 """Folder-level operations on any file system that Spark can reach."""
 
+import posixpath
 from collections.abc import Iterable, Sequence
 from contextlib import closing
 from urllib.parse import quote
@@ -40,9 +41,39 @@ def uri(spark: SparkSession, path: str) -> str:
     return quote(file_system.makeQualified(location).toUri().toString(), safe="%/:@")
 
 
-def files_of(rows: DataFrame) -> list[str]:
-    """``rows.inputFiles()``, fetched from the JVM in one call instead of one per file."""
-    return rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n").splitlines()
+def any_file(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The name of some file directly in ``folder`` that ends in ``suffix``. The listing stops there."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        if (name := entry.getPath().getName()).endswith(suffix) and entry.isFile():
+            return name
+    return None
+
+
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below ``folder`` and their bytes."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def version_of(spark: SparkSession, folder: str) -> str:
+    """A text that changes whenever Spark writes to ``folder``, since every write names its files anew."""
+    file_system, location = locate(spark, f"{folder}/part-*")
+    files = file_system.globStatus(location)
+    return f"{len(files)} {files[0].getPath().getName()}" if files else ""
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    make_folder(spark, posixpath.dirname(target))
+    file_system, location = locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
 
 
 def folders(spark: SparkSession, root: str, pattern: str) -> list[str]:
@@ -84,15 +115,8 @@ def replace_folders(
     named in ``expected`` is replaced by an empty one.
     """
     spark = rows.sparkSession
-    before = {path: _first_file(spark, path) for path in (f"{root}/{folder}" for folder in expected)}
+    before = {path: version_of(spark, path) for path in (f"{root}/{folder}" for folder in expected)}
     rows.write.option("partitionOverwriteMode", "dynamic").save(root, file_format, "overwrite", list(levels))
-    # Every write names its files anew, so an unchanged name means that the folder got no rows.
-    for path, old_file in before.items():
-        if _first_file(spark, path) == old_file:
+    for path, old_version in before.items():
+        if version_of(spark, path) == old_version:
             rows.drop(*levels).limit(0).write.save(path, file_format, "overwrite")
-
-
-def _first_file(spark: SparkSession, folder: str) -> str | None:
-    file_system, location = locate(spark, f"{folder}/part-*")
-    files = file_system.globStatus(location)
-    return files[0].getPath().getName() if files else None

@@ -27,7 +27,7 @@ def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     spark = table.sparkSession
     part = F.pmod(F.xxhash64(*table.columns), F.lit(batches))
     table.withColumn("part", part).write.partitionBy("part").parquet(folder)
-    files = len(storage.files_of(spark.read.schema(table.schema).parquet(folder)))
+    files = sum(storage.usage(spark, f"{folder}/part={number}")[0] for number in range(batches))
     return arriving(spark, folder, dict(table.dtypes), ceil(files / batches))
 
 
@@ -43,13 +43,13 @@ class Schedule:
     interval: str | None = None
 
     def start(
-        self, stream: DataFrame, store: Callable[[DataFrame], None], output_mode: str = "append"
+        self, stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append"
     ) -> StreamingQuery:
-        """Call ``store`` on each batch. It must be idempotent: Spark repeats the batch that a stop interrupted."""
+        """Call ``store`` with each batch and its number. Spark repeats the batch that a stop interrupted."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode(output_mode)
-            .foreachBatch(lambda batch, _: store(batch))
+            .foreachBatch(store)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()

@@ -1,13 +1,14 @@
 """Running figures kept current from streams.
 
-The figures live in Spark's checkpointed state, and the stored table is rewritten from it after every
-batch, so repeating a batch doubles nothing. There is no watermark: a late row always counts. Rows are
-combined before they are shuffled into the state, so a hot member or month burdens no single task.
+A batch costs as much as its own rows and the few result rows, and repeating it doubles nothing. There is no
+watermark: a late row always counts. Rows are combined before they are shuffled, so a hot member or month
+burdens no single task.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,13 +26,16 @@ from erario.streaming.files import Schedule
 # Enough for state with one row per snapshot or time window, however much data arrives.
 FEW_PARTITIONS = 2
 
+# The column in which a table that sums up batches keeps the number of the last.
+LAST_BATCH = "last_batch"
+
 _SPENDING = {NET_TOTAL: TOTAL, EXPENSE_COUNT: INTEGER}
 _QUALITY_COUNTS = ("records", "null_critical", "wrong_period", "null_amount", "negative_amount")
 _ATTEMPT_COUNTS = ("attempts", "timeouts", "http_errors", "bad_bodies")
 
 QUALITY_COLUMNS = {**MONTH_COLUMNS, "dt_carga": DAY, **dict.fromkeys(_QUALITY_COUNTS, INTEGER), "alert": "boolean"}
-MONTHLY_COLUMNS = {"ano": INTEGER, "mes": INTEGER, **_SPENDING, MEMBER_COUNT: INTEGER}
-PARTY_COLUMNS = {"sigla_partido": TEXT, "sigla_uf": TEXT, **_SPENDING}
+MONTHLY_COLUMNS = {"ano": INTEGER, "mes": INTEGER, **_SPENDING, MEMBER_COUNT: INTEGER, LAST_BATCH: INTEGER}
+PARTY_COLUMNS = {"sigla_partido": TEXT, "sigla_uf": TEXT, **_SPENDING, LAST_BATCH: INTEGER}
 HEALTH_COLUMNS = {"window_start": INSTANT, **dict.fromkeys(_ATTEMPT_COUNTS, INTEGER), "failure_rate": "double"}
 
 
@@ -50,26 +54,38 @@ def monitor_quality(records: DataFrame, table: Table, schedule: Schedule) -> Str
         )
         .withColumn("alert", F.greatest("null_critical", "wrong_period", "null_amount") > 0)
     )
-    return _start(counts, table.replace, schedule, FEW_PARTITIONS)
+    return _mirror(counts, table, schedule)
 
 
 def track_monthly_totals(expenses: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep the monthly series. The state has one row per member and month, which makes the member count exact."""
+    """Keep the monthly series. The state knows each month's members, and only those in a batch come out of it."""
+    # Each expense counts for its member and, under a null member, for its whole month.
+    whole_month = F.col(MEMBER).isNull()
+    changed = (
+        expenses.withColumn(MEMBER, F.explode(F.array_distinct(F.array(MEMBER, F.lit(None)))))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("ano", "mes", MEMBER)
+        .agg(*spending(), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .withColumn(MEMBER_COUNT, (F.col("is_new") & ~whole_month).cast(INTEGER))
+        .withColumn(EXPENSE_COUNT, F.when(whole_month, F.col(EXPENSE_COUNT)))
+    )
+    totals = [F.max_by(name, EXPENSE_COUNT).alias(name) for name in _SPENDING]
 
-    def store(per_member: DataFrame) -> None:
-        table.replace(per_member.groupBy("ano", "mes").agg(*combined_spending(), F.count(MEMBER).alias(MEMBER_COUNT)))
+    def store(rows: DataFrame, batch: int) -> None:
+        _fold(table, rows, batch, ["ano", "mes"], [*totals, F.sum(MEMBER_COUNT).alias(MEMBER_COUNT)])
 
-    return _start(expenses.groupBy("ano", "mes", MEMBER).agg(*spending()), store, schedule)
+    with _state_partitions(table, table.spark.sparkContext.defaultParallelism):
+        return schedule.start(changed, store, "update")
 
 
 def track_party_spend(expenses: DataFrame, table: Table, schedule: Schedule, members: DataFrame) -> StreamingQuery:
-    """Keep totals per party and state. The join follows the sum per member, so it never meets a hot key."""
+    """Keep totals per party and state. The join follows a batch's sum per member, so it never meets a hot key."""
 
-    def store(per_member: DataFrame) -> None:
-        labelled = labelled_totals(per_member, members)
-        table.replace(labelled.groupBy("sigla_partido", "sigla_uf").agg(*combined_spending()))
+    def store(rows: DataFrame, batch: int) -> None:
+        labelled = labelled_totals(rows.groupBy(MEMBER).agg(*spending()), members)
+        _fold(table, labelled, batch, ["sigla_partido", "sigla_uf"], combined_spending())
 
-    return _start(expenses.groupBy(MEMBER).agg(*spending()), store, schedule)
+    return schedule.start(expenses, store)
 
 
 def monitor_api(attempts: DataFrame, table: Table, schedule: Schedule, window: str = "10 minutes") -> StreamingQuery:
@@ -87,16 +103,27 @@ def monitor_api(attempts: DataFrame, table: Table, schedule: Schedule, window: s
         .withColumn("window_start", F.col("window.start"))
         .withColumn("failure_rate", failures / F.col("attempts"))
     )
-    return _start(figures, table.replace, schedule, FEW_PARTITIONS)
+    return _mirror(figures, table, schedule)
+
+
+def _fold(table: Table, rows: DataFrame, batch: int, key: Sequence[str], measures: Sequence[Column]) -> None:
+    """Combine a batch with the stored figures, unless they have it already. A stream's first batch starts afresh."""
+    stored = table.read()
+    if batch and not stored.where(F.col(LAST_BATCH) >= batch).isEmpty():
+        # Spark saves its state only for a batch that is read to the end.
+        rows.write.save(format="noop", mode="append")
+        return
+    earlier = stored.drop(LAST_BATCH).where(F.lit(batch > 0))
+    combined = earlier.union(rows.select(*earlier.columns)).groupBy(*key).agg(*measures)
+    table.update(combined.withColumn(LAST_BATCH, F.lit(batch)))
+
 
+def _mirror(figures: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
+    """Rewrite ``table`` after every batch from an aggregation with few rows."""
+    with _state_partitions(table, FEW_PARTITIONS):
+        return schedule.start(figures, lambda rows, _: table.replace(rows), "complete")
 
-def _start(
-    figures: DataFrame, store: Callable[[DataFrame], None], schedule: Schedule, partitions: int | None = None
-) -> StreamingQuery:
-    """Start an aggregation with ``partitions`` of state, by default one per core.
 
-    Spark would take the session's shuffle partitions, never merge them, and save each after every batch.
-    """
-    spark = figures.sparkSession
-    with temporarily(spark, {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}):
-        return schedule.start(figures, store, "complete")
+def _state_partitions(table: Table, partitions: int) -> AbstractContextManager:
+    """Spark would take the session's shuffle partitions, never merge them, and save each after every batch."""
+    return temporarily(table.spark, {"spark.sql.shuffle.partitions": str(partitions)})

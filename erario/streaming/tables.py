@@ -1,20 +1,22 @@
 """Row-level tables kept current from streams of raw records.
 
 These jobs hold no streaming state. No record is ever too late, so state could never expire; the stored
-table is the memory instead. Each merge gives the same result in any order and when repeated.
+table is the memory instead. A batch only appends to it, and gives the same table in any order and when repeated.
 """
 
-from datetime import date
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from erario import storage
 from erario.operators.dedup import keep_first
+from erario.operators.joins import NO_HOT_KEYS, lookup
 from erario.plans.cleaning import deduplicated, typed
-from erario.runtime import small_frame
-from erario.schema import DAY, EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, MONTH_COLUMNS, NET, Month
+from erario.runtime import materialize
+from erario.schema import DAY, EXPENSES, INTEGER, MEMBER, MEMBERS, MONTH, MONTH_COLUMNS, NET
 from erario.sources.tables import MonthlyTable, Table, clustered_by_month, months_in
 from erario.streaming.files import Schedule
 
@@ -23,64 +25,92 @@ EXPENSE_COLUMNS = {**EXPENSES.columns, **MONTH_COLUMNS, "dt_carga": DAY, "posica
 MEMBER_COLUMNS = {**MEMBERS.columns, "first_seen": DAY, "last_seen": DAY, "posicao": INTEGER}
 FEED_COLUMNS = {**MONTH_COLUMNS, **dict.fromkeys(EXPENSES.key, INTEGER), "posicao": INTEGER, NET: EXPENSES.columns[NET]}
 
+# Below this size, merging on every read costs less than rewriting the table.
+SMALLEST_REWRITE_BYTES = 64 << 20
 
-def maintain_expenses(records: DataFrame, table: MonthlyTable, schedule: Schedule) -> StreamingQuery:
-    """Keep each month at the newest snapshot seen so far. Only months that a batch changes are rewritten."""
-    table.recover()
-    return schedule.start(records, partial(_merge_expenses, table))
 
+class MergingTable:
+    """Rows that are appended as they come and merged as they are read.
 
-def maintain_members(records: DataFrame, table: Table, schedule: Schedule) -> StreamingQuery:
-    """Keep every member ever listed, with their newest record and the first and last day they were seen."""
-    return schedule.start(records, partial(_merge_members, table))
+    ``merge`` must give the same rows however its input was split, merged before or repeated. The stored rows
+    are replaced by the merged ones whenever they have doubled, so a batch costs a constant times its own size.
+    """
 
+    def __init__(self, stored: Table, merge: Callable[[DataFrame], DataFrame]):
+        self.spark = stored.spark
+        self.stored = stored
+        self._merge = merge
+        self._size_file = f"{stored.swap.versions}/merged-bytes"
 
-def announce_expenses(records: DataFrame, feed: MonthlyTable, schedule: Schedule) -> StreamingQuery:
-    """Append each expense key to the feed once, when it first arrives. Earlier rows are never rewritten."""
-    return schedule.start(records, partial(_announce, feed))
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._merge(self.stored.read())
 
+    def add(self, rows: DataFrame) -> None:
+        """Take in new rows without reading the stored ones, unless a rewrite is due."""
+        self.stored.append(self._grouped(self._merge(rows)))
+        merged_bytes = int(storage.read_text(self.spark, self._size_file) or 0)
+        if self._bytes() > max(2 * merged_bytes, SMALLEST_REWRITE_BYTES):
+            self.stored.update(self._grouped(self.read()))
+            storage.write_text(self.spark, self._size_file, str(self._bytes()))
 
-def _merge_expenses(table: MonthlyTable, batch: DataFrame) -> None:
-    arrived = _newest_days(batch)
-    stored = _newest_days(table.read(arrived))
-    current = {month: day for month, day in arrived.items() if day >= stored.get(month, day)}
-    if not current:
-        return
+    def _bytes(self) -> int:
+        return storage.usage(self.spark, self.stored.path)[1]
 
-    # One row per month, so the calendar bounds the broadcast.
-    rows = [(*month, day) for month, day in current.items()]
-    snapshots = F.broadcast(small_frame(table.spark, {**MONTH_COLUMNS, "dt_carga": DAY}, rows))
-    new = typed(batch.join(snapshots, snapshots.columns, "left_semi"), EXPENSES).select(*EXPENSE_COLUMNS)
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *MONTH) if isinstance(self.stored, MonthlyTable) else rows
+
+
+def expense_table(spark: SparkSession, path: str) -> MergingTable:
+    """Each month's newest snapshot seen so far, with the last record of each expense."""
+    return MergingTable(MonthlyTable(spark, path, EXPENSE_COLUMNS), _current_expenses)
+
+
+def member_table(spark: SparkSession, path: str) -> MergingTable:
+    """Every member ever listed, with their newest record and the first and last day they were seen."""
+    return MergingTable(Table(spark, path, MEMBER_COLUMNS), _current_members)
+
+
+def maintain_expenses(records: DataFrame, table: MergingTable, schedule: Schedule) -> StreamingQuery:
+    """Keep an :func:`expense_table` current."""
+    return schedule.start(records, lambda batch, _: table.add(typed(batch, EXPENSES).select(*EXPENSE_COLUMNS)))
 
-    def merge(old: DataFrame) -> DataFrame:
-        both = old.join(snapshots, snapshots.columns, "left_semi").unionByName(new)
-        return clustered_by_month(deduplicated(both, EXPENSES), current)
 
-    table.update(merge, current)
+def maintain_members(records: DataFrame, table: MergingTable, schedule: Schedule) -> StreamingQuery:
+    """Keep a :func:`member_table` current."""
 
+    def store(batch: DataFrame, _: int) -> None:
+        members = typed(batch, MEMBERS).where(F.col(MEMBER).isNotNull())
+        table.add(members.withColumns({"first_seen": F.col("dt_carga"), "last_seen": F.col("dt_carga")}))
 
-def _newest_days(rows: DataFrame) -> dict[Month, date]:
-    return {Month(year, month): day for year, month, day in rows.groupBy(*MONTH).agg(F.max("dt_carga")).collect()}
+    return schedule.start(records, store)
 
 
-def _merge_members(table: Table, batch: DataFrame) -> None:
-    new = typed(batch, MEMBERS).where(F.col(MEMBER).isNotNull())
-    new = new.withColumns({"first_seen": F.col("dt_carga"), "last_seen": F.col("dt_carga")}).select(*MEMBER_COLUMNS)
+def announce_expenses(records: DataFrame, feed: MonthlyTable, schedule: Schedule) -> StreamingQuery:
+    """Append each expense key to the feed once, when it first arrives. Earlier rows are never rewritten."""
+    return schedule.start(records, partial(_announce, feed))
+
+
+def _current_expenses(rows: DataFrame) -> DataFrame:
+    # One row per month, so the calendar bounds the broadcast.
+    newest = F.broadcast(rows.groupBy(*MONTH).agg(F.max("dt_carga").alias("dt_carga")))
+    return deduplicated(rows.join(newest, newest.columns, "left_semi"), EXPENSES).select(*EXPENSE_COLUMNS)
+
+
+def _current_members(rows: DataFrame) -> DataFrame:
     # The newest day wins, and within it the first record.
     priority = F.struct("last_seen", F.bitwise_not("posicao"))
     newest = F.max_by(F.struct(*MEMBERS.attributes, "last_seen", "posicao"), priority).alias("newest")
-
-    def merge(old: DataFrame) -> DataFrame:
-        members = old.unionByName(new).groupBy(MEMBER).agg(newest, F.min("first_seen").alias("first_seen"))
-        return members.select(MEMBER, "newest.*", "first_seen")
-
-    table.update(merge)
+    members = rows.groupBy(MEMBER).agg(newest, F.min("first_seen").alias("first_seen"))
+    return members.select(MEMBER, "newest.*", "first_seen").select(*MEMBER_COLUMNS)
 
 
-def _announce(feed: MonthlyTable, batch: DataFrame) -> None:
+def _announce(feed: MonthlyTable, batch: DataFrame, _: int) -> None:
+    """The feed is filtered by the batch's keys where it lies, so a small batch shuffles none of it."""
     key = [*EXPENSES.key, *MONTH]
     first = keep_first(typed(batch, EXPENSES, [*EXPENSES.key, NET]).select(*FEED_COLUMNS), key, ["posicao"])
-    months = months_in(batch)
-    announced = feed.read(months).select(*key)
-    same_key = [first[column].eqNullSafe(announced[column]) for column in key]
-    feed.append(clustered_by_month(first.join(announced, same_key, "left_anti"), months))
+    first = materialize(first, "arrived-keys")
+    months = months_in(first)
+    match = partial(lookup, key=key, nulls_match=True, hot=NO_HOT_KEYS)
+    announced = match(feed.read(months).select(*key), first.select(*key), how="left_semi")
+    feed.append(clustered_by_month(match(first, announced, how="left_anti"), months))

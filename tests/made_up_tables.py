@@ -85,6 +85,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "bronze_arquivos": _archive(chance),
         "api_deputados": _member_log(),
         "api_despesas": _expense_log(chance),
+        "lago_arquivos": _lake_files(chance),
     }
 
 
@@ -209,12 +210,42 @@ def _archive(chance: random.Random) -> list[dict]:
         "ano=2023/mes=11/dt_carga=2023-12-02/cópia 1+1 100%.json": array(),
         "ano=2023/mes=12/dt_carga=2024-01-01/despesas-1.json": array(),
         "ano=2023/mes=12/dt_carga=2024-01-01/despesas-2.json": array() + "[]",
+        "ano=2023/mes=11/dt_carga=2023-12-02/_despesas-2.json": '[{"codDocumento": 987654}]',
+        "ano=2023/mes=08/dt_carga=2023-09-01/despesas-1.json": '[{"codDocumento": 1}]',
+        "ano=2023/mes=08/dt_carga=2023-09-01/.despesas-2.json": '[{"codDocumento": 2',
         "soltos/objeto.json": '{"ano": 2023}',
         "soltos/lista.json": array(),
     }
     return [{"caminho": f"bronze/despesas/{path}", "conteudo": content} for path, content in files.items()]
 
 
+def _lake_files(chance: random.Random) -> list[dict]:
+    """A good month, one that fails a check, an empty one, a malformed one, and files of no snapshot."""
+
+    def array(month: int, dirty: bool = False) -> str:
+        return json.dumps([_raw_expense(chance, (2023, month), dirty) for _ in range(20)])
+
+    files = {
+        "bronze/deputados/dt_carga=2024-01-01/a.json": '[{"id": 1',
+        "bronze/deputados/dt_carga=2024-02-01/a.json": '[{"id": "1", "nome": "later"}, {"id": 2, "nome": "Bia"}]',
+        "bronze/deputados/dt_carga=2024-02-01/_a.json": '[{"id": 1, "nome": "Ana"}, {"id": 1, "nome": "second"}]',
+        "bronze/deputados/dt_carga=2024-02-01/_SUCCESS": "",
+        "bronze/deputados/dt_carga=2024-02-01/old/a.json": "cut on purpose",
+        "bronze/deputados/dt_carga=2024-03-01/a.json.tmp": "[",
+        "bronze/despesas/ano=2023/mes=06/dt_carga=2023-07-01/a.json": "",
+        "bronze/despesas/ano=2023/mes=06/dt_carga=2023-07-02/a-10.json": array(6),
+        "bronze/despesas/ano=2023/mes=06/dt_carga=2023-07-02/a-9.json": array(6),
+        "bronze/despesas/ano=2023/mes=06/dt_carga=2023-07-02/.a.json": array(6),
+        "bronze/despesas/ano=2023/mes=07/dt_carga=2023-08-01/a.json": array(7, dirty=True),
+        "bronze/despesas/ano=2023/mes=08/dt_carga=2023-09-01/despesas-1.json": "[]",
+        "bronze/despesas/ano=2023/mes=09/dt_carga=2023-10-01/a.json": array(9),
+        "bronze/despesas/ano=2023/mes=09/dt_carga=2023-10-01/_b.json": "{}",
+        "silver/notas/.leia-me": "\ufeffnota\r\n",
+        "fora/nota.txt": "outside both layers",
+    }
+    return [{"caminho": path, "conteudo": content} for path, content in files.items()]
+
+
 def _member_log() -> list[dict]:
     members = [{"id": member, "nome": f"Nº {member}"} for member in [3, "1", " 2 ", 1, *range(4, 30)]]
     return request_log(

@@ -64,7 +64,11 @@ def run_sql(sql: str, data_dir: str) -> list[dict]:
 
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> int:
     """Compare a result with the query's SQL as multisets of rows, and return their number."""
-    wanted = run_sql(expected.sql(query), data_dir)
+    return assert_same_rows(result, run_sql(expected.sql(query), data_dir))
+
+
+def assert_same_rows(result: DataFrame, wanted: list[dict]) -> int:
+    """Compare a result with expected rows as multisets, and return their number."""
     if wanted:
         assert sorted(result.columns) == sorted(wanted[0])
     exact = [name for name, kind in result.dtypes if kind != "double"]

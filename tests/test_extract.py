@@ -1,7 +1,7 @@
 """Fetching and landing. The API's answers are made up for the tests, and no network is used."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from pathlib import Path
 from urllib.parse import parse_qsl, urlsplit
@@ -105,6 +105,26 @@ def test_limits_on_members_and_pages_limit_the_requests(lake, tmp_path):
     assert [urlsplit(url).path for url in api.get.requests() if "itens=3" in url] == ["/deputados", FIRST]
 
 
+@pytest.mark.parametrize("element", [None, 5, "{}", [{}]])
+def test_a_record_that_is_no_object_fails_its_scan_only(lake, tmp_path, element):
+    attempts = [
+        {"endpoint": FIRST, "corpo": page(raw_expense(10))},
+        {"endpoint": FIRST, "pagina": 2, "corpo": page(raw_expense(11), element)},
+        {"endpoint": SECOND, "corpo": page(raw_expense(20))},
+    ]
+    api = recorded(tmp_path, [{"corpo": page({"id": 1}, {"id": 2}, {"id": 2})}], attempts)
+    assert extract.extract_expenses(api, lake, MARCH, DAY).records == 2
+    assert landed(lake) == [(2, 1, 2, 20), (3, 1, 2, 20)]
+    assert rows_of(lake.failed_scans.read(), "id_deputado", "failed_page") == [(1, 2)]
+
+
+def test_live_scans_are_stored_in_small_groups(spark, tmp_path):
+    api = replace(live({("/deputados", 1): [page(*({"id": n} for n in range(7)))]}, tmp_path), scans_per_task=2)
+    attempts = api.expenses(extract.list_scans(extract.fetch_members(api, spark), MARCH))
+    assert rows_of(attempts.groupBy("_metadata.file_path").count(), "count") == [(1,), (2,), (2,), (2,)]
+    assert len(api.get.requests()) == 2 + 7
+
+
 def test_a_failed_member_page_writes_nothing(lake, tmp_path):
     api = recorded(tmp_path, [{"corpo": page({"id": 1})}, {"pagina": 2, "corpo": "<html>"}])
     with pytest.raises(ExtractionAborted, match="page 2"):
@@ -120,8 +140,8 @@ def test_an_entry_without_an_id_writes_nothing(lake, tmp_path):
 
 
 def test_an_empty_extract_is_a_snapshot(lake, tmp_path):
-    snapshot = extract.extract_expenses(recorded(tmp_path, [{"corpo": page({"id": 1})}]), lake, MARCH, DAY)
-    assert lake.bronze.latest_expenses() == [snapshot]
+    landing = extract.extract_expenses(recorded(tmp_path, [{"corpo": page({"id": 1})}]), lake, MARCH, DAY)
+    assert (lake.bronze.latest_expenses(), 0) == landing
     assert landed(lake) == []
     assert lake.bronze.read(MEMBERS.name, lake.bronze.latest_members()).count() == 1
 

@@ -4,20 +4,21 @@ import json
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from erario import cli
-from erario.errors import JobError, MissingData, QualityError
+from erario.errors import JobError, MalformedSnapshot, MissingData, QualityError
 from erario.jobs import gold, staging, summary, transform, validate
-from erario.jobs.refresh import MonthlyRefresh
+from erario.jobs.refresh import MonthlyRefresh, refresh_from_bronze
 from erario.jobs.reprocess import reprocess
 from erario.operators.checks import enforce, errors
 from erario.plans import quality
 from erario.runtime import small_frame
 from erario.schema import EXPENSES, MEMBERS, Month
 from erario.sources.api import RecordedApi
-from erario.sources.array_files import unpack
+from erario.sources.files import unpack
 from erario.sources.warehouse import Warehouse
 from tests.made_up_tables import page, raw_expense, write_recording
 from tests.support import expense_rows, files_under, land, rows_of
@@ -77,6 +78,80 @@ def test_resuming_never_passes_a_failed_stage(recording, lake, published, wareho
     assert not warehouse.exists(EXPENSES.name)
 
 
+def test_repeating_the_transform_does_not_open_the_gate(recording, lake, published, warehouse):
+    april = MonthlyRefresh(RecordedApi(recording), lake, published, warehouse, APRIL, NOW)
+    with pytest.raises(QualityError):
+        april.run()
+    april.run_stage("transform")
+    with pytest.raises(JobError, match="quality has not passed"):
+        april.run_stage("load")
+    assert not warehouse.exists(EXPENSES.name) and not published.expenses.exists()
+
+
+def test_silver_that_changed_since_it_passed_is_checked_again(recording, lake, published, warehouse):
+    march = MonthlyRefresh(RecordedApi(recording), lake, published, warehouse, MARCH, NOW)
+    march.run(skip=["load", "gold"])
+    land_members(lake, {"id": 1})
+    transform.build_members(lake.bronze, lake, NOW)
+    with pytest.raises(JobError, match="quality has not passed"):
+        march.run_stage("load")
+    with pytest.raises(QualityError, match="nome_deputado"):
+        march.resume()
+
+
+def test_a_month_that_lacks_a_column_fails_in_any_company(spark, lake):
+    months = [Month(2026, 2), MARCH, APRIL]
+    for month in months:
+        land_month(lake, month, 1)
+    transform.build_expenses(lake.bronze, lake, NOW)
+    folder = f"{lake.expenses.path}/ano=2026/mes=03"
+    spark.createDataFrame(spark.read.parquet(folder).drop("nome_fornecedor").toArrow()).write.parquet(folder, "overwrite")
+    for company in ([MARCH], months[:2], months[1:], months):
+        failed = errors(validate.stored_expense_report(lake, company))
+        assert rows_of(failed, "mes_referencia", "check_name") == [(3, "required_columns")]
+
+
+def lay_out(lake, files: dict[str, str]) -> None:
+    unpack(small_frame(lake.spark, {"caminho": "string", "conteudo": "string"}, files.items()), lake.bronze.root)
+
+
+ARRAY_FILES = {
+    "deputados/dt_carga=2026-05-01/_deputados.json": '[{"id": 1, "nome": "Ana"}, {"id": 1, "nome": "second"}]',
+    "despesas/ano=2026/mes=03/dt_carga=2026-05-01/10.json": json.dumps([raw_expense(7, 1, idDeputado=1)], indent=2),
+    "despesas/ano=2026/mes=03/dt_carga=2026-05-01/9.json": json.dumps([raw_expense(7, 2, idDeputado=1)]),
+    "despesas/ano=2026/mes=04/dt_carga=2026-05-01/.despesas.json": '[{"cut on purpose',
+}
+
+
+def test_the_ordinary_jobs_accept_snapshots_of_array_files(lake, published, warehouse):
+    lay_out(lake, ARRAY_FILES)
+    MonthlyRefresh(None, lake, published, warehouse, MARCH, NOW).run(skip=["extract"])
+    assert rows_of(warehouse.table("vw_ranking_deputados"), "nome_deputado", "total_valor_liquido") == [("Ana", 2)]
+    land_month(lake, Month(2026, 2), 1)
+    fates = reprocess(lake.bronze, lake, warehouse, NOW)
+    assert fates == {Month(2026, 2): "replaced", MARCH: "replaced", APRIL: "rejected"}
+    with pytest.raises(MalformedSnapshot, match="2026-04"):
+        transform.build_expenses(lake.bronze, lake, NOW)
+
+
+def test_malformed_members_block_every_month_and_change_no_table(lake, published, warehouse):
+    lay_out(lake, ARRAY_FILES)
+    assert refresh_from_bronze(lake, published, warehouse, NOW) == {MARCH: "published", APRIL: "malformed"}
+    lay_out(lake, {"deputados/dt_carga=2026-05-02/blank.json": ""})
+    assert refresh_from_bronze(lake, published, warehouse, NOW, [MARCH]) == {MARCH: "blocked"}
+    with pytest.raises(MalformedSnapshot, match="2026-05-02/blank.json"):
+        transform.build_members(lake.bronze, lake, NOW)
+    for members in (lake.members.read(), published.members.read(), warehouse.table("dim_deputado")):
+        assert rows_of(members, "nome_deputado") == [("Ana",)]
+
+
+def test_if_empty_loads_only_a_table_without_rows(spark, lake, warehouse):
+    lake.expenses.replace(expense_rows(spark, {MARCH: [1], APRIL: [2, 3]}), [Month(2026, 2)])
+    months = (Month(2026, 2), APRIL, MARCH)
+    loads = [staging.load_staging(lake, warehouse, EXPENSES.name, [month], "if_empty")[0] for month in months]
+    assert [(load.accepted, load.row_count) for load in loads] == [(True, 0), (True, 2), (False, 2)]
+
+
 def test_each_job_runs_alone_from_the_command_line(spark, recording, lake, published, warehouse, tmp_path, capsys):
     at = ["--lake", lake.root]
     tables = ["--warehouse", warehouse.location, "--database", warehouse.database]
@@ -89,6 +164,7 @@ def test_each_job_runs_alone_from_the_command_line(spark, recording, lake, publi
         (0, ["transform", *at, "--strategy", "merge"]),
         (0, ["validate", *at]),
         (0, ["summarise", *at]),
+        (0, ["compact", *at]),
         (0, ["publish", *at, "--published", published.root]),
         (0, ["load", "--lake", published.root, *tables]),
         (0, ["gold", *tables, "--target", "tables"]),
@@ -159,6 +235,7 @@ def test_merging_twice_changes_nothing_and_skips_months_without_source_rows(spar
     merged = transform.merge_expenses(lake.bronze, lake, NOW)
     actions = rows_of(merged, "cod_documento", "action")
     assert actions == [(1, "kept"), (1, "kept"), (2, "updated"), (3, "inserted"), (9, "kept")]
+    assert all("-replaced" in str(file) for file in files_under(lake.versions)), "the new month was written twice"
     stored = rows_of(lake.expenses.read())
     assert stored == rows_of(merged.drop("action"))
     transform.merge_expenses(lake.bronze, lake, NOW)
@@ -216,6 +293,6 @@ def test_an_empty_fact_table_is_found_without_a_metastore(spark, warehouse):
 
 def test_reading_one_month_of_the_fact_table_opens_no_other(spark, warehouse, tmp_path):
     gold.write_fact(warehouse, expense_rows(spark, {MARCH: [1], APRIL: [2]}))
-    (april,) = tmp_path.glob("*/fato_despesas/*/mes_referencia=4/*.parquet")
+    (april,) = tmp_path.glob("*/fato_despesas/v*/*/mes_referencia=4/*.parquet")
     april.write_text("corrupted on purpose")
     assert rows_of(gold.read_fact(warehouse, [MARCH]), "cod_documento") == [(1,)]

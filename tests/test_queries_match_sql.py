@@ -1,5 +1,6 @@
 """Every query with an exact result, against plain SQL on realistic, awkward and empty tables."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -20,12 +21,14 @@ def comparisons(request, spark):
     yield {
         (case["query"], case["tables"]): pool.submit(compare, case["query"], request.getfixturevalue(case["tables"]))
         for case in selected
+        if case["tables"] != "realistic" or "TEST_DATA_DIR" in os.environ
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["realistic", "awkward", "empty"])
 @pytest.mark.parametrize("query", expected.names())
-def test_query_matches_sql(comparisons, query, tables):
+def test_query_matches_sql(request, comparisons, query, tables):
+    request.getfixturevalue(tables)
     matching_rows = comparisons[query, tables].result()
     assert matching_rows or tables == "empty"

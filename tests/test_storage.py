@@ -1,5 +1,6 @@
 """Bronze folders, Parquet tables, archives, publication and scratch space."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -8,12 +9,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from erario import runtime
+from erario import runtime, storage
 from erario.errors import MissingData
+from erario.jobs.compact import compact, layout
 from erario.jobs.publish import inventory, publish
 from erario.runtime import small_frame
-from erario.schema import EXPENSES, Month, Snapshot
-from erario.sources import array_files
+from erario.schema import EXPENSES, FACT_TABLE, MEMBERS, Month, Snapshot
+from erario.sources import array_files, files
+from erario.sources.warehouse import Warehouse
 from tests.support import expense_rows, files_under, land, rows_of
 
 MARCH, APRIL = Month(2026, 3), Month(2026, 4)
@@ -74,22 +77,116 @@ def test_a_failed_write_keeps_the_old_month(spark, lake):
     assert documents(lake.expenses) == [(3, 1)]
 
 
-def test_an_update_cut_short_is_completed_from_the_journal(spark, lake, monkeypatch):
+@contextmanager
+def stopping_after(moves: int):
+    """Expect the block to be stopped when it has moved that many folders."""
+    allowed = [storage.move] * moves
+
+    def move(*arguments):
+        if not allowed:
+            raise InterruptedError
+        allowed.pop()(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(storage, "move", move)
+        yield
+
+
+@pytest.mark.parametrize("moves", [0, 1, 2, 3])
+def test_an_update_cut_short_reads_as_complete_and_is_finished_by_the_next(spark, lake, moves):
     table = lake.expenses
     table.replace(expense_rows(spark, {MARCH: [1], APRIL: [2]}))
-    write = table._write
+    with stopping_after(moves):
+        table.update(table.read().union(expense_rows(spark, {MARCH: [3], APRIL: [5]})))
+    assert documents(table) == [(3, 1), (3, 3), (4, 2), (4, 5)]
+
+    table.update(table.read([MARCH]).union(expense_rows(spark, {MARCH: [4]})))
+    assert documents(table) == [(3, 1), (3, 3), (3, 4), (4, 2), (4, 5)]
+
 
-    def lose_the_month_and_stop(rows):
-        write(rows.limit(0), [MARCH])
-        raise InterruptedError
+def members_numbered(spark, count: int, failing: bool = False):
+    member = F.when(F.lit(failing) & (F.col("id") == count - 1), F.raise_error("made-up failure")).otherwise(F.col("id"))
+    nulls = {name: F.lit(None).cast(kind) for name, kind in MEMBERS.silver_columns.items()}
+    return spark.range(count).withColumns(nulls | {"id_deputado": member}).drop("id")
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(table, "_write", lose_the_month_and_stop)
-        table.update(lambda rows: rows.union(expense_rows(spark, {MARCH: [3]})), [MARCH])
-    assert documents(table) == [(4, 2)]
 
-    table.update(lambda rows: rows.union(expense_rows(spark, {MARCH: [4]})), [MARCH])
-    assert documents(table) == [(3, 1), (3, 3), (3, 4), (4, 2)]
+def test_a_failed_or_stopped_replacement_leaves_a_whole_member_table(spark, lake):
+    lake.members.replace(members_numbered(spark, 20))
+    with pytest.raises(SPARK_FAILURE, match="made-up failure"):
+        lake.members.replace(members_numbered(spark, 500, failing=True))
+    assert lake.members.read().count() == 20
+    with stopping_after(1):
+        lake.members.replace(members_numbered(spark, 3))
+    assert lake.members.read().count() == 3
+    lake.members.replace(members_numbered(spark, 0))
+    assert spark.read.parquet(lake.members.path).count() == 0
+
+
+@pytest.mark.parametrize("table", [EXPENSES.name, FACT_TABLE])
+def test_a_failed_replacement_leaves_a_warehouse_table_as_it_was(spark, warehouse, table):
+    warehouse.replace(table, expense_rows(spark, {MARCH: [1]}))
+    new = expense_rows(spark, {APRIL: [2, 3]}).repartition(2)
+    with pytest.raises(SPARK_FAILURE, match="made-up failure"):
+        warehouse.replace(table, new.union(new.withColumn("parcela", F.raise_error("made-up failure"))))
+    for reader in (warehouse, Warehouse(spark, warehouse.database + "_again", warehouse.location)):
+        assert rows_of(reader.table(table), "cod_documento") == [(1,)]
+    warehouse.replace(table, new)
+    assert rows_of(warehouse.table(table), "mes_referencia", "cod_documento") == [(4, 2), (4, 3)]
+
+
+def test_compaction_orders_a_month_across_files_and_does_nothing_twice(spark, lake):
+    table = lake.expenses
+    member = F.when(F.col("cod_documento") % 7 > 0, F.least(F.col("cod_documento") % 11, F.lit(3)))
+    for _ in range(3):
+        table.append(expense_rows(spark, {MARCH: range(200), APRIL: [1]}).withColumn("id_deputado", member).coalesce(1))
+    rows, april = rows_of(table.read()), files_under(table.path, "ano=2026/mes=04")
+    assert rows_of(layout(table)) == [(2026, 3, False, 3), (2026, 4, True, 3)]
+
+    file_bytes = 1 + storage.usage(spark, f"{table.path}/ano=2026/mes=03")[1] // 5
+    with stopping_after(1):
+        compact(table, [MARCH], file_bytes)
+    assert rows_of(table.read()) == rows
+    assert compact(table, [MARCH], file_bytes) == []
+    assert rows_of(layout(table)) == [(2026, 3, True, 5), (2026, 4, True, 3)]
+    assert files_under(table.path, "ano=2026/mes=04") == april
+
+    assert (compact(table), compact(table)) == ([MARCH, APRIL], [])
+    assert rows_of(layout(table), "clustered", "files") == [(True, 1)] * 2 and rows_of(table.read()) == rows
+    table.append(expense_rows(spark, {APRIL: [2]}))
+    assert compact(table) == [APRIL]
+
+
+def test_every_file_is_published_byte_for_byte(spark, lake, published):
+    # Made-up files, one of them cut on purpose.
+    contents = {
+        "bronze/deputados/dt_carga=2026-05-01/_deputados.json": b'[\n {"id": 1, "nome": "A"}\n]',
+        "bronze/deputados/dt_carga=2026-05-01/.cut.json": b'[{"id"',
+        "bronze/a/b/c/d/e/empty": b"",
+        "silver/unknown/export.csv.gz": bytes(range(256)),
+        "audit/private.txt": b"not published",
+    }
+    for name, content in contents.items():
+        Path(lake.root, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(lake.root, name).write_bytes(content)
+    members_numbered(spark, 3).withColumn("extra", F.lit(1)).write.parquet(lake.members.path)
+
+    def layers(root: str) -> dict:
+        found = [file for layer in ("bronze", "silver") for file in Path(root, layer).rglob("*") if file.is_file()]
+        return {file.relative_to(root): file.read_bytes() for file in found}
+
+    before = layers(lake.root)
+    for whole_folders in (True, True, False):
+        publish(lake, published, whole_folders=whole_folders)
+        assert layers(published.root) == layers(lake.root) == before
+    assert not Path(published.root, "audit").exists()
+
+
+def test_a_line_that_is_no_stored_record_fails_the_read(lake):
+    snapshot = land(lake, EXPENSES, MARCH, DAY_1, ["a"])
+    written = next(Path(lake.root).rglob("part-*.json"))
+    written.with_name(written.name.replace("part-0", "part-9")).write_text('{"id": 1}\n')
+    with pytest.raises(SPARK_FAILURE, match="lacks posicao or registro"):
+        lake.bronze.read(EXPENSES.name, [snapshot]).count()
 
 
 def test_publishing_replaces_its_own_folders_and_nothing_else(spark, lake, published):
@@ -119,23 +216,24 @@ def test_a_missing_layer_is_an_error_and_an_empty_one_a_warning(lake, published,
         publish(lake, lake)
 
 
-@pytest.mark.parametrize("content", ["", '[{"a": 1}'])
-def test_strict_reading_names_the_malformed_file(spark, tmp_path, content):
-    # The second file is corrupted on purpose.
-    (tmp_path / "good.json").write_text('[{"a": 1}]')
-    (tmp_path / "bad.json").write_text(content)
+@pytest.mark.parametrize(("bad", "content"), [("0.json", ""), ("0.json", '[{"a": 1}'), (".x.json", '[{"a": 1}')])
+def test_no_archived_file_is_skipped_and_strict_reading_names_the_malformed(spark, tmp_path, bad, content):
+    # One file is corrupted on purpose.
+    for name, text in {"good.json": '[{"a": 1}]', "_x.json": "[2]", bad: content, "_SUCCESS": "", ".a.crc": ""}.items():
+        (tmp_path / name).write_text(text)
     assert rows_of(array_files.read_records(spark, str(tmp_path))) == [
-        ("bad.json", 0, True, None),
+        (bad, 0, True, None),
+        ("_x.json", 1, False, "2"),
         ("good.json", 1, False, '{"a":1}'),
     ]
-    with pytest.raises(SPARK_FAILURE, match="bad.json"):
+    with pytest.raises(SPARK_FAILURE, match=bad):
         array_files.read_records(spark, str(tmp_path), strict=True).count()
 
 
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     archive = small_frame(spark, {"caminho": "string", "conteudo": "string"}, [("../outside.json", "[]")])
     with pytest.raises(SPARK_FAILURE, match="outside"):
-        array_files.unpack(archive, str(tmp_path / "archive"))
+        files.unpack(archive, str(tmp_path / "archive"))
     assert not (tmp_path / "outside.json").exists()
 
 

@@ -25,8 +25,8 @@ class StopsAfterStoring(Schedule):
     """Fails between storing a batch and recording it as done, the worst moment for a stop."""
 
     def start(self, stream, store, output_mode="append"):
-        def store_and_stop(batch):
-            store(batch)
+        def store_and_stop(*batch):
+            store(*batch)
             raise InterruptedError
 
         return super().start(stream, store_and_stop, output_mode)
@@ -51,34 +51,71 @@ def raw(*records: tuple[int, int, int, int]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(EXPENSES.bronze_columns, row)) for row in rows])
 
 
-@pytest.mark.parametrize(
-    ("query", "job", "source", "kind", "columns"),
-    [
-        ("stream_bronze_to_silver", tables.maintain_expenses, "bronze_despesas", MonthlyTable, tables.EXPENSE_COLUMNS),
-        ("stream_member_dimension", tables.maintain_members, "bronze_deputados", Table, tables.MEMBER_COLUMNS),
-        ("stream_quality_monitor", monitors.monitor_quality, "bronze_despesas", Table, monitors.QUALITY_COLUMNS),
-        ("stream_monthly_totals", monitors.track_monthly_totals, "despesas", Table, monitors.MONTHLY_COLUMNS),
-        ("stream_party_spend", monitors.track_party_spend, "despesas", Table, monitors.PARTY_COLUMNS),
-        ("stream_api_health", monitors.monitor_api, "api_despesas", Table, monitors.HEALTH_COLUMNS),
-    ],
-)
-def test_a_restart_loses_and_doubles_nothing(spark, awkward, tmp_path, query, job, source, kind, columns):
+def table_of(columns):
+    return partial(Table, columns=columns)
+
+
+JOBS = [
+    ("stream_bronze_to_silver", tables.maintain_expenses, "bronze_despesas", tables.expense_table),
+    ("stream_member_dimension", tables.maintain_members, "bronze_deputados", tables.member_table),
+    ("stream_monthly_totals", monitors.track_monthly_totals, "despesas", table_of(monitors.MONTHLY_COLUMNS)),
+    ("stream_party_spend", monitors.track_party_spend, "despesas", table_of(monitors.PARTY_COLUMNS)),
+    ("stream_quality_monitor", monitors.monitor_quality, "bronze_despesas", table_of(monitors.QUALITY_COLUMNS)),
+    ("stream_api_health", monitors.monitor_api, "api_despesas", table_of(monitors.HEALTH_COLUMNS)),
+]
+
+
+@pytest.mark.parametrize(("job", "source", "make_table"), [job[1:] for job in JOBS[:4]])
+def test_a_tiny_batch_costs_little_however_much_is_stored(spark, awkward, tmp_path, job, source, make_table):
+    if job is monitors.track_party_spend:
+        job = partial(job, members=exports.members(spark, awkward))
+    table = make_table(spark, str(tmp_path / "table"))
+    rows = pq.read_table(f"{awkward}/{source}.parquet")
+    deliver(rows[1:], tmp_path)
+    run(spark, job, source, table, tmp_path)
+    stored, emitted = files_under(tmp_path, "table"), []
+
+    class Counting(Schedule):
+        def start(self, stream, store, output_mode="append"):
+            def count_and_store(batch, number):
+                emitted.append(batch.cache().count())
+                store(batch, number)
+
+            return super().start(stream, count_and_store, output_mode)
+
+    deliver(rows[:1], tmp_path)
+    run(spark, job, source, table, tmp_path, Counting)
+    assert emitted in ([1], [2])
+    if isinstance(table, tables.MergingTable):
+        now = files_under(tmp_path, "table")
+        assert stored.items() <= now.items()
+        assert sum(pq.read_metadata(file).num_rows for file in now.keys() - stored.keys()) <= 1
+
+
+@pytest.mark.parametrize(("query", "job", "source", "make_table"), JOBS)
+def test_a_restart_loses_and_doubles_nothing(spark, awkward, tmp_path, query, job, source, make_table):
     if job is monitors.track_party_spend:
         job = partial(job, members=exports.members(spark, awkward))
-    table = kind(spark, str(tmp_path / "table"), columns)
+    table = make_table(spark, str(tmp_path / "table"))
     rows = pq.read_table(f"{awkward}/{source}.parquet")
 
     deliver(rows[len(rows) // 2 :], tmp_path)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         run(spark, job, source, table, tmp_path, StopsAfterStoring)
     assert not table.read().isEmpty()
-    deliver(rows[: len(rows) // 2], tmp_path)
     run(spark, job, source, table, tmp_path)
-    assert_matches_sql(table.read().drop("posicao"), query, awkward)
+    deliver(rows[10 : len(rows) // 2], tmp_path)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        run(spark, job, source, table, tmp_path, StopsAfterStoring)
+    deliver(rows[:10], tmp_path)
+    run(spark, job, source, table, tmp_path)
+    assert_matches_sql(table.read().drop("posicao", monitors.LAST_BATCH), query, awkward)
 
 
-def test_a_newer_snapshot_displaces_the_older_one_and_its_late_records(spark, tmp_path):
-    table = MonthlyTable(spark, str(tmp_path / "table"), tables.EXPENSE_COLUMNS)
+@pytest.mark.parametrize("rewrite_from", [0, tables.SMALLEST_REWRITE_BYTES])
+def test_a_newer_snapshot_displaces_the_older_one_and_its_late_records(spark, tmp_path, monkeypatch, rewrite_from):
+    monkeypatch.setattr(tables, "SMALLEST_REWRITE_BYTES", rewrite_from)
+    table = tables.expense_table(spark, str(tmp_path / "table"))
     for arrivals, wanted in [
         (raw((1, 1, 1, 10), (2, 1, 2, 20)), [(1, 10), (2, 20)]),
         (raw((8, 2, 2, 21)), [(2, 21)]),
@@ -88,6 +125,7 @@ def test_a_newer_snapshot_displaces_the_older_one_and_its_late_records(spark, tm
         deliver(arrivals, tmp_path)
         run(spark, tables.maintain_expenses, "bronze_despesas", table, tmp_path)
         assert rows_of(table.read(), "cod_documento", "valor_liquido") == wanted
+    assert (table.stored.read().count() < 6) == (rewrite_from == 0)
 
 
 def test_the_feed_remembers_its_keys_and_never_rewrites(spark, tmp_path):
