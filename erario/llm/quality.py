@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.corpus import let, with_fields
+from erario.llm.corpus import let, texts_of, with_fields
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -28,22 +28,33 @@ REPEAT_WINDOW = 8
 _UNITS_PER_NAT = 1_000_000
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has the ``quality`` 1 in any row of ``labels``."""
-    return docs.join(labels.where(F.col("quality") == 1).select("doc_id"), "doc_id", "left_semi")
+def with_trust(docs: DataFrame, labels: DataFrame, *, max_trusted: int = 1_000_000) -> DataFrame:
+    """The ``text`` of every row, ``trusted`` if its ``doc_id`` has the ``quality`` 1 in any row of ``labels``.
+
+    At most ``max_trusted`` ids are trusted, picked by their hash. That is ample for the target's multinomial,
+    and it bounds the broadcast that spares the corpus a shuffle.
+    """
+    ids = labels.where(F.col("quality") == 1).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"))
+    sample = F.broadcast(ids.limit(max_trusted).withColumn("trusted", F.lit(True)))
+    return texts_of(docs).join(sample, "doc_id", "left").select("text", "trusted")
 
 
-def fit_log_ratios(trusted: DataFrame, raw: DataFrame, *, buckets: int = 1 << 16, prior: float = 1.0) -> list[float]:
-    """For each bucket, the log of its probability in the ``trusted`` texts over that in all ``raw`` ones.
+def fit_log_ratios(
+    corpus: DataFrame, target: DataFrame | None = None, *, buckets: int = 1 << 16, prior: float = 1.0
+) -> list[float]:
+    """For each bucket, the log of its probability in the trusted texts over that in the whole ``corpus``.
 
+    The trusted texts are those of ``corpus`` whose column ``trusted`` is true, and all of a separate ``target``.
     Both multinomials are smoothed with ``prior`` trusted occurrences per bucket, or their raw equivalent, so
     a bucket without evidence has the ratio 0. Without trusted or raw words, every ratio is 0.
     """
-    texts = trusted.select("text", F.lit(1).alias("trusted")).unionByName(raw.select("text", F.lit(0).alias("trusted")))
+    texts = corpus.select("text", "trusted", F.lit(True).alias("raw"))
+    if target is not None:
+        texts = texts.union(target.select("text", F.lit(True), F.lit(False)))
     counts = (
-        texts.select("trusted", F.explode(_buckets_of(F.col("text"), buckets)).alias("bucket"))
+        texts.select("trusted", "raw", F.explode(_buckets_of(F.col("text"), buckets)).alias("bucket"))
         .groupBy("bucket")
-        .agg(F.sum("trusted"), F.count("*") - F.sum("trusted"))
+        .agg(F.count_if("trusted"), F.count_if("raw"))
         .collect()
     )
     trusted_total, raw_total = sum(row[1] for row in counts), sum(row[2] for row in counts)

@@ -16,7 +16,7 @@ from erario.llm.licenses import scan_licenses
 from erario.llm.main_text import extract_main_text
 from erario.llm.near_duplicates import Similarity, group_near_duplicates
 from erario.llm.packing import pack_documents
-from erario.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from erario.llm.quality import fit_log_ratios, judge_quality, with_trust
 from erario.llm.repeated_lines import remove_repeated_lines
 from erario.llm.repeated_spans import remove_repeated_spans
 from erario.llm.toxicity import score_toxicity, train_toxicity
@@ -73,7 +73,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its plain measures of junk, its likeness to those labelled as good, and whether it is kept."""
     docs = texts_of(table(spark, data_dir, "documents"))
-    log_ratios = fit_log_ratios(trusted_documents(docs, table(spark, data_dir, "labels")), docs)
+    log_ratios = fit_log_ratios(with_trust(docs, table(spark, data_dir, "labels")))
     measures = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judge_quality(docs, log_ratios).select("doc_id", *measures, "base_failed", "kept", "log_ratio")
 

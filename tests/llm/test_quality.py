@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erario.llm import queries
-from erario.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from erario.llm.quality import fit_log_ratios, judge_quality, with_trust
 from erario.runtime import small_frame
 from tests.llm.made_up import corpus, plan_of, prose, with_clashes
 from tests.support import in_order, rows_of
@@ -44,7 +44,9 @@ def test_base_measures_equal_brute_force_on_odd_rows(spark):
 
 def test_the_score_is_the_mean_smoothed_log_ratio_of_unigrams_and_bigrams(spark):
     trusted, raw = corpus(spark, [(1, "a b")]), corpus(spark, [(1, "a b"), (2, "a!")])
-    found = dict(rows_of(judge_quality(raw, fit_log_ratios(trusted, raw)), "doc_id", "log_ratio"))
+    ratios = fit_log_ratios(raw.withColumn("trusted", F.col("doc_id") == 1))
+    assert ratios == fit_log_ratios(raw.withColumn("trusted", F.lit(False)), trusted)
+    found = dict(rows_of(judge_quality(raw, ratios), "doc_id", "log_ratio"))
     assert found == pytest.approx({1: 2 * math.log(2 / 1.5) / 3, 2: 2 * math.log(1 / 1.5) / 3}, abs=1e-6)
 
 
@@ -55,7 +57,7 @@ def test_a_score_on_the_threshold_is_kept(spark):
 
 def test_junk_goes_and_prose_stays_among_documents_that_were_not_trusted(spark, realistic):
     docs, labels = (queries.table(spark, realistic, name) for name in ("documents", "labels"))
-    ratios = fit_log_ratios(trusted_documents(docs, labels.where("doc_id % 3 > 0")), docs)
+    ratios = fit_log_ratios(with_trust(docs, labels.where("doc_id % 3 > 0")))
     held_out = judge_quality(docs, ratios).join(labels.where("doc_id % 3 = 0"), "doc_id").where("NOT base_failed")
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] == 1 and kept[0] < 0.1
@@ -76,5 +78,5 @@ def test_other_columns_stay_and_namesakes_are_replaced(spark):
 def test_without_documents_or_trust_every_ratio_is_zero(spark):
     none, some = corpus(spark, []), corpus(spark, [(1, "a b"), (2, None)])
     labels = small_frame(spark, {"doc_id": "bigint", "quality": "int"}, [(None, 1), (1, None), (1, 0)])
-    assert set(fit_log_ratios(none, none)) == set(fit_log_ratios(trusted_documents(some, labels), some)) == {0}
+    assert set(fit_log_ratios(with_trust(none, labels), some)) == set(fit_log_ratios(with_trust(some, labels))) == {0}
     assert judge_quality(none, [0.0]).collect() == []
