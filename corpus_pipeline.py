@@ -12,7 +12,7 @@ from erario.llm.contamination import find_leaks
 from erario.llm.corpus import store
 from erario.llm.near_duplicates import group_near_duplicates
 from erario.llm.packing import pack_documents
-from erario.llm.quality import fit_log_ratios, judge_quality, trusted_documents
+from erario.llm.quality import fit_log_ratios, judge_quality, with_trust
 from erario.llm.queries import NEAR_DUPLICATE, table, tokenizer_file
 from erario.llm.repeated_lines import remove_repeated_lines
 
@@ -22,7 +22,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null and empty texts are too short. Repeated rows and rows without an id are judged like any other.
     """
-    log_ratios = fit_log_ratios(trusted_documents(docs, table(spark, sf_dir, "labels")), docs)
+    log_ratios = fit_log_ratios(with_trust(docs, table(spark, sf_dir, "labels")))
     return judge_quality(_boxed(docs), log_ratios).where("kept").select("row.*")
 
 
