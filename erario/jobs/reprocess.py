@@ -62,7 +62,8 @@ def reprocess(bronze: Bronze, lake: Lake, warehouse: Warehouse, loaded_at: datet
         )
     load_staging(lake, warehouse)
     build_gold(warehouse)
-    return {month: REPLACED if members_pass and month in passing else REJECTED for month in sorted(months + raw.refused)}
+    replaced = passing if members_pass else ()
+    return {month: REPLACED if month in replaced else REJECTED for month in sorted(months + raw.refused)}
 
 
 def month_totals(expenses: DataFrame, statuses: Mapping[Month, str]) -> DataFrame:

@@ -128,9 +128,8 @@ def _lloyd_step(shares: DataFrame, assignment: DataFrame, groups: int) -> DataFr
     share, cluster = F.col("share"), F.col("cluster_id")
     assigned = shares.join(assignment.select(MEMBER, "cluster_id"), MEMBER)
     means = {group: F.col(f"mean_{group}") for group in range(groups) if group in sizes}
-    centres = assigned.groupBy(CATEGORY).agg(
-        *((F.sum(F.when(cluster == group, share).otherwise(0)) / sizes[group]).alias(f"mean_{group}") for group in means)
-    )
+    sums = {group: F.sum(F.when(cluster == group, share).otherwise(0)) for group in means}
+    centres = assigned.groupBy(CATEGORY).agg(*((sums[group] / sizes[group]).alias(f"mean_{group}") for group in means))
     centres = materialize(centres, "centres")
     norms = dict(zip(means, centres.agg(*(F.sum(mean * mean) for mean in means.values())).first()))
 

@@ -4,7 +4,6 @@ import json
 from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -105,7 +104,8 @@ def test_a_month_that_lacks_a_column_fails_in_any_company(spark, lake):
         land_month(lake, month, 1)
     transform.build_expenses(lake.bronze, lake, NOW)
     folder = f"{lake.expenses.path}/ano=2026/mes=03"
-    spark.createDataFrame(spark.read.parquet(folder).drop("nome_fornecedor").toArrow()).write.parquet(folder, "overwrite")
+    narrower = spark.read.parquet(folder).drop("nome_fornecedor").toArrow()
+    spark.createDataFrame(narrower).write.parquet(folder, "overwrite")
     for company in ([MARCH], months[:2], months[1:], months):
         failed = errors(validate.stored_expense_report(lake, company))
         assert rows_of(failed, "mes_referencia", "check_name") == [(3, "required_columns")]

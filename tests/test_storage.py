@@ -105,7 +105,8 @@ def test_an_update_cut_short_reads_as_complete_and_is_finished_by_the_next(spark
 
 
 def members_numbered(spark, count: int, failing: bool = False):
-    member = F.when(F.lit(failing) & (F.col("id") == count - 1), F.raise_error("made-up failure")).otherwise(F.col("id"))
+    fails = F.lit(failing) & (F.col("id") == count - 1)
+    member = F.when(fails, F.raise_error("made-up failure")).otherwise(F.col("id"))
     nulls = {name: F.lit(None).cast(kind) for name, kind in MEMBERS.silver_columns.items()}
     return spark.range(count).withColumns(nulls | {"id_deputado": member}).drop("id")
 

@@ -159,7 +159,8 @@ def test_coercion_failures_tell_missing_from_unreadable(result):
 
 
 def test_instalments_are_no_duplicate_receipts(result):
-    claims = [("1", 1, 7, 1), ("1", 1, 7, 2), ("2", 1, 8, 0), ("2", 1, 9, 0), ("2", None, 9, 0), ("", 1, 1, 0), ("", 2, 2, 0)]
+    claims = [("1", 1, 7, 1), ("1", 1, 7, 2), ("2", 1, 8, 0), ("2", 1, 9, 0), ("2", None, 9, 0)]
+    claims += [("", 1, 1, 0), ("", 2, 2, 0)]
     receipt = {"supplier": "a", "data_documento": DAYS[0], "gross": 10}
     rows = [expense(num_documento=n, member=m, cod_documento=code, parcela=p, **receipt) for n, m, code, p in claims]
     assert result("duplicate_receipts", despesas=rows) == [("a", "2", DAYS[0], 10, 3, 1, 20)]
