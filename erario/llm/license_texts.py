@@ -91,7 +91,18 @@ TEMPLATES = (
 )
 
 # Every template has one of these, in lower case. Only the text around them is examined.
-CUES = ("licen", "copyright", "permission", "redistribut", "rights", "public domain", "creative", "cc by", "cc-by", "cc0")
+CUES = (
+    "cc by",
+    "cc-by",
+    "cc0",
+    "copyright",
+    "creative",
+    "licen",
+    "permission",
+    "public domain",
+    "redistribut",
+    "rights",
+)
 
 # Words that tell one license from another or turn its meaning. Like versions, they must not differ.
 DECISIVE_WORDS = frozenset(

@@ -75,7 +75,7 @@ def read_page(html: str) -> Page:
             open_tags[current.tag] -= 1
             current = current.parent
 
-    for code, source, slash, tag, attributes, text in _TOKEN.findall(_ENDLESS_REFERENCE.sub("�", html)):
+    for code, source, slash, tag, attributes, text in _TOKEN.findall(_ENDLESS_REFERENCE.sub("\ufffd", html)):
         tag = tag.lower()
         if text:
             page.lines[-1].append(Run(unescape(text), current))

@@ -121,7 +121,8 @@ def parse_record(record: bytes) -> Message:
 def format_record(headers: dict[str, str | None], block: bytes) -> bytes:
     """A record with these headers, but for the null ones, and its length."""
     fields = [f"{name}: {value}" for name, value in headers.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(block)}"]).encode() + RECORD_END + block + RECORD_END
+    head = "\r\n".join(["WARC/1.1", *fields, f"Content-Length: {len(block)}"])
+    return head.encode() + RECORD_END + block + RECORD_END
 
 
 def digest(content: bytes) -> str:
@@ -224,7 +225,7 @@ def _read_body(response: Message) -> tuple[str | None, Page | None]:
         text = body.decode(declared[1].decode() if declared else "utf-8", "replace")
     except (LookupError, UnicodeError):
         text = body.decode(errors="replace")
-    text = text.removeprefix("﻿")
+    text = text.removeprefix("\ufeff")
     page = read_page(text) if is_html else None
     return "\n".join(map(line_text, page.lines)) if page else text, page
 

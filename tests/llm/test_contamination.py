@@ -49,7 +49,8 @@ def test_the_query_finds_exactly_the_items_that_documents_contain(spark, realist
 
     items = plain("benchmark", "item_id")
     wanted = [(doc, item) for doc, text in plain("documents", "doc_id") for item, passage in items if passage in text]
-    assert wanted and rows_of(queries.benchmark_leaks(spark, realistic).where("edits = 0"), "doc_id", "item_id") == wanted
+    unedited = queries.benchmark_leaks(spark, realistic).where("edits = 0")
+    assert wanted and rows_of(unedited, "doc_id", "item_id") == wanted
 
 
 @pytest.mark.parametrize("block_bytes", [100, 1 << 20])

@@ -17,7 +17,7 @@ from tests.support import rows_of
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.none() | st.text("aaaaaaab\0é😀  \n\t\v", max_size=60), min_size=2, max_size=8))
+@given(st.lists(st.none() | st.text("aaaaaaab\0é😀\u00a0 \n\t\v", max_size=60), min_size=2, max_size=8))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     found = spaced_words(pa.array(texts, pa.string())[1:])
     wanted = [re.findall(r"[^\x20\x09-\x0D]+", text or "") for text in texts[1:]]
@@ -27,7 +27,7 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_plain_words_ignore_case_and_punctuation():
-    found = plain_words(pa.array(["“ÉTÉ”, don’t—stop!", "été don t stop"]))
+    found = plain_words(pa.array(["“ÉTÉ”,\u00a0don’t—stop!", "été don t stop"]))
     assert found.bounds.tolist() == [0, 4, 8] and found.hashes[:4].tolist() == found.hashes[4:].tolist()
 
 

@@ -22,14 +22,15 @@ BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p>{{}}<p>{SECOND}</p><p>End.</p>
 PLAIN = BODY.format("")
 LINKS = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(6))
 REMARKS = f"<div><b>reader</b><p>{OTHER}</p></div>" * 4
+FRAGMENTS = ["<a href=x>", " ", *'<p> </p> <div> </div> </a> <nav> <h1> <li> <article> < " &#1 x'.split()]
 
 PAGES = {
     "semantic tags": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{PLAIN}</article>"
     f"<aside>{OTHER}</aside><section>{REMARKS}</section></main><footer>{OTHER}</footer>",
     "telling names": f'<div class="cookie-notice">{OTHER}</div><div id=main>{PLAIN}<div id="readerComments">{REMARKS}'
     f'</div></div><div role="contentinfo">{OTHER}</div>',
-    "no hints at all": f"<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div>{PLAIN}</div><div><h3>More</h3><p>{OTHER}</p>"
-    f"</div><div>{f'<div><p>{OTHER}</p></div>' * 5}</div><div>&copy; site</div>",
+    "no hints at all": f"<div><ul>{LINKS}</ul></div><div>{OTHER}</div><div>{PLAIN}</div><div><h3>More</h3>"
+    f"<p>{OTHER}</p></div><div>{f'<div><p>{OTHER}</p></div>' * 5}</div><div>&copy; site</div>",
     "table layout": f"<table><tr><td>{LINKS}</td><td>{PLAIN}</td><td>{OTHER}<br>advert</td></tr></table>",
     "interrupted": "<article>" + BODY.format(f'<div class="ad">{OTHER}</div><form>Mail</form><ul>{LINKS}</ul>'),
     "split in sections": f"<main><section><h1>Title</h1><p>{FIRST}<p>Short.</section><section><p>{SECOND}<p>End."
@@ -67,12 +68,9 @@ def test_small_pages(page, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(
-    st.lists(st.sampled_from("""<p> </p> <div> </div> <a~href=x> </a> <nav> <h1> <li> <article> < " &#1 x ~""".split())),
-    st.integers(1, 4),
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)), st.integers(1, 4))
 def test_no_markup_fails(pieces, window):
-    text = main_text("".join(pieces).replace("~", " "), window, 5)
+    text = main_text("".join(pieces), window, 5)
     assert text == " ".join(text.split())
 
 

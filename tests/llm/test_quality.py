@@ -31,7 +31,7 @@ def measures(text: str | None) -> tuple:
 
 def test_base_measures_equal_brute_force_on_odd_rows(spark):
     chance = random.Random(0)
-    pieces = ["a", "a", "a ", "a ", "b ", "😀#", "\n", "\r\n", "\v", " ", " ", "<|>"]
+    pieces = ["a", "a", "a ", "a ", "b ", "😀#", "\n", "\r\n", "\v", "\u00a0", "\u2028", "<|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 200))) for _ in range(300)]
     window = prose(chance, 15)
     texts += [None, "", " \n", "a " * 8, "a " * 9, prose(chance, 100_000) + " x" * 9]

@@ -48,7 +48,8 @@ def test_very_long_lines_and_a_crowd_of_variants_stay_in_the_jvm(spark, monkeypa
     plans, materialize = [], steps.materialize
     monkeypatch.setattr(steps, "materialize", lambda rows, name: plans.append(plan_of(rows)) or materialize(rows, name))
     long = prose(random.Random(3), 60_000)
-    variants = [long, f"{long[:99_999]}X{long[99_999:]}", f"Y{long}Y", f"{long[:500]}{long[501]}{long[500]}{long[502:]}"]
+    swapped = f"{long[:500]}{long[501]}{long[500]}{long[502:]}"
+    variants = [long, f"{long[:99_999]}X{long[99_999:]}", f"Y{long}Y", swapped]
     crowd = [f"a templated line with the mark {chr(0x4E00 + number)} in it" for number in range(3000)]
     found = remove_repeated_lines(corpus(spark, enumerate(variants + crowd)))
     assert rows_of(found.where("text <> ''"), "doc_id") == [(0,), (2,), (3,), (4,)]
