@@ -7,6 +7,8 @@ constant, so judging a corpus is a projection without any shuffle.
 """
 
 import math
+import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,14 +16,14 @@ from pyspark.sql import functions as F
 
 from erario.llm.corpus import let, texts_of, with_fields
 
-WORD = r"[^\x20\x09-\x0D]+"
-SYMBOL = r"[#*$%&|<>]"
-# Runs of punctuation are tokens of their own, and case is kept: both tell prose from junk.
-TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
+SYMBOLS = "#*$%&|<>"
+# Runs of punctuation are tokens of their own, and case is kept: both tell prose from junk. Java matches a class
+# much faster if it lists single characters than if it has ranges or properties.
+_TOKEN = f"[^{re.escape(string.whitespace + string.punctuation)}]+|[{re.escape(string.punctuation)}]+"
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
-# A power of two, since windows are hashed by doubling.
+# A small power of two, since windows are hashed by doubling.
 REPEAT_WINDOW = 8
 
 # Log ratios are whole millionths, so that a score depends on no order of summation.
@@ -40,7 +42,7 @@ def with_trust(docs: DataFrame, labels: DataFrame, *, max_trusted: int = 1_000_0
 
 
 def fit_log_ratios(
-    corpus: DataFrame, target: DataFrame | None = None, *, buckets: int = 1 << 16, prior: float = 1.0
+    corpus: DataFrame, target: DataFrame | None = None, *, bucket_bits: int = 16, prior: float = 1.0
 ) -> list[float]:
     """For each bucket, the log of its probability in the trusted texts over that in the whole ``corpus``.
 
@@ -48,12 +50,16 @@ def fit_log_ratios(
     Both multinomials are smoothed with ``prior`` trusted occurrences per bucket, or their raw equivalent, so
     a bucket without evidence has the ratio 0. Without trusted or raw words, every ratio is 0.
     """
+    buckets = 1 << bucket_bits
     texts = corpus.select("text", "trusted", F.lit(True).alias("raw"))
     if target is not None:
         texts = texts.union(target.select("text", F.lit(True), F.lit(False)))
     counts = (
-        texts.select("trusted", "raw", F.explode(_buckets_of(F.col("text"), buckets)).alias("bucket"))
-        .groupBy("bucket")
+        # In a step of its own and kept when empty, the array is computed once and then counted by compiled code.
+        texts.withColumn("ngrams", _ngram_hashes(F.col("text")))
+        .withColumn("ngram", F.explode_outer("ngrams"))
+        .where(F.col("ngram").isNotNull())
+        .groupBy(F.col("ngram").bitwiseAND(buckets - 1))
         .agg(F.count_if("trusted"), F.count_if("raw"))
         .collect()
     )
@@ -80,12 +86,13 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], *, threshold: fl
     row is judged alone, so repeated rows and null ids come back as they are, and equal texts fare alike.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.array_remove(F.split(_replaced(text, string.whitespace.replace(" ", ""), " "), " "), "")
 
     def measure(words: Column) -> Column:
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-            F.size(_all(SYMBOL, text)).cast("bigint").alias("n_symbols"),
+            (F.octet_length(text) - F.octet_length(_replaced(text, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
             _duplicate_lines(text).cast("bigint").alias("n_dup_lines"),
             _repeated_words(words).cast("bigint").alias("n_repeat_words"),
             _mean_log_ratio(text, log_ratios).alias("log_ratio"),
@@ -93,47 +100,56 @@ def judge_quality(docs: DataFrame, log_ratios: Sequence[float], *, threshold: fl
 
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return (
-        with_fields(docs, docs.columns, let(_all(WORD, text), measure))
+        with_fields(docs, docs.columns, let(words, measure))
         .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
         .withColumn("kept", ~F.col("base_failed") & (F.col("log_ratio") >= threshold))
     )
 
 
-def _all(pattern: str, text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def _replaced(text: Column, characters: str, replacement: str) -> Column:
+    """For a few characters, this is several times faster than a regular expression or ``translate``."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(replacement))
+    return text
 
 
-def _paired(values: Column, distance: int) -> Column:
-    """The hash of each value with the one ``distance`` places on, where there is one."""
-    pairs = F.greatest(F.size(values) - distance, F.lit(0))
-    return F.zip_with(F.slice(values, 1, pairs), F.slice(values, 1 + distance, pairs), lambda a, b: F.xxhash64(a, b))
+def _paired(hashes: Column, width: int) -> Column:
+    """From the hashes of all runs of ``width`` words, those of all runs of twice as many.
+
+    In a run's hash, each word's is shifted by its distance from the end, so a run of n words loses n - 1 bits.
+    """
+    pairs = F.greatest(F.size(hashes) - width, F.lit(0))
+    firsts, seconds = F.slice(hashes, 1, pairs), F.slice(hashes, 1 + width, pairs)
+    return F.zip_with(firsts, seconds, lambda first, second: F.shiftleft(first, width).bitwiseXOR(second))
 
 
-def _buckets_of(text: Column, buckets: int) -> Column:
-    """The bucket of every token and of every pair of adjacent tokens."""
-    unigrams = F.transform(_all(TOKEN, text), lambda token: F.xxhash64(token))
-    ngrams = let(unigrams, lambda hashes: F.concat(hashes, _paired(hashes, 1)))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, F.lit(buckets)).cast("int"))
+def _ngram_hashes(text: Column) -> Column:
+    """The hash of every token and of every pair of adjacent tokens."""
+    unigrams = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda token: F.hash(token))
+    return let(unigrams, lambda hashes: F.concat(hashes, _paired(hashes, 1)))
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     # The optimizer folds this into one array, far faster than it would take an expression per element.
-    table = F.split(F.lit(" ".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)), " ").cast("array<int>")
+    units = " ".join(str(round(ratio * _UNITS_PER_NAT)) for ratio in log_ratios)
+    table = F.split(F.lit(units), " ").cast("array<bigint>")
+
+    def add(so_far: Column, ngram: Column) -> Column:
+        return so_far + F.get(table, ngram.bitwiseAND(len(log_ratios) - 1))
 
-    def mean(buckets: Column) -> Column:
-        total = F.aggregate(buckets, F.lit(0).cast("bigint"), lambda so_far, bucket: so_far + F.get(table, bucket))
-        return total / F.greatest(F.size(buckets), F.lit(1)) / _UNITS_PER_NAT
+    def mean(ngrams: Column) -> Column:
+        return F.aggregate(ngrams, F.lit(0).cast("bigint"), add) / F.greatest(F.size(ngrams), F.lit(1)) / _UNITS_PER_NAT
 
-    return let(_buckets_of(text, len(log_ratios)), mean)
+    return let(_ngram_hashes(text), mean)
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
 def _repeated_words(words: Column) -> Column:
-    windows = words
+    windows = F.transform(words, lambda word: F.xxhash64(word))
     for doubling in range(REPEAT_WINDOW.bit_length() - 1):
         windows = let(windows, lambda halves, width=1 << doubling: _paired(halves, width))
 
