@@ -9,7 +9,7 @@ line-block distribution function"). Lines come from the tags, so minified pages
 import re
 from collections import Counter
 from collections.abc import Callable
-from itertools import groupby
+from itertools import dropwhile, groupby, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -28,22 +28,30 @@ _FURNITURE_NAMES = frozenset(
     "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_PART = re.compile(r"(?<!\d)(?:[A-Z][a-z]++|(?<![A-Za-z])(?:[a-z]++|[A-Z]++))(?!\d\w)")
+# Such a class describes the page's state, as "has-sidebar" does, and not the element.
+_STATE = re.compile(r"\b(?:has|no|with)-\S*")
+_READERS_HEADING = re.compile(r"[\d ]*(?:comments?|replies|responses|leave a (?:comment|reply))[\W\d]*", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Elements that lay a page out, as opposed to those that structure a text.
 _LAYOUT_TAGS = ("div", "section", "td")
 _ARTICLE_TAGS = ("article", "main")
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
 # How many times its length a stretch counts if it has the headline, and again if it is marked as the article.
 _EVIDENCE_FACTOR = 8
 
 
 class _Line(NamedTuple):
+    """``length`` leaves out links. A line ``stands_apart`` if it has an element of the layout to itself."""
+
     text: str
     length: int
     box: Element | None = None
     is_headline: bool = False
     is_marked: bool = False
+    stands_apart: bool = False
+    opens_comments: bool = False
 
 
 def extract_main_text(pages: DataFrame, *, window: int = 3, surge: int = 80) -> DataFrame:
@@ -75,7 +83,7 @@ def main_text(html: str, window: int, surge: int) -> str:
         return ""
     surge = min(surge, max(peak for peak, _ in stretches))
     prose = [stretch for peak, stretch in stretches if peak >= surge or _evidence(stretch)]
-    strongest = max(prose, key=lambda found: sum(line.length for line in found) * _EVIDENCE_FACTOR ** _evidence(found))
+    strongest = max(prose, key=lambda found: _length(found) * _EVIDENCE_FACTOR ** _evidence(found))
 
     box = strongest[0].box
     nested = _inside(page, lambda element: element is box)
@@ -84,7 +92,23 @@ def main_text(html: str, window: int, surge: int) -> str:
         for place, (peak, stretch) in enumerate(stretches)
         if _is_like(stretch[0].box, box) or (peak >= surge and stretch[0].box in nested)
     ]
-    return " ".join(line.text for _, stretch in stretches[continuing[0] : continuing[-1] + 1] for line in stretch)
+    lines = [line for _, stretch in stretches[continuing[0] : continuing[-1] + 1] for line in stretch]
+    if continuing[0] and not any(line.is_headline for line in lines):
+        lines[:0] = [line for line in stretches[continuing[0] - 1][1] if line.is_headline]
+    return " ".join(line.text for line in _without_fringe(lines))
+
+
+def _without_fringe(lines: list[_Line]) -> list[_Line]:
+    """Stop where readers' comments begin. Outside an article, lines set apart at either end are no prose."""
+    lines = list(takewhile(lambda line: not line.opens_comments, lines))
+    if 2 * _length([line for line in lines if line.stands_apart]) < _length(lines):
+        for _ in ("from the start", "from the end"):
+            lines = list(dropwhile(lambda line: line.stands_apart and not line.is_headline, lines))[::-1]
+    return lines
+
+
+def _length(lines: list[_Line]) -> int:
+    return sum(line.length for line in lines)
 
 
 def _between_surges_and_dives(lines: list[_Line], window: int) -> list[tuple[int, list[_Line]]]:
@@ -117,11 +141,12 @@ def _lines(page: Page, window: int) -> list[_Line]:
 
     # An element with a single line is a paragraph rather than a box, and an article is one box throughout.
     root, *elements = page.elements
-    box = {root: root}
+    box, nearest = {root: root}, {root: root}
     for element in elements:
         outer = box[element.parent]
-        is_box = element.tag in _ARTICLE_TAGS or (element.tag in _LAYOUT_TAGS and lines_within[element] > 1)
-        box[element] = element if is_box and outer.tag != "article" else outer
+        lays_out = element.tag in _ARTICLE_TAGS + _LAYOUT_TAGS and outer.tag != "article"
+        nearest[element] = element if lays_out else nearest[element.parent]
+        box[element] = element if lays_out and (element.tag in _ARTICLE_TAGS or lines_within[element] > 1) else outer
     linked = _inside(page, lambda element: element.tag == "a" and "href" in element.attributes)
     headlines = _inside(page, lambda element: element.tag == "h1")
 
@@ -129,10 +154,13 @@ def _lines(page: Page, window: int) -> list[_Line]:
     column = [*gap]
     for current, members in groupby(lines, lambda line: box[line[1][0].element]):
         for text, runs in members:
-            is_headline = runs[0].element in headlines
+            element = runs[0].element
+            is_headline = element in headlines
             unlinked = [run for run in runs if is_headline or run.element not in linked]
             length = len(text if len(unlinked) == len(runs) else line_text(unlinked).strip(" |·•»›/,-"))
-            column.append(_Line(text, length, current, is_headline, current in marked))
+            stands_apart = nearest[element] is not current and nearest[element].tag != "td"
+            opens_comments = element.tag in _SUBHEADINGS and bool(_READERS_HEADING.fullmatch(text))
+            column.append(_Line(text, length, current, is_headline, current in marked, stands_apart, opens_comments))
         column += gap
     return column
 
@@ -140,7 +168,7 @@ def _lines(page: Page, window: int) -> list[_Line]:
 def _furniture(page: Page, in_article: set[Element]) -> set[Element]:
     """The elements that are declared as furniture, or lie in one.
 
-    The header of an article is spared, and so is a wrapper around most of the page and its headline or article.
+    The header of an article is spared, and so is a wrapper around a third of the page and its headline or article.
     """
     characters = Counter()
     for runs in page.lines:
@@ -148,12 +176,14 @@ def _furniture(page: Page, in_article: set[Element]) -> set[Element]:
             characters[run.element] += len(run.text.strip())
     characters = _totals(page, characters)
     root, *elements = page.elements
-    landmarks = _totals(page, Counter(element for element in elements if element.tag in ("h1", *_ARTICLE_TAGS)))
+    articles = _totals(page, Counter(element for element in elements if element.tag == "article"))
+    landmarks = _totals(page, Counter(element for element in elements if element.tag in ("h1", "main")))
 
     def is_furniture(element: Element) -> bool:
         if not _declarations(element) - ({"header"} if element in in_article else set()):
             return False
-        return not (landmarks[root] == landmarks[element] > 0 and 2 * characters[element] > characters[root])
+        holds_article = landmarks[element] or articles[element] == articles[root] == 1
+        return not (holds_article and 3 * characters[element] > characters[root])
 
     return _inside(page, is_furniture)
 
@@ -171,8 +201,8 @@ def _declarations(element: Element) -> set[str]:
     found = {element.tag} & _FURNITURE_TAGS
     if attributes := element.attributes:
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        if not re.fullmatch("h[1-6]", element.tag):
-            found |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(names)))
+        if element.tag not in ("h1", *_SUBHEADINGS):
+            found |= _FURNITURE_NAMES.intersection(map(str.lower, _NAME_PART.findall(_STATE.sub("", names))))
         if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
             found.add("hidden")
     return found

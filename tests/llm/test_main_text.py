@@ -40,6 +40,9 @@ PAGES = {
     f"</div><blockquote>{SECOND}</blockquote>End.<footer>Tags</footer></article>",
     "code and hidden text": f'<title>x</title><script>a = "</p><p>{OTHER}"</script><style>p {{}}</style><div>'
     + BODY.format(f'<!-- <p>{OTHER} --><p hidden>x</p><p style="display: none">x</p><img alt="a > b">'),
+    "flat": f"<div>{OTHER}</div>{PLAIN}<div>{OTHER}</div><div>&copy; site</div>",
+    "headline outside": f'<div><div><h1>Title</h1></div><div class="c3ad4f ad90e1">{PLAIN[14:]}</div></div>',
+    "comments inside": f"<article>{PLAIN}<h3>4 Comments</h3>{REMARKS}</article>",
     "indented": f"<body>\n<ul>{LINKS}</ul>\n<DIV>{PLAIN}</DIV>".replace("><", ">\n\n\n\n  <"),
 }
 
