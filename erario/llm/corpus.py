@@ -71,8 +71,10 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def map_slices(rows: DataFrame, column: str, work: Callable[[pa.RecordBatch], dict | list], schema: str) -> DataFrame:
-    """Apply ``work`` to runs of rows that hold about ``SLICE_BYTES`` in ``column``. No row is ever cut.
+def map_slices(
+    rows: DataFrame, column: str, work: Callable[[pa.RecordBatch], dict | list], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """Apply ``work`` to runs of rows that hold about ``size`` bytes in ``column``. No row is ever cut.
 
     ``work`` returns a dict of columns, or a list of rows as tuples.
     """
@@ -81,7 +83,7 @@ def map_slices(rows: DataFrame, column: str, work: Callable[[pa.RecordBatch], di
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // SLICE_BYTES
+            filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy()) // size
             for start, end in pairwise([*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]):
                 result = work(batch[start:end])
                 if isinstance(result, dict):

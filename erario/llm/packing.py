@@ -23,6 +23,8 @@ from erario.runtime import shuffle_partitions
 
 # A sequence id is its shard, followed by this many bits for its number within the shard.
 _SEQUENCE_BITS = 32
+# The more text is encoded together, the smaller the share of its words that are distinct.
+_BYTES_AT_ONCE = 8 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -48,15 +50,15 @@ def pack_documents(
     shards = max(1, math.ceil(docs.count() / shard_documents))
 
     def cut(batch: pa.RecordBatch) -> list[tuple]:
-        encoder = shared_encoder(definition.value)
+        encoded = shared_encoder(definition.value).encode(batch["text"])
         return [
             (doc_id, *piece)
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
-            for piece in _pieces(np.append(encoder.encode(text or ""), ID_TYPE.type(end_id)), capacity)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
+            for piece in _pieces(np.append(ids, ID_TYPE.type(end_id)), capacity)
         ]
 
     return (
-        map_slices(texts_of(docs), "text", cut, _PIECES)
+        map_slices(texts_of(docs), "text", cut, _PIECES, _BYTES_AT_ONCE)
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)).cast("int"))
         .repartitionById(min(shards, shuffle_partitions(spark)), "shard")
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", "start", "ids")

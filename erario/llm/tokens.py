@@ -2,12 +2,16 @@
 
 import json
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from erario.llm.words import concatenated, distinct
+
 ID_TYPE = np.dtype("<u4")
 
 # How a byte-level BPE splits a text before it merges.
@@ -19,8 +23,9 @@ _LONG_RUN = 512
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    If the file is a plain byte-level BPE, ``tiktoken`` applies its vocabulary about five times as fast. Other
-    kinds of tokenizer, and texts with added tokens or very long runs, are left to ``tokenizers`` itself.
+    A plain byte-level BPE never merges a word with the white space after it, so each distinct word of a run of
+    texts is encoded once, by ``tiktoken`` with the file's vocabulary. That is about ten times as fast. Other
+    kinds of tokenizer, added tokens and very long words are left to ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):
@@ -29,10 +34,32 @@ class Encoder:
         self._exact.no_padding()
         settings = json.loads(definition)
         self._added = [token["content"] for token in settings["added_tokens"]]
-        self._fast = _as_ranks(settings["model"]["vocab"], self._added) if _is_plain_byte_level(settings) else None
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of the whole text."""
+        self._fast = None
+        if _is_plain_byte_level(settings):
+            self._fast = _as_ranks(settings["model"]["vocab"], self._added)
+            tokens = map(self._exact.id_to_token, range(1 + max(self._exact.get_vocab().values())))
+            self._token_bytes = np.array([len(each.encode() if each in self._added else each or "") for each in tokens])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each whole text. A null text has none."""
+        content, text_starts = concatenated(texts, "")
+        if self._fast is None or not content:
+            return [self._encode(text or "") for text in texts.to_pylist()]
+        cuts = _word_starts(np.frombuffer(content, np.uint8), text_starts)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(content))
+        words, bounds = words.dictionary_encode(), np.searchsorted(cuts, text_starts)
+        outermost = words.indices.to_numpy().take(np.concatenate([bounds, bounds - 1]), mode="clip")
+        ids = self._encode_words(words.dictionary, outermost).take(words.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[bounds[1:-1]])
+
+    def _encode_words(self, words: pa.Array, outermost: np.ndarray) -> pa.Array:
+        """The ids of each word. Words can be strung together without merging, unless they begin or end a text."""
+        content, starts = concatenated(words, "")
+        runs = starts[distinct(np.concatenate([[0, len(words)], outermost, outermost + 1]))]
+        ids = np.concatenate([self._encode(content[start:end].decode()) for start, end in pairwise(runs)])
+        return pa.LargeListArray.from_arrays(np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, "right"), ids)
+
+    def _encode(self, text: str) -> np.ndarray:
         if self._fast is None or any(token in text for token in self._added) or _has_long_run(text):
             return np.array(self._exact.encode(text, add_special_tokens=False).ids, ID_TYPE)
         return self._fast.encode_to_numpy(text, disallowed_special=()).astype(ID_TYPE, copy=False)
@@ -51,6 +78,9 @@ def _is_plain_byte_level(settings: dict) -> bool:
         return False
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
         return False
+    for token in settings["added_tokens"]:
+        if token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]:
+            return False
     merged = [model["vocab"].get("".join(merge).replace(" ", ""), -1) for merge in model["merges"]]
     return merged == sorted(merged) and -1 not in merged and model["vocab"].keys() >= set(ByteLevel.alphabet())
 
@@ -64,6 +94,17 @@ def _as_ranks(vocabulary: dict[str, int], added: list[str]) -> tiktoken.Encoding
     return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+def _word_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and each space or line break that follows what is surely no white space."""
+    blanks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    last, before_last = data.take(blanks - 1, mode="clip"), data.take(blanks - 2, mode="clip")
+    is_cut = np.zeros(len(data) + 1, bool)
+    # That is visible ASCII, or one of the two-byte characters from U+00C0 on.
+    is_cut[blanks] = ((last > ord(" ")) & (last < 0x7F)) | ((before_last >= 0xC3) & (before_last <= 0xDF))
+    is_cut[text_starts] = True
+    return np.flatnonzero(is_cut)
+
+
 def _has_long_run(text: str) -> bool:
     stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text) + 1, _LONG_RUN))
     return any(" " not in stretch or stretch.isspace() for stretch in stretches)

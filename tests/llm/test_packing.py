@@ -7,6 +7,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -35,12 +36,13 @@ def test_the_tree_picks_the_tightest_bin_like_a_plain_scan(capacity):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_the_tokenizers_library(tokenizer_file, name):
     path, chance = Path(tokenizer_file).with_name(name), random.Random(0)
-    pieces = [*"aB1.,'\0é😀中  ́\x1c\x85﻿", " ", " ", "\n", "\r\n", "'s", "'LL", "the", "tion"]
+    pieces = [*"aB1.,'\0é😀中\u00a0\u2003\u0301\x1c\x85\ufeff", " ", " ", "\n", "\r\n", "'s", "'LL", "the", "tion"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 40))) for _ in range(3000)]
     texts += [" ".join(f"a{chr(code)}1" for code in range(0xD800)), " " * 300_000, "ab" * 100_000, "a<|endoftext|>b"]
     encoder, tokenizer = Encoder(path.read_text()), Tokenizer.from_file(str(path))
-    for text in texts:
-        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    wanted = [encoding.ids for encoding in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == wanted
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts[:500]] == wanted[:500]
 
 
 def test_odd_rows_survive_a_round_trip_through_several_shards(spark, tokenizer_file):
