@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from erario.functions.json_text import let
+from erario.functions.binding import let
 from erario.schema import AMOUNT, DAY, INTEGER, TEXT
 
 # The sign, the digits before and after the point, and the exponent.

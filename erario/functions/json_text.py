@@ -5,12 +5,13 @@ strings. So every such number is first wrapped in a marked string and, where quo
 boxed in a marked object. Both come through intact and are restored afterwards.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from erario.functions.binding import let
 from erario.schema import TEXT, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
@@ -23,11 +24,6 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FRAGILE_NUMBER = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def parse(text: Column, kind: str) -> Column:
     """``text`` as a struct, map or array of type ``kind``; null unless it is exactly one such JSON value.
 

@@ -60,8 +60,9 @@ def read_fact(warehouse: Warehouse, months: Iterable[Month] | None = None) -> Da
 def create_views(warehouse: Warehouse) -> None:
     """Create or replace the analytical views, without touching the tables."""
     warehouse.require(FACT_TABLE, MEMBER_TABLE)
-    for view, query in VIEWS.items():
-        warehouse.create_view(view, query.format(fact=warehouse.name(FACT_TABLE), members=warehouse.name(MEMBER_TABLE)))
+    tables = {"fact": warehouse.name(FACT_TABLE), "members": warehouse.name(MEMBER_TABLE)}
+    definitions = [partial(warehouse.create_view, view, query.format(**tables)) for view, query in VIEWS.items()]
+    in_parallel(warehouse.spark, *definitions)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:

@@ -62,14 +62,12 @@ def load_staging(
 
 
 def _load(warehouse: Warehouse, table: str, rows: DataFrame, mode: str) -> Load:
-    accepted = True
     if mode == "truncate" or not warehouse.exists(table):
-        warehouse.replace(table, rows)
-    elif mode == "append" or warehouse.table(table).isEmpty():
-        warehouse.append(table, rows)
+        accepted, count = True, warehouse.replace(table, rows)
     else:
-        accepted = False
-    staged = warehouse.table(table)
-    load = Load(table, mode, accepted, staged.count(), len(staged.columns))
+        if accepted := mode == "append" or warehouse.table(table).isEmpty():
+            warehouse.append(table, rows)
+        count = warehouse.table(table).count()
+    load = Load(table, mode, accepted, count, len(warehouse.table(table).columns))
     log.log(logging.INFO if accepted else logging.WARNING, "%s", load)
     return load

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions import json_text
+from erario.functions.binding import let
 from erario.operators.dedup import first_rows
 from erario.operators.joins import NO_HOT_KEYS, lookup
 from erario.operators.ordered import running_totals
@@ -165,6 +166,6 @@ def _verdict() -> Column:
     def judge(objects: Column) -> Column:
         count = F.when(json_text.is_object(body), F.coalesce(F.array_size(records_as("string")), F.lit(0)))
         usual = verdict(F.array_size(objects), F.forall(objects, lambda record: record.isNotNull()))
-        return F.when(objects.isNotNull(), usual).otherwise(json_text.let(count, lambda n: verdict(n, n == 0)))
+        return F.when(objects.isNotNull(), usual).otherwise(let(count, lambda n: verdict(n, n == 0)))
 
-    return json_text.let(records_as("struct<>"), judge)
+    return let(records_as("struct<>"), judge)

@@ -1,6 +1,7 @@
 """Staging and Gold tables in Spark's catalog."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from erario import storage
 from erario.errors import MissingData
@@ -53,12 +54,14 @@ class Warehouse:
         self.require(table)
         return self.spark.table(self.name(table))
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Create or replace one of :data:`TABLES`. If the write fails, the table stays as it was."""
+    def replace(self, table: str, rows: DataFrame) -> int:
+        """Create or replace one of :data:`TABLES`, and count its rows. If the write fails, it stays as it was."""
         path = self._path(table, 1 + max(self._versions(table), default=0))
-        rows.select(*TABLES[table]).write.parquet(path, partitionBy=PARTITIONS.get(table))
+        rows = rows.select(*TABLES[table]).observe(written := Observation(), F.count("*").alias("rows"))
+        rows.write.parquet(path, partitionBy=PARTITIONS.get(table))
         storage.write_text(self.spark, f"{path}/{_COMPLETE}", "")
         self._point_at(table, path)
+        return written.get["rows"]
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to an existing table, matching columns by name."""

@@ -3,8 +3,10 @@
 import posixpath
 from collections.abc import Iterable, Sequence
 from contextlib import closing
+from functools import lru_cache
 from urllib.parse import quote
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 # How Spark names the folder of a null partition value.
@@ -13,8 +15,15 @@ NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system wants it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Looking a class up in the JVM takes longer than most operations on a file."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
