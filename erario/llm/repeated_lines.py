@@ -9,6 +9,9 @@ first: unless another line has the same text around a block, no variant inside t
 skips only variants that would join nothing, and it keeps the work on very long lines linear.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,7 @@ NARROWING_BLOCKS = 16
 LONGEST_PIECE = 48
 
 _WHITE_SPACE = " \t\v\f\r"
+_LONGEST_CHARACTER_BYTES = 4
 
 
 def remove_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_fuzzy_chars: int = 20) -> DataFrame:
@@ -58,7 +62,9 @@ def remove_repeated_lines(docs: DataFrame, *, max_edits: int = 1, min_fuzzy_char
 
 
 def _trimmed(line: Column) -> Column:
-    return F.trim(line, F.lit(_WHITE_SPACE))
+    """Trimming a set of characters decodes the whole line, so it is done only where there is one to trim."""
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _WHITE_SPACE))
+    return F.when(is_padded, F.trim(line, F.lit(_WHITE_SPACE))).otherwise(line)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -70,7 +76,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _first_occurrences(lines: DataFrame, min_fuzzy_chars: int) -> DataFrame:
     """The earliest ``place`` of each distinct line, told by 128 bits of hash, and its ``screening_keys``."""
     line = F.col("line")
-    keys = F.transform(_block_gaps(line, SCREENING_BLOCKS), lambda gap: F.xxhash64(*_around(line, gap)))
+    # Bytes can be cut without counting characters.
+    encoded = line.cast("binary")
+    gaps = _block_gaps(encoded, SCREENING_BLOCKS, edit_size=_LONGEST_CHARACTER_BYTES)
+    keys = F.transform(gaps, lambda gap: F.xxhash64(*_around(encoded, gap)))
     return (
         lines.select(
             F.xxhash64(line).alias("low"),
@@ -96,7 +105,7 @@ def _fetch(docs: DataFrame, places: DataFrame) -> DataFrame:
         return F.transform("numbers", entry)
 
     found = identified(docs).join(store(wanted, "suspect-places"), list(DOCUMENT))
-    return found.select(F.inline(let(F.split("text", "\n"), pick)))
+    return found.select(F.inline(let(F.split("text", "\n"), pick))).distinct()
 
 
 def _near_an_earlier_line(lines: DataFrame, max_edits: int) -> DataFrame:
@@ -165,15 +174,16 @@ def _within(text: Column, gap: Column) -> Column:
     return F.substring(text, gap["head"] + 1, F.length(text) - gap["head"] - gap["tail"])
 
 
-def _block_gaps(text: Column, blocks: int) -> Column:
+def _block_gaps(text: Column, blocks: int, edit_size: int = 1) -> Column:
     """A gap for each of ``blocks`` parts. Texts one edit apart have a gap in common that holds the edit.
 
     Gaps are measured from both ends, so an insertion shifts none of them. The width of a part is taken for
-    the text's length and for one less, so that texts of neighbouring lengths agree on one.
+    the text's length and for ``edit_size`` less, so that both texts have the one for what they share.
     """
 
     def widths(length: Column) -> Column:
-        return F.array_distinct(F.array((length / blocks).cast("int"), ((length - 1) / blocks).cast("int")))
+        shared = (length, length - edit_size)
+        return F.array_distinct(F.array(*((size / (blocks * edit_size)).cast("int") * edit_size for size in shared)))
 
     def gaps(width: Column) -> Column:
         return F.transform(F.lit(list(range(blocks))), lambda block: _gap(block * width, (blocks - 1 - block) * width))
