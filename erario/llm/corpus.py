@@ -66,11 +66,6 @@ def with_fields(rows: DataFrame, columns: Sequence[str], result: Column) -> Data
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once, even where ``use`` mentions it inside a loop over an array."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def map_slices(
     rows: DataFrame, column: str, work: Callable[[pa.RecordBatch], dict | list], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:

@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.corpus import let, texts_of, with_fields
+from erario.functions.binding import let
+from erario.llm.corpus import texts_of, with_fields
 
 SYMBOLS = "#*$%&|<>"
 # Runs of punctuation are tokens of their own, and case is kept: both tell prose from junk. Java matches a class

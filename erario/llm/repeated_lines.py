@@ -15,7 +15,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.corpus import DOCUMENT, identified, join_marks, let, store, with_fields, with_shared_key
+from erario.functions.binding import let
+from erario.llm.corpus import DOCUMENT, identified, join_marks, store, with_fields, with_shared_key
 from erario.operators.joins import lookup
 
 # Every line is cut into this many blocks, and the few that share the text around one are looked at further.
