@@ -47,6 +47,13 @@ def identified(docs: DataFrame) -> DataFrame:
     return texts_of(docs).where(F.col("doc_id").isNotNull()).withColumn("version", F.hash("text"))
 
 
+def broadcast_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` of rows with distinct ids, picked by the hash of their ``doc_id``, for a broadcast join."""
+    ticket = F.pmod(F.xxhash64("doc_id"), F.lit(max(1, rows.count())))
+    # The filter keeps the task that takes the first rows from being sent all of them.
+    return F.broadcast(rows.where(ticket < 2 * limit).orderBy(ticket, "doc_id").limit(limit))
+
+
 def join_marks(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, Column]:
     """Left-join ``marks``, which has one row per ``DOCUMENT``, as one struct whose name clashes with nothing."""
     name = f"marks_{uuid4().hex}"

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.functions.binding import let
-from erario.llm.corpus import texts_of, with_fields
+from erario.llm.corpus import broadcast_sample, texts_of, with_fields
 
 SYMBOLS = "#*$%&|<>"
 # Runs of punctuation are tokens of their own, and case is kept: both tell prose from junk. Java matches a class
@@ -37,9 +37,8 @@ def with_trust(docs: DataFrame, labels: DataFrame, *, max_trusted: int = 1_000_0
     At most ``max_trusted`` ids are trusted, picked by their hash. That is ample for the target's multinomial,
     and it bounds the broadcast that spares the corpus a shuffle.
     """
-    ids = labels.where(F.col("quality") == 1).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"))
-    sample = F.broadcast(ids.limit(max_trusted).withColumn("trusted", F.lit(True)))
-    return texts_of(docs).join(sample, "doc_id", "left").select("text", "trusted")
+    ids = labels.where(F.col("quality") == 1).select("doc_id", F.lit(True).alias("trusted")).distinct()
+    return texts_of(docs).join(broadcast_sample(ids, max_trusted), "doc_id", "left").select("text", "trusted")
 
 
 def fit_log_ratios(

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erario.llm.corpus import map_slices, store, texts_of
+from erario.llm.corpus import broadcast_sample, map_slices, store, texts_of
 from erario.llm.words import distinct, mix, plain_words
 from erario.runtime import ship_package, shuffle_partitions
 
@@ -78,14 +78,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     """
     spark = docs.sparkSession
     ship_package(spark)
-    sample = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(training.max_examples)
-    )
-    examples = store(texts_of(docs).join(F.broadcast(sample), "doc_id").distinct(), "examples")
+    labels = labels.dropna(subset=["doc_id", "toxic"])
+    labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    sample = broadcast_sample(labels, training.max_examples)
+    examples = store(texts_of(docs).join(sample, "doc_id").distinct(), "examples")
     size = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     shards = math.ceil(size / training.shard_bytes)
     examples = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from erario.llm.alignment import closest_occurrence
-from erario.llm.corpus import SLICE_BYTES, map_slices, with_shared_key
+from erario.llm.corpus import SLICE_BYTES, broadcast_sample, map_slices, with_shared_key
 from erario.llm.words import plain_words, spaced_words
 from tests.llm.made_up import corpus, edit_distance
 from tests.support import rows_of
@@ -55,3 +55,9 @@ def test_a_key_with_most_rows_gets_its_aggregate_without_filling_one_task(spark)
     shared = with_shared_key(rows, ["key"], first=F.min("id"))
     assert rows_of(shared) == [(number, 3000, 0) for number in range(3001)]
     assert shared.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 1600
+
+
+@pytest.mark.parametrize(("size", "taken"), [(0, 0), (50, 50), (5000, 50)])
+def test_a_sample_is_bounded_and_independent_of_partitioning(spark, size, taken):
+    samples = [rows_of(broadcast_sample(spark.range(size, numPartitions=n).toDF("doc_id"), 50)) for n in (1, 7)]
+    assert len(samples[0]) == taken and samples[0] == samples[1]
