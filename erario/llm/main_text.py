@@ -9,7 +9,7 @@ line-block distribution function"). Lines come from the tags, so minified pages
 import re
 from collections import Counter
 from collections.abc import Callable
-from itertools import dropwhile, groupby, takewhile
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,7 @@ _FURNITURE_NAMES = frozenset(
     "gdpr header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
     "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The words of names such as "readerComments" or "top_ad1", but nothing from generated ones such as "c3ad4f".
 _NAME_PART = re.compile(r"(?<!\d)(?:[A-Z][a-z]++|(?<![A-Za-z])(?:[a-z]++|[A-Z]++))(?!\d\w)")
 # Such a class describes the page's state, as "has-sidebar" does, and not the element.
 _STATE = re.compile(r"\b(?:has|no|with)-\S*")
@@ -99,12 +100,12 @@ def main_text(html: str, window: int, surge: int) -> str:
 
 
 def _without_fringe(lines: list[_Line]) -> list[_Line]:
-    """Stop where readers' comments begin. Outside an article, lines set apart at either end are no prose."""
+    """Stop where readers' comments begin. Lines that stand apart at either end go, unless most of the text does."""
     lines = list(takewhile(lambda line: not line.opens_comments, lines))
-    if 2 * _length([line for line in lines if line.stands_apart]) < _length(lines):
-        for _ in ("from the start", "from the end"):
-            lines = list(dropwhile(lambda line: line.stands_apart and not line.is_headline, lines))[::-1]
-    return lines
+    if 2 * _length([line for line in lines if line.stands_apart]) >= _length(lines):
+        return lines
+    body = [place for place, line in enumerate(lines) if line.is_headline or not line.stands_apart]
+    return lines[body[0] : body[-1] + 1]
 
 
 def _length(lines: list[_Line]) -> int:
