@@ -222,7 +222,11 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         after = merge_linked(before, sets, similarity.bands, similarity.percent)
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
-    return tiles.join(texts, "doc_id").groupBy("pool", "tile").applyInArrow(verify, "a bigint, b bigint").distinct()
+    # A pool's tiles go to the tasks in turn. Hashing would heap several of a crowd's on some of them.
+    tasks = shuffle_partitions(tiles.sparkSession)
+    dealt = tiles.join(texts, "doc_id").withColumn("task", F.pmod(F.hash("pool") + F.col("tile"), tasks).cast("int"))
+    by_tile = dealt.repartitionById(tasks, "task").groupBy("task", "pool", "tile")
+    return by_tile.applyInArrow(verify, "a bigint, b bigint").distinct()
 
 
 def _weight() -> Column:
