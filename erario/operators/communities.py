@@ -3,28 +3,36 @@
 Left nodes start alone. The two sides then take turns: every node joins the community that it has the most
 edges to beyond what chance would give it, so hubs that deal with everyone do not pull communities together.
 No edge joins two nodes of one side, so a whole side can move at once, and every move raises the modularity
-(Barber, "Modularity and community detection in bipartite networks", 2007). The labels therefore settle.
+(Barber, "Modularity and community detection in bipartite networks", 2007).
+
+A node is held back by the neighbours that follow it, so closely tied communities also merge as wholes. Mergers
+only lower the number of communities, and between them modularity only rises, so the labels settle.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from erario.errors import NotConverged
+from erario.operators.components import connected_components
 from erario.operators.dedup import keep_first
 from erario.operators.joins import HotKeys, hot_keys, hot_keys_from_counts, lookup
 from erario.runtime import materialize
 
+# A community merges with its closest neighbour if their edges exceed chance by this share of its own.
+MERGING_SHARE = 0.075
+
 # Wide enough for the product of two edge counts, so that gains compare exactly.
 _EXACT = "decimal(18,0)"
 
 
-def bipartite_communities(
-    edges: DataFrame, left: str, right: str, max_turns: int = 500
-) -> tuple[DataFrame, DataFrame]:
+def bipartite_communities(edges: DataFrame, left: str, right: str, max_turns: int = 500) -> tuple[DataFrame, DataFrame]:
     """The ``community`` of every ``left`` and of every ``right`` node, named after a left node.
 
-    ``edges`` has one row per edge and is read several times. No node of the result would gain by moving; if
-    that takes more than ``max_turns``, this raises.
+    ``edges`` has one row per edge and is read several times. In the result, no node would gain by moving and
+    no communities would merge. If that takes each side more than ``max_turns``, this raises.
     """
     edges = edges.select(left, right)
     total = edges.count()
@@ -34,13 +42,16 @@ def bipartite_communities(
         for side, start in ((left, F.col(left)), (right, F.lit(None)))
     }
     labels[left] = materialize(labels[left], "communities")
-    moving, fixed = right, left
     for _ in range(max_turns):
-        choices = _choices(edges, labels[moving], labels[fixed], moving, fixed, total, hubs[fixed])
-        labels[moving] = materialize(choices, "communities")
-        if labels[moving].where("moved").isEmpty():
+        for moving, fixed in ((right, left), (left, right)):
+            choices = _choices(edges, labels[moving], labels[fixed], moving, fixed, total, hubs[fixed])
+            labels[moving] = materialize(choices, "communities")
+        mergers = materialize(_mergers(edges, labels, hubs, total), "mergers")
+        if not mergers.isEmpty():
+            merged = connected_components(mergers).toDF("community", "merged")
+            labels = {side: _renamed(nodes, merged) for side, nodes in labels.items()}
+        elif all(nodes.where("moved").isEmpty() for nodes in labels.values()):
             return labels[left].select(left, "community"), labels[right].select(right, "community")
-        moving, fixed = fixed, moving
     raise NotConverged(f"communities still change after {max_turns} turns")
 
 
@@ -66,3 +77,29 @@ def _choices(
     scored = links.withColumn("moved", ~F.col("candidate").eqNullSafe(F.col("community")))
     best = keep_first(scored, [moving], [gain.desc(), "moved", F.xxhash64("candidate")])
     return best.select(moving, "degree", F.col("candidate").alias("community"), "moved")
+
+
+def _mergers(edges: DataFrame, labels: Mapping[str, DataFrame], hubs: Mapping[str, HotKeys], total: int) -> DataFrame:
+    """Each community ``a`` that is closely tied to another, with the closest as ``b``."""
+    for side, end in zip(labels, ("_from", "_to")):
+        edges = lookup(edges, labels[side].select(side, F.col("community").alias(end)), [side], "inner", hot=hubs[side])
+    both_ways = F.array(F.array("_from", "_to"), F.array("_to", "_from"))
+    ties = edges.where("_from <> _to").select(F.explode(both_ways).alias("ends"))
+    ties = ties.groupBy(F.col("ends")[0].alias("a"), F.col("ends")[1].alias("b")).count()
+
+    lefts, rights = (nodes.select("community", "degree") for nodes in labels.values())
+    degrees = lefts.toDF("community", "left").unionByName(rights.toDF("community", "right"), allowMissingColumns=True)
+    volumes = degrees.groupBy("community").sum("left", "right").toDF("community", "left", "right").fillna(0)
+    large = cache(lambda: hot_keys_from_counts(volumes, ["community"], "right"))
+    for end in "ab":
+        ties = lookup(ties, volumes.toDF(end, f"left_{end}", f"right_{end}"), [end], "inner", hot=large)
+
+    left_a, right_a, left_b, right_b = map(F.col, ("left_a", "right_a", "left_b", "right_b"))
+    surplus = F.col("count") - left_a / total * right_b - left_b / total * right_a
+    close = ties.where(surplus > MERGING_SHARE * (left_a + right_a))
+    return keep_first(close, ["a"], [surplus.desc(), F.xxhash64("b")]).select("a", "b")
+
+
+def _renamed(nodes: DataFrame, merged: DataFrame) -> DataFrame:
+    nodes = lookup(nodes, merged, ["community"])
+    return materialize(nodes.withColumn("community", F.coalesce("merged", "community")).drop("merged"), "communities")

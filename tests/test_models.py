@@ -162,6 +162,13 @@ def test_planted_circles_are_found_despite_a_supplier_and_a_member_who_deal_with
     assert len(nodes) == 49 + len({row[1] for row in rows})
 
 
+def test_private_suppliers_do_not_keep_a_member_out_of_their_circle(spark, tmp_path):
+    rows = [(member, f"{member // 4}-{shop}", "A", 1) for member in range(40) for shop in range(4)]
+    rows += [(member, f"only {member}-{shop}", "A", 1) for member in range(40) for shop in range(6)]
+    members = audits.member_communities(spark, made_up(tmp_path, rows)).where("node_type = 'member'").toPandas()
+    assert sorted(members.groupby("community_id")[MEMBER].agg(sorted)) == [[*range(n, n + 4)] for n in range(0, 40, 4)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

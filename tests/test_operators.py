@@ -168,7 +168,7 @@ def test_a_key_that_is_popular_on_both_sides_is_spread_over_tasks(spark, monkeyp
 
 def test_communities_run_until_no_node_would_gain_by_moving(spark):
     chance = random.Random(9)
-    edges = sorted({(a, 100 + (a + chance.randrange(14)) % 60) for a in range(60) for _ in range(7)})
+    edges = sorted({(a, 200 + (a + chance.randrange(60)) % 200) for a in range(200) for _ in range(8)})
     frame = integers(spark, "a b", edges)
     with pytest.raises(NotConverged):
         bipartite_communities(frame, "a", "b", max_turns=5)
