@@ -35,7 +35,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     removed = F.col("n_equal_removed") + F.col("n_similar_removed")
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(removed > 0, n_chars).otherwise(F.col("row.n_chars")))
     return cut.where((removed == 0) | (removed < F.col("n_lines"))).select(row.alias("row")).select("row.*")
 
 
