@@ -29,7 +29,7 @@ from erario.runtime import shuffle_partitions
 # A document weighs its shingles plus this much, which limits the number of short documents in a block.
 DOCUMENT_WEIGHT = 250
 # Blocks are small while the cluster has idle tasks, and grow to the larger weight to copy texts less often.
-SMALL_BLOCK = 25_000
+SMALL_BLOCK = 15_000
 LARGE_BLOCK = 250_000
 # In a ring of this many blocks, each is a neighbour of every other.
 _CLOSED_RING = 3
