@@ -23,8 +23,8 @@ from erario.runtime import shuffle_partitions
 
 # A sequence id is its shard, followed by this many bits for its number within the shard.
 _SEQUENCE_BITS = 32
-# The more text is encoded together, the smaller the share of its words that are distinct.
-_BYTES_AT_ONCE = 8 << 20
+# More text at once has a smaller share of distinct words to encode, but leaves the Python worker larger.
+_BYTES_AT_ONCE = 2 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
