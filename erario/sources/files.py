@@ -28,12 +28,16 @@ BATCH_BYTES = 16 << 20
 _ENTRY = {"caminho": TEXT, "is_file": "boolean"}
 
 
+def file_system_of(uri: str) -> tuple[FileSystem, str]:
+    """The file system that holds a percent-encoded ``uri``, and the path there. Arrow knows ``s3a`` as ``s3``."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 class _Root:
     """A folder that can be sent to a task and opened there."""
 
     def __init__(self, spark: SparkSession, path: str):
-        # Arrow knows Hadoop's `s3a` scheme as `s3`.
-        self._uri = re.sub("^s3a:", "s3:", storage.uri(spark, path))
+        self._uri = storage.uri(spark, path)
         self._opened: tuple[FileSystem, str] | None = None
 
     def entries(self, folder: str, levels: float) -> Iterator[dict]:
@@ -58,7 +62,7 @@ class _Root:
     def _locate(self, name: str) -> tuple[FileSystem, str]:
         if ".." in name.split("/"):
             raise ValueError(f"{name} would be outside its root")
-        file_system, base = self._opened = self._opened or FileSystem.from_uri(self._uri)
+        file_system, base = self._opened = self._opened or file_system_of(self._uri)
         return file_system, posixpath.normpath(f"{base}/{name}")
 
 
