@@ -14,22 +14,28 @@ import uuid
 import zlib
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from itertools import chain
 from typing import BinaryIO, NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario import storage
+from erario.errors import JobError
 from erario.llm.corpus import map_slices
 from erario.llm.markup import Page, line_text, read_page
 from erario.runtime import ship_package
+from erario.sources.files import file_system_of
 
 RECORD_END = b"\r\n\r\n"
 # A body that would inflate beyond this is reported instead of being allowed to exhaust the task's memory.
 MAX_INFLATED_BYTES = 256 << 20
 
-_RECORDS_PER_BATCH = 256
+_BYTES_AT_ONCE = 4 << 20
+_GZIP_MAGIC = b"\x1f\x8b"
 _EMPTY_LINE = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
@@ -66,24 +72,54 @@ class Derivative(NamedTuple):
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` of the files under ``path``, which may be plain or compressed with gzip.
 
-    A file is one task's work and is inflated record by record. If it is cut off or corrupt, its last row is
-    the fragment where reading stopped, which ``derive_records`` reports.
+    A task streams its files through Arrow's file systems, so their size does not matter to its memory. If a file
+    is cut off or corrupt, its last row is the fragment where reading stopped, which ``derive_records`` reports.
+    An error of the storage fails the task instead.
     """
 
     def split(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in files for file in batch["content"] for record in _split_archive(file.as_py()))
-        while some := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.record_batch({"record": pa.array(some, pa.binary())})
+        held, size = [], 0
+        for record in (record for batch in files for uri in batch["uri"].to_pylist() for record in _records_at(uri)):
+            held.append(record)
+            size += len(record)
+            if size >= _BYTES_AT_ONCE:
+                yield pa.record_batch({"record": pa.array(held, pa.binary())})
+                held, size = [], 0
+        yield pa.record_batch({"record": pa.array(held, pa.binary())})
 
     ship_package(spark)
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(split, "record binary")
+    # Spark lists the files and shares them out by size, but reads no content that is not selected.
+    files = spark.read.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("uri"))
+    return files.mapInArrow(split, "record binary")
 
 
 def write_archives(records: DataFrame, path: str) -> None:
-    """Write the non-null records to a new folder, as one gzip-compressed archive per partition."""
-    record = F.col("record")
-    unended = F.substring(record, 1, F.length(record) - len(RECORD_END)).cast("string")
-    records.where(record.isNotNull()).select(unended).write.text(path, "gzip", RECORD_END.decode())
+    """Write the non-null records to a new folder, as one ``part-NNNNN.warc.gz`` per partition that has any.
+
+    Each record is a gzip member of its own, so that readers can seek to it. A file gets its name only once it is
+    whole, and a repeated task replaces it. ``_SUCCESS`` marks a finished folder.
+    """
+    spark = records.sparkSession
+    if storage.exists(spark, path):
+        raise JobError(f"{path} exists already")
+    storage.make_folder(spark, path)
+    uri = storage.uri(spark, path)
+
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members = (gzip.compress(record.as_py(), 6, mtime=0) for batch in batches for record in batch["record"])
+        if (first := next(members, None)) is None:
+            return
+        file_system, folder = file_system_of(uri)
+        unfinished, name = f"_{uuid.uuid4().hex}", f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+        with file_system.open_output_stream(f"{folder}/{unfinished}", None, _BYTES_AT_ONCE) as stream:
+            stream.writelines(chain([first], members))
+        file_system.move(f"{folder}/{unfinished}", f"{folder}/{name}")
+        yield pa.record_batch({"name": [name]})
+
+    ship_package(spark)
+    records = records.select(F.col("record").cast("binary").alias("record")).dropna()
+    records.mapInArrow(write, "name string").write.save(format="noop", mode="append")
+    storage.write_text(spark, f"{path}/_SUCCESS", "")
 
 
 def derive_records(records: DataFrame) -> DataFrame:
@@ -263,10 +299,21 @@ def _describe(page: Page) -> dict:
     return {"title": page.title, "metas": metas, "links": links}
 
 
-def _split_archive(content: bytes) -> Iterator[bytes]:
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+def _records_at(uri: str) -> Iterator[bytes]:
+    file_system, path = file_system_of(quote(uri, safe="%/:@"))
+    with io.BufferedReader(file_system.open_input_stream(path, compression=None), _BYTES_AT_ONCE) as stream:
+        yield from _split_archive(gzip.GzipFile(fileobj=stream) if stream.peek().startswith(_GZIP_MAGIC) else stream)
+
+
+def _read_up_to(stream: BinaryIO, length: int) -> bytes:
+    """Reads in pieces, so that a corrupt length reserves no memory beyond what the file has."""
+    block = bytearray()
+    while len(block) < length and (piece := stream.read(min(length - len(block), _BYTES_AT_ONCE))):
+        block += piece
+    return bytes(block)
+
+
+def _split_archive(stream: BinaryIO) -> Iterator[bytes]:
     head = bytearray()
     try:
         for line in stream:
@@ -274,10 +321,10 @@ def _split_archive(content: bytes) -> Iterator[bytes]:
                 head += line
             elif head:
                 length = int(_parse_message(bytes(head + line)).header("Content-Length") or "")
-                block = stream.read(length)
+                block = _read_up_to(stream, length)
                 yield bytes(head + line) + block + (RECORD_END if len(block) == length else b"")
                 head.clear()
-    except (ValueError, OverflowError, EOFError, OSError, zlib.error):
+    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
         yield bytes(head)
     else:
         if head:

@@ -2,11 +2,15 @@
 
 import gzip
 import json
+import zlib
 
 import pytest
+from pyspark.sql import functions as F
 
+from erario.errors import JobError
 from erario.llm.warc import derive_records, digest, format_record, parse_record, read_archives, write_archives
 from erario.runtime import small_frame
+from erario.session import temporarily
 from tests.llm.made_up import plan_of, with_clashes
 from tests.support import rows_of
 
@@ -103,3 +107,39 @@ def test_plain_and_per_record_gzip_files_are_read_and_a_cut_one_is_reported(spar
     (tmp_path / "c.warc.gz").write_bytes(b"".join(map(gzip.compress, records[4:]))[:-30])
     kinds = derive_records(read_archives(spark, str(tmp_path))).groupBy("record_type").count()
     assert rows_of(kinds) == [(None, 1), ("conversion", 5), ("metadata", 5)]
+
+
+def test_each_written_record_can_be_inflated_alone_and_no_folder_is_overwritten(spark, tmp_path):
+    records = [response(f"<p>page {number}".encode(), HTML) for number in range(3)]
+    folder = tmp_path / "área 100%"
+    write_archives(archive(spark, *records).coalesce(1), str(folder))
+    assert [file.name for file in folder.glob("[!.]*") if file.stat().st_size] == ["part-00000.warc.gz"]
+    rest = (folder / "part-00000.warc.gz").read_bytes()
+    for record in records:
+        member = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        assert member.decompress(rest) == record
+        rest = member.unused_data
+    with pytest.raises(JobError, match="exists"):
+        write_archives(archive(spark), str(folder))
+    assert not rest and rows_of(read_archives(spark, str(folder))) == rows_of(archive(spark, *records))
+
+
+def test_no_records_make_a_folder_that_reads_as_empty(spark, tmp_path):
+    write_archives(archive(spark, None), str(tmp_path / "out"))
+    assert read_archives(spark, str(tmp_path / "out")).collect() == []
+
+
+def test_a_file_too_large_for_one_row_is_streamed(spark, tmp_path):
+    record = response(bytes(1 << 20))
+    (tmp_path / "large.warc").write_bytes(record * 10)
+    with temporarily(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        sizes = read_archives(spark, str(tmp_path)).groupBy(F.length("record")).count()
+        assert rows_of(sizes) == [(len(record), 10)]
+
+
+@pytest.mark.parametrize("length", [-1, 10**15])
+def test_an_impossible_length_is_reported(spark, tmp_path, length):
+    broken = f"WARC/1.1\r\nWARC-Record-ID: <x>\r\nContent-Length: {length}\r\n\r\n".encode()
+    (tmp_path / "a.warc").write_bytes(response(b"<p>page", HTML) + broken)
+    kinds = derive_records(read_archives(spark, str(tmp_path))).groupBy("record_type").count()
+    assert rows_of(kinds) == [(None, 1), ("conversion", 1), ("metadata", 1)]
