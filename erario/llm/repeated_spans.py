@@ -3,6 +3,9 @@
 Every span of a few sentences is hashed, the hashes are joined over the whole corpus, and the sentences of
 each span but the first of its kind are cut (after Raffel et al., "Exploring the limits of transfer learning
 with a unified text-to-text transformer", 2020). Texts are shuffled once, to meet their cuts.
+
+A passage that begins and ends inside long sentences may hold no whole span. There a run of its words stands in
+for one, picked by content so that all copies agree (Schleimer et al., "Winnowing", 2003).
 """
 
 from dataclasses import dataclass
@@ -15,11 +18,14 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from erario.llm.corpus import DOCUMENT, identified, join_marks, map_slices, store, with_fields, with_shared_key
-from erario.llm.words import Words, spaced_words
+from erario.llm.words import Words, distinct, spaced_words
 
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
 
+# Fewer words than this beyond the edge of a repeated sentence can be equal by chance.
+_TELLING_WORDS = 5
+
 _SPANS = "doc_id bigint, version int, start int, end int, low bigint, high bigint"
 _CUT_TEXT = pa.struct(
     {
@@ -35,12 +41,18 @@ class SpanRule:
     """A run of sentences is a span if it has ``sentences`` and ``min_words``, or else ``enough_words``.
 
     The minimum keeps runs such as "Yes. No. Maybe." from matching by chance. ``enough_words`` catches long
-    passages with few full stops.
+    passages with few full stops. Where ``passage_words`` words hold no such span, ``stand_in_words`` of them are one.
     """
 
     sentences: int = 3
     min_words: int = 25
     enough_words: int = 50
+    passage_words: int = 51
+    stand_in_words: int = 40
+
+    def __post_init__(self):
+        if not 0 < self.stand_in_words <= self.passage_words:
+            raise ValueError("stand_in_words must be from 1 to passage_words")
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -48,7 +60,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     A sentence ends with its line, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps a closing
     quote or bracket. Spans are equal if their words are, whatever the white space; they are ordered by
-    ``doc_id`` and then by place, so a text can also repeat itself.
+    ``doc_id`` and then by place, so a text can also repeat itself. A passage of ``rule.passage_words`` that
+    recurs with the same line breaks always loses a span, wherever it begins and however it is punctuated.
 
     ``n_removed_chars`` and ``removed``, the ranges of code points cut from the old text, are added and
     replace any columns of those names. Null and empty texts, and rows without an id, come back unchanged.
@@ -69,12 +82,32 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
 
 def _hashed_spans(docs: pa.RecordBatch, rule: SpanRule) -> dict:
-    """The byte range and 128-bit hash of the shortest span that starts, and that ends, at each sentence.
+    """The document, byte range and 128-bit hash of each span."""
+    words = spaced_words(docs["text"])
+    breaks = _sentence_breaks(words)
+    spans = _sentence_spans(words, breaks, rule)
+    stand_ins = _stand_ins(words, *spans, rule)
+    first, after = np.hstack([spans, stand_ins])
+    cut_first, cut_after = np.hstack([spans, _without_fringe(*stand_ins, breaks)])
+    owner = words.owners[first]
+
+    hashes = memoryview(words.hashes)
+    digests = b"".join([xxh3_128_digest(hashes[a:b]) for a, b in zip(first.tolist(), after.tolist())])
+    low, high = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    return {
+        **{name: docs[name].take(owner) for name in DOCUMENT},
+        "start": words.starts[cut_first] - words.text_starts[owner],
+        "end": words.ends[cut_after - 1] - words.text_starts[owner],
+        "low": low,
+        "high": high,
+    }
+
+
+def _sentence_spans(words: Words, breaks: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The range of words of the shortest span that starts, and that ends, at each sentence.
 
     Together these cover every sentence of any longer span, so the longer ones need no hash.
     """
-    words = spaced_words(docs["text"])
-    breaks = _sentence_breaks(words)
     number = np.arange(len(breaks))
 
     def ahead(count: int) -> np.ndarray:
@@ -88,21 +121,32 @@ def _hashed_spans(docs: pa.RecordBatch, rule: SpanRule) -> dict:
     forward, backward = end_of < len(breaks), (start_of >= 0) & (end_of[start_of] != number)
     first = breaks[np.concatenate([number[forward], start_of[backward]])]
     after = breaks[np.concatenate([end_of[forward], number[backward]])]
+    in_one_text = after <= words.bounds[np.searchsorted(words.bounds, first, "right")]
+    return first[in_one_text], after[in_one_text]
 
-    owner = np.searchsorted(words.bounds, first, "right") - 1
-    in_one_text = after <= words.bounds[owner + 1]
-    first, after, owner = first[in_one_text], after[in_one_text], owner[in_one_text]
 
-    hashes = memoryview(words.hashes)
-    digests = b"".join([xxh3_128_digest(hashes[a:b]) for a, b in zip(first.tolist(), after.tolist())])
-    low, high = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-    return {
-        **{name: docs[name].take(owner) for name in DOCUMENT},
-        "start": words.starts[first] - words.text_starts[owner],
-        "end": words.ends[after - 1] - words.text_starts[owner],
-        "low": low,
-        "high": high,
-    }
+def _stand_ins(words: Words, first: np.ndarray, after: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
+    """The range of words that stands in for a span in each passage without one. It begins at the least hash it can.
+
+    A span at the very edge of a passage does not count, since its sentence may go on in another copy.
+    """
+    passages = np.arange(len(words.hashes))
+    ends = passages + rule.passage_words
+    span_ends = np.full(len(passages) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(span_ends, first, after)
+    next_span_end = np.minimum.accumulate(span_ends[::-1])[::-1][1:]
+    chosen = passages = passages[(next_span_end >= ends) & (ends <= words.bounds[words.owners + 1])]
+    for offset in range(1, rule.passage_words - rule.stand_in_words + 1):
+        chosen = np.where(words.hashes[passages + offset] < words.hashes[chosen], passages + offset, chosen)
+    chosen = distinct(chosen)
+    return chosen, chosen + rule.stand_in_words
+
+
+def _without_fringe(first: np.ndarray, after: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of words, drawn back from the sentences that they barely enter."""
+    inner_first, inner_after = breaks[np.searchsorted(breaks, first)], breaks[np.searchsorted(breaks, after + 1) - 1]
+    first = np.where(inner_first < np.minimum(first + _TELLING_WORDS, after), inner_first, first)
+    return first, np.where(inner_after > np.maximum(after - _TELLING_WORDS, first), inner_after, after)
 
 
 def _sentence_breaks(words: Words) -> np.ndarray:

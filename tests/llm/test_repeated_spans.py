@@ -50,6 +50,31 @@ def test_a_shared_passage_stays_only_in_its_first_document_however_long_that_is(
     assert rows_of(found, "doc_id", "text") == list(enumerate(wanted))
 
 
+def punctuated(chance: random.Random, count: int, sentence_words: int) -> str:
+    """``count`` words in sentences of about ``sentence_words``."""
+    gaps = chance.choices([" ", ". ", "\n"], [2 * sentence_words, 1, 1], k=count)
+    return "".join(word + gap for word, gap in zip(prose(chance, count).split(), gaps)).rstrip()
+
+
+def test_a_long_passage_is_cut_even_in_mid_sentence_and_only_its_own_words_go(spark):
+    chance = random.Random(2)
+    passages = [punctuated(chance, count, length) for count in (51, 60, 200) for length in (3, 12, 30, 10**6) * 25]
+    parts = [(f"{punctuated(chance, 70, 20)} x{n} ", each, f" y{n} .") for n, each in enumerate(passages * 2)]
+    found = remove_repeated_spans(corpus(spark, enumerate(map("".join, parts)))).orderBy("doc_id").collect()
+    assert not any(row.removed for row in found[: len(passages)])
+    for row, (before, passage, behind) in list(zip(found, parts))[len(passages) :]:
+        assert row.text.startswith(before.rstrip()) and row.text.endswith(behind.lstrip())
+        left = len(row.text.split()) - len(f"{before}{behind}".split())
+        assert left <= len(passage.split()) - SpanRule().min_words and left < 2 * SpanRule().stand_in_words
+
+
+def test_a_shorter_repeat_within_a_sentence_stays(spark):
+    chance = random.Random(3)
+    phrase = prose(chance, 39)
+    texts = [f"{prose(chance, 60)} x{number} {phrase} y{number} {prose(chance, 60)}" for number in range(20)]
+    assert rows_of(remove_repeated_spans(corpus(spark, enumerate(texts))), "doc_id", "text") == list(enumerate(texts))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     span = "A. B. C."
     rows = [(1, span), (1, span), (2, None), (3, ""), (None, span), (4, f"X. {span} Y."), (5, span)]
