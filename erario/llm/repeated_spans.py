@@ -9,6 +9,7 @@ for one, picked by content so that all copies agree (Schleimer et al., "Winnowin
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,10 @@ _CLOSERS = np.isin(np.arange(256), list(b"\"')]"))
 
 # Fewer words than this beyond the edge of a repeated sentence can be equal by chance.
 _TELLING_WORDS = 5
+# Spans are joined in this many ranges of their hash, in turn, so that only one range's shuffle is on disk.
+_HASH_RANGES = 2
 
-_SPANS = "doc_id bigint, version int, start int, end int, low bigint, high bigint"
+_SPANS = "doc_id bigint, version int, start int, end int, low bigint, high int"
 _CUT_TEXT = pa.struct(
     {
         "text": pa.string(),
@@ -69,20 +72,22 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     of their text. Texts of any length are read whole.
     """
     spans = store(map_slices(identified(docs), "text", lambda batch: _hashed_spans(batch, rule), _SPANS), "spans")
-    place = F.struct(*DOCUMENT, "start")
-    cuts = (
-        with_shared_key(spans, ["low", "high"], first=F.min(place))
-        .where(place != F.col("first"))
-        .groupBy(*DOCUMENT)
-        .agg(F.collect_set(F.array("start", "end")).alias("cuts"))
-    )
+    ranges = (spans.where(F.pmod("low", _HASH_RANGES) == number) for number in range(_HASH_RANGES))
+    repeats = reduce(DataFrame.union, (store(_all_but_the_first(some), "repeats") for some in ranges))
+    cuts = repeats.groupBy(*DOCUMENT).agg(F.collect_set(F.array("start", "end")).alias("cuts"))
     marked, mark = join_marks(docs, store(cuts, "span-cuts"))
     cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT_TEXT))
     return with_fields(marked, docs.columns, cut("text", mark["cuts"]))
 
 
+def _all_but_the_first(spans: DataFrame) -> DataFrame:
+    place = F.struct(*DOCUMENT, "start")
+    shared = with_shared_key(spans, ["low", "high"], first=F.min(place))
+    return shared.where(place != F.col("first")).select(*DOCUMENT, "start", "end")
+
+
 def _hashed_spans(docs: pa.RecordBatch, rule: SpanRule) -> dict:
-    """The document, byte range and 128-bit hash of each span."""
+    """The document, byte range and 96-bit hash of each span. Ten trillion spans are unlikely to have a collision."""
     words = spaced_words(docs["text"])
     breaks = _sentence_breaks(words)
     spans = _sentence_spans(words, breaks, rule)
@@ -99,7 +104,7 @@ def _hashed_spans(docs: pa.RecordBatch, rule: SpanRule) -> dict:
         "start": words.starts[cut_first] - words.text_starts[owner],
         "end": words.ends[cut_after - 1] - words.text_starts[owner],
         "low": low,
-        "high": high,
+        "high": high.astype(np.int32),
     }
 
 
