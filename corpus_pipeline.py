@@ -13,7 +13,7 @@ from erario.llm.corpus import store
 from erario.llm.near_duplicates import group_near_duplicates
 from erario.llm.packing import pack_documents
 from erario.llm.quality import fit_log_ratios, judge_quality, with_trust
-from erario.llm.queries import NEAR_DUPLICATE, table, tokenizer_file
+from erario.llm.queries import table, tokenizer_file
 from erario.llm.repeated_lines import remove_repeated_lines
 
 
@@ -43,9 +43,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the earliest document of each group of near duplicates, and one row of those that share its id.
 
-    Null and empty texts are in no group and stay, as do rows without an id.
+    Near duplicates share at least 80% of their 5-word shingles. Null and empty texts are in no group and stay,
+    as do rows without an id.
     """
-    later = group_near_duplicates(docs, NEAR_DUPLICATE).where(~F.col("kept")).select("doc_id")
+    later = group_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
     rows = _boxed(docs)
     survivors = rows.where(F.col("doc_id").isNotNull()).join(store(later, "later-copies"), "doc_id", "left_anti")
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.hash("text")))

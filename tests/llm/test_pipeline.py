@@ -55,6 +55,14 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, monkey
     assert rows_of(stored[name].where("doc_id = 104"), "text", "n_chars") == [(own_line, len(own_line))]
 
 
+def test_near_duplicates_go_from_four_fifths_of_shared_shingles(spark, folder):
+    def text(letter: str, shingles: int) -> str:
+        return " ".join(f"{letter}{number}" for number in range(shingles + 4))
+
+    docs = documents(spark, enumerate([text("a", 100), text("a", 80), text("b", 100), text("b", 79)]))
+    assert rows_of(corpus_pipeline.drop_near_duplicates(spark, docs, folder), "doc_id") == [(0,), (2,), (3,)]
+
+
 @pytest.mark.parametrize(
     ("stage", "survivors"),
     [
