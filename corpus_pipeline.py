@@ -13,7 +13,7 @@ from erario.llm.corpus import store
 from erario.llm.near_duplicates import group_near_duplicates
 from erario.llm.packing import pack_documents
 from erario.llm.quality import fit_log_ratios, judge_quality, with_trust
-from erario.llm.queries import table, tokenizer_file
+from erario.llm.queries import LEAK, table, tokenizer_file
 from erario.llm.repeated_lines import remove_repeated_lines
 
 
@@ -55,12 +55,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that reproduce a benchmark item. Null and empty texts stay.
+    """Drop the rows that reproduce a benchmark item, or 13 consecutive words of one. Null and empty texts stay.
 
+    Parts count because cutting repeated lines can leave a later copy of an item without its inner lines.
     Rows are told apart by their text, so a null or shared id neither hides a leak nor takes clean rows with it.
     """
     rows = _boxed(docs).withColumn("doc_id", F.xxhash64("doc_id", "text"))
-    leaking = store(find_leaks(rows, table(spark, sf_dir, "benchmark")).select("doc_id").distinct(), "leaking")
+    leaking = store(find_leaks(rows, table(spark, sf_dir, "benchmark"), LEAK).select("doc_id").distinct(), "leaking")
     return rows.join(leaking, "doc_id", "left_anti").select("row.*")
 
 

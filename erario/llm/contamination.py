@@ -2,11 +2,12 @@
 
 The items are the query set. They are indexed in blocks of bounded size, and each block's index is sent to all
 tasks, so the corpus is scanned but never shuffled. A window starts at every word of every document. Windows
-that collide with an item under a CGK embedding are verified by exact edit distance.
+that collide with an item under a CGK embedding are verified by exact edit distance. Verbatim parts of an item,
+which can be far from the whole of it, are looked up by hash in the same scan.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -20,6 +21,7 @@ from erario.errors import JobError
 from erario.llm.alignment import Occurrence, closest_occurrence
 from erario.llm.cgk import LONGEST_WINDOW, Embedding, laid_out
 from erario.llm.corpus import map_slices, store, texts_of
+from erario.llm.excerpts import ExcerptTable, longest_excerpt
 from erario.llm.words import plain_words
 from erario.operators.ordered import running_totals
 
@@ -38,6 +40,8 @@ class Matching:
     Embeddings are added until they find ``recall`` of trial copies that have all the edits allowed. Copies
     with fewer edits are found more often, and unedited ones always. Each embedding has ``tables`` hash tables
     of ``samples`` steps per size of window; more samples give fewer false candidates in large benchmarks.
+
+    With ``excerpt_words``, so many consecutive words of an item also reproduce it, and are always found.
     """
 
     edit_percent: int = 10
@@ -45,6 +49,11 @@ class Matching:
     tables: int = 3
     samples: int = 4
     seed: int = 0
+    excerpt_words: int | None = None
+
+    def __post_init__(self):
+        if self.excerpt_words is not None and self.excerpt_words < 1:
+            raise ValueError("excerpt_words must be at least 1")
 
     def max_edits(self, words: int) -> int:
         """The edits allowed in an item of this many words."""
@@ -60,6 +69,9 @@ def find_leaks(
     ``first_word`` (from 0) and its ``n_words``. Of equally close passages the first counts. Words are compared
     in lower case and without punctuation. An index holds ``block_bytes`` of items, and at most one item more.
 
+    Where only excerpts of an item are found, the passage is the longest of them, and its ``edits`` are the words
+    of the item that it lacks.
+
     Null and wordless texts on either side match nothing, and texts and items of any length are read whole.
     Null ids are reported as they are. Repeated documents are reported each time and repeated items once.
     Other columns are ignored.
@@ -108,26 +120,35 @@ class ItemIndex:
         parts = [np.array_split(item, math.ceil(len(item) / LONGEST_WINDOW)) for _, item in self._items]
         self._item_of_window = np.repeat(np.arange(len(parts)), [len(windows) for windows in parts])
         self.embeddings: list[Embedding] = []
+        self._excerpts: ExcerptTable | None = None
         if parts:
             self._embed_until_recall([_narrowed(window) for windows in parts for window in windows])
+            if matching.excerpt_words:
+                self._excerpts = ExcerptTable([_narrowed(item) for _, item in self._items], matching.excerpt_words)
 
     def leaks(self, docs: pa.RecordBatch) -> list[tuple]:
         """The verified matches in a run of documents."""
         texts, doc_ids = symbols_of(docs["text"]), docs["doc_id"].to_pylist()
         symbols, starts = laid_out([_narrowed(text) for text in texts])
         hits = {hit for embedding in self.embeddings for hit in self._hits(embedding, symbols, starts)}
+        whole, partial = _places_by_pair(hits), {}
+        if self._excerpts:
+            partial = _places_by_pair(_in_texts(*self._excerpts.collisions(symbols), starts))
         found = []
-        for (text, number), group in groupby(sorted(hits), lambda hit: hit[:2]):
+        for pair in sorted(whole | partial):
+            text, number = pair
             item_id, item = self._items[number]
-            if best := self._verify(item, texts[text], [place for *_, place in group]):
+            best = self._verify(item, texts[text], whole.get(pair, []))
+            if not best and pair in partial:
+                best = longest_excerpt(item, texts[text], partial[pair], self._matching.excerpt_words)
+            if best:
                 found.append((doc_ids[text], item_id, len(item), best.edits, best.start, best.end - best.start))
         return found
 
     def _hits(self, embedding: Embedding, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The text, the item and the place in the text of each collision."""
         windows, places = embedding.collisions(symbols)
-        texts = np.searchsorted(starts, places, "right") - 1
-        return zip(texts.tolist(), self._item_of_window[windows].tolist(), (places - starts[texts]).tolist())
+        return _in_texts(self._item_of_window[windows], places, starts)
 
     def _verify(self, item: np.ndarray, text: np.ndarray, places: Sequence[int]) -> Occurrence | None:
         """The closest occurrence of ``item`` around any of the ascending ``places``."""
@@ -168,6 +189,16 @@ class ItemIndex:
         return np.array(words, np.uint64)
 
 
+def _in_texts(items: np.ndarray, places: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    texts = np.searchsorted(starts, places, "right") - 1
+    return zip(texts.tolist(), items.tolist(), (places - starts[texts]).tolist())
+
+
+def _places_by_pair(hits: Iterable[tuple[int, int, int]]) -> dict[tuple[int, int], list[int]]:
+    """For each text and item, the ascending places of their hits."""
+    return {pair: [place for *_, place in group] for pair, group in groupby(sorted(hits), lambda hit: hit[:2])}
+
+
 def _narrowed(words: np.ndarray) -> np.ndarray:
     """Word hashes as the 32-bit symbols of a walk, none of which is ``END``."""
     return words.astype(np.uint32) | 1

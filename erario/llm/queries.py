@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.llm.contamination import find_leaks
+from erario.llm.contamination import Matching, find_leaks
 from erario.llm.corpus import texts_of
 from erario.llm.licenses import scan_licenses
 from erario.llm.main_text import extract_main_text
@@ -22,6 +22,7 @@ from erario.llm.repeated_spans import remove_repeated_spans
 from erario.llm.toxicity import score_toxicity, train_toxicity
 
 NEAR_DUPLICATE = Similarity(percent=85)
+LEAK = Matching(excerpt_words=13)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,8 +80,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document with each benchmark item that it reproduces with at most a tenth of the words edited."""
-    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    """Each document with each benchmark item that it holds with at most a tenth edited, or 13 words of in a row."""
+    return find_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), LEAK)
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -42,6 +43,37 @@ def test_recall_at_the_edit_bound_reaches_its_target_and_nothing_beyond_is_repor
     assert find_leaks(docs, benchmark, Matching(recall=0.999)).count() >= 0.995 * len(wanted)
 
 
+def test_every_excerpt_of_thirteen_words_is_found_and_no_shorter_one(spark):
+    chance = random.Random(4)
+    items = [words(chance, count) for count in (5, 13, 30, 48, 140)]
+    items += [items[3][:20] + words(chance, 20), ["ha"] * 40, chance.choices(["ba", "ce"], k=90)]
+    texts = [[], *items]
+    for item in items:
+        for start in range(len(item)):
+            first, second = item[start : start + chance.choice([12, 13])], item[-chance.choice([1, 12, 13, 25]) :]
+            texts.append([*words(chance, chance.choice([0, 9])), *first, *words(chance, chance.randrange(2)), *second])
+
+    docs = corpus(spark, enumerate(map(" ".join, texts)))
+    benchmark = corpus(spark, enumerate(map(" ".join, items)), "item_id")
+    excerpts = {}
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            start, _, size = SequenceMatcher(None, text, item, autojunk=False).find_longest_match()
+            if size >= 13:
+                excerpts[doc_id, item_id] = (doc_id, item_id, len(item), len(item) - size, start, size)
+    whole = {row[:2]: row for row in rows_of(find_leaks(docs, benchmark))}
+    assert len(excerpts) > 10 * len(whole)
+    assert sorted(rows_of(find_leaks(docs, benchmark, queries.LEAK))) == sorted((excerpts | whole).values())
+
+
+def test_an_excerpt_spans_neither_two_documents_nor_two_items(spark):
+    text = words(random.Random(5), 40)
+    halves = [(1, " ".join(text[:12])), (2, " ".join(text[12:24]))]
+    whole, seams = [(1, " ".join(text))], [(1, " ".join(text[4:20])), (2, " ".join(text[16:24] + text[:8]))]
+    for docs, items in ((halves, whole), (seams, halves), ([(1, None)], whole)):
+        assert not find_leaks(corpus(spark, docs).coalesce(1), corpus(spark, items, "item_id"), queries.LEAK).collect()
+
+
 def test_the_query_finds_exactly_the_items_that_documents_contain(spark, realistic):
     def plain(name: str, key: str) -> list[tuple]:
         rows = rows_of(queries.table(spark, realistic, name), key, "text")

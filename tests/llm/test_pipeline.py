@@ -55,6 +55,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder, monkey
     assert rows_of(stored[name].where("doc_id = 104"), "text", "n_chars") == [(own_line, len(own_line))]
 
 
+def test_a_leak_goes_even_after_its_inner_line_was_cut_as_a_repeat(spark, tmp_path):
+    chance = random.Random(1)
+    # A made-up benchmark item of three lines, planted in two documents.
+    lines = [prose(chance, count) for count in (20, 15, 5)]
+    item = "\n".join(lines)
+    corpus(spark, [(1, item)], "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    leaking = [f"{prose(chance, 100)} {item} {prose(chance, 100)}" for _ in range(2)]
+    docs = corpus_pipeline.drop_repeated_lines(spark, documents(spark, enumerate([*leaking, CLEAN[0]])), str(tmp_path))
+    assert rows_of(docs.where("doc_id = 1"), "text") == [(leaking[1].replace(f"{lines[1]}\n", ""),)]
+    assert rows_of(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)), "doc_id") == [(2,)]
+
+
 def test_near_duplicates_go_from_four_fifths_of_shared_shingles(spark, folder):
     def text(letter: str, shingles: int) -> str:
         return " ".join(f"{letter}{number}" for number in range(shingles + 4))
