@@ -2,13 +2,14 @@
 
 Only documents longer than a sequence are cut. The pieces are packed longest first, each into the open
 sequence with the least room that is enough (Ding et al., "Fewer truncations improve language modeling",
-2024). Packing is sequential, so documents are dealt at random into shards of a fixed expected size. A shard
-wastes about one sequence more than it would as part of the whole, and the ids are shuffled once.
+2024). Packing is sequential, but depends only on how many pieces have each length. It is planned for the whole
+corpus from those counts, in space that the capacity bounds, and each piece finds its place in the plan by its
+rank among the pieces of its length. The ids are stored once and shuffled once.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,10 @@ from pyspark.sql import functions as F
 
 from erario import storage
 from erario.errors import MissingData
-from erario.llm.corpus import map_slices, texts_of
+from erario.llm.corpus import map_slices, store, texts_of, with_fields
 from erario.llm.tokens import ID_TYPE, shared_encoder
-from erario.runtime import shuffle_partitions
+from erario.operators.ordered import running_totals
 
-# A sequence id is its shard, followed by this many bits for its number within the shard.
-_SEQUENCE_BITS = 32
 # More text at once has a smaller share of distinct words to encode, but leaves the Python worker larger.
 _BYTES_AT_ONCE = 2 << 20
 
@@ -37,11 +36,12 @@ def pack_documents(
     A document is its text's ids, by the ``tokenizers`` file, followed by ``end_id``. If it is longer than a
     sequence, all its pieces but the first fill one. The columns are ``doc_id``, ``piece`` (from 0), ``start``
     (the document's ids before the piece), ``length``, ``ids`` (unsigned little-endian 32-bit integers),
-    ``sequence_id`` and ``offset`` (gapless from 0).
+    ``sequence_id`` and ``offset`` (both gapless from 0).
 
     A null or empty text is ``end_id`` alone, and no text is too long. Every row is packed, also a repeated one
-    or one without an id. Pieces of equal length go in the order of their documents, so the result does not
-    depend on partitioning or on retried tasks. Other columns are ignored.
+    or one without an id. Pieces of equal length are ranked by random shards of about ``shard_documents``, then in
+    the order of their documents, so the result does not depend on partitioning or on retried tasks. Shards only
+    share out the ranking and have no effect on how full the sequences are. Other columns are ignored.
     """
     spark = docs.sparkSession
     if not storage.exists(spark, tokenizer_file):
@@ -57,13 +57,17 @@ def pack_documents(
             for piece in _pieces(np.append(ids, ID_TYPE.type(end_id)), capacity)
         ]
 
-    return (
-        map_slices(texts_of(docs), "text", cut, _PIECES, _BYTES_AT_ONCE)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)).cast("int"))
-        .repartitionById(min(shards, shuffle_partitions(spark)), "shard")
-        .sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", "start", "ids")
-        .mapInArrow(lambda batches: _placed(batches, capacity), f"{_PIECES}, sequence_id bigint, offset bigint")
-    )
+    pieces = map_slices(texts_of(docs), "text", cut, _PIECES, _BYTES_AT_ONCE)
+    stored = store(pieces.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards))), "pieces")
+    plan = spark.sparkContext.broadcast(_Plan(dict(stored.groupBy("length").count().collect()), capacity))
+
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def place(lengths: pa.Array, ranks: pa.Array) -> pa.Array:
+        return plan.value.places(lengths.to_numpy(), ranks.to_numpy())
+
+    order = ["doc_id", "piece", "start", "ids"]
+    ranked = running_totals(stored, {"pieces": F.lit(1)}, order, ["length"], F.col("shard"))
+    return with_fields(ranked, pieces.columns, place("length", "pieces_before"))
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -80,32 +84,51 @@ class BestFit:
     """Bins of one capacity, with a segment tree that finds the tightest in logarithmic time.
 
     The tree has a leaf for each amount of room. A leaf holds that amount if some bin has it, else 0, and
-    every other node holds the maximum below it.
+    every other node holds the maximum below it. Bins that were filled alike are kept as one range of numbers.
     """
 
     def __init__(self, capacity: int):
         self._capacity = capacity
         self._first_leaf = 1 << (capacity - 1).bit_length()
         self._most_room = [0] * (2 * self._first_leaf)
-        self._bins_with_room: dict[int, list[int]] = defaultdict(list)
+        self._bins_with_room: dict[int, list[range]] = defaultdict(list)
         self._opened = 0
 
     def place(self, length: int) -> tuple[int, int]:
         """Put an item into the fullest bin that can take it, or a new one. Returns the bin and the offset there."""
-        if self._most_room[1] < length:
-            chosen, room = self._opened, self._capacity
-            self._opened += 1
+        bins, _, offset = self.place_some(length, 1)
+        return bins.start, offset
+
+    def place_some(self, length: int, count: int) -> tuple[range, int, int]:
+        """Place as many of ``count`` equal items as fill bins alike, just as if they came one by one.
+
+        Returns the bins, the number of items that each took, and the offset of the first item in each.
+        """
+        room = self._tightest_room(length)
+        # A bin that took an item is the tightest for the next one too, as long as that fits.
+        each = min(count, room // length)
+        needed = count // each
+        if room == self._capacity:
+            bins = range(self._opened, self._opened + needed)
+            self._opened += needed
         else:
-            node = 1
-            while node < self._first_leaf:
-                node = 2 * node + (self._most_room[2 * node] < length)
-            room = self._most_room[node]
-            chosen = self._bins_with_room[room].pop()
+            bins = self._bins_with_room[room].pop()
+            if len(bins) > needed:
+                self._bins_with_room[room].append(bins[needed:])
+                bins = bins[:needed]
             self._refresh(room)
-        if room > length:
-            self._bins_with_room[room - length].append(chosen)
-            self._refresh(room - length)
-        return chosen, self._capacity - room
+        if left := room - each * length:
+            self._bins_with_room[left].append(bins)
+            self._refresh(left)
+        return bins, each, self._capacity - room
+
+    def _tightest_room(self, length: int) -> int:
+        if self._most_room[1] < length:
+            return self._capacity
+        node = 1
+        while node < self._first_leaf:
+            node = 2 * node + (self._most_room[2 * node] < length)
+        return self._most_room[node]
 
     def _refresh(self, room: int) -> None:
         node = self._first_leaf + room
@@ -114,22 +137,29 @@ class BestFit:
             self._most_room[node] = max(self._most_room[2 * node], self._most_room[2 * node + 1])
 
 
+class _Plan:
+    """Best-fit decreasing for ``counts`` of pieces by length, as steps that each fill a range of sequences alike."""
+
+    def __init__(self, counts: Mapping[int, int], capacity: int):
+        sequences, steps, placed = BestFit(capacity), [], 0
+        self._longer = np.zeros(capacity + 1, np.int64)
+        for length in sorted(counts, reverse=True):
+            self._longer[length], end = placed, placed + counts[length]
+            while placed < end:
+                chosen, each, offset = sequences.place_some(length, end - placed)
+                steps.append((placed, chosen.start, each, offset))
+                placed += each * len(chosen)
+        self._steps = np.array(steps, np.int64).reshape(-1, 4).T.copy()
+
+    def places(self, lengths: np.ndarray, ranks: np.ndarray) -> pa.StructArray:
+        """The sequence and offset of each piece, from its length and its rank (from 0) among those of that length."""
+        turns = self._longer[lengths] + ranks
+        first_turn, sequence, each, offset = self._steps[:, np.searchsorted(self._steps[0], turns, "right") - 1]
+        further, earlier = np.divmod(turns - first_turn, each)
+        return pa.StructArray.from_arrays([sequence + further, offset + earlier * lengths], ["sequence_id", "offset"])
+
+
 def _pieces(ids: np.ndarray, capacity: int) -> Iterator[tuple[int, int, int, bytes]]:
     for piece, end in enumerate(range(len(ids) % capacity or capacity, len(ids) + 1, capacity)):
         start = max(0, end - capacity)
         yield piece, start, end - start, ids[start:end].tobytes()
-
-
-def _placed(batches: Iterable[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
-    """Stream sorted pieces through the bins of their shard. Only the open bins are remembered."""
-    current, bins = None, None
-    for batch in batches:
-        sequences, offsets = [], []
-        for shard, length in zip(batch["shard"].to_pylist(), batch["length"].to_pylist()):
-            if shard != current:
-                current, bins = shard, BestFit(capacity)
-            chosen, offset = bins.place(length)
-            sequences.append(shard << _SEQUENCE_BITS | chosen)
-            offsets.append(offset)
-        batch = batch.drop_columns("shard").append_column("sequence_id", pa.array(sequences, pa.int64()))
-        yield batch.append_column("offset", pa.array(offsets, pa.int64()))

@@ -70,6 +70,25 @@ def test_odd_rows_survive_a_round_trip_through_several_shards(spark, tokenizer_f
     assert sum(map(len, sequences.values())) == sum(map(len, wanted.values()))
 
 
+@pytest.mark.parametrize("shard_documents", [10, 1000])
+def test_sequences_are_as_full_as_by_best_fit_over_the_whole_corpus(spark, tokenizer_file, shard_documents):
+    chance = random.Random(2)
+    docs = corpus(spark, enumerate(" a" * chance.choice([2, 20, 36, chance.randrange(150)]) for _ in range(600)))
+    pieces = pack_documents(docs, tokenizer_file, capacity=64, shard_documents=shard_documents).collect()
+
+    wanted = []
+    for length in sorted((row.length for row in pieces), reverse=True):
+        if fullest := max((used for used in wanted if used + length <= 64), default=0):
+            wanted.remove(fullest)
+        wanted.append(fullest + length)
+    filled = defaultdict(int)
+    for row in sorted(pieces, key=lambda row: row.offset):
+        assert row.offset == filled[row.sequence_id]
+        filled[row.sequence_id] += row.length
+    assert len(filled) == len(wanted)
+    assert sorted(filled.values()) == sorted(wanted)
+
+
 def test_the_query_needs_hardly_more_sequences_than_its_tokens_fill(spark, realistic, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     texts = rows_of(queries.table(spark, realistic, "documents"), "doc_id", "text")
