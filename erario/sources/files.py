@@ -18,12 +18,15 @@ from pyspark.sql.types import StructType
 from erario import storage
 from erario.runtime import ship_package, small_frame
 from erario.schema import TEXT, Columns, ddl
+from erario.session import temporarily
 
 # One task walks this many levels of a folder, which in a lake reaches the months. Those are then shared out.
 TOP_LEVELS = 3
-# A task passes on its rows when it holds this many, or this many bytes of content.
+# A task passes on its rows when it holds this many.
 BATCH_ROWS = 10_000
-BATCH_BYTES = 16 << 20
+# Content enters and leaves Python in batches that end with the file that reaches this size. Every worker holds
+# several copies of a batch, and keeps that memory after its task.
+BATCH_BYTES = 1 << 20
 
 _ENTRY = {"caminho": TEXT, "is_file": "boolean"}
 
@@ -96,10 +99,13 @@ def unpack(archive: DataFrame, root: str) -> None:
 
     def write(file: dict) -> list[dict]:
         with target.create(file["caminho"]) as stream:
-            stream.write(file["conteudo"].encode())
+            stream.write(file["content"])
         return []
 
-    _each(archive.select("caminho", "conteudo"), write, {"caminho": TEXT}).write.save(format="noop", mode="append")
+    # As a Python string, a text could take four times its size, and would be copied again to be encoded.
+    contents = archive.select("caminho", archive["conteudo"].cast("binary").alias("content"))
+    with temporarily(archive.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}):
+        _each(contents, write, {"caminho": TEXT}).write.save(format="noop", mode="append")
 
 
 def copied(files: DataFrame, root: str, targets: Sequence[str]) -> DataFrame:

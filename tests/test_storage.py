@@ -238,6 +238,51 @@ def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     assert not (tmp_path / "outside.json").exists()
 
 
+@pytest.fixture
+def bulky_files() -> dict[str, str]:
+    """Made-up files: 12 MB in characters of every width, and an empty one."""
+    return {f"{number}.json": f"{number:03}é€🧾" * 5_000 for number in range(200)} | {"empty.json": ""}
+
+
+@pytest.fixture
+def one_small_task(spark, monkeypatch):
+    """Run Python steps as a single task that fails if it receives or returns over 2 MB at once."""
+    frame = type(spark.range(0))
+    map_in_arrow = frame.mapInArrow
+
+    def limited(batches):
+        for batch in batches:
+            if batch.nbytes > 2 << 20:
+                raise ValueError(f"{batch.nbytes} bytes at once")
+            yield batch
+
+    def map_with_limit(rows, work, schema):
+        return map_in_arrow(rows.coalesce(1), lambda batches: limited(work(limited(batches))), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", map_with_limit)
+
+
+def test_an_archive_is_unpacked_a_little_at_a_time(spark, tmp_path, bulky_files, one_small_task):
+    limit = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    files.unpack(small_frame(spark, {"caminho": "string", "conteudo": "string"}, bulky_files.items()), str(tmp_path))
+    assert {file.name: file.read_text("utf-8") for file in tmp_path.iterdir()} == bulky_files
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
+def test_files_are_read_a_little_at_a_time(spark, tmp_path, bulky_files, one_small_task):
+    for name, text in bulky_files.items():
+        (tmp_path / name).write_text(text, "utf-8")
+    contents = files.read(files.listing(spark, str(tmp_path)), str(tmp_path))
+    assert {name: content.decode() for name, content in contents.collect()} == bulky_files
+
+
+def test_a_file_larger_than_a_batch_is_unpacked_and_read_whole(spark, tmp_path):
+    texts = {"a.json": "[]", "b.json": "ação\r\n" * files.BATCH_BYTES, "c.json": "[1]"}
+    files.unpack(small_frame(spark, {"caminho": "string", "conteudo": "string"}, texts.items()), str(tmp_path))
+    contents = files.read(files.listing(spark, str(tmp_path)), str(tmp_path))
+    assert {name: content.decode() for name, content in contents.collect()} == texts
+
+
 def test_scratch_space_is_in_the_shared_folder_and_never_local_on_a_cluster(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
